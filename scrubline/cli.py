@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from scrubline.catalog import JOBS
@@ -15,7 +16,8 @@ from scrubline.session import build_session
 from scrubline.sources.files import Location
 from scrubline.sources.readers import SchemaError, read_table, read_undeclared
 from scrubline.sources.schemas import SCHEMAS
-from scrubline.sources.writers import write_table
+from scrubline.sources.writers import create_catalog_table, export_csv, write_table
+from scrubline.streaming.runner import Pace
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -25,18 +27,21 @@ def _parser() -> argparse.ArgumentParser:
 
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    common.add_argument("--result", metavar="FOLDER", help="write the result here instead of showing its first rows")
+    common.add_argument("--result", metavar="TARGET", help="write the result here instead of showing its first rows")
+    common.add_argument("--result-format", choices=["parquet", "csv", "catalog"], default="parquet")
     common.add_argument("--replace", action="store_true", help="supersede tables that exist")
 
     run = commands.add_parser("run", parents=[common], help="run a job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, metavar="FOLDER", help="holds the input tables as <table>.parquet")
     run.add_argument("--output", metavar="FOLDER", help="where the job keeps its tables")
+    run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '1 minute'")
+    run.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, metavar="N", help="for streams")
     run.add_argument("--set", action="append", default=[], metavar="NAME=JSON", help="another argument of the job")
 
     any_table = argparse.ArgumentParser(add_help=False, parents=[common])
-    any_table.add_argument("raw", help="the raw table's file or folder")
-    any_table.add_argument("--format", choices=["parquet", "orc", "csv"], default="parquet")
+    any_table.add_argument("raw", help="the raw table's file, folder or name")
+    any_table.add_argument("--format", choices=["parquet", "orc", "csv", "catalog"], default="parquet")
     any_table.add_argument("--output", required=True, metavar="FOLDER")
     look = commands.add_parser("inspect", parents=[any_table], help="propose a specification for any raw table")
     look.add_argument("--name", required=True, help="what to call the data set")
@@ -54,7 +59,10 @@ def _job_options(arguments: argparse.Namespace) -> dict:
     if ("output_dir" in accepted) != bool(arguments.output):
         advice = "writes tables and needs --output" if "output_dir" in accepted else "keeps no tables; use --result"
         raise ValueError(f"{arguments.job} {advice}")
-    given = {"output_dir": arguments.output, "replace": arguments.replace}
+    if arguments.every and "pace" not in accepted:
+        raise ValueError(f"{arguments.job} isn't a stream")
+    pace = Pace(arguments.files_per_batch, arguments.every)
+    given = {"output_dir": arguments.output, "replace": arguments.replace, "pace": pace}
     return {name: value for name, value in given.items() if name in accepted} | options
 
 
@@ -69,7 +77,19 @@ def _run(spark: SparkSession, arguments: argparse.Namespace, options: dict) -> D
     return clean_dataset(raw, spec, arguments.output, sheet, arguments.replace)
 
 
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if not arguments.result:
+        result.show(30, truncate=40)
+    elif arguments.result_format == "catalog":
+        create_catalog_table(result, arguments.result)
+    elif arguments.result_format == "csv":
+        export_csv(result, arguments.result, arguments.replace)
+    else:
+        write_table(result, arguments.result, arguments.replace)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Expected failures, such as an absent column, end with a message instead of a trace."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
@@ -81,10 +101,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     except ValueError as problem:
         parser.error(str(problem))
     try:
-        result = _run(build_session(arguments.master), arguments, options)
-        if arguments.result:
-            write_table(result, arguments.result, arguments.replace)
-        else:
-            result.show(30, truncate=40)
-    except (FileExistsError, FileNotFoundError, SchemaError) as problem:
+        _deliver(_run(build_session(arguments.master), arguments, options), arguments)
+    except (AnalysisException, FileExistsError, SchemaError) as problem:
         parser.exit(1, f"scrubline: {problem}\n")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 
 class Choice(NamedTuple):
+    """A chosen value and the name of the rule that gave it."""
+
     value: Column
     source: Column
 

@@ -11,7 +11,7 @@ from scrubline.functions.choices import first_match
 from scrubline.functions.text import ColumnOrName, as_column, drop_last, matches
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def line_content(line: ColumnOrName) -> Column:

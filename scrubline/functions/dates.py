@@ -56,6 +56,7 @@ def month_label(day: ColumnOrName) -> Column:
 
 
 def quarter_label(day: ColumnOrName) -> Column:
+    """The day's quarter, like ``2024-Q3``."""
     return F.format_string("%04d-Q%d", F.year(day), F.quarter(day))
 
 
@@ -67,4 +68,5 @@ def outside_month(day: ColumnOrName, month: date) -> Column:
 
 
 def date_literal(day: date) -> Column:
+    """The day as a constant. ``lit`` would take it through the machine's time zone."""
     return F.lit(day.isoformat()).cast("date")

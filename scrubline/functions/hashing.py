@@ -3,14 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scrubline.functions.text import ColumnOrName, as_column
+from scrubline.functions.text import ColumnOrName
 
 
-def digest(*cells: ColumnOrName) -> Column:
-    """SHA-256 of the cells: an identity that is safe to group and join on at any table size."""
-    texts = [as_column(cell).cast("string") for cell in cells]
-    framed = [part for text in texts for part in (F.coalesce(F.octet_length(text), F.lit(-1)).cast("string"), text)]
-    return F.unhex(F.sha2(F.concat_ws(":", *framed), 256))
+def digest(*texts: ColumnOrName) -> Column:
+    """SHA-256 of the texts: an identity that is safe to group and join on at any table size."""
+    framed = F.transform(F.array(*texts), lambda text: F.concat_ws(":", F.octet_length(text).cast("string"), text))
+    return F.unhex(F.sha2(F.array_join(framed, ","), 256))
 
 
 def row_hash(*cells: ColumnOrName) -> Column:

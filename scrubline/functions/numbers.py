@@ -16,6 +16,7 @@ _RATIO_DECIMALS = 12
 
 
 def is_plain_decimal(text: ColumnOrName) -> Column:
+    """Whether the text, outer blanks aside, is a decimal without exponent or separators."""
     return matches(text, f" *+{PLAIN_DECIMAL} *+")
 
 

@@ -3,10 +3,8 @@
 Labels are compared *folded*: lower-cased, with trailing blanks removed. A blank is U+0020 only.
 """
 
-import operator
 import re
 from collections.abc import Iterable, Mapping
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -16,6 +14,7 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -25,6 +24,7 @@ def fold(text: ColumnOrName) -> Column:
 
 
 def fold_literal(text: str) -> str:
+    """:func:`fold` for a Python string."""
     return text.rstrip(" ").lower()
 
 
@@ -44,6 +44,7 @@ def without_placeholders(text: ColumnOrName, placeholders: Iterable[str]) -> Col
 
 
 def null_if_blank(text: ColumnOrName) -> Column:
+    """The text as written, or null if it is empty or only blanks."""
     return F.when(F.rtrim(text) != "", as_column(text))
 
 
@@ -56,9 +57,13 @@ def lookup(text: ColumnOrName, table: Mapping[str, Any]) -> Column:
 
 
 def contains_any(text: ColumnOrName, keywords: Iterable[str]) -> Column:
-    """Whether any keyword occurs literally, also inside a word."""
-    text = as_column(text)
-    return reduce(operator.or_, (text.contains(keyword) for keyword in keywords), F.lit(False))
+    """Whether any keyword occurs literally, also inside a word.
+
+    The keywords are an array rather than a chain of ORs: with a hundred of those, Spark generates
+    a method too long for the JVM to compile, and everything in its stage slows down.
+    """
+    listed = F.lit(list(keywords)).cast("array<string>")
+    return F.exists(listed, lambda keyword: as_column(text).contains(keyword))
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
@@ -77,6 +82,7 @@ def text_before(text: ColumnOrName, marker: str) -> Column:
 
 
 def drop_last(text: ColumnOrName, characters: int) -> Column:
+    """The text without its last characters; empty if it has no more than that."""
     return F.left(text, F.length(text) - characters)
 
 
@@ -90,7 +96,7 @@ def replace_in_order(text: ColumnOrName, replacements: Iterable[tuple[str, str]]
 
 def words(text: ColumnOrName) -> Column:
     """The runs of ASCII letters and digits, lower-cased and in order; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("[a-z0-9]+"), 0)
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^a-z0-9]+"), "")
 
 
 def names_where(conditions: Mapping[str, Column], separator: str = ",") -> Column:

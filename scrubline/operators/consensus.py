@@ -26,18 +26,19 @@ def vote_by_column(
     the highest ``recency`` breaks ties and supplies the spelling; without it the smallest text does.
     Votes are counted before they are shuffled, so a key may have any number of copies.
     """
-    ballots = cells(rows, columns, [key, recency] if recency else [key])
-    by_value = ballots.groupBy(key, "column_name", (fold("cell") if folded else F.col("cell")).alias("value"))
-    if recency:
-        tie_break, spelling = -F.max(recency), F.max_by("cell", recency)
-    else:
-        tie_break, spelling = F.lit(0), F.min("cell") if folded else F.col("cell")
-    standing = F.struct((-F.count("*")).alias("rarity"), tie_break.alias("age"), spelling.alias("spelling"))
-    candidates = by_value.agg(standing.alias("standing"))
+    ballots = cells(rows.withColumn("_recency", F.col(recency) if recency else F.lit(0)), columns, [key, "_recency"])
+    tallies = ballots.groupBy(key, "column_name", "cell").agg(
+        F.count("*").alias("votes"), F.max("_recency").alias("latest")
+    )
+    if folded:
+        tallies = tallies.groupBy(key, "column_name", fold("cell")).agg(
+            F.sum("votes").alias("votes"), F.max("latest").alias("latest"), F.max_by("cell", "latest").alias("cell")
+        )
+    standing = F.struct((-F.col("votes")).alias("rarity"), (-F.col("latest")).alias("age"), "cell")
 
     def contenders(name: str) -> Column:
-        return F.when((F.col("column_name") == name) & F.isnotnull("value"), F.col("standing"))
+        return F.when((F.col("column_name") == name) & F.isnotnull("cell"), standing)
 
-    winners = [F.min(contenders(name))["spelling"].alias(name) for name in columns]
+    winners = [F.min(contenders(name))["cell"].alias(name) for name in columns]
     disputed = sum((F.count(contenders(name)) > 1).cast("int") for name in columns)
-    return candidates.groupBy(key).agg(*winners, disputed.alias("disputed"))
+    return tallies.groupBy(key).agg(*winners, disputed.alias("disputed"))

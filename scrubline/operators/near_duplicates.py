@@ -4,10 +4,11 @@ Similarity is the Jaccard index of the texts' three-word phrases. MinHash bucket
 candidates, and every link is then checked exactly, so none is false. About 2% of the pairs right
 at a similarity of 0.7 are missed, and practically none above 0.8.
 
-The work stays near linear in three ways. Copies of a text are set aside before bucketing. In a
+The work stays near linear in four ways. Copies of a text are set aside before bucketing. In a
 crowded bucket everyone is compared with its first text only, which settles a mass of near-copies.
 Those left over are split into finer buckets by further hashes, as in the chosen-path join of
-Christiani, Pagh and Sivertsen (2018).
+Christiani, Pagh and Sivertsen (2018). And a sketch of one bit per hash (Li and König, 2010) weeds
+out hopeless and needless candidates before any phrases are fetched.
 """
 
 import hashlib
@@ -28,6 +29,9 @@ MAX_SPLITS = 4
 CROWD = 32
 _SIGNATURE_LENGTH = 128
 
+# At a similarity of 0.7, two sketches differ in 19 bits on average, and rarely in as few or as many as these.
+_SURE_DISTANCE, _HOPELESS_DISTANCE = 8, 34
+
 
 def link_near_duplicates(rows: DataFrame, row_id: str, group: str, text: str, threshold: float = 0.7) -> DataFrame:
     """For each row that has one, an ``original_id`` lower than its own and their exact ``similarity``."""
@@ -42,41 +46,48 @@ def link_near_duplicates(rows: DataFrame, row_id: str, group: str, text: str, th
     labelled = repeated.join(texts)
     links = labelled.where(is_copy).select("id", "original_id", F.lit(1.0).alias("similarity"))
 
-    phrases = Lookup(texts.select("id", "phrases"), ["id"], stored=True)
-    members = labelled.where(~is_copy).select("id", F.lit(True).alias("seeking"), _first_buckets().alias("bucket"))
+    originals = labelled.where(~is_copy)
+    members = originals.select("id", "sketch", F.lit(True).alias("seeking"), _first_buckets().alias("bucket"))
     for splits in range(MAX_SPLITS + 1):
         shared = _in_shared_buckets(members, may_split=splits < MAX_SPLITS)
-        found = materialize(_verified(_candidates(shared), phrases, threshold))
+        found = materialize(_verified(_candidates(shared), texts, threshold))
         links, crowded = links.union(found), shared.where("crowded")
         if crowded.isEmpty():
             break
+        texts = materialize(texts.join(crowded.select("id").distinct(), "id", "left_semi"))
         members = _split_further(crowded, found, texts)
     return links.withColumnRenamed("id", row_id)
 
 
 def _with_phrases(rows: DataFrame, text: str) -> DataFrame:
-    """The hashed ``phrases`` of each text that has any, with their ``fingerprint`` and MinHash ``signature``."""
+    """The hashed ``phrases`` of each text that has any, their ``fingerprint``, MinHash ``signature`` and ``sketch``."""
     random = np.random.RandomState(0)
     mixers = random.randint(2**63, size=3, dtype=np.uint64) | np.uint64(1)
     scales, offsets = random.randint(2**32, size=(2, _SIGNATURE_LENGTH), dtype=np.uint32) | np.uint32(1)
 
+    def as_lists(arrays, item_type):
+        return pa.array([each.view(item_type) for each in arrays], pa.list_(pa.from_numpy_dtype(item_type)))
+
     def describe(batches):
         for batch in batches:
             lengths = batch["words"].value_lengths().to_numpy()
-            flat, ends, usable = batch["words"].flatten().to_numpy().view(np.uint64), lengths.cumsum(), lengths >= 3
+            flat, usable = batch["words"].flatten().to_numpy().view(np.uint64), lengths >= 3
             triples = flat[:-2] * mixers[0] + flat[1:-1] * mixers[1] + flat[2:] * mixers[2]
-            phrases = [np.unique(triples[end - size : end - 2]) for end, size in zip(ends[usable], lengths[usable])]
+            spans = zip(lengths.cumsum()[usable], lengths[usable], strict=True)
+            phrases = [np.unique(triples[end - size : end - 2]) for end, size in spans]
+            fingerprints = pa.array([hashlib.sha256(each).digest() for each in phrases], pa.binary())
             signatures = [((each >> 32).astype(np.uint32)[:, None] * scales + offsets).min(axis=0) for each in phrases]
             yield (
                 batch.select(["id", "group"])
                 .filter(usable)
-                .append_column("phrases", pa.array([each.view(np.int64) for each in phrases], pa.list_(pa.int64())))
-                .append_column("fingerprint", pa.array([hashlib.sha256(each).digest() for each in phrases], pa.binary()))
-                .append_column("signature", pa.array([each.view(np.int32) for each in signatures], pa.list_(pa.int32())))
+                .append_column("phrases", as_lists(phrases, np.int64))
+                .append_column("fingerprint", fingerprints)
+                .append_column("signature", as_lists(signatures, np.int32))
+                .append_column("sketch", as_lists([np.packbits(each & 1) for each in signatures], np.int64))
             )
 
-    schema = StructType(rows.schema.fields[:2]).add("phrases", ArrayType(LongType()))
-    schema = schema.add("fingerprint", BinaryType()).add("signature", ArrayType(IntegerType()))
+    schema = StructType(rows.schema.fields[:2]).add("phrases", ArrayType(LongType())).add("fingerprint", BinaryType())
+    schema = schema.add("signature", ArrayType(IntegerType())).add("sketch", ArrayType(LongType()))
     hashed_words = F.transform(words(text), lambda word: F.xxhash64(word))
     return rows.select("id", "group", hashed_words.alias("words")).mapInArrow(describe, schema)
 
@@ -99,15 +110,23 @@ def _in_shared_buckets(members: DataFrame, may_split: bool) -> DataFrame:
 
 
 def _candidates(shared: DataFrame) -> DataFrame:
+    """The distinct pairs to check. Of a text's all but certain partners, the closest is enough."""
     seekers = shared.where(F.col("seeking") & (F.col("id") > F.col("first_id")))
     with_first = seekers.where("crowded").select("id", F.col("first_id").alias("original_id"))
-    partners = shared.where(~F.col("crowded")).select("bucket", F.col("id").alias("original_id"))
+    partners = shared.where(~F.col("crowded")).select("bucket", "id", "sketch").toDF("bucket", "original_id", "other")
     with_earlier = seekers.where(~F.col("crowded")).join(partners, "bucket").where(F.col("original_id") < F.col("id"))
-    return with_first.union(with_earlier.select("id", "original_id")).distinct()
 
+    differing_bits = sum(F.bit_count(F.col("sketch")[half].bitwiseXOR(F.col("other")[half])) for half in (0, 1))
+    measured, distance = with_earlier.select("id", "original_id", differing_bits.alias("distance")), F.col("distance")
+    pairs = measured.where(distance < _HOPELESS_DISTANCE).unionByName(with_first, allowMissingColumns=True)
+    partner_unless_sure = F.when(distance <= _SURE_DISTANCE, None).otherwise(F.col("original_id"))
+    closest = F.min_by("original_id", F.struct(distance, "original_id")).alias("original_id")
+    return pairs.groupBy("id", partner_unless_sure).agg(closest).select("id", "original_id")
 
-def _verified(candidates: DataFrame, phrases: Lookup, threshold: float) -> DataFrame:
+
+def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Each text's most similar candidate, if that is similar enough."""
+    phrases = Lookup(texts.select("id", "phrases"), ["id"], stored=True)
     with_own = phrases.join(materialize(candidates)).withColumnRenamed("phrases", "own")
     with_both = phrases.join(with_own, on=["original_id"])
     compared = with_both.withColumn("common", F.size(F.array_intersect("own", "phrases")))
@@ -126,4 +145,4 @@ def _split_further(crowded: DataFrame, found: DataFrame, texts: DataFrame) -> Da
     members = crowded.join(found, "id", "left").join(texts.select("id", "signature"), "id")
     seeking = F.col("seeking") & F.isnull("original_id")
     finer = F.explode(F.array(*map(branch, range(BRANCHES))))
-    return materialize(members.select("id", seeking.alias("seeking"), finer.alias("bucket")))
+    return materialize(members.select("id", "sketch", seeking.alias("seeking"), finer.alias("bucket")))

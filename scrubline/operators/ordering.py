@@ -79,7 +79,7 @@ def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[str], name
 
 
 def number_by_key(rows: DataFrame, key: str, salt: str, name: str) -> DataFrame:
-    """Number all rows 1..N ascending by a key that many rows share, such as a date.
+    """Number all rows 1..N ascending by a key that many rows share, such as a date. A null key is an error.
 
     Rows with equal keys are split into slices by the column ``salt``, which must be the same
     whenever a row is read, and is dropped. Counting the slices gives each its first number, so the
@@ -87,12 +87,14 @@ def number_by_key(rows: DataFrame, key: str, salt: str, name: str) -> DataFrame:
     """
     columns = [column for column in rows.columns if column != salt]
     slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sliced = rows.select(*columns, F.struct(key, F.pmod(F.xxhash64(salt), slices).alias("part")).alias("_slice"))
-    sizes = with_running_total(sliced.groupBy("_slice").count(), ["_slice"], F.col("count"), "rows_so_far")
-    offsets = sizes.select("_slice", (F.col("rows_so_far") - F.col("count")).alias("_offset"))
+    sliced = rows.select(*columns, F.pmod(F.hash(salt), slices).alias("_slice"))
+    checked_key = F.coalesce(key, F.raise_error(F.lit(f"cannot number rows whose {key} is null")))
+    sizes = sliced.groupBy(key, "_slice").count().withColumn(key, checked_key)
+    totals = with_running_total(sizes, [key, "_slice"], F.col("count"), "_rows_so_far")
+    offsets = totals.select(key, "_slice", (F.col("_rows_so_far") - F.col("count")).alias("_offset"))
     # Ordering a slice by content makes a retried task hand out the same numbers again.
-    place = F.row_number().over(Window.partitionBy("_slice").orderBy(row_hash(*columns)))
-    numbered = sliced.withColumn("_place", place).join(offsets, "_slice")
+    place = F.row_number().over(Window.partitionBy(key, "_slice").orderBy(row_hash(*columns)))
+    numbered = sliced.withColumn("_place", place).join(offsets, [key, "_slice"])
     return numbered.select((F.col("_offset") + F.col("_place")).alias(name), *columns)
 
 

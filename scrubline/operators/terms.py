@@ -1,7 +1,7 @@
 """Searching texts for every term of a dictionary in one pass over each text."""
 
 import math
-import string
+from collections import defaultdict
 from functools import reduce
 
 import ahocorasick
@@ -42,35 +42,44 @@ def find_terms(rows: DataFrame, row_id: str, columns: list[str], terms: DataFram
 
 
 def _search(texts: DataFrame, terms: DataFrame, whole_words: bool) -> DataFrame:
-    """Run an Aho-Corasick automaton of the terms over the texts, whose first column is the id."""
+    """Run an Aho-Corasick automaton of the terms over the texts, whose first column is the id.
+
+    For whole words it runs over *outlines*, in which both ends and everything but letters and
+    digits are blanks. A term such as "r" then costs nothing where it merely occurs inside a word.
+    """
     by_label = terms.groupBy("label").agg(F.collect_set(F.struct("column_name", "term")).alias("terms"))
     shared = texts.sparkSession.sparkContext.broadcast(by_label.toArrow())
-    word_characters = frozenset(string.ascii_lowercase + string.digits if whole_words else "")
+    blank_unless_alphanumeric = bytes(code if bytes([code]).isalnum() else ord(" ") for code in range(256))
+
+    def outline(text):
+        if not whole_words:
+            return text
+        return f" {text} ".encode("ascii", "replace").translate(blank_unless_alphanumeric).decode()
 
-    def automata():
-        by_column = {}
+    def indexes():
+        by_column = defaultdict(lambda: (ahocorasick.Automaton(), defaultdict(list)))
         for label, entries in enumerate(shared.value["terms"].to_pylist()):
             for entry in entries:
-                automaton, term = by_column.setdefault(entry["column_name"], ahocorasick.Automaton()), entry["term"]
-                automaton.add_word(term, (len(term), [*automaton.get(term, (0, []))[1], label]))
-        for automaton in by_column.values():
+                (automaton, labels_of), term = by_column[entry["column_name"]], entry["term"]
+                automaton.add_word(outline(term), (len(outline(term)) - 1, len(term)))
+                labels_of[term].append(label)
+        for automaton, _ in by_column.values():
             automaton.make_automaton()
         return by_column
 
-    def note_matches(automaton, text, starts_by_label):
-        for last, (length, labels) in automaton.iter(text):
-            start = last + 1 - length
-            if text[start - 1 : start] not in word_characters and text[last + 1 : last + 2] not in word_characters:
-                for label in labels:
-                    starts_by_label.setdefault(label, set()).add(start)
+    def note_matches(text, automaton, labels_of, starts_by_label):
+        for last, (back_to_start, length) in automaton.iter(outline(text)):
+            start = last - back_to_start
+            for label in labels_of.get(text[start : start + length], ()):
+                starts_by_label.setdefault(label, set()).add(start)
 
     def search(batches):
-        by_column, label_values = automata(), shared.value["label"].combine_chunks()
+        by_column, label_values = indexes(), shared.value["label"].combine_chunks()
         for batch in batches:
             found = [{} for _ in range(len(batch))]
-            for name, automaton in by_column.items():
+            for name, index in by_column.items():
                 for text, starts_by_label in zip(batch[name].to_pylist(), found, strict=True):
-                    note_matches(automaton, text or "", starts_by_label)
+                    note_matches(text or "", *index, starts_by_label)
             labels = pa.array([list(row) for row in found], pa.list_(pa.int32()))
             starts = pa.array([sorted(each) for row in found for each in row.values()], pa.list_(pa.int32()))
             hits = pa.StructArray.from_arrays([label_values.take(labels.values), starts], ["label", "starts"])

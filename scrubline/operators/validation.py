@@ -10,14 +10,19 @@ from scrubline.functions.hashing import row_hash
 from scrubline.functions.text import names_where
 from scrubline.session import in_parallel
 from scrubline.sources.files import Location
+from scrubline.sources.scratch import materialize
 from scrubline.sources.writers import publishing
 
+_HASH_SHIFTS = (0, 16, 32, 48)
+
 
 class CopyMismatchError(RuntimeError):
     """A written copy doesn't hold the rows of its original."""
 
 
 class Checksum(NamedTuple):
+    """A table's row count and the sum of its rows' hashes."""
+
     rows: int
     hash_sum: int
 
@@ -25,17 +30,34 @@ class Checksum(NamedTuple):
         return f"{self.rows}-{self.hash_sum:016x}"
 
 
+def _hash_sums(hashes: Column) -> list[Column]:
+    """Summing 16 bits at a time cannot overflow below 2**47 rows."""
+    return [F.sum(F.shiftrightunsigned(hashes, shift).bitwiseAND(0xFFFF)) for shift in _HASH_SHIFTS]
+
+
 def checksum(rows: DataFrame) -> Checksum:
     """Identifies the rows as a multiset, whatever their order or splitting, in one scan."""
     hashed = rows.select(row_hash(*rows.columns).alias("hash"))
-    # Summing 16 bits at a time cannot overflow below 2**47 rows.
-    shifts = (0, 16, 32, 48)
-    pieces = [F.sum(F.shiftrightunsigned("hash", shift).bitwiseAND(0xFFFF)) for shift in shifts]
-    count, *sums = hashed.agg(F.count("*"), *pieces).first()
-    return Checksum(count, sum((total or 0) << shift for total, shift in zip(sums, shifts, strict=True)) % 2**64)
+    count, *sums = hashed.agg(F.count("*"), *_hash_sums(F.col("hash"))).first()
+    return Checksum(count, sum((total or 0) << shift for total, shift in zip(sums, _HASH_SHIFTS, strict=True)) % 2**64)
+
+
+def verified_totals(original: DataFrame, copy: DataFrame, by: str, totals: Sequence[Column], what: str) -> DataFrame:
+    """The copy's ``totals`` per group. The same scan proves that each group holds the original's rows."""
+
+    def summarized(rows: DataFrame, *figures: Column) -> DataFrame:
+        proof = F.array(F.count("*"), *_hash_sums(F.col("_hash"))).alias("_proof")
+        return materialize(rows.withColumn("_hash", row_hash(*original.columns)).groupBy(by).agg(proof, *figures))
+
+    expected, found = in_parallel(copy.sparkSession, lambda: summarized(original), lambda: summarized(copy, *totals))
+    sides = expected.union(found.select(by, "_proof")).groupBy(by, "_proof").count()
+    if unmatched := sides.where(F.col("count") == 1).first():
+        raise CopyMismatchError(f"{what} differs from its source where {by} is {unmatched[by]}")
+    return found.drop("_proof")
 
 
 def require_same_rows(original: DataFrame, copy: DataFrame, what: str) -> None:
+    """Raise :class:`CopyMismatchError` unless the copy holds exactly the original's rows."""
     expected, found = in_parallel(
         original.sparkSession, lambda: checksum(original), lambda: checksum(copy.select(*original.columns))
     )

@@ -48,6 +48,7 @@ def own_price_evidence() -> dict[str, Column]:
 
 
 def item_for_price(price: Column, rules: CafeRules = DEFAULT_RULES) -> Column:
+    """The label that a unit price stands for, to six significant digits, or null."""
     return first_match((item, rounds_to(price, listed)) for listed, item in rules.item_by_price.items())
 
 

@@ -19,7 +19,7 @@ from scrubline.sources.scratch import materialize
 
 
 def monthly_report(orders: DataFrame, unknown_date: date = DEFAULT_RULES.fallback_date) -> DataFrame:
-    """The month of ``unknown_date`` is left out, because all undated orders are booked there."""
+    """Revenue per month and its changes. The month of ``unknown_date`` holds all undated orders and is left out."""
     sales = "total_monthly_sales"
     months = totals_by_month(orders, "transaction_date", money_sum("total_spent").alias(sales), without=unknown_date)
     return months.withColumns(
@@ -28,6 +28,7 @@ def monthly_report(orders: DataFrame, unknown_date: date = DEFAULT_RULES.fallbac
 
 
 def item_contribution(orders: DataFrame) -> DataFrame:
+    """Quantity, revenue and share of revenue per item, from the best seller down."""
     sales = "item_total_sales"
     items = materialize(totals_by_label(orders, "item", {"item_quantity": "quantity", sales: "total_spent"}))
     report = items.select("item", "item_quantity", sales, percent_of_total(items, sales).alias("percentage_of_total"))
@@ -40,10 +41,12 @@ def _distribution(orders: DataFrame, label: str, count_name: str) -> DataFrame:
 
 
 def location_distribution(orders: DataFrame) -> DataFrame:
+    """The number and percentage of orders per location."""
     return _distribution(orders, "location", "total_location")
 
 
 def payment_distribution(orders: DataFrame) -> DataFrame:
+    """The number and percentage of orders per payment method."""
     return _distribution(orders, "payment_method", "total_method")
 
 

@@ -36,6 +36,7 @@ ITEM_BY_PRICE = {
 
 # The two items, folded, that each ambiguous label stands for.
 AMBIGUOUS_ITEMS = {"juorca": ("juice", "cake"), "smorsa": ("smoothie", "sandwich")}
+PAIR_BY_ITEM = {item: label for label, items in AMBIGUOUS_ITEMS.items() for item in (label, *items)}
 
 # The date formats that tills are known to send.
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd/MM/yyyy", "yyyyMMdd", "yyyy-MM-dd HH:mm:ss")

@@ -9,8 +9,9 @@ from scrubline.functions.text import fold, is_one_of
 from scrubline.operators.graphs import connected_components
 from scrubline.operators.joins import with_group_aggregates
 from scrubline.operators.spelling import single_edit_links
-from scrubline.plans.companies.records import company_postings
+from scrubline.plans.postings.fields import with_company
 from scrubline.plans.postings.rules import ABSENT, NO_VALUE
+from scrubline.sources.readers import load
 from scrubline.sources.scratch import materialize
 
 LEGAL_SUFFIX = r"(?: inc\.|, llc| ltd)\z"
@@ -27,7 +28,7 @@ def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite misspelled and legally suffixed names with the same headquarters under the most used one."""
-    postings = company_postings(spark, data_dir).where(~is_one_of("headquarters", ["", NO_VALUE]))
+    postings = with_company(load(spark, data_dir, "job_postings")).where(~is_one_of("headquarters", ["", NO_VALUE]))
     counted = postings.groupBy("company", fold("headquarters").alias("headquarters")).agg(
         F.count("*").alias("postings")
     )
@@ -48,7 +49,7 @@ def company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_competitor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group companies into markets: all that name each other as competitors, directly or through others."""
-    lists = company_postings(spark, data_dir).select("company", "competitors").distinct()
+    lists = with_company(load(spark, data_dir, "job_postings")).select("company", "competitors").distinct()
     entries = lists.select("company", F.explode_outer(F.split("competitors", ",")).alias("entry"))
     company, name = F.col("company"), F.lower(F.trim("entry"))
     rival = F.when(~is_one_of(name, ABSENT) & (name != company), name)

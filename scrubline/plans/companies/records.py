@@ -7,7 +7,7 @@ from scrubline.functions.text import captured, fold, fold_literal, without_place
 from scrubline.operators.consensus import vote_by_column
 from scrubline.operators.missing import null_placeholders
 from scrubline.operators.ordering import fill_from_nearest
-from scrubline.plans.postings.fields import company_key, final_rating
+from scrubline.plans.postings.fields import company_key, final_rating, with_company
 from scrubline.plans.postings.rules import ABSENT, UNKNOWN
 from scrubline.sources.readers import load
 from scrubline.sources.scratch import materialize, output_folder
@@ -17,14 +17,9 @@ MASTER_COLUMNS = ["headquarters", "size", "founded", "type_of_ownership", "indus
 BORROWED_COLUMNS = ["headquarters", "size", "industry", "sector"]
 
 
-def company_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings that name a ``company``."""
-    return load(spark, data_dir, "job_postings").withColumn("company", company_key()).dropna(subset="company")
-
-
 def company_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one record per company from the facts that most of its postings agree on."""
-    postings = company_postings(spark, data_dir)
+    postings = with_company(load(spark, data_dir, "job_postings"))
     stated = {
         name: F.when(~fold(name).startswith(fold_literal(UNKNOWN)), without_placeholders(name, ABSENT))
         for name in MASTER_COLUMNS
@@ -39,8 +34,11 @@ def company_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_history(postings: DataFrame) -> DataFrame:
-    """The windows see at most one row per company and day, however many postings a company has."""
-    rated = postings.withColumn("rating", final_rating()).dropna(subset="rating")
+    """One row per company and run of days with the same rating.
+
+    The windows see at most one row per company and day, however many postings a company has.
+    """
+    rated = with_company(postings).withColumn("rating", final_rating()).dropna(subset="rating")
     by_day = rated.groupBy("company", F.col("scraped_at").cast("date").alias("day"))
     days = by_day.agg(F.max_by("rating", F.struct("scraped_at", "posting_id")).alias("rating"))
 
@@ -55,7 +53,7 @@ def rating_history(postings: DataFrame) -> DataFrame:
 def company_rating_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn repeated scrapes into the periods during which each company held a rating, and store them."""
     folder = f"{output_folder(spark, output_dir)}/cleaned/company_rating_history"
-    return write_table(rating_history(company_postings(spark, data_dir)), folder, replace=True)
+    return write_table(rating_history(load(spark, data_dir, "job_postings")), folder, replace=True)
 
 
 def postings_fill_from_company(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +72,7 @@ def postings_fill_from_company(spark: SparkSession, data_dir: str) -> DataFrame:
 def postings_top_employers(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """Name the employers that advertise the most different jobs in each state."""
     state = F.upper(captured(F.right(F.trim("location"), F.lit(4)), r"\A, ([A-Za-z]{2})\z"))
-    located = company_postings(spark, data_dir).withColumn("state", state).dropna(subset="state")
+    located = with_company(load(spark, data_dir, "job_postings")).withColumn("state", state).dropna(subset="state")
     jobs = located.groupBy("state", "company", fold("job_title").alias("title")).count()
     employers = materialize(
         jobs.groupBy("state", "company").agg(F.count("title").alias("titles"), F.sum("count").alias("postings"))

@@ -8,25 +8,37 @@ from pyspark.sql import functions as F
 from scrubline.functions.dates import date_literal
 from scrubline.functions.text import fold, lookup
 from scrubline.operators.joins import Lookup
-from scrubline.plans.cafe.rules import AMBIGUOUS_ITEMS, DEFAULT_RULES
+from scrubline.plans.cafe.rules import AMBIGUOUS_ITEMS, DEFAULT_RULES, PAIR_BY_ITEM
 from scrubline.plans.learning import training
 from scrubline.plans.learning.training import TRAIN, in_subset, subset
 from scrubline.sources.readers import load
 from scrubline.sources.scratch import materialize, output_folder
 
+SITUATION = ["pair", "season", "place", "payment", "portions"]
+
 _LARGE_QUANTITY = 6
 _CLOSEST_TO_CERTAIN = 1e-4
 
 
-def _circumstances() -> dict[str, Column]:
+def _member(side: int) -> Column:
+    return lookup("pair", {pair: items[side] for pair, items in AMBIGUOUS_ITEMS.items()})
+
+
+def _paired_orders(ledger: DataFrame) -> DataFrame:
+    """The orders of the two pairs with their situation and subset; ``label`` is 1 for a pair's first item."""
     known_day = F.nullif(F.col("transaction_date"), date_literal(DEFAULT_RULES.fallback_date))
     portions = F.when(F.col("quantity") >= _LARGE_QUANTITY, _LARGE_QUANTITY).when(F.col("quantity") < 0, -1)
-    return {
-        "season": F.month(known_day),
-        "place": fold("location"),
-        "payment": fold("payment_method"),
-        "portions": portions.otherwise(F.rint("quantity")).cast("int"),
-    }
+    paired = ledger.withColumn("pair", lookup("item", PAIR_BY_ITEM)).dropna(subset="pair")
+    return paired.select(
+        "id",
+        "pair",
+        F.month(known_day).alias("season"),
+        fold("location").alias("place"),
+        fold("payment_method").alias("payment"),
+        portions.otherwise(F.rint("quantity")).cast("int").alias("portions"),
+        subset("id", fold("item") != F.col("pair"), "resolve"),
+        (fold("item") == _member(0)).cast("double").alias("label"),
+    )
 
 
 def _log_loss(probability: Column) -> Column:
@@ -37,48 +49,45 @@ def _never_certain(probability: Column) -> Column:
     return F.greatest(F.lit(_CLOSEST_TO_CERTAIN), F.least(F.lit(1 - _CLOSEST_TO_CERTAIN), F.round(probability, 4)))
 
 
+def _first_probabilities(counted: DataFrame, training_orders: int) -> DataFrame:
+    """The ``first_probability`` of each situation. Every feature names its pair, so the pairs stay independent."""
+    if not training_orders:
+        return counted.select(*SITUATION, F.lit(0.5).alias("first_probability")).distinct()
+    tokens = F.array(*[F.concat_ws(":", "pair", F.lit(name), name) for name in SITUATION])
+    train = in_subset(counted, TRAIN).withColumn("tokens", tokens)
+    vectorizer = training.fit_vectorizer(train, weight=F.col("count"))
+    regression = LogisticRegression(
+        family="binomial",
+        weightCol="count",
+        regParam=1 / training_orders,
+        fitIntercept=False,
+        standardization=False,
+        tol=1e-4,
+    )
+    situations = vectorizer.transform(counted.select(*SITUATION).distinct().withColumn("tokens", tokens))
+    scored = regression.fit(vectorizer.transform(train)).transform(situations)
+    probability = _never_certain(vector_to_array(F.col("probability"))[1])
+    return scored.select(*SITUATION, probability.alias("first_probability"))
+
+
 def ledger_learn_ambiguous_item(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resolve "juice or cake" and "smoothie or sandwich" from season, location, payment and quantity.
 
-    Orders in equal circumstances are counted first, so the logistic regression trains on a table
-    that doesn't grow with the ledger. The two pairs share no feature and are learned independently.
+    Orders in equal situations are counted first, so the logistic regression is trained and
+    validated on a table that doesn't grow with the ledger.
     """
-    pair_of = {item: label for label, items in AMBIGUOUS_ITEMS.items() for item in (label, *items)}
-    first, second = (lookup("pair", {pair: items[side] for pair, items in AMBIGUOUS_ITEMS.items()}) for side in (0, 1))
-    circumstances = _circumstances()
-    situation = ["pair", *circumstances]
-    ledger = load(spark, data_dir, "cafe_ledger").withColumns({"pair": lookup("item", pair_of), **circumstances})
-    orders = ledger.dropna(subset="pair").select(
-        "id",
-        *situation,
-        subset("id", fold("item") != F.col("pair"), "resolve"),
-        (fold("item") == first).cast("double").alias("label"),
-    )
+    orders = _paired_orders(load(spark, data_dir, "cafe_ledger"))
+    counted, weight = materialize(orders.groupBy(*SITUATION, "subset", "label").count()), F.col("count")
+    by_pair = in_subset(counted, TRAIN).groupBy("pair")
+    pairs = by_pair.agg(F.sum(weight).alias("orders"), F.sum(weight * F.col("label")).alias("firsts")).collect()
+    chances = Lookup(_first_probabilities(counted, sum(pair.orders for pair in pairs)), SITUATION)
 
-    tokens = F.array("pair", *[F.concat_ws(":", "pair", F.lit(name), name) for name in circumstances])
-    counted = materialize(orders.groupBy(*situation, "subset", "label").count().withColumn("tokens", tokens))
-    train, weight = in_subset(counted, TRAIN), F.col("count")
-    pairs = train.groupBy("pair").agg(F.sum(weight).alias("orders"), F.sum(weight * F.col("label")).alias("firsts"))
-    pairs = pairs.collect()
-
-    situations, probability = counted.select(*situation, "tokens").distinct(), F.lit(0.5)
-    if pairs:
-        vectorizer = training.fit_vectorizer(train, weight=weight)
-        regression = LogisticRegression(
-            family="binomial",
-            weightCol="count",
-            regParam=1 / sum(pair.orders for pair in pairs),
-            fitIntercept=False,
-            standardization=False,
-            tol=1e-4,
-        )
-        situations = regression.fit(vectorizer.transform(train)).transform(vectorizer.transform(situations))
-        probability = _never_certain(vector_to_array(F.col("probability"))[1])
-    chances = Lookup(situations.select(*situation, probability.alias("first_probability")), situation)
-    scored = chances.join(orders)
-
-    training_share = _never_certain(lookup("pair", {pair.pair: pair.firsts / pair.orders for pair in pairs}))
-    losses = {"log_loss": _log_loss(F.col("first_probability")), "baseline_log_loss": _log_loss(training_share)}
-    training.record_validation(scored, f"{output_folder(spark, output_dir)}/models/ambiguous_item", "pair", **losses)
-    predicted = F.when(F.col("first_probability") >= 0.5, first).otherwise(second)
-    return scored.select("id", "pair", "subset", "first_probability", predicted.alias("predicted_item"))
+    training_share = lookup("pair", {pair.pair: pair.firsts / pair.orders for pair in pairs})
+    losses = {
+        "log_loss": _log_loss(F.col("first_probability")),
+        "baseline_log_loss": _log_loss(_never_certain(F.coalesce(training_share, F.lit(0.5)))),
+    }
+    folder = f"{output_folder(spark, output_dir)}/models/ambiguous_item"
+    training.record_validation(chances.join(counted), folder, losses, by=["pair"], weight=weight)
+    predicted = F.when(F.col("first_probability") >= 0.5, _member(0)).otherwise(_member(1))
+    return chances.join(orders).select("id", "pair", "subset", "first_probability", predicted.alias("predicted_item"))

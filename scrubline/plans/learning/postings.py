@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from scrubline.functions.choices import commonest
 from scrubline.functions.text import fold, without_placeholders, words
-from scrubline.plans.companies.records import company_postings
 from scrubline.plans.learning import training
 from scrubline.plans.learning.bayes import classify_by_words
 from scrubline.plans.learning.training import MAX_CLASSES, TRAIN, in_subset, subset, tagged
-from scrubline.plans.postings.fields import company_key, salary_range_columns
+from scrubline.plans.postings.fields import company_key, salary_range_columns, with_company
 from scrubline.plans.postings.rules import ABSENT
 from scrubline.plans.postings.tagging import latest_reviews
 from scrubline.session import in_parallel
-from scrubline.sources.readers import load
+from scrubline.sources.readers import load, load_spread
 from scrubline.sources.scratch import materialize, output_folder
 from scrubline.sources.writers import publishing
 
@@ -48,7 +47,7 @@ def postings_learn_role(spark: SparkSession, data_dir: str, output_dir: str | No
     The logistic regression is saved as ``models/role/model`` for :func:`predict_roles`.
     """
     folder = f"{output_folder(spark, output_dir)}/models/role"
-    postings = load(spark, data_dir, "job_postings")
+    postings = load_spread(spark, data_dir, "job_postings")
     verdicts = latest_reviews(load(spark, data_dir, "posting_reviews"))
     split = subset("posting_id", F.isnotnull("reviewed_role"), "unlabelled")
     examples = _with_role_tokens(postings.join(in_subset(verdicts.select("*", split), TRAIN), "posting_id"))
@@ -105,7 +104,7 @@ def postings_learn_salary(spark: SparkSession, data_dir: str, output_dir: str |
 
     scored = rows.select("posting_id", "subset", stated, predicted.alias("predicted_salary"))
     errors = {"mean_error": F.abs(F.col("predicted_salary") - stated), "baseline_error": F.abs(stated - median)}
-    training.record_validation(scored, f"{output_folder(spark, output_dir)}/models/salary", **errors)
+    training.record_validation(scored, f"{output_folder(spark, output_dir)}/models/salary", errors)
     return scored
 
 
@@ -120,8 +119,9 @@ def _stated_sectors(postings: DataFrame) -> DataFrame:
 
 def postings_learn_sector(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Infer each company's sector from the wording of its adverts, for those that never state one."""
-    postings = company_postings(spark, data_dir)
-    uses = postings.select("company", F.explode(F.array_distinct(words("job_description"))).alias("word"))
+    postings = with_company(load(spark, data_dir, "job_postings"))
+    adverts = with_company(load_spread(spark, data_dir, "job_postings"))
+    uses = adverts.select("company", F.explode(F.array_distinct(words("job_description"))).alias("word"))
     companies, wording = in_parallel(
         spark,
         lambda: materialize(_stated_sectors(postings)),

@@ -1,5 +1,7 @@
 """What the learned imputations share: the hold-out split, token features and the validation record."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import Classifier
 from pyspark.ml.feature import CountVectorizerModel, IndexToString
@@ -22,6 +24,7 @@ def subset(key: str, is_known: Column, unknown: str) -> Column:
 
 
 def in_subset(rows: DataFrame, name: str) -> DataFrame:
+    """The rows that :func:`subset` gave this name."""
     return rows.where(F.col("subset") == name)
 
 
@@ -52,14 +55,17 @@ def fit_classifier(train: DataFrame, target: str, classes: list[str], classifier
     return PipelineModel([vectorizer, classifier.fit(examples), names])
 
 
-def record_validation(scored: DataFrame, folder: str, *by: str, **figures: Column) -> None:
-    """Write the held-out ``figures`` of a model and its baseline to ``validation`` in the model's folder."""
-    means = [F.avg(figure.cast("double")).alias(name) for name, figure in figures.items()]
-    report = in_subset(scored, TEST).groupBy(*by).agg(F.count("*").alias("test_rows"), *means)
+def record_validation(
+    scored: DataFrame, folder: str, figures: Mapping[str, Column], by: Sequence[str] = (), weight: Column | None = None
+) -> None:
+    """Write the held-out means of a model's and its baseline's ``figures`` to ``validation`` in its folder."""
+    rows = F.lit(1 if weight is None else weight)
+    means = [(F.sum(figure.cast("double") * rows) / F.sum(rows)).alias(name) for name, figure in figures.items()]
+    report = in_subset(scored, TEST).groupBy(*by).agg(F.coalesce(F.sum(rows), F.lit(0)).alias("test_rows"), *means)
     write_table(report, f"{folder}/validation", replace=True)
 
 
 def record_accuracy(scored: DataFrame, folder: str, target: str, predicted: str, classes: list[str]) -> None:
-    """The baseline always answers with the most frequent training class."""
+    """Record the held-out accuracy beside that of always answering with the most frequent training class."""
     truth, majority = F.col(target), classes[0] if classes else None
-    record_validation(scored, folder, accuracy=truth == F.col(predicted), baseline_accuracy=truth == majority)
+    record_validation(scored, folder, {"accuracy": truth == F.col(predicted), "baseline_accuracy": truth == majority})

@@ -12,7 +12,7 @@ from scrubline.functions.numbers import money_sum, revenue_sum
 from scrubline.functions.text import fold, lookup, names_where
 from scrubline.operators.joins import lookup_join
 from scrubline.operators.quantiles import exact_quantiles
-from scrubline.plans.cafe.rules import AMBIGUOUS_ITEMS, DEFAULT_RULES, LABEL_COLUMNS
+from scrubline.plans.cafe.rules import AMBIGUOUS_ITEMS, DEFAULT_RULES, LABEL_COLUMNS, PAIR_BY_ITEM
 from scrubline.sources.readers import load
 from scrubline.sources.scratch import materialize
 
@@ -87,13 +87,12 @@ def ledger_allocate_ambiguous(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The split follows how often each was ordered by name in the same month and location.
     """
-    pair_of = {item: label for label, items in AMBIGUOUS_ITEMS.items() for item in (label, *items)}
     members_of = {label: list(items) for label, items in AMBIGUOUS_ITEMS.items()}
     ledger = load(spark, data_dir, "cafe_ledger")
     spellings = ledger.groupBy(month_start("transaction_date").alias("start"), "location", "item")
     totals = spellings.agg(F.count("*").alias("orders"), money_sum("total_spent").alias("spent"))
     # Each of a pair's two items looks at all three of the pair's labels.
-    views = totals.withColumn("member", F.explode(lookup(lookup("item", pair_of), members_of)))
+    views = totals.withColumn("member", F.explode(lookup(lookup("item", PAIR_BY_ITEM), members_of)))
 
     own, ambiguous = fold("item") == F.col("member"), fold("item").isin(*AMBIGUOUS_ITEMS)
 

@@ -7,7 +7,7 @@ from scrubline.functions.dates import month_label
 from scrubline.functions.text import fold
 from scrubline.operators.ordering import number_within
 from scrubline.operators.sampling import stratified_sample
-from scrubline.operators.validation import require_same_rows
+from scrubline.operators.validation import verified_totals
 from scrubline.plans.cafe.publishing import control_totals
 from scrubline.plans.cafe.rules import LABEL_COLUMNS
 from scrubline.sources.csv import read_csv, write_csv
@@ -17,29 +17,28 @@ from scrubline.sources.writers import export_csv, publishing
 
 
 def export_by_month(orders: DataFrame, folder: str) -> DataFrame:
-    """Export one CSV folder per ``month`` and return the files' rows.
+    """Export one CSV folder per ``month``, and return control figures read from those files.
 
     The export supersedes an earlier one only after reading it back has given exactly the orders.
     """
     spark = orders.sparkSession
     by_month = orders.withColumn("month", month_label("transaction_date"))
+    labels = [F.col(name) for name in LABEL_COLUMNS]
+    figures = [
+        *control_totals(),
+        sum(F.count_if(label.isNull()) for label in labels).alias("null_labels"),
+        sum(F.count_if(label == "") for label in labels).alias("empty_labels"),
+        F.sum(F.length(F.concat_ws("", *labels))).alias("label_chars"),
+    ]
     with publishing(spark, folder, replace=True) as draft:
         write_csv(by_month, draft, ["month"])
-        require_same_rows(by_month, read_csv(spark, draft, by_month.schema), "the CSV export")
-    return read_csv(spark, folder, by_month.schema)
+        return verified_totals(by_month, read_csv(spark, draft, by_month.schema), "month", figures, "the CSV export")
 
 
 def cafe_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the ledger as verified monthly CSV files, and give control figures read from those files."""
     folder = f"{output_folder(spark, output_dir)}/cleaned/cafe_orders_csv"
-    exported = export_by_month(load(spark, data_dir, "cafe_ledger"), folder)
-    labels = [F.col(name) for name in LABEL_COLUMNS]
-    return exported.groupBy("month").agg(
-        *control_totals(),
-        sum(F.count_if(label.isNull()) for label in labels).alias("null_labels"),
-        sum(F.count_if(label == "") for label in labels).alias("empty_labels"),
-        F.sum(F.length(F.concat_ws("", *labels))).alias("label_chars"),
-    )
+    return export_by_month(load(spark, data_dir, "cafe_ledger"), folder)
 
 
 def ledger_review_sample(

@@ -75,6 +75,7 @@ def ledger_append_delivery(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def is_valid_change() -> Column:
+    """Whether a correction names its order and its time, and is an upsert or a delete; never null."""
     known_type = F.coalesce(fold("change_type").isin("upsert", "delete"), F.lit(False))
     return F.isnotnull("order_id") & F.isnotnull("changed_at") & known_type
 

@@ -1,55 +1,91 @@
-"""Seniority, role and skills from the built-in keyword lists."""
-
-from collections.abc import Iterable, Mapping
+"""Seniority, role and skills from ordered keyword lists."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions.choices import first_match
-from scrubline.functions.text import contains_any, list_where, names_where, replace_in_order
-from scrubline.plans.postings import rules
-from scrubline.sources.readers import load
+from scrubline.functions.text import ColumnOrName, contains_any, replace_in_order
+from scrubline.plans.postings.rules import DEFAULT_RULES, KeywordClasses, PostingRules
+from scrubline.sources.readers import load, load_spread
 
 
-def normalized_title() -> Column:
-    blanks = " " * len(rules.TITLE_PUNCTUATION)
-    spaced = F.translate(F.lower("job_title"), rules.TITLE_PUNCTUATION, blanks)
-    return F.trim(replace_in_order(spaced, rules.TITLE_REPLACEMENTS))
+def normalize_title(title: ColumnOrName, rules: PostingRules = DEFAULT_RULES) -> Column:
+    """The title as lower-case words with uniform seniority marks."""
+    spaced = F.translate(F.lower(title), rules.title_punctuation, " " * len(rules.title_punctuation))
+    return F.trim(replace_in_order(spaced, rules.title_replacements))
 
 
-def _keyword_tests(text: str, classes: Mapping[str, Iterable[str]]) -> list[tuple[str, Column]]:
+def _keyword_tests(text: Column, classes: KeywordClasses) -> list[tuple[str, Column]]:
     return [(label, contains_any(text, keywords)) for label, keywords in classes.items()]
 
 
-def with_role(postings: DataFrame) -> DataFrame:
+def _role(title: Column, rules: PostingRules) -> Column:
+    return first_match(_keyword_tests(title, rules.roles_by_title)).cast("string")
+
+
+def _level(title: Column, wording: Column, rules: PostingRules) -> Column:
+    tests = _keyword_tests(title, rules.levels_by_title) + _keyword_tests(wording, rules.levels_by_description)
+    return first_match(tests, rules.default_level)
+
+
+def _skill_tokens(wording: Column, rules: PostingRules) -> Column:
+    found = [F.when(wording.contains(keyword), token) for keyword, token in rules.skill_tokens.items()]
+    return F.array_compact(F.array(*found).cast("array<string>"))
+
+
+def with_role(postings: DataFrame, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
     """Add ``job_title_cleaned`` and the ``job_role`` that it implies, which may be null."""
-    titled = postings.withColumn("job_title_cleaned", normalized_title())
-    return titled.withColumn("job_role", first_match(_keyword_tests("job_title_cleaned", rules.ROLES_BY_TITLE)))
+    titled = postings.withColumn("job_title_cleaned", normalize_title("job_title", rules))
+    return titled.withColumn("job_role", _role(F.col("job_title_cleaned"), rules))
 
 
-def classify(postings: DataFrame) -> DataFrame:
+def classify(postings: DataFrame, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
     """Add ``job_title_cleaned``, ``job_role``, ``job_level``, ``job_requirements`` and ``skills``."""
-    by_title = _keyword_tests("job_title_cleaned", rules.LEVELS_BY_TITLE)
-    by_description = _keyword_tests("_wording", rules.LEVELS_BY_DESCRIPTION)
-    asked_for = {token: F.col("_wording").contains(keyword) for keyword, token in rules.SKILL_TOKENS.items()}
-    listed = names_where({f"{token} ": found for token, found in asked_for.items()}, "- ")
-    labels = {
-        "job_level": first_match(by_title + by_description, rules.DEFAULT_LEVEL),
-        "job_requirements": listed,
-        "skills": list_where({token.strip(): found for token, found in asked_for.items()}),
-    }
-    labelled = with_role(postings).withColumn("_wording", F.lower("job_description")).withColumns(labels)
-    return labelled.replace("", rules.NOT_AVAILABLE, "job_requirements").drop("_wording")
+    title, wording, tokens = F.col("job_title_cleaned"), F.col("_wording"), F.col("_tokens")
+    listed = F.concat(F.array_join(tokens, " - "), F.lit(" "))
+    return (
+        with_role(postings, rules)
+        .withColumn("_wording", F.lower("job_description"))
+        .withColumns({"job_level": _level(title, wording, rules), "_tokens": _skill_tokens(wording, rules)})
+        .withColumns(
+            {
+                "job_requirements": F.when(F.size(tokens) > 0, listed).otherwise(rules.fallback_label),
+                "skills": F.transform(tokens, lambda token: F.trim(token)),
+            }
+        )
+        .drop("_wording", "_tokens")
+    )
+
+
+def padding_effect(rules: PostingRules = DEFAULT_RULES) -> Column:
+    """A posting's labels if it owes them to trailing blanks, and otherwise null.
+
+    Texts that are equal when folded get equal labels, unless a final blank completes a keyword such
+    as ``"manager "``. With this, duplicates can be told apart while only padded texts are searched.
+    """
+
+    def searched(title: Column, description: Column) -> Column:
+        return F.struct(normalize_title(title, rules).alias("title"), F.lower(description).alias("wording"))
+
+    def labels(text: Column) -> Column:
+        title, wording = text["title"], text["wording"]
+        return F.concat_ws("|", _role(title, rules), _level(title, wording, rules), _skill_tokens(wording, rules))
+
+    title, description = F.col("job_title"), F.col("job_description")
+    trimmed_and_written = F.array(searched(F.rtrim(title), F.rtrim(description)), searched(title, description))
+    outcomes = F.array_distinct(F.transform(trimmed_and_written, labels))
+    return F.when(title.endswith(" ") | description.endswith(" "), F.get(outcomes, 1))
 
 
 def postings_normalize_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce titles to lower-case words with uniform seniority marks, ready for keyword matching."""
-    return load(spark, data_dir, "job_postings").select("posting_id", normalized_title().alias("job_title_cleaned"))
+    postings = load(spark, data_dir, "job_postings")
+    return postings.select("posting_id", normalize_title("job_title").alias("job_title_cleaned"))
 
 
 def postings_job_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each posting's seniority from its title or, if that says nothing, from its description."""
-    return classify(load(spark, data_dir, "job_postings")).select("posting_id", "job_level")
+    return classify(load_spread(spark, data_dir, "job_postings")).select("posting_id", "job_level")
 
 
 def postings_job_role(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +95,4 @@ def postings_job_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postings_job_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the standard skills that each description mentions, as display text and as an array."""
-    return classify(load(spark, data_dir, "job_postings")).select("posting_id", "job_requirements", "skills")
+    return classify(load_spread(spark, data_dir, "job_postings")).select("posting_id", "job_requirements", "skills")

@@ -9,9 +9,9 @@ from scrubline.functions.text import fold, is_missing, matches
 from scrubline.operators.joins import with_group_aggregates
 from scrubline.operators.validation import quarantine
 from scrubline.plans.postings import fields
-from scrubline.plans.postings.classification import classify
-from scrubline.plans.postings.rules import ABSENT, NOT_AVAILABLE
-from scrubline.sources.readers import load
+from scrubline.plans.postings.classification import classify, padding_effect
+from scrubline.plans.postings.rules import ABSENT, DEFAULT_RULES, PostingRules
+from scrubline.sources.readers import load, load_spread
 from scrubline.sources.scratch import materialize, output_folder
 from scrubline.sources.writers import publishing
 
@@ -41,49 +41,57 @@ CLEANED_COLUMNS = [
 ]
 SALARY_COLUMNS = ["min_salary", "max_salary"]
 TEXT_COLUMNS = [name for name in CLEANED_COLUMNS if name not in SALARY_COLUMNS]
+_KEYWORD_COLUMNS = ["job_role", "job_level", "job_requirements"]
 
 
-def standardize(postings: DataFrame) -> DataFrame:
-    """Each posting in the cleaned columns, with its own salary, its id and two identities.
-
-    Postings of one ``vacancy`` share a salary range. Those of one ``advert`` are alike in all text.
-    """
-    labelled_if_absent = {**fields.headquarters_columns(), **fields.company_fact_columns()}
-    parsed = classify(postings).withColumns(
+def parse_fields(postings: DataFrame, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
+    """Add the cleaned columns that need no keyword search. The salary is still the posting's own."""
+    labelled_if_absent = {**fields.headquarters_columns(rules.home_country), **fields.company_fact_columns()}
+    parsed = postings.withColumns(
         {**fields.salary_columns(), **fields.company_columns(), **fields.location_columns(), **labelled_if_absent}
     )
-    complete = parsed.withColumn("company_rating", number_text("company_rating")).fillna(
-        NOT_AVAILABLE, ["company_rating", "location_state", *labelled_if_absent]
-    )
+    rating_as_text = parsed.withColumn("company_rating", number_text("company_rating"))
+    return rating_as_text.fillna(rules.fallback_label, ["company_rating", "location_state", *labelled_if_absent])
+
+
+def identify(parsed: DataFrame, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
+    """Add two identities: a ``vacancy`` shares one salary range, and an ``advert`` all cleaned text."""
     vacancy = digest(*map(fold, ["job_title", "company_name", "company_rating", "location", "headquarters"]))
-    advert = digest(*map(fold, TEXT_COLUMNS))
-    return complete.select("posting_id", vacancy.alias("vacancy"), advert.alias("advert"), *CLEANED_COLUMNS)
+    advert = digest(padding_effect(rules), *[fold(name) for name in TEXT_COLUMNS if name not in _KEYWORD_COLUMNS])
+    return parsed.withColumns({"vacancy": vacancy, "advert": advert})
 
 
-def widened_variants(standardized: DataFrame, *also_by: str) -> DataFrame:
-    """Per vacancy and advert, the first ``posting_id`` and the widest salary range of the whole vacancy."""
-    widest = {"min_salary": F.min("min_salary"), "max_salary": F.max("max_salary")}
-    variants = standardized.groupBy("vacancy", "advert", *also_by).agg(
-        F.min("posting_id").alias("posting_id"), *[bound.alias(name) for name, bound in widest.items()]
-    )
-    return with_group_aggregates(materialize(variants), ["vacancy"], **widest)
+def _widest_range() -> dict[str, Column]:
+    return {"min_salary": F.min("min_salary"), "max_salary": F.max("max_salary")}
+
+
+def variants(identified: DataFrame, *also_by: str) -> DataFrame:
+    """Per vacancy and advert, the first ``posting_id`` and the range that covers all their salaries."""
+    bounds = [bound.alias(name) for name, bound in _widest_range().items()]
+    return identified.groupBy("vacancy", "advert", *also_by).agg(F.min("posting_id").alias("posting_id"), *bounds)
+
+
+def widened_variants(identified: DataFrame, *also_by: str) -> DataFrame:
+    """The :func:`variants`, each with the widest salary range of its whole vacancy."""
+    return with_group_aggregates(materialize(variants(identified, *also_by)), ["vacancy"], **_widest_range())
 
 
-def first_of_each_advert(variants: DataFrame, *also_by: str) -> DataFrame:
+def first_of_each_advert(widened: DataFrame, *also_by: str) -> DataFrame:
     """Collapse variants that have the same text and range, even from different vacancies."""
-    alike = variants.groupBy("advert", *SALARY_COLUMNS, *also_by)
+    alike = widened.groupBy("advert", *SALARY_COLUMNS, *also_by)
     return alike.agg(F.min("posting_id").alias("posting_id")).drop("advert")
 
 
-def clean_postings(postings: DataFrame) -> DataFrame:
+def clean_postings(postings: DataFrame, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
     """The cleaned rows, each spelled as in its first posting.
 
-    Duplicates are resolved on digests, ids and salaries alone, and the texts are then fetched by
-    the unique id. So descriptions are shuffled once at most, however many copies an advert has.
+    Duplicates are resolved on digests, ids and salaries alone. The surviving postings are then
+    fetched by their unique id and classified. So a description is shuffled once at most, and is
+    searched for keywords once however many copies it has.
     """
-    standardized = standardize(postings)
-    survivors = first_of_each_advert(widened_variants(standardized))
-    return standardized.drop(*SALARY_COLUMNS).join(survivors, "posting_id").select(*CLEANED_COLUMNS)
+    parsed = parse_fields(postings, rules)
+    survivors = first_of_each_advert(widened_variants(identify(parsed, rules)))
+    return classify(parsed.drop(*SALARY_COLUMNS).join(survivors, "posting_id"), rules).select(*CLEANED_COLUMNS)
 
 
 def postings_clean(
@@ -95,7 +103,7 @@ def postings_clean(
     """
     folder = f"{output_folder(spark, output_dir)}/cleaned/job_postings"
     with publishing(spark, folder, replace) as draft:
-        cleaned = clean_postings(load(spark, data_dir, "job_postings"))
+        cleaned = clean_postings(load_spread(spark, data_dir, "job_postings"))
         cleaned.write.parquet(draft)
     return spark.read.schema(cleaned.schema).parquet(folder)
 

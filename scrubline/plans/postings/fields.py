@@ -36,6 +36,7 @@ _UNIT = f"({'|'.join(_UNIT_EXPONENTS)})"
 
 
 def has_readable_salary() -> Column:
+    """Whether the salary text starts like ``$90K-$120K``; null for null."""
     return F.col("salary_estimate").rlike(_SALARY_RANGE)
 
 
@@ -48,12 +49,14 @@ def salary_range_columns() -> dict[str, Column]:
 
 
 def salary_columns() -> dict[str, Column]:
+    """The salary's bounds, and who estimated them according to the brackets that follow."""
     names_method = has_readable_salary() & F.col("salary_estimate").rlike(_SALARY_METHOD)
     method = F.when(names_method, F.regexp_extract("salary_estimate", _SALARY_METHOD, 1))
     return {**salary_range_columns(), "salary_estimation_method": method}
 
 
 def salary_midpoint() -> Column:
+    """The middle of a readable salary range, in thousands."""
     low, high = salary_range_columns().values()
     return (low + high) / 2
 
@@ -116,6 +119,7 @@ def founding_year() -> Column:
 
 
 def numeric_band_columns() -> dict[str, Column]:
+    """The bounds of the size and revenue bands, in heads and dollars, and the company's age in years."""
     size, revenue = F.lower(F.trim("size")), F.lower(F.trim("revenue"))
     headcount = r"\A([0-9]{1,9})(?: to ([0-9]{1,9})|\+) employees\z"
     between = rf"\A\${_NUMBER}(?: {_UNIT})? to \${_NUMBER} {_UNIT} \(usd\)\z"
@@ -127,10 +131,11 @@ def numeric_band_columns() -> dict[str, Column]:
         scientific = F.concat(F.regexp_extract(revenue, form, amount_group), lookup(unit, _UNIT_EXPONENTS))
         return F.when(revenue.rlike(form), scientific.try_cast("double"))
 
+    from_nothing = F.when(revenue.rlike(below), 0.0)
     return {
         "min_employees": captured(size, headcount, 1).cast("long"),
         "max_employees": captured(size, headcount, 2).cast("long"),
-        "min_revenue": F.coalesce(dollars(between, 1, 2, 4), dollars(at_least, 1, 2), F.when(revenue.rlike(below), 0.0)),
+        "min_revenue": F.coalesce(dollars(between, 1, 2, 4), dollars(at_least, 1, 2), from_nothing),
         "max_revenue": F.coalesce(dollars(between, 3, 4), dollars(below, 1, 2)),
         "company_age": F.year("scraped_at") - founding_year(),
     }
@@ -147,6 +152,11 @@ def company_key() -> Column:
     return F.when(~name.isin("", NO_VALUE), name)
 
 
+def with_company(postings: DataFrame) -> DataFrame:
+    """Those of the postings that name a ``company``."""
+    return postings.withColumn("company", company_key()).dropna(subset="company")
+
+
 def final_rating() -> Column:
     """The rating that :func:`company_key` removes."""
     return F.when(_ends_in_rating(), F.right(F.trim("company_name"), F.lit(3)).try_cast("double"))
@@ -158,6 +168,7 @@ def vacancy_key() -> Column:
 
 
 def per_posting(postings: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Each posting's id with the named expressions."""
     return postings.select("posting_id", *[value.alias(name) for name, value in columns.items()])
 
 

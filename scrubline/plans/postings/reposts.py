@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scrubline.operators.near_duplicates import link_near_duplicates
 from scrubline.plans.postings.fields import company_key
-from scrubline.sources.readers import load
+from scrubline.sources.readers import load, load_spread
 
 
 def postings_edited_reposts(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Link each posting to an earlier one of its company with nearly the same description, if there is one."""
-    postings = load(spark, data_dir, "job_postings").withColumn("company", company_key())
+    postings = load_spread(spark, data_dir, "job_postings").withColumn("company", company_key())
     links = link_near_duplicates(postings, "posting_id", "company", "job_description", threshold)
-    return postings.select("posting_id").join(links, "posting_id", "left")
+    return load(spark, data_dir, "job_postings").select("posting_id").join(links, "posting_id", "left")

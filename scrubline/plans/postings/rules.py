@@ -4,6 +4,11 @@ Keywords match inside words, and a blank in a keyword is part of it. The first c
 wins, so the order of each table matters.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+KeywordClasses = Mapping[str, Sequence[str]]
+
 NOT_AVAILABLE = "N/A"
 
 # What the scraper writes when it has no value, and every way in which a fact can be absent.
@@ -96,3 +101,21 @@ SKILL_TOKENS = {
     "big data": "big-data",
     "tableau": "tableau ",
 }
+
+
+@dataclass(frozen=True)
+class PostingRules:
+    """Everything about the cleaning of postings that a team may want to change. Keywords are lower-case."""
+
+    title_punctuation: str = TITLE_PUNCTUATION
+    title_replacements: Sequence[tuple[str, str]] = TITLE_REPLACEMENTS
+    levels_by_title: KeywordClasses = field(default_factory=LEVELS_BY_TITLE.copy)
+    levels_by_description: KeywordClasses = field(default_factory=LEVELS_BY_DESCRIPTION.copy)
+    default_level: str = DEFAULT_LEVEL
+    roles_by_title: KeywordClasses = field(default_factory=ROLES_BY_TITLE.copy)
+    skill_tokens: Mapping[str, str] = field(default_factory=SKILL_TOKENS.copy)
+    home_country: str = HOME_COUNTRY
+    fallback_label: str = NOT_AVAILABLE
+
+
+DEFAULT_RULES = PostingRules()

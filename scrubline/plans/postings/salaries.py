@@ -11,10 +11,11 @@ from scrubline.operators.joins import with_group_aggregates
 from scrubline.operators.ordering import number_rows
 from scrubline.operators.outliers import sigma_clip
 from scrubline.operators.quantiles import exact_median
-from scrubline.plans.postings.cleaning import first_of_each_advert, standardize, widened_variants
+from scrubline.plans.postings.classification import classify
+from scrubline.plans.postings.cleaning import first_of_each_advert, identify, parse_fields, widened_variants
 from scrubline.plans.postings.fields import salary_midpoint, salary_range_columns, vacancy_key
 from scrubline.plans.postings.rules import ABSENT, NOT_AVAILABLE, SKILL_TOKENS
-from scrubline.sources.readers import load
+from scrubline.sources.readers import load, load_spread
 from scrubline.sources.scratch import materialize
 
 
@@ -28,7 +29,8 @@ def _with_median_salary(groups: DataFrame, counts: DataFrame, by: list[str]) ->
 def postings_salary_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median pay per role and seniority, over cleaned postings so that reposts count once."""
     by = ["job_role", "job_level"]
-    cleaned = first_of_each_advert(widened_variants(standardize(load(spark, data_dir, "job_postings")), *by), *by)
+    labelled = classify(identify(parse_fields(load_spread(spark, data_dir, "job_postings"))))
+    cleaned = first_of_each_advert(widened_variants(labelled, *by), *by)
     low, high, count = F.col("min_salary"), F.col("max_salary"), F.col("count")
     ranges = materialize(cleaned.groupBy(*by, low, high).count().withColumn("midpoint", (low + high) / 2))
     with_salary = F.sum(F.when(F.isnotnull("midpoint"), count).otherwise(0))
@@ -61,7 +63,7 @@ def postings_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     skill_bits = sum(F.when(wording.contains(skill), 1 << bit).otherwise(0) for bit, skill in enumerate(SKILL_TOKENS))
     facts = {"start": F.trunc(F.col("scraped_at").cast("date"), "quarter"), "bits": skill_bits}
     facts["midpoint"] = salary_midpoint()
-    postings = load(spark, data_dir, "job_postings").withColumn("wording", F.lower("job_description"))
+    postings = load_spread(spark, data_dir, "job_postings").withColumn("wording", F.lower("job_description"))
     by_vacancy = postings.withColumns(facts).groupBy(vacancy_key())
     vacancies = by_vacancy.agg(*[F.min_by(name, "posting_id").alias(name) for name in facts])
 

@@ -7,7 +7,7 @@ from scrubline.functions.choices import commonest, first_match
 from scrubline.functions.text import fold
 from scrubline.operators.terms import find_terms
 from scrubline.plans.postings.classification import with_role
-from scrubline.sources.readers import load
+from scrubline.sources.readers import load, load_spread
 
 SEARCHED_COLUMNS = ["job_title", "job_description"]
 UNCLASSIFIED = "Unclassified"
@@ -59,7 +59,7 @@ def postings_dictionary_skills(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("job_description").alias("column_name"), F.trim("term").alias("term"), F.col("skill").alias("label")
     )
     usable = terms.dropna().where(F.col("term") != "")
-    postings = load(spark, data_dir, "job_postings")
+    postings = load_spread(spark, data_dir, "job_postings")
     found = find_terms(postings, "posting_id", ["job_description"], usable, whole_words=True)
     hits = found.select("posting_id", F.inline("found"))
     return hits.select("posting_id", F.col("label").alias("skill"), F.size("starts").cast("long").alias("mentions"))

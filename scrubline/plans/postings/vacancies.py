@@ -41,6 +41,7 @@ def combine_summaries(summaries: DataFrame, *also_by: str) -> DataFrame:
 
 
 def present_summaries(summaries: DataFrame) -> DataFrame:
+    """Summaries as readers want them: with days instead of timestamps, and without the digest."""
     return summaries.select(
         "first_posting_id",
         "postings",
@@ -60,7 +61,7 @@ def upsert_vacancies(batch: DataFrame, store: TableStore) -> None:
     changed = combine_summaries(as_summaries(batch))
     if VACANCIES in store:
         changed = materialize(changed)
-        changed = combine_summaries(changed.unionByName(store.read(VACANCIES).join(changed, "vacancy", "left_semi")))
+        changed = combine_summaries(changed.unionByName(store.read_matching(VACANCIES, changed, "vacancy")))
     with store.transaction(name):
         store.upsert(VACANCIES, changed, ["vacancy"])
 

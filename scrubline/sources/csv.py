@@ -24,6 +24,7 @@ ROWS_PER_FILE = 250_000
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write UTF-8 files with headers to a new folder."""
     rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).partitionBy(*partition_by).csv(folder)
 
 

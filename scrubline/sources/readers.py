@@ -54,10 +54,11 @@ def read_undeclared(spark: SparkSession, location: str, source: str = "parquet")
     """Read a table that has no declared schema yet. CSV columns are named by the header and stay text."""
     if source == "csv":
         return read_csv(spark, location, header_schema(spark, location))
-    return spark.read.load(location, source)
+    return spark.table(location) if source == "catalog" else spark.read.load(location, source)
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where an input table lies in the data folder."""
     return f"{data_dir}/{table}.parquet"
 
 
@@ -66,7 +67,21 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, table), SCHEMAS[table])
 
 
-def read_stream(spark: SparkSession, location: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal out a scan that has too few splits to busy half the cores; a large one passes unchanged.
+
+    A few megabytes of compressed text can take seconds to search. ``key`` should be unique.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 < cores else scan
+
+
+def load_spread(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like :func:`load`, for jobs whose work per row costs far more than moving the row."""
+    return spread(load(spark, data_dir, table), SCHEMAS[table].names[0])
+
+
+def read_stream(spark: SparkSession, location: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The Parquet files arriving in a folder, or one file, as a stream."""
     place = Location(spark, location)
     if any(not name.startswith(("_", ".")) for name in place.children()):
@@ -76,10 +91,6 @@ def read_stream(spark: SparkSession, location: str, schema: StructType, files_pe
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, table), SCHEMAS[table])
-
-
 def parquet_block() -> Column:
     """Identifies the short stretch of its Parquet file that a row was read from.
 

@@ -23,6 +23,8 @@ MAX_LAYERS = 16
 
 
 class TableStore:
+    """The tables under one folder, as of the latest commit. Change them inside :meth:`transaction`."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -35,7 +37,13 @@ class TableStore:
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._state["version"]
+
     def has_applied(self, source: str, batch: int = 0) -> bool:
+        """Whether a transaction for this input, or for a later batch of it, was committed."""
         return self._state["applied"].get(source, -1) >= batch
 
     def folders(self, table: str) -> list[str]:
@@ -44,14 +52,24 @@ class TableStore:
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
         """The table's current rows, or only those of the named parts."""
-        entry = self._state["tables"][table]
-        schema, folders = StructType.fromJson(entry["schema"]), self.folders(table)
+        schema, folders = self._schema(table), self.folders(table)
         if parts is not None:
             wanted = set(parts)
             folders = [folder for folder in folders if _part_of(folder) in wanted]
-        if entry["key"] and len(folders) > 1:
-            return self._newest_by_key(folders, schema, entry["key"])
-        return self._scan(folders, schema)
+        if not self._is_layered(table):
+            return self._scan(folders, schema)
+        upserts = self._scan_layers(table, folders[1:])
+        untouched = self._scan_layers(table, folders[:1]).join(upserts, "_key", "left_anti")
+        return untouched.unionByName(_newest_layer(upserts)).select(*schema.names)
+
+    def read_matching(self, table: str, rows: DataFrame, column: str) -> DataFrame:
+        """The current rows that share ``column``, a part of the table's key, with any of ``rows``.
+
+        All other rows are dropped before the layers are compared.
+        """
+        layers = self._scan_layers(table, self.folders(table))
+        touched = layers.join(rows.select(column).distinct(), column, "left_semi")
+        return (_newest_layer(touched) if self._is_layered(table) else touched).select(*self._schema(table).names)
 
     @contextmanager
     def transaction(self, source: str | None = None, batch: int = 0) -> Iterator[None]:
@@ -99,6 +117,12 @@ class TableStore:
     def _folders(self, table: str) -> list[str]:
         return self._state["tables"][table]["folders"] if table in self else []
 
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._state["tables"][table]["schema"])
+
+    def _is_layered(self, table: str) -> bool:
+        return bool(self._state["tables"][table]["key"]) and len(self._folders(table)) > 1
+
     def _new_folder(self, table: str) -> str:
         return f"{table}/v{self._state['version']}-{uuid4().hex}"
 
@@ -114,14 +138,16 @@ class TableStore:
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _newest_by_key(self, folders: list[str], schema: StructType, key: list[str]) -> DataFrame:
+    def _scan_layers(self, table: str, folders: list[str]) -> DataFrame:
         # As a struct, a key with null fields equals itself.
-        base = self._scan(folders[:1], schema).withColumn("_key", F.struct(*key))
-        layered = StructType(list(schema)).add("_layer", "integer")
-        upserts = self._scan(folders[1:], layered).withColumn("_key", F.struct(*key))
-        newest = upserts.withColumn("_age", F.rank().over(Window.partitionBy("_key").orderBy(F.desc("_layer"))))
-        untouched = base.join(upserts, "_key", "left_anti")
-        return untouched.select(*schema.names).union(newest.where(F.col("_age") == 1).select(*schema.names))
+        key = F.struct(*self._state["tables"][table]["key"])
+        return self._scan(folders, self._schema(table).add("_layer", "integer")).withColumn("_key", key)
+
+
+def _newest_layer(layers: DataFrame) -> DataFrame:
+    """Per key, the rows of its latest upsert. A table that was written anew has a null layer."""
+    age = F.rank().over(Window.partitionBy("_key").orderBy(F.desc_nulls_last("_layer")))
+    return layers.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 def _part_of(folder: str) -> str:

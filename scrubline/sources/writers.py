@@ -1,4 +1,4 @@
-"""Writing tables that appear whole or not at all. No writer here deletes anything."""
+"""Writing tables. A folder appears whole or not at all, and no writer here deletes anything."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -40,3 +40,9 @@ def export_csv(rows: DataFrame, folder: str, replace: bool = False, partition_by
     """Publish the rows as CSV files with headers."""
     with publishing(rows.sparkSession, folder, replace) as draft:
         write_csv(rows, draft, partition_by)
+
+
+def create_catalog_table(rows: DataFrame, name: str) -> DataFrame:
+    """Save the rows as a new table such as ``silver.job_postings``, and return it. An existing one is refused."""
+    rows.write.saveAsTable(name, mode="errorifexists")
+    return rows.sparkSession.table(name)

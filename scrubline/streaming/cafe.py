@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions.choices import first_match
-from scrubline.functions.dates import to_date
+from scrubline.functions.dates import outside_month, to_date
 from scrubline.functions.numbers import money_sum
 from scrubline.operators.totals import totals_by_month
 from scrubline.plans.cafe.cleaning import CLEANED_COLUMNS, repair_transactions
@@ -12,11 +12,20 @@ from scrubline.plans.cafe.intake import with_line_status
 from scrubline.plans.cafe.rules import DEFAULT_RULES
 from scrubline.plans.ledger.maintenance import change_record, is_valid_change
 from scrubline.session import in_parallel
-from scrubline.sources.readers import load, load_stream
+from scrubline.sources.readers import load
 from scrubline.sources.schemas import TRANSACTION_COLUMNS
 from scrubline.sources.scratch import output_folder
 from scrubline.sources.store import TableStore
-from scrubline.streaming.runner import apply_batches, drain, not_yet_in, upsert_aggregates, with_stored
+from scrubline.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    Pace,
+    apply_batches,
+    arriving,
+    not_yet_in,
+    run_query,
+    upsert_aggregates,
+    with_stored,
+)
 
 SEEN = "seen"
 MONTHLY_REVENUE = "monthly_revenue"
@@ -25,22 +34,28 @@ ORDER_STATES = "order_states"
 QUARANTINED = "quarantined"
 
 
-def stream_cafe_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_cafe_clean(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+) -> DataFrame:
     """Repair transactions as their files arrive, and append them to the cleaned table exactly once."""
     root = output_folder(spark, output_dir)
     table = f"{root}/cleaned/cafe_transactions"
-    repaired = repair_transactions(load_stream(spark, data_dir, "cafe_transactions"))
+    repaired = repair_transactions(arriving(spark, data_dir, "cafe_transactions", pace))
     cleaned = repaired.select("transaction_id", *CLEANED_COLUMNS)
-    drain(cleaned.writeStream.format("parquet").option("path", table), f"{root}/_checkpoints/cafe_transactions")
+    sink = cleaned.writeStream.format("parquet").option("path", table)
+    run_query(sink, f"{root}/_checkpoints/cafe_transactions", pace)
     return spark.read.schema(cleaned.schema).parquet(table)
 
 
-def stream_cafe_monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_cafe_monthly_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+) -> DataFrame:
     """Keep monthly revenue current, counting a redelivered row once and a late row in its own month."""
     store = TableStore(spark, f"{output_folder(spark, output_dir)}/live_monthly_revenue")
 
     def add_to_months(batch: DataFrame) -> None:
-        distinct = batch.distinct().select(F.struct(*TRANSACTION_COLUMNS).alias("row"))
+        dated = batch.where(outside_month(to_date("transaction_date"), DEFAULT_RULES.fallback_date))
+        distinct = dated.distinct().select(F.struct(*TRANSACTION_COLUMNS).alias("row"))
         new = store.append(SEEN, not_yet_in(store, SEEN, distinct, "row")).select("row.*")
         additions = totals_by_month(
             repair_transactions(new).withColumn("day", to_date("transaction_date")),
@@ -48,7 +63,6 @@ def stream_cafe_monthly_revenue(spark: SparkSession, data_dir: str, output_dir:
             F.count("*").alias("orders"),
             F.count_if(F.isnull("recorded_total")).alias("imputed_orders"),
             money_sum("new_total_spent").alias("revenue"),
-            without=DEFAULT_RULES.fallback_date,
         )
         months = with_stored(store, MONTHLY_REVENUE, additions, "month").groupBy("month")
         totals = months.agg(
@@ -58,17 +72,19 @@ def stream_cafe_monthly_revenue(spark: SparkSession, data_dir: str, output_dir:
         )
         store.upsert(MONTHLY_REVENUE, totals, ["month"])
 
-    apply_batches(load_stream(spark, data_dir, "cafe_transactions"), store, add_to_months)
+    apply_batches(arriving(spark, data_dir, "cafe_transactions", pace), store, add_to_months, pace)
     return store.read(MONTHLY_REVENUE)
 
 
-def stream_csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_csv_file_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+) -> DataFrame:
     """Keep a verdict on each arriving CSV file: reject it if it has no records or over a tenth is malformed."""
     store = TableStore(spark, f"{output_folder(spark, output_dir)}/live_file_audit")
     status = F.col("status")
     records, malformed = F.count_if(status == "ok"), F.count_if(status == "malformed")
     broken = (records == 0) | (malformed * 10 > F.count("*"))
-    by_file = with_line_status(load_stream(spark, data_dir, "cafe_csv_lines")).groupBy("file_name")
+    by_file = with_line_status(arriving(spark, data_dir, "cafe_csv_lines", pace)).groupBy("file_name")
     audits = by_file.agg(
         records.alias("records"),
         F.count_if(status == "header").alias("headers"),
@@ -77,10 +93,12 @@ def stream_csv_file_audit(spark: SparkSession, data_dir: str, output_dir: str |
         F.min(F.when(status == "malformed", F.col("line_no"))).alias("first_bad_line"),
         F.when(broken, "reject").otherwise("accept").alias("verdict"),
     )
-    return upsert_aggregates(audits, store, FILE_AUDIT, ["file_name"])
+    return upsert_aggregates(audits, store, FILE_AUDIT, ["file_name"], pace)
 
 
-def stream_order_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_order_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+) -> DataFrame:
     """Keep each corrected order's current state beside its published total, despite late or repeated changes."""
     store = TableStore(spark, f"{output_folder(spark, output_dir)}/live_order_states")
     published = load(spark, data_dir, "cafe_ledger").select(
@@ -99,7 +117,7 @@ def stream_order_changes(spark: SparkSession, data_dir: str, output_dir: str | N
             lambda: store.append(QUARANTINED, new.where(~is_valid_change())),
         )
 
-    apply_batches(load_stream(spark, data_dir, "cafe_corrections"), store, update_orders)
+    apply_batches(arriving(spark, data_dir, "cafe_corrections", pace), store, update_orders, pace)
     deleted = F.col("winner.deletes")
     return store.read(ORDER_STATES).select(
         "order_id",

@@ -5,21 +5,32 @@ from pyspark.sql import functions as F
 
 from scrubline.functions.hashing import digest
 from scrubline.functions.text import fold, is_missing
+from scrubline.plans.postings.classification import classify
 from scrubline.plans.postings.cleaning import (
     CLEANED_COLUMNS,
-    SALARY_COLUMNS,
+    TEXT_COLUMNS,
     first_of_each_advert,
-    standardize,
+    identify,
+    parse_fields,
+    variants,
     widened_variants,
 )
 from scrubline.plans.postings.fields import has_readable_salary
 from scrubline.plans.postings.rules import ABSENT
 from scrubline.plans.postings.vacancies import as_summaries, combine_summaries, present_summaries
-from scrubline.sources.readers import load_stream
+from scrubline.sources.readers import spread
 from scrubline.sources.schemas import POSTING_TEXT_COLUMNS
 from scrubline.sources.scratch import materialize, output_folder
 from scrubline.sources.store import TableStore
-from scrubline.streaming.runner import apply_batches, not_yet_in, upsert_aggregates, with_stored
+from scrubline.streaming.runner import (
+    UNTIL_CAUGHT_UP,
+    Pace,
+    apply_batches,
+    arriving,
+    not_yet_in,
+    upsert_aggregates,
+    with_stored,
+)
 
 CLEANED = "cleaned"
 ADVERTS = "adverts"
@@ -30,34 +41,47 @@ EPISODE_GAP_DAYS = 30
 
 
 def upsert_cleaned_postings(batch: DataFrame, store: TableStore) -> None:
-    """Clean the batch together with the stored rows that it can affect, and upsert the outcome.
+    """Clean the batch together with the stored rows that it can affect, and upsert those that change.
 
     Only rows of one ``job``, with the same title, company and rating, can share a range or collapse.
     A row that collapses into one of another vacancy is stored as not ``listed``, because a later
     repost may widen one of the two ranges and so part them again.
     """
+    parsed = parse_fields(spread(batch, "posting_id"))
     job = digest(*map(fold, ["job_title", "company_name", "company_rating"]))
-    rows = with_stored(store, CLEANED, standardize(batch).withColumn("job", job), "job")
-    rows = materialize(rows)
-    variants = widened_variants(rows)
-    listed = first_of_each_advert(variants).select("posting_id", F.lit(True).alias("listed"))
-    outcome = variants.select("posting_id", *SALARY_COLUMNS).join(listed, "posting_id", "left")
-    texts = rows.drop(*SALARY_COLUMNS).distinct()
-    store.upsert(CLEANED, texts.join(outcome, "posting_id"), ["vacancy", "advert"])
+    arrived = variants(identify(parsed).withColumn("job", job), "job")
+    widened = widened_variants(with_stored(store, CLEANED, arrived, "job"), "job")
+    listed = first_of_each_advert(widened).select("posting_id", F.lit(True).alias("listed"))
+    outcome = widened.join(listed, "posting_id", "left").fillna({"listed": False})
+
+    texts = classify(parsed).select("posting_id", *TEXT_COLUMNS)
+    if CLEANED in store:
+        outcome = materialize(outcome)
+        known = materialize(store.read_matching(CLEANED, outcome, "job"))
+        outcome = outcome.subtract(known.select(*outcome.columns))
+        texts = texts.union(known.select(*texts.columns))
+    changed = texts.join(outcome, "posting_id").dropDuplicates(["posting_id"])
+    store.upsert(CLEANED, changed, ["job", "vacancy", "advert"])
 
 
 def read_cleaned_postings(store: TableStore) -> DataFrame:
+    """The cleaned postings as of the store's latest batch."""
     return store.read(CLEANED).where("listed").select(*CLEANED_COLUMNS)
 
 
-def stream_postings_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_postings_clean(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+) -> DataFrame:
     """Keep the cleaned postings current, revising the ranges and duplicates that earlier batches wrote."""
     store = TableStore(spark, f"{output_folder(spark, output_dir)}/live_postings")
-    apply_batches(load_stream(spark, data_dir, "job_postings"), store, lambda new: upsert_cleaned_postings(new, store))
+    postings = arriving(spark, data_dir, "job_postings", pace)
+    apply_batches(postings, store, lambda batch: upsert_cleaned_postings(batch, store), pace)
     return read_cleaned_postings(store)
 
 
-def stream_postings_dedupe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_postings_dedupe(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+) -> DataFrame:
     """Pass each distinct advert on to a table once, however long after it its repeats are scraped."""
     store = TableStore(spark, f"{output_folder(spark, output_dir)}/live_adverts")
 
@@ -66,7 +90,7 @@ def stream_postings_dedupe(spark: SparkSession, data_dir: str, output_dir: str |
         firsts = by_advert.agg(F.min_by(F.struct("*"), "posting_id").alias("posting")).select("advert", "posting.*")
         store.append(ADVERTS, not_yet_in(store, ADVERTS, firsts, "advert"))
 
-    apply_batches(load_stream(spark, data_dir, "job_postings"), store, append_new_adverts)
+    apply_batches(arriving(spark, data_dir, "job_postings", pace), store, append_new_adverts, pace)
     return store.read(ADVERTS).select(
         "posting_id",
         *[fold(name).alias(name) for name in ("job_title", "company_name", "location", "salary_estimate")],
@@ -75,13 +99,18 @@ def stream_postings_dedupe(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_postings_quality(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_postings: int = 5, max_share: float = 0.25
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    min_postings: int = 5,
+    max_share: float = 0.25,
 ) -> DataFrame:
     """Watch sliding weeks of scrapes, and raise an alert when too many lack a salary or all company facts."""
     store = TableStore(spark, f"{output_folder(spark, output_dir)}/live_scraper_quality")
     no_facts = is_missing("headquarters", ABSENT) & is_missing("size", ABSENT) & is_missing("sector", ABSENT)
     no_salary = ~F.coalesce(has_readable_salary(), F.lit(False))
-    postings = load_stream(spark, data_dir, "job_postings")
+    postings = arriving(spark, data_dir, "job_postings", pace)
     flagged = postings.select("scraped_at", no_salary.alias("no_salary"), no_facts.alias("no_facts"))
     weeks = flagged.groupBy(F.window("scraped_at", "7 days", "1 day")).agg(
         F.count("*").alias("postings"), *[F.count_if(name).alias(name) for name in ("no_salary", "no_facts")]
@@ -90,7 +119,7 @@ def stream_postings_quality(
     alert = (count >= min_postings) & (F.greatest("no_salary", "no_facts") > count * max_share)
     start = F.col("window.start").cast("date").alias("window_start")
     figures = weeks.select(start, count, "no_salary", "no_facts", alert.alias("alert"))
-    return upsert_aggregates(figures, store, WEEKS, ["window_start"])
+    return upsert_aggregates(figures, store, WEEKS, ["window_start"], pace)
 
 
 def _join_into_episodes(spans: DataFrame) -> DataFrame:
@@ -101,7 +130,9 @@ def _join_into_episodes(spans: DataFrame) -> DataFrame:
     return combine_summaries(spans.withColumn("episode", F.count_if(after_pause).over(timeline)), "episode")
 
 
-def stream_vacancy_episodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_vacancy_episodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+) -> DataFrame:
     """Group each vacancy's reposts into episodes of being advertised, which end after 30 silent days.
 
     A late posting can bridge two stored episodes, so a touched vacancy's episodes are all replaced.
@@ -113,5 +144,5 @@ def stream_vacancy_episodes(spark: SparkSession, data_dir: str, output_dir: str
         days = combine_summaries(as_summaries(batch).withColumn("day", F.col("first_scrape").cast("date")), "day")
         store.upsert(EPISODES, _join_into_episodes(with_stored(store, EPISODES, days, "vacancy")), ["vacancy"])
 
-    apply_batches(load_stream(spark, data_dir, "job_postings"), store, extend_episodes)
+    apply_batches(arriving(spark, data_dir, "job_postings", pace), store, extend_episodes, pace)
     return present_summaries(store.read(EPISODES)).drop("latest_posting_id")

@@ -6,23 +6,47 @@ there a batch can be reduced before it is shuffled, which Spark's streaming dedu
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from scrubline.sources.readers import read_stream, table_path
+from scrubline.sources.schemas import SCHEMAS
 from scrubline.sources.scratch import materialize
 from scrubline.sources.store import TableStore
 
 _SOURCE = "stream"
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all files that have arrived since the checkpoint, then stop."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+@dataclass(frozen=True)
+class Pace:
+    """How a stream is consumed.
+
+    Without an ``interval``, a job works off the files that have arrived and returns, which suits a
+    scheduler. With one, such as ``"1 minute"``, it looks for new files until its query is stopped.
+    """
+
+    files_per_batch: int = 10_000
+    interval: str | None = None
+
+
+UNTIL_CAUGHT_UP = Pace()
+
+
+def arriving(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
+    """One of the known input tables as a stream of its files."""
+    return read_stream(spark, table_path(data_dir, table), SCHEMAS[table], pace.files_per_batch)
+
+
+def run_query(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
+    """Resume from the checkpoint and wait for the query to end."""
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
 
 
 def apply_batches(
-    stream: DataFrame, store: TableStore, apply: Callable[[DataFrame], None], output_mode: str = "append"
+    stream: DataFrame, store: TableStore, apply: Callable[[DataFrame], None], pace: Pace, output_mode: str = "append"
 ) -> None:
     """Call ``apply`` with each batch inside a transaction that also records the batch's number."""
 
@@ -34,12 +58,18 @@ def apply_batches(
         with store.transaction(_SOURCE, number):
             apply(batch)
 
-    drain(stream.writeStream.outputMode(output_mode).foreachBatch(apply_once), f"{store.root}/_checkpoint")
+    run_query(stream.writeStream.outputMode(output_mode).foreachBatch(apply_once), f"{store.root}/_checkpoint", pace)
+    if store.version == 0:
+        # No file has ever arrived, but readers should still find the tables.
+        with store.transaction():
+            apply(store.spark.createDataFrame([], stream.schema))
 
 
-def upsert_aggregates(aggregates: DataFrame, store: TableStore, table: str, key: Sequence[str]) -> DataFrame:
+def upsert_aggregates(
+    aggregates: DataFrame, store: TableStore, table: str, key: Sequence[str], pace: Pace
+) -> DataFrame:
     """Mirror a streaming aggregation in a table, writing only changed groups; return the table."""
-    apply_batches(aggregates, store, lambda changed: store.upsert(table, changed, key), "update")
+    apply_batches(aggregates, store, lambda changed: store.upsert(table, changed, key), pace, "update")
     return store.read(table)
 
 
@@ -55,5 +85,4 @@ def with_stored(store: TableStore, table: str, rows: DataFrame, key: str) -> Dat
     if table not in store:
         return rows
     rows = materialize(rows)
-    touched = store.read(table).join(rows.select(key).distinct(), key, "left_semi")
-    return rows.unionByName(touched.select(*rows.columns))
+    return rows.unionByName(store.read_matching(table, rows, key).select(*rows.columns))

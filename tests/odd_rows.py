@@ -24,16 +24,18 @@ NOTHING = [None, "", "  ", "-1", "-1 ", "Unknown", " unknown"]
 TITLES = NOTHING + ["Data Analyst (I)", "Data Scientist I", "Data Scientist I ", "SENIOR Analyst, IIoT", "Barista"]
 TITLES += ["Data Science Manager", "Engineer      III – BI", "Técnico", "VP/Retail", "R&D Intern 1 ", "100% Analyst"]
 SALARIES = NOTHING + ["$90K-$120K (Paygauge est.)", "$80K-$100K (paygauge est.)", " $87.5k - $130K(Employer est.)"]
-SALARIES += ["$50k - $70k", "$150K-$90K (est.)", "$60K-$95K ( est.)", "$70K-$99K )odd( est.)", "$66000K-$99000K", "$0K-$9K"]
-SALARIES += ["Up to $90K", "$45-$57 Per Hour (Paygauge est.)", "€90K-€99K", "$90.K-$99K"]
-DESCRIPTIONS = NOTHING + ["Excellent C++, c++11 and R; a a a. Big  data.", "Report to the manager", "report to the MANAGER "]
-DESCRIPTIONS += ['Python, "AWS" \\ Tableau\r\nBIG DATA,\rspark\n', "Café 🙂 .NET asp.net Öl", "A jr role " * 3000 + "hadoop"]
+SALARIES += ["$50k - $70k", "$150K-$90K (est.)", "$60K-$95K ( est.)", "$70K-$99K )odd( est.)", "$66000K-$99000K"]
+SALARIES += ["$0K-$9K", "Up to $90K", "$45-$57 Per Hour (Paygauge est.)", "€90K-€99K", "$90.K-$99K"]
+DESCRIPTIONS = NOTHING + ["Excellent C++, c++11 and R; a a a. Big  data.", "Report to the manager"]
+DESCRIPTIONS += ["report to the MANAGER ", 'Python, "AWS" \\ Tableau\r\nBIG DATA,\rspark\n', "Café 🙂 .NET asp.net Öl"]
+DESCRIPTIONS += ["A jr role " * 3000 + "hadoop"]
 COMPANIES = NOTHING + ["Velmor\n4.0"] * 8 + ["VELMOR 4.0 ", "Velmor 3.5", " Velmor", "Velmor 2020", "Velmor Inc.", "Q7"]
 COMPANIES += ["Velmar", "Velmars, LLC", "Velmör Ltd\n4.1", "Velmo", "4.2", "\n4.2", "Tarn\t-.5", "Tarn  3.9", "Ösk"]
 LOCATIONS = [None, "", "-1", "Velm, QX", "Velm, QX", "velm, qx ", "Velm; QX", "Velm QX", "Velm,QX", " Remote", ", QX"]
 LOCATIONS += ["A, Lake County, ZZ", "Ö, 🙂🙂"]
 SEATS = [None, "", "-1", "Velm, QX", "Velm, QX", "VELM, QX ", " Velm, Tarnia", "Tarnia", ", QX", "Velm,", "Velm, 1"]
-SIZES = NOTHING + ["26 to 100 employees", " 26 TO 100 Employees", "8000+ employees", "many", "5+", "1 to 9999999999 employees"]
+SIZES = NOTHING + ["26 to 100 employees", " 26 TO 100 Employees", "8000+ employees", "many", "5+"]
+SIZES += ["1 to 9999999999 employees"]
 YEARS = NOTHING + ["1999", " 2024 ", "2025", "0000", "99", "19999", "MCMX"]
 SECTORS = NOTHING + ["Computing", "Computing", "computing ", "Advisory", "Unknown sector"]
 REVENUES = NOTHING + ["$2 to $8 million (USD)", "$400 million to $1.1 billion (usd)", " $12+ Billion (USD)", "$ (USD)"]
@@ -47,12 +49,14 @@ def _numbered(rows):
 
 def _csv_lines(pick):
     sound = ["T1,Tea,2,1.5,3,Card,Table,2024-03-01", '"T2","Pie, 6"" round",""," 4",,"""",a\\,\r', ",,,,,,,"]
-    headers = ["﻿transaction_id,b,c,d,e,f,g,h\r", '"TRANSACTION_ID",b,c,d,e,f,g,h', "transaction_id ,b,c,d,e,f,g,h"]
-    broken = ["", "  \r", "﻿", "\t", "a,b", "a;b;c;d;e;f;g;h", 'a,b"x,c,d,e,f,g,h', '"a"x,b,c,d,e,f,g,h', ",,,,,,,,"]
+    headers = ["\ufefftransaction_id,b,c,d,e,f,g,h\r", '"TRANSACTION_ID",b,c,d,e,f,g,h']
+    headers += ["transaction_id ,b,c,d,e,f,g,h"]
+    broken = ["", "  \r", "\ufeff", "\t", "a,b", "a;b;c;d;e;f;g;h", 'a,b"x,c,d,e,f,g,h', '"a"x,b,c,d,e,f,g,h']
+    broken += [",,,,,,,,"]
     long_field = '"' + 'x""' * 20_000 + '",b,c,d,e,f,g,h'
     files = {"mixed.csv": sound + headers + broken + [long_field], "empty.csv": [""], "Mixed.csv": sound * 3 + ["a,b"]}
     files["clean.csv"] = [pick(sound) for _ in range(40)]
-    return _numbered((name, *line) for name, lines in files.items() for line in _numbered(lines))
+    return _numbered((name, *line) for name, lines in files.items() for line in enumerate(lines, start=1))
 
 
 def odd_tables():
@@ -86,7 +90,8 @@ def odd_tables():
     starts = [None, date(2024, 1, 1), date(2024, 2, 29), date(2024, 3, 1), date(2024, 3, 2), date(2026, 1, 1)]
     chain = [("item", f"step {number}", f"Step {number + 1} ") for number in range(20)]
     mappings = [("item", "x", "step 0"), *chain, ("item", "cofee", "Tea"), ("item", "COFEE ", "Coffee")]
-    mappings += [("item", "Cofee", None), ("item", "coffee", "Coffee"), ("item", "error", "Tea"), ("Item", "Cake", "Tea")]
+    mappings += [("item", "Cofee", None), ("item", "coffee", "Coffee"), ("item", "error", "Tea")]
+    mappings += [("Item", "Cake", "Tea")]
     mappings += [("location", "Yard", "Patio"), ("location", "Patio", "Garden"), ("location", "Garden", "patio")]
     mappings += [("location", None, "Table"), ("location", "", "Kiosk"), (None, "Tap", "Card")]
     mappings += [("payment_method", "CC", "Credit"), ("payment_method", "Credit", "Card")]
@@ -96,14 +101,16 @@ def odd_tables():
     keywords = [None, "", " ", "%", "_", ".*", "analyst", "ANALYST", "data", "manager ", "É", "hadoop", "never"]
     fields = ["job_title", "job_description"] * 3 + ["Job_Title", None]
     rules = [(pick([None, 1, 5, 5, 9]), pick(fields), pick(keywords), pick([None, "A", "B", "c "])) for _ in range(60)]
+    reviews = [(pick(range(400)), pick([None, "analytics", "other", "Other"])) for _ in range(250)]
+    prices = [(pick(ITEMS), pick(starts), pick([None, 0.0, 1.5, 2.0, 3.0, 2.005])) for _ in range(70)]
     return {
         "cafe_transactions": sales + sales[:40] + [sales[0]] * 200,
         "cafe_csv_lines": _csv_lines(pick),
         "cafe_ledger": [(3 * number, *order()) for number in range(1, 500)],
         "cafe_corrections": changes + changes[:15],
         "job_postings": _numbered(adverts),
-        "posting_reviews": _numbered((pick(range(400)), pick([None, "analytics", "other", "Other"])) for _ in range(250)),
-        "menu_prices": _numbered((pick(ITEMS), pick(starts), pick([None, 0.0, 1.5, 2.0, 3.0, 2.005])) for _ in range(70)),
+        "posting_reviews": _numbered(reviews),
+        "menu_prices": _numbered(prices),
         "label_mappings": _numbered(mappings),
         "skill_terms": _numbered(terms),
         "keyword_rules": _numbered(rules),

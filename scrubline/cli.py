@@ -1,4 +1,4 @@
-"""The command line: ``python -m scrubline list | run | clean | inspect``."""
+"""The command line: ``python -m scrubline list | run | import | inspect | clean``."""
 
 import argparse
 import inspect
@@ -14,6 +14,7 @@ from scrubline.plans.datasets.inference import propose_spec
 from scrubline.plans.datasets.spec import DatasetSpec
 from scrubline.session import build_session
 from scrubline.sources.files import Location
+from scrubline.sources.importing import import_table
 from scrubline.sources.readers import SchemaError, read_table, read_undeclared
 from scrubline.sources.schemas import SCHEMAS
 from scrubline.sources.writers import create_catalog_table, export_csv, write_table
@@ -42,10 +43,14 @@ def _parser() -> argparse.ArgumentParser:
     any_table = argparse.ArgumentParser(add_help=False, parents=[common])
     any_table.add_argument("raw", help="the raw table's file, folder or name")
     any_table.add_argument("--format", choices=["parquet", "orc", "csv", "catalog"], default="parquet")
-    any_table.add_argument("--output", required=True, metavar="FOLDER")
+    bring = commands.add_parser("import", parents=[any_table], help="copy a table into the data folder")
+    bring.add_argument("--table", required=True, choices=SCHEMAS, help="which of the input tables it is")
+    bring.add_argument("--data", required=True, metavar="FOLDER")
     look = commands.add_parser("inspect", parents=[any_table], help="propose a specification for any raw table")
+    look.add_argument("--output", required=True, metavar="FOLDER")
     look.add_argument("--name", required=True, help="what to call the data set")
     clean = commands.add_parser("clean", parents=[any_table], help="clean any raw table by a specification")
+    clean.add_argument("--output", required=True, metavar="FOLDER")
     clean.add_argument("--spec", required=True, metavar="FILE")
     clean.add_argument("--mappings", metavar="TABLE", help="the mapping sheet, if the specification uses one")
     return parser
@@ -70,6 +75,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace, options: dict) -> D
     if arguments.command == "run":
         return JOBS[arguments.job](spark, arguments.data, **options)
     raw = read_undeclared(spark, arguments.raw, arguments.format)
+    if arguments.command == "import":
+        return import_table(raw, arguments.data, arguments.table, arguments.replace)
     if arguments.command == "inspect":
         return propose_spec(raw, arguments.name, arguments.output)
     spec = DatasetSpec.from_json(Location(spark, arguments.spec).read_text())

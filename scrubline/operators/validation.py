@@ -65,6 +65,37 @@ def require_same_rows(original: DataFrame, copy: DataFrame, what: str) -> None:
         raise CopyMismatchError(f"{what} differs from its source: rows and checksum are {found}, not {expected}")
 
 
+def count_violations(rows: DataFrame, key: str, failures: Mapping[str, Column]) -> DataFrame:
+    """One row per named failure condition: its ``violations`` and the lowest key among them as an ``example``."""
+
+    def outcome(name: str, fails: Column) -> Column:
+        example = F.min(F.when(fails, F.col(key))).alias("example")
+        return F.struct(F.count_if(fails).alias("violations"), example).alias(name)
+
+    outcomes = rows.agg(*[outcome(name, fails) for name, fails in failures.items()])
+    return outcomes.unpivot([], list(failures), "check_name", "outcome").select("check_name", "outcome.*")
+
+
+def check_numbering(rows: DataFrame, key: str) -> DataFrame:
+    """Count the ``repeated`` and ``skipped`` values of a serial number, as rows like :func:`count_violations` gives.
+
+    The numbers are shuffled as the bits of 64-bit words rather than as rows.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, 64).cast("int"))
+    numbers = rows.dropna(subset=key).groupBy(F.shiftright(key, 6))
+    words = numbers.agg(
+        F.bit_count(F.bit_or(bit)).alias("different"),
+        F.count("*").alias("rows"),
+        F.min(key).alias("lowest"),
+        F.max(key).alias("highest"),
+    )
+    counts = words.agg(
+        (F.sum("rows") - F.sum("different")).alias(f"repeated_{key}"),
+        (F.max("highest") - F.min("lowest") + 1 - F.sum("different")).alias(f"skipped_{key}"),
+    )
+    return counts.fillna(0).unpivot([], counts.columns, "check_name", "violations")
+
+
 def quarantine(
     rows: DataFrame, columns: Sequence[str], failures: Mapping[str, Column], folder: str, replace: bool = False
 ) -> DataFrame:

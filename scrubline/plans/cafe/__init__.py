@@ -3,7 +3,12 @@
 from scrubline.plans.cafe.cleaning import cafe_changed_cells, cafe_clean_orders, cafe_enforce_types
 from scrubline.plans.cafe.intake import cafe_csv_ingest, cafe_merge_resends, cafe_validate_and_quarantine
 from scrubline.plans.cafe.labels import cafe_map_categories, cafe_resolve_label_chains, cafe_suggest_mappings
-from scrubline.plans.cafe.pricing import cafe_impute_by_group, cafe_item_from_price, cafe_price_from_menu
+from scrubline.plans.cafe.pricing import (
+    cafe_impute_by_group,
+    cafe_item_from_price,
+    cafe_price_from_menu,
+    cafe_suggest_menu_prices,
+)
 from scrubline.plans.cafe.publishing import cafe_publish_orders, cafe_raw_to_reports
 from scrubline.plans.cafe.quality import (
     cafe_amount_mismatches,
@@ -11,6 +16,7 @@ from scrubline.plans.cafe.quality import (
     cafe_imputation_backtest,
     cafe_missing_profile,
     cafe_quality_drift,
+    cafe_revenue_bridge,
 )
 from scrubline.plans.cafe.reports import (
     cafe_item_contribution,
@@ -41,6 +47,8 @@ __all__ = [
     "cafe_quality_drift",
     "cafe_raw_to_reports",
     "cafe_resolve_label_chains",
+    "cafe_revenue_bridge",
     "cafe_suggest_mappings",
+    "cafe_suggest_menu_prices",
     "cafe_validate_and_quarantine",
 ]

@@ -9,7 +9,14 @@ from scrubline.functions.numbers import rounds_to, to_number
 from scrubline.functions.text import ColumnOrName, as_column, is_missing, list_where, lookup, without_placeholders
 from scrubline.operators.cells import Rewrite, changed_cells
 from scrubline.operators.ordering import number_by_key
-from scrubline.plans.cafe.rules import AMOUNT_COLUMNS, DATE_FORMATS, DEFAULT_RULES, PLACEHOLDERS, CafeRules
+from scrubline.plans.cafe.rules import (
+    AMOUNT_COLUMNS,
+    DATE_FORMATS,
+    DEFAULT_RULES,
+    PLACEHOLDERS,
+    PRICE_TOLERANCE,
+    CafeRules,
+)
 from scrubline.sources.readers import load, parquet_block
 
 CLEANED_COLUMNS = [
@@ -22,8 +29,6 @@ CLEANED_COLUMNS = [
     "new_transaction_date",
 ]
 
-PRICE_TOLERANCE = 1e-6
-
 
 def with_recorded_amounts(raw: DataFrame, rules: CafeRules = DEFAULT_RULES) -> DataFrame:
     """Add ``recorded_quantity``, ``recorded_price`` and ``recorded_total``; null where unreadable."""

@@ -5,15 +5,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scrubline.functions.choices import first_known, first_match
+from scrubline.functions.choices import commonest, first_known, first_match
 from scrubline.functions.dates import date_literal, to_date
 from scrubline.functions.numbers import to_number
 from scrubline.functions.text import fold, fold_literal, is_missing, without_placeholders
-from scrubline.operators.joins import Lookup
+from scrubline.operators.joins import Lookup, lookup_join
 from scrubline.operators.missing import GroupImputer, most_frequent
 from scrubline.operators.quantiles import exact_median
-from scrubline.plans.cafe.cleaning import PRICE_TOLERANCE, own_price_evidence, with_recorded_amounts
-from scrubline.plans.cafe.rules import DEFAULT_RULES, PLACEHOLDERS
+from scrubline.plans.cafe.cleaning import own_price_evidence, with_recorded_amounts
+from scrubline.plans.cafe.rules import DEFAULT_RULES, PLACEHOLDERS, PRICE_TOLERANCE
 from scrubline.session import in_parallel
 from scrubline.sources.readers import load
 
@@ -106,6 +106,31 @@ def cafe_item_from_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select("transaction_id", "unit_price", "candidates", verdict.alias("verdict"))
 
 
+def cafe_suggest_menu_prices(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
+    """Propose menu entries for items that were sold before the sheet gave them a price, if it ever did.
+
+    The proposal is the unit price that the tills recorded most often, from the first such sale on.
+    """
+    sales = load(spark, data_dir, "cafe_transactions").select(
+        fold(without_placeholders("item", [*PLACEHOLDERS, "", DEFAULT_RULES.fallback_label])).alias("item"),
+        to_date("transaction_date").alias("day"),
+        to_number("price_per_unit").alias("price"),
+    )
+    entries = load(spark, data_dir, "menu_prices").dropna().groupBy(fold("item").alias("item"))
+    listed = entries.agg(F.min("valid_from").alias("listed_from"))
+    counted = lookup_join(sales.groupBy("item", "day", "price").count(), listed, ["item"])
+    before_listing = F.isnull("listed_from") | (F.col("day") < F.col("listed_from"))
+    unpriced = counted.dropna(subset=["item", "day", "price"]).where(before_listing)
+    prices = unpriced.groupBy("item", "listed_from", "price").agg(F.sum("count").alias("n"), F.min("day").alias("day"))
+    proposals = prices.groupBy("item", "listed_from").agg(
+        F.min("day").alias("valid_from"),
+        commonest(F.col("price"), F.col("n")).alias("price"),
+        F.sum("n").alias("orders"),
+        (F.max("n") / F.sum("n")).alias("support"),
+    )
+    return proposals.where(F.col("orders") >= min_orders)
+
+
 def cafe_impute_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill quantities with the item's median, and payment methods with the location's most frequent one.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubline.functions.choices import commonest, first_match
-from scrubline.functions.dates import to_date
+from scrubline.functions.dates import UNDATED, to_date
 from scrubline.functions.numbers import is_plain_decimal, revenue_sum
 from scrubline.functions.text import fold, fold_literal, is_missing, lookup
 from scrubline.operators.profiling import profile_columns
@@ -15,12 +15,17 @@ from scrubline.plans.cafe.cleaning import (
     repair_transactions,
     with_recorded_amounts,
 )
-from scrubline.plans.cafe.rules import AMBIGUOUS_ITEMS, AMOUNT_COLUMNS, DEFAULT_RULES, LABEL_COLUMNS, PLACEHOLDERS
+from scrubline.plans.cafe.rules import (
+    AMBIGUOUS_ITEMS,
+    AMOUNT_COLUMNS,
+    DEFAULT_RULES,
+    HALF_CENT,
+    LABEL_COLUMNS,
+    PLACEHOLDERS,
+)
 from scrubline.sources.readers import load
 from scrubline.sources.schemas import TRANSACTION_COLUMNS
 
-HALF_CENT = 0.005
-
 
 def cafe_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each raw column's nulls, placeholders, blanks, unreadable cells and distinct good values."""
@@ -50,6 +55,28 @@ def cafe_imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return combinations.select(*sources, "orders", share.alias("share_of_orders"), "revenue")
 
 
+def cafe_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's published revenue: what the tills recorded, and what cleaning added to that.
+
+    Cleaning keeps rows that were delivered twice, so their part of the revenue is shown as well.
+    Rows that publishing holds back for their date appear under the month ``quarantined``.
+    """
+    raw = load(spark, data_dir, "cafe_transactions")
+    distinct = raw.groupBy(*TRANSACTION_COLUMNS).agg(F.count("*").alias("copies"))
+    copies, total, recorded = F.col("copies"), F.col("new_total_spent"), F.col("recorded_total")
+    months = totals_by_month(
+        repair_transactions(distinct).withColumn("day", to_date("new_transaction_date")),
+        "day",
+        F.sum(copies).alias("orders"),
+        revenue_sum(recorded * copies).alias("recorded_revenue"),
+        revenue_sum(F.when(recorded.isNull(), total * copies)).alias("imputed_revenue"),
+        revenue_sum(total * copies).alias("revenue"),
+        F.sum(copies - 1).alias("repeated_orders"),
+        revenue_sum(total * (copies - 1)).alias("repeated_revenue"),
+    )
+    return months.replace(UNDATED, "quarantined", "month")
+
+
 def cafe_imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hide the item of the transactions that have one, and see how often the price brings it back."""
     named = with_recorded_amounts(load(spark, data_dir, "cafe_transactions").where(~is_missing("item", PLACEHOLDERS)))

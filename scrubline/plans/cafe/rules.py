@@ -7,6 +7,10 @@ from datetime import date
 AMOUNT_COLUMNS = ("quantity", "price_per_unit", "total_spent")
 LABEL_COLUMNS = ("item", "payment_method", "location")
 
+# Totals, and unit prices, that are no further apart than this count as equal.
+HALF_CENT = 0.005
+PRICE_TOLERANCE = 1e-6
+
 # What the tills write when they have no value.
 PLACEHOLDERS = ("ERROR", "UNKNOWN")
 

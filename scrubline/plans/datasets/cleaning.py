@@ -15,12 +15,14 @@ from scrubline.operators.missing import GroupImputer, most_frequent
 from scrubline.operators.quantiles import exact_median
 from scrubline.operators.validation import quarantine
 from scrubline.operators.vocabulary import map_labels
-from scrubline.plans.datasets.spec import TYPES, ColumnSpec, DatasetSpec, Imputation, bundled_spec
+from scrubline.plans.datasets.notes import cleaning_notes
+from scrubline.plans.datasets.spec import OUTCOMES, TYPES, ColumnSpec, DatasetSpec, Imputation, bundled_spec
 from scrubline.session import in_parallel
+from scrubline.sources.files import Location
 from scrubline.sources.readers import check_schema, load
 from scrubline.sources.scratch import materialize, output_folder
+from scrubline.sources.writers import publishing
 
-OUTCOMES = ("kept", "mapped", "imputed", "fallback", "missing")
 _STATISTICS = {"median": exact_median, "most_frequent": most_frequent}
 
 
@@ -89,18 +91,35 @@ def apply_spec(raw: DataFrame, spec: DatasetSpec, sheet: DataFrame | None = None
     return rows.withColumn("provenance", provenance).drop(*map(_outcome, spec.columns))
 
 
+def _outcome_counts(cleaned: DataFrame) -> DataFrame:
+    """Per declared column, how many of its cells had each outcome."""
+    provenance = cleaned.select("provenance.*")
+    patterns = provenance.groupBy(*provenance.columns).agg(F.count("*").alias("_rows"))
+    counts = [
+        F.sum(F.when(F.col("cell") == outcome, F.col("_rows")).otherwise(0)).alias(f"{outcome}_cells")
+        for outcome in OUTCOMES
+    ]
+    return cells(patterns, provenance.columns, ["_rows"]).groupBy("column_name").agg(*counts)
+
+
 def clean_dataset(
     raw: DataFrame, spec: DatasetSpec, output_dir: str, sheet: DataFrame | None = None, replace: bool = False
 ) -> DataFrame:
-    """Write the ``accepted`` and ``quarantined`` rows under ``<name>/cleaned``; count the cells' outcomes."""
-    folder = f"{output_dir}/{spec.name}/cleaned"
+    """Clean the table into ``<name>/cleaned`` and return, per column, what became of its cells.
+
+    The folder gets the ``accepted`` and ``quarantined`` rows, and ``<name>/docs`` gets the
+    specification that was used with readable notes on every step.
+    """
+    spark, folder = raw.sparkSession, f"{output_dir}/{spec.name}"
     cleaned = apply_spec(raw, spec, sheet)
     failures = {f"no_{column.name}": F.isnull(column.name) for column in spec.columns if column.required}
-    quarantine(cleaned, cleaned.columns, failures, folder, replace)
+    quarantine(cleaned, cleaned.columns, failures, f"{folder}/cleaned", replace)
 
-    provenance = raw.sparkSession.read.schema(cleaned.schema).parquet(f"{folder}/accepted").select("provenance.*")
-    counts = [F.count_if(F.col("cell") == outcome).alias(f"{outcome}_cells") for outcome in OUTCOMES]
-    return cells(provenance, provenance.columns).groupBy(F.lit(spec.name).alias("dataset"), "column_name").agg(*counts)
+    counts = materialize(_outcome_counts(spark.read.schema(cleaned.schema).parquet(f"{folder}/cleaned/accepted")))
+    with publishing(spark, f"{folder}/docs", replace=True) as draft:
+        Location(spark, f"{draft}/spec.json").write_text(spec.to_json())
+        Location(spark, f"{draft}/notes.md").write_text(cleaning_notes(spec, counts.collect()))
+    return counts.select(F.lit(spec.name).alias("dataset"), "*")
 
 
 def dataset_clean_by_spec(

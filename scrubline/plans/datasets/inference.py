@@ -156,8 +156,9 @@ def inspect_table(raw: DataFrame) -> list[Finding]:
 def propose_spec(raw: DataFrame, name: str, output_dir: str) -> DataFrame:
     """Write ``<name>/proposal/spec.json``, ready to edit and run, and return the findings behind it."""
     spark, findings = raw.sparkSession, inspect_table(raw)
+    spec = DatasetSpec(name, [finding.column for finding in findings])
     with publishing(spark, f"{output_dir}/{name}/proposal", replace=True) as draft:
-        Location(spark, f"{draft}/spec.json").write_text(DatasetSpec(name, [each.column for each in findings]).to_json())
+        Location(spark, f"{draft}/spec.json").write_text(spec.to_json())
 
     def report_row(finding: Finding) -> tuple:
         column = finding.column

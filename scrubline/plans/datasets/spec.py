@@ -10,6 +10,9 @@ from scrubline.functions.dates import ISO_FORMAT
 TYPES = {"text": "string", "number": "double", "date": "date"}
 METHODS = ("formula", "lookup", "median", "most_frequent")
 
+# What can become of a cell.
+OUTCOMES = ("kept", "mapped", "imputed", "fallback", "missing")
+
 
 @dataclass(frozen=True)
 class Imputation:

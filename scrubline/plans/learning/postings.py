@@ -12,7 +12,7 @@ from scrubline.functions.text import fold, without_placeholders, words
 from scrubline.plans.learning import training
 from scrubline.plans.learning.bayes import classify_by_words
 from scrubline.plans.learning.training import MAX_CLASSES, TRAIN, in_subset, subset, tagged
-from scrubline.plans.postings.fields import company_key, salary_range_columns, with_company
+from scrubline.plans.postings.fields import company_key, has_plausible_salary, salary_range_columns, with_company
 from scrubline.plans.postings.rules import ABSENT
 from scrubline.plans.postings.tagging import latest_reviews
 from scrubline.session import in_parallel
@@ -21,7 +21,6 @@ from scrubline.sources.scratch import materialize, output_folder
 from scrubline.sources.writers import publishing
 
 TITLE_WEIGHT = 3
-MAX_PLAUSIBLE_SALARY = 1000.0
 SALARY_FEATURES = 1000
 
 
@@ -82,10 +81,12 @@ def postings_learn_salary(spark: SparkSession, data_dir: str, output_dir: str |
 
     The model is a ridge regression of the logarithm, solved from one pass over the training rows.
     """
-    low, high, stated = F.col("min_salary"), F.col("max_salary"), F.col("stated_salary")
-    plausible = (low > 0) & (low <= high) & (high <= MAX_PLAUSIBLE_SALARY)
-    postings = load(spark, data_dir, "job_postings").withColumns(salary_range_columns())
-    postings = postings.withColumns({"stated_salary": F.when(plausible, (low + high) / 2), "tokens": _salary_tokens()})
+    stated, midpoint = F.col("stated_salary"), (F.col("min_salary") + F.col("max_salary")) / 2
+    postings = (
+        load(spark, data_dir, "job_postings")
+        .withColumns(salary_range_columns())
+        .withColumns({"stated_salary": F.when(has_plausible_salary(), midpoint), "tokens": _salary_tokens()})
+    )
     split = subset("posting_id", stated.isNotNull(), "impute")
     rows = materialize(postings.select("posting_id", split, stated, "tokens"))
 

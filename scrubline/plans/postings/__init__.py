@@ -1,12 +1,14 @@
 """Jobs on scraped job postings: parsing, classifying, deduplicating and analysing them."""
 
+from scrubline.plans.postings.analysis_table import postings_analysis_table
 from scrubline.plans.postings.classification import (
     postings_job_level,
     postings_job_requirements,
     postings_job_role,
+    postings_keyword_accidents,
     postings_normalize_title,
 )
-from scrubline.plans.postings.cleaning import postings_clean, postings_validate_and_quarantine
+from scrubline.plans.postings.cleaning import postings_clean, postings_clean_lineage, postings_validate_and_quarantine
 from scrubline.plans.postings.exchange import postings_csv_round_trip
 from scrubline.plans.postings.fields import (
     postings_company_facts,
@@ -40,9 +42,11 @@ from scrubline.plans.postings.titles import postings_title_families
 from scrubline.plans.postings.vacancies import postings_upsert_vacancies
 
 __all__ = [
+    "postings_analysis_table",
     "postings_approx_distinct",
     "postings_approx_salary_quantiles",
     "postings_clean",
+    "postings_clean_lineage",
     "postings_company_facts",
     "postings_csv_round_trip",
     "postings_dictionary_skills",
@@ -51,6 +55,7 @@ __all__ = [
     "postings_job_level",
     "postings_job_requirements",
     "postings_job_role",
+    "postings_keyword_accidents",
     "postings_missing_profile",
     "postings_normalize_title",
     "postings_numeric_bands",

@@ -1,10 +1,12 @@
 """Seniority, role and skills from ordered keyword lists."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scrubline.functions.choices import first_match
-from scrubline.functions.text import ColumnOrName, contains_any, replace_in_order
+from scrubline.functions.choices import commonest, first_match
+from scrubline.functions.text import ColumnOrName, contains_any, lookup, replace_in_order
 from scrubline.plans.postings.rules import DEFAULT_RULES, KeywordClasses, PostingRules
 from scrubline.sources.readers import load, load_spread
 
@@ -96,3 +98,31 @@ def postings_job_role(spark: SparkSession, data_dir: str) -> DataFrame:
 def postings_job_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the standard skills that each description mentions, as display text and as an array."""
     return classify(load_spread(spark, data_dir, "job_postings")).select("posting_id", "job_requirements", "skills")
+
+
+def _words_around(keyword: str) -> str:
+    """A pattern for the keyword together with the rest of any word that it starts or ends in."""
+    start = "" if keyword.startswith(" ") else "(?<![^ ])[^ ]*?"
+    return start + re.escape(keyword) + ("" if keyword.endswith(" ") else "[^ ]*")
+
+
+def postings_keyword_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the roles that rest only on a keyword inside a longer word, like "ai" in "retail".
+
+    One row per keyword and word that it was ``found_in``, as a list of rules to tighten.
+    """
+    classes = DEFAULT_RULES.roles_by_title
+    spellings = load(spark, data_dir, "job_postings").groupBy("job_title").agg(F.count("*").alias("postings"))
+    patterns = {role: [_words_around(keyword) for keyword in keywords] for role, keywords in classes.items()}
+    keywords = {role: [keyword.strip() for keyword in keywords] for role, keywords in classes.items()}
+    tests = F.explode(F.map_from_arrays(lookup("job_role", keywords), lookup("job_role", patterns)))
+    tried = with_role(spellings).select("*", tests.alias("keyword", "pattern"))
+    found = F.transform(F.regexp_extract_all("job_title_cleaned", "pattern", 0), lambda words: F.trim(words))
+    hits = tried.withColumn("found_in", F.explode(F.array_distinct(found)))
+
+    # The window holds the few hits of one spelling.
+    deliberate = F.bool_or(F.col("found_in") == F.col("keyword")).over(Window.partitionBy("job_title"))
+    accidents = hits.withColumn("deliberate", deliberate).where(~F.col("deliberate"))
+    return accidents.groupBy("job_role", "keyword", "found_in").agg(
+        F.sum("postings").alias("postings"), commonest(F.col("job_title"), F.col("postings")).alias("example_title")
+    )

@@ -82,16 +82,21 @@ def first_of_each_advert(widened: DataFrame, *also_by: str) -> DataFrame:
     return alike.agg(F.min("posting_id").alias("posting_id")).drop("advert")
 
 
-def clean_postings(postings: DataFrame, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
-    """The cleaned rows, each spelled as in its first posting.
+def surviving_postings(postings: DataFrame, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
+    """The first posting of every cleaned row, with the cleaned columns and its remaining raw ones.
 
-    Duplicates are resolved on digests, ids and salaries alone. The surviving postings are then
-    fetched by their unique id and classified. So a description is shuffled once at most, and is
-    searched for keywords once however many copies it has.
+    Duplicates are resolved on digests, ids and salaries alone. The survivors are then fetched by
+    their unique id and classified. So a description is shuffled once at most, and is searched for
+    keywords once however many copies it has.
     """
     parsed = parse_fields(postings, rules)
     survivors = first_of_each_advert(widened_variants(identify(parsed, rules)))
-    return classify(parsed.drop(*SALARY_COLUMNS).join(survivors, "posting_id"), rules).select(*CLEANED_COLUMNS)
+    return classify(parsed.drop(*SALARY_COLUMNS).join(survivors, "posting_id"), rules)
+
+
+def clean_postings(postings: DataFrame, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
+    """The cleaned table: one row per advert and salary range, spelled as in its first posting."""
+    return surviving_postings(postings, rules).select(*CLEANED_COLUMNS)
 
 
 def postings_clean(
@@ -108,6 +113,21 @@ def postings_clean(
     return spark.read.schema(cleaned.schema).parquet(folder)
 
 
+def postings_clean_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every scraped posting to its row of the cleaned table, so that no posting vanishes unexplained.
+
+    ``kept_posting_id`` is the posting that stands for it there. Its own salary is shown beside that row's.
+    """
+    identified = identify(parse_fields(load_spread(spark, data_dir, "job_postings")))
+    own = {f"own_{name}": F.col(name) for name in SALARY_COLUMNS}
+    postings = materialize(identified.select("posting_id", "vacancy", "advert", *SALARY_COLUMNS)).withColumns(own)
+    widened = with_group_aggregates(postings, ["vacancy"], **_widest_range())
+    traced = with_group_aggregates(
+        widened, ["advert", *SALARY_COLUMNS], kept_posting_id=F.min("posting_id"), copies=F.count("*")
+    )
+    return traced.select("posting_id", "kept_posting_id", "copies", *own, *SALARY_COLUMNS)
+
+
 def postings_validate_and_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, replace: bool = False
 ) -> DataFrame:

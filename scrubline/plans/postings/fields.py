@@ -21,7 +21,7 @@ from scrubline.functions.text import (
     text_before,
     without_placeholders,
 )
-from scrubline.plans.postings.rules import HOME_COUNTRY, NO_VALUE, UNKNOWN
+from scrubline.plans.postings.rules import HOME_COUNTRY, MAX_PLAUSIBLE_SALARY, NO_VALUE, UNKNOWN
 from scrubline.sources.readers import load
 
 _NUMBER = r"([0-9]++(?:\.[0-9]++)?)"
@@ -61,6 +61,12 @@ def salary_midpoint() -> Column:
     return (low + high) / 2
 
 
+def has_plausible_salary() -> Column:
+    """Whether ``min_salary`` and ``max_salary`` are positive, in order and free of extra zeros."""
+    low, high = F.col("min_salary"), F.col("max_salary")
+    return (low > 0) & (low <= high) & (high <= MAX_PLAUSIBLE_SALARY)
+
+
 def company_columns() -> dict[str, Column]:
     """The name, and the number in its last four characters if they are one; its range isn't checked."""
     text = F.trim("company_name")

@@ -16,6 +16,9 @@ NO_VALUE = "-1"
 UNKNOWN = "Unknown"
 ABSENT = ("", NO_VALUE, UNKNOWN)
 
+# In thousands a year.
+MAX_PLAUSIBLE_SALARY = 1000.0
+
 # The country of headquarters that name only a state, spelled as consumers of the table expect it.
 HOME_COUNTRY = "United state"
 

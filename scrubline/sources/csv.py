@@ -36,6 +36,8 @@ def read_csv(spark: SparkSession, location: str, schema: StructType, line_end: s
     return spark.read.schema(schema).options(**{**_DIALECT, **strict, "lineSep": line_end}).csv(location)
 
 
-def header_schema(spark: SparkSession, location: str) -> StructType:
-    """Text columns named by the files' header."""
-    return spark.read.options(header=True, escape='"').csv(location).schema
+def read_foreign_csv(spark: SparkSession, location: str) -> DataFrame:
+    """Read files from a spreadsheet or another tool: all text, named by the header, with either line end."""
+    first_line = spark.read.text(location, lineSep="\n").first()
+    line_end = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
+    return read_csv(spark, location, spark.read.options(header=True, escape='"').csv(location).schema, line_end)

@@ -1,10 +1,12 @@
 """Reading tables, at rest or as they arrive, under a declared schema."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from scrubline.sources.csv import header_schema, read_csv
+from scrubline.sources.csv import read_csv, read_foreign_csv
 from scrubline.sources.files import Location
 from scrubline.sources.schemas import SCHEMAS
 
@@ -51,10 +53,12 @@ def read_table(spark: SparkSession, location: str, schema: StructType, source: s
 
 
 def read_undeclared(spark: SparkSession, location: str, source: str = "parquet") -> DataFrame:
-    """Read a table that has no declared schema yet. CSV columns are named by the header and stay text."""
+    """Read a table that has no declared schema yet. A name like ``Price Per Unit`` becomes ``price_per_unit``."""
     if source == "csv":
-        return read_csv(spark, location, header_schema(spark, location))
-    return spark.table(location) if source == "catalog" else spark.read.load(location, source)
+        rows = read_foreign_csv(spark, location)
+    else:
+        rows = spark.table(location) if source == "catalog" else spark.read.load(location, source)
+    return rows.toDF(*[re.sub(r"\W+", "_", name).strip("_").lower() for name in rows.columns])
 
 
 def table_path(data_dir: str, table: str) -> str:

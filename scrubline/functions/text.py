@@ -35,7 +35,7 @@ def is_one_of(text: ColumnOrName, labels: Iterable[str]) -> Column:
 
 def is_missing(text: ColumnOrName, placeholders: Iterable[str]) -> Column:
     """True for null and for any of the placeholders."""
-    return F.coalesce(is_one_of(text, placeholders), F.lit(True))
+    return F.isnull(text) | is_one_of(text, placeholders)
 
 
 def without_placeholders(text: ColumnOrName, placeholders: Iterable[str]) -> Column:
@@ -52,7 +52,8 @@ def lookup(text: ColumnOrName, table: Mapping[str, Any]) -> Column:
     """The value that a short literal table holds for the folded text, or null."""
     if not table:
         return F.lit(None)
-    entries = [F.lit(part) for label, value in table.items() for part in (fold_literal(label), value)]
+    folded = {fold_literal(label): value for label, value in table.items()}
+    entries = [F.lit(part) for entry in folded.items() for part in entry]
     return F.try_element_at(F.create_map(*entries), fold(text))
 
 

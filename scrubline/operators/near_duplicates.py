@@ -1,17 +1,23 @@
 """Linking each text to an earlier, nearly equal one of its group.
 
 Similarity is the Jaccard index of the texts' three-word phrases. MinHash buckets propose the
-candidates, and every link is then checked exactly, so none is false. About 2% of the pairs right
-at a similarity of 0.7 are missed, and practically none above 0.8.
-
-The work stays near linear in four ways. Copies of a text are set aside before bucketing. In a
-crowded bucket everyone is compared with its first text only, which settles a mass of near-copies.
-Those left over are split into finer buckets by further hashes, as in the chosen-path join of
-Christiani, Pagh and Sivertsen (2018). And a sketch of one bit per hash (Li and König, 2010) weeds
-out hopeless and needless candidates before any phrases are fetched.
+candidates, and every link is then checked exactly, so none is false. Outside crowded buckets, about
+1% of the pairs right at a similarity of 0.7 are missed, and practically none above 0.8.
+
+A large group is never compared pair by pair:
+
+* Copies of a text are set aside before bucketing.
+* In a crowded bucket everyone is compared with its first text only, which settles a mass of near-copies.
+* A text with too many phrases that no earlier one has stops seeking, which settles shared boilerplate.
+* What is still crowded is split by further hashes for as long as that leaves fewer pairs, as in
+  the chosen-path join of Christiani, Pagh and Sivertsen (2018).
+* A sketch of one bit per hash (Li and König, 2010) weeds out candidates before phrases are fetched.
+
+Only a crowd whose texts are all just short of the threshold, and so can't be split, stays expensive.
 """
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
 from scrubline.functions.text import words
-from scrubline.operators.joins import Lookup, lookup_join
+from scrubline.operators.joins import Lookup, lookup_join, with_group_aggregates
 from scrubline.sources.scratch import materialize
 
 BANDS, HASHES_PER_BAND = 20, 4
 BRANCHES, HASHES_PER_BRANCH = 3, 2
-MAX_SPLITS = 4
 CROWD = 32
 _SIGNATURE_LENGTH = 128
 
@@ -48,14 +53,15 @@ def link_near_duplicates(rows: DataFrame, row_id: str, group: str, text: str, th
 
     originals = labelled.where(~is_copy)
     members = originals.select("id", "sketch", F.lit(True).alias("seeking"), _first_buckets().alias("bucket"))
-    for splits in range(MAX_SPLITS + 1):
-        shared = _in_shared_buckets(members, may_split=splits < MAX_SPLITS)
+    crowded_pairs = math.inf
+    while crowded_pairs:
+        shared, crowded_pairs = _in_shared_buckets(members, pairs_before=crowded_pairs)
         found = materialize(_verified(_candidates(shared), texts, threshold))
-        links, crowded = links.union(found), shared.where("crowded")
-        if crowded.isEmpty():
-            break
-        texts = materialize(texts.join(crowded.select("id").distinct(), "id", "left_semi"))
-        members = _split_further(crowded, found, texts)
+        links = links.union(found)
+        if crowded_pairs:
+            crowd = shared.where("crowded")
+            texts = materialize(texts.join(crowd.select("id").distinct(), "id", "left_semi"))
+            members = _split_further(crowd, found.select("id").union(_too_novel(texts, threshold)), texts)
     return links.withColumnRenamed("id", row_id)
 
 
@@ -98,15 +104,22 @@ def _first_buckets() -> Column:
     return F.explode(F.array(*bands))
 
 
-def _in_shared_buckets(members: DataFrame, may_split: bool) -> DataFrame:
-    """The members of buckets in which some text that still seeks an original has an earlier one."""
+def _in_shared_buckets(members: DataFrame, pairs_before: float) -> tuple[DataFrame, int]:
+    """The members of buckets in which a seeker has an earlier text, and the pairs in ``crowded`` buckets.
+
+    Once a split has failed to reduce those pairs, no bucket counts as crowded any more.
+    """
     buckets = members.groupBy("bucket").agg(
         F.min("id").alias("first_id"),
         F.max(F.when(F.col("seeking"), F.col("id"))).alias("last_seeker"),
-        ((F.count_if("seeking") > CROWD) & F.lit(may_split)).alias("crowded"),
+        F.count_if("seeking").alias("seekers"),
     )
     promising = buckets.where(F.col("last_seeker") > F.col("first_id")).drop("last_seeker")
-    return materialize(lookup_join(members, promising, ["bucket"], "inner"))
+    shared, crowded = materialize(lookup_join(members, promising, ["bucket"], "inner")), F.col("seekers") > CROWD
+    pairs = shared.where(crowded).agg(F.sum(F.col("seekers").cast("double"))).first()[0] or 0
+    if pairs >= pairs_before:
+        return shared.withColumn("crowded", F.lit(False)), 0
+    return shared.withColumn("crowded", crowded), int(pairs)
 
 
 def _candidates(shared: DataFrame) -> DataFrame:
@@ -135,14 +148,24 @@ def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> Data
     return best.select("id", "best.original_id", "best.similarity").where(F.col("similarity") >= threshold)
 
 
-def _split_further(crowded: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Send each member to a few finer buckets. The bucket chooses the hashes, so all members use the same."""
+def _too_novel(texts: DataFrame, threshold: float) -> DataFrame:
+    """The ids of texts that share too few phrases with all earlier ones together to be near any single one."""
+    uses = texts.select("group", "id", F.size("phrases").alias("size"), F.explode("phrases").alias("phrase"))
+    first_uses = uses.groupBy("group", "phrase").agg(F.min("id").alias("id"), F.min_by("size", "id").alias("size"))
+    novelties = first_uses.groupBy("id", "size").count()
+    return novelties.where((F.col("size") - F.col("count")) / F.col("size") < threshold).select("id")
+
+
+def _split_further(crowd: DataFrame, settled: DataFrame, texts: DataFrame) -> DataFrame:
+    """Send each member of a bucket that is still crowded to a few finer ones, by hashes that the bucket picks."""
 
     def branch(number: int) -> Column:
         picks = [F.hash("bucket", F.lit(number), F.lit(pick)) for pick in range(HASHES_PER_BRANCH)]
         return F.xxhash64("bucket", F.lit(number), *[F.get("signature", F.pmod(at, _SIGNATURE_LENGTH)) for at in picks])
 
-    members = crowded.join(found, "id", "left").join(texts.select("id", "signature"), "id")
-    seeking = F.col("seeking") & F.isnull("original_id")
-    finer = F.explode(F.array(*map(branch, range(BRANCHES))))
-    return materialize(members.select("id", "sketch", seeking.alias("seeking"), finer.alias("bucket")))
+    marked = crowd.drop("seekers").join(settled.distinct().withColumn("settled", F.lit(True)), "id", "left")
+    members = materialize(marked.withColumn("seeking", F.col("seeking") & F.isnull("settled")))
+    members = with_group_aggregates(members, ["bucket"], seekers=F.count_if("seeking")).where(F.col("seekers") > 0)
+    finer = F.when(F.col("seekers") > CROWD, F.array(*map(branch, range(BRANCHES)))).otherwise(F.array("bucket"))
+    with_hashes = members.join(texts.select("id", "signature"), "id")
+    return materialize(with_hashes.select("id", "sketch", "seeking", F.explode(finer).alias("bucket")))

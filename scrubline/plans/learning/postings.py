@@ -35,9 +35,12 @@ def predict_roles(postings: DataFrame, model: PipelineModel | None) -> DataFrame
     if model is None:
         unknown = F.lit(None)
         return postings.withColumns({"predicted_role": unknown.cast("string"), "confidence": unknown.cast("double")})
-    confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), 4)
-    scored = model.transform(_with_role_tokens(postings))
-    return scored.select(*postings.columns, F.col("predicted").alias("predicted_role"), confidence.alias("confidence"))
+    # Rounding first keeps floating-point noise from breaking a tie, which goes to the commoner role.
+    chances = F.transform(vector_to_array(F.col("probability")), lambda chance: F.round(chance, 4))
+    scored = model.transform(_with_role_tokens(postings)).withColumn("chances", chances)
+    confidence, roles = F.array_max("chances"), F.lit(model.stages[-1].getLabels())
+    role = F.element_at(roles, F.array_position("chances", confidence).cast("int"))
+    return scored.select(*postings.columns, role.alias("predicted_role"), confidence.alias("confidence"))
 
 
 def postings_learn_role(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

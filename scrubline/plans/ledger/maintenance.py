@@ -11,6 +11,7 @@ from scrubline.functions.choices import first_match
 from scrubline.functions.dates import date_literal, month_label, to_date
 from scrubline.functions.numbers import revenue_sum
 from scrubline.functions.text import fold
+from scrubline.operators.joins import lookup_join
 from scrubline.operators.ordering import number_rows
 from scrubline.operators.totals import totals_by_month
 from scrubline.operators.validation import checksum
@@ -49,18 +50,19 @@ def append_delivery(delivery: DataFrame, store: TableStore) -> DataFrame:
     )
     name = f"delivery-{fingerprint}"
     if not store.has_applied(name):
-        orders = _one_order_per_transaction(delivery)
+        orders, anonymous = _one_order_per_transaction(delivery), delivery.where(F.isnull("transaction_id"))
         if APPENDED in store:
             orders = materialize(orders).join(store.read(APPENDED), "transaction_id", "left_anti")
+            held_back = store.read(QUARANTINED).select(*TRANSACTION_COLUMNS).distinct()
+            anonymous = lookup_join(anonymous, held_back, TRANSACTION_COLUMNS, "left_anti")
         numbered = number_rows(orders, ["transaction_date", "transaction_id"], "id")
         numbered = numbered.withColumns({"id": F.col("id") + (highest_id or 0), "delivery": F.lit(name)})
-        anonymous = delivery.where(F.isnull("transaction_id")).withColumn("delivery", F.lit(name))
         with store.transaction(name):
             in_parallel(
                 spark,
                 lambda: store.append(ORDERS, numbered.select("id", *ORDER_COLUMNS)),
                 lambda: store.append(APPENDED, numbered.select("id", "transaction_id", "transaction_date", "delivery")),
-                lambda: store.append(QUARANTINED, anonymous),
+                lambda: store.append(QUARANTINED, anonymous.withColumn("delivery", F.lit(name))),
             )
     return store.read(APPENDED).where(F.col("delivery") == name).drop("delivery")
 

@@ -5,13 +5,14 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.operators.validation import checksum
 from scrubline.plans.postings.fields import salary_range_columns, vacancy_key
+from scrubline.session import in_parallel
 from scrubline.sources.readers import load
-from scrubline.sources.scratch import materialize, output_folder
+from scrubline.sources.scratch import output_folder
 from scrubline.sources.store import TableStore
 
 VACANCIES = "vacancies"
+LOADED = "loaded_postings"
 
 
 def as_summaries(postings: DataFrame) -> DataFrame:
@@ -53,22 +54,37 @@ def present_summaries(summaries: DataFrame) -> DataFrame:
     )
 
 
+def _id_bounds(postings: DataFrame) -> tuple[int, int]:
+    lowest, highest = postings.agg(F.min("posting_id"), F.max("posting_id")).first()
+    return lowest or 0, highest or 0
+
+
 def upsert_vacancies(batch: DataFrame, store: TableStore) -> None:
-    """Merge a batch into the vacancies that it touches, unless these posting ids were loaded before."""
-    name = f"postings-{checksum(batch.select('posting_id'))}"
-    if store.has_applied(name):
-        return
-    changed = combine_summaries(as_summaries(batch))
-    if VACANCIES in store:
-        changed = materialize(changed)
-        changed = combine_summaries(changed.unionByName(store.read_matching(VACANCIES, changed, "vacancy")))
-    with store.transaction(name):
+    """Merge a batch into the vacancies that it touches. Postings that an earlier batch held are skipped.
+
+    Ids grow with time, so for a fresh batch the file statistics alone show that none was loaded.
+    """
+    if LOADED in store:
+        known = store.read(LOADED).where(F.col("posting_id").between(*_id_bounds(batch)))
+        if not known.isEmpty():
+            batch = batch.join(known, "posting_id", "left_anti")
+            if batch.isEmpty():
+                return
+
+    def merge_vacancies() -> None:
+        changed = combine_summaries(as_summaries(batch))
+        if VACANCIES in store:
+            changed = combine_summaries(store.with_stored(VACANCIES, changed, "vacancy"))
         store.upsert(VACANCIES, changed, ["vacancy"])
 
+    with store.transaction():
+        record = batch.select("posting_id", F.lit(store.version).alias("batch"))
+        in_parallel(store.spark, merge_vacancies, lambda: store.append(LOADED, record))
+
 
 def _in_load_order(postings: DataFrame, batches: int) -> list[DataFrame]:
     """Cut the table into ranges of ids, which the scan can skip to."""
-    lowest, highest = (bound or 0 for bound in postings.agg(F.min("posting_id"), F.max("posting_id")).first())
+    lowest, highest = _id_bounds(postings)
     starts = [lowest + (highest + 1 - lowest) * number // batches for number in range(batches + 1)]
     return [postings.where(F.col("posting_id").between(start, stop - 1)) for start, stop in pairwise(starts)]
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scrubline.sources.files import Location
+from scrubline.sources.scratch import materialize
 
 # Upserts lie on top of a table until there are this many layers; then it is written anew.
 MAX_LAYERS = 16
@@ -71,6 +72,19 @@ class TableStore:
         touched = layers.join(rows.select(column).distinct(), column, "left_semi")
         return (_newest_layer(touched) if self._is_layered(table) else touched).select(*self._schema(table).names)
 
+    def with_stored(self, table: str, rows: DataFrame, column: str) -> DataFrame:
+        """The rows together with all stored rows that share ``column`` with one of them, ready to be merged."""
+        if table not in self:
+            return rows
+        rows = materialize(rows)
+        return rows.union(self.read_matching(table, rows, column).select(*rows.columns))
+
+    def append_unseen(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """Of rows with distinct keys, add and return those whose key the table doesn't hold yet."""
+        if table in self:
+            rows = materialize(rows).join(self.read(table), key, "left_anti").select(*rows.columns)
+        return self.append(table, rows)
+
     @contextmanager
     def transaction(self, source: str | None = None, batch: int = 0) -> Iterator[None]:
         """Commit all changes made in the block at once, noting the input that they came from."""

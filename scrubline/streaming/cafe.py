@@ -16,16 +16,7 @@ from scrubline.sources.readers import load
 from scrubline.sources.schemas import TRANSACTION_COLUMNS
 from scrubline.sources.scratch import output_folder
 from scrubline.sources.store import TableStore
-from scrubline.streaming.runner import (
-    UNTIL_CAUGHT_UP,
-    Pace,
-    apply_batches,
-    arriving,
-    not_yet_in,
-    run_query,
-    upsert_aggregates,
-    with_stored,
-)
+from scrubline.streaming.runner import UNTIL_CAUGHT_UP, Pace, apply_batches, arriving, run_query, upsert_aggregates
 
 SEEN = "seen"
 MONTHLY_REVENUE = "monthly_revenue"
@@ -56,7 +47,7 @@ def stream_cafe_monthly_revenue(
     def add_to_months(batch: DataFrame) -> None:
         dated = batch.where(outside_month(to_date("transaction_date"), DEFAULT_RULES.fallback_date))
         distinct = dated.distinct().select(F.struct(*TRANSACTION_COLUMNS).alias("row"))
-        new = store.append(SEEN, not_yet_in(store, SEEN, distinct, "row")).select("row.*")
+        new = store.append_unseen(SEEN, distinct, "row").select("row.*")
         additions = totals_by_month(
             repair_transactions(new).withColumn("day", to_date("transaction_date")),
             "day",
@@ -64,7 +55,7 @@ def stream_cafe_monthly_revenue(
             F.count_if(F.isnull("recorded_total")).alias("imputed_orders"),
             money_sum("new_total_spent").alias("revenue"),
         )
-        months = with_stored(store, MONTHLY_REVENUE, additions, "month").groupBy("month")
+        months = store.with_stored(MONTHLY_REVENUE, additions, "month").groupBy("month")
         totals = months.agg(
             F.sum("orders").alias("orders"),
             F.sum("imputed_orders").alias("imputed_orders"),
@@ -106,10 +97,10 @@ def stream_order_changes(
     )
 
     def update_orders(batch: DataFrame) -> None:
-        new = store.append(SEEN, not_yet_in(store, SEEN, batch.distinct(), "change_id"))
+        new = store.append_unseen(SEEN, batch.distinct(), "change_id")
         by_order = new.where(is_valid_change()).groupBy("order_id")
         additions = by_order.agg(F.count("*").alias("changes"), F.max(change_record("total_spent")).alias("winner"))
-        orders = with_stored(store, ORDER_STATES, additions, "order_id").groupBy("order_id")
+        orders = store.with_stored(ORDER_STATES, additions, "order_id").groupBy("order_id")
         states = orders.agg(F.sum("changes").alias("changes"), F.max("winner").alias("winner"))
         in_parallel(
             spark,

@@ -22,15 +22,7 @@ from scrubline.sources.readers import spread
 from scrubline.sources.schemas import POSTING_TEXT_COLUMNS
 from scrubline.sources.scratch import materialize, output_folder
 from scrubline.sources.store import TableStore
-from scrubline.streaming.runner import (
-    UNTIL_CAUGHT_UP,
-    Pace,
-    apply_batches,
-    arriving,
-    not_yet_in,
-    upsert_aggregates,
-    with_stored,
-)
+from scrubline.streaming.runner import UNTIL_CAUGHT_UP, Pace, apply_batches, arriving, upsert_aggregates
 
 CLEANED = "cleaned"
 ADVERTS = "adverts"
@@ -50,7 +42,7 @@ def upsert_cleaned_postings(batch: DataFrame, store: TableStore) -> None:
     parsed = parse_fields(spread(batch, "posting_id"))
     job = digest(*map(fold, ["job_title", "company_name", "company_rating"]))
     arrived = variants(identify(parsed).withColumn("job", job), "job")
-    widened = widened_variants(with_stored(store, CLEANED, arrived, "job"), "job")
+    widened = widened_variants(store.with_stored(CLEANED, arrived, "job"), "job")
     listed = first_of_each_advert(widened).select("posting_id", F.lit(True).alias("listed"))
     outcome = widened.join(listed, "posting_id", "left").fillna({"listed": False})
 
@@ -88,7 +80,7 @@ def stream_postings_dedupe(
     def append_new_adverts(batch: DataFrame) -> None:
         by_advert = batch.groupBy(digest(*map(fold, POSTING_TEXT_COLUMNS)).alias("advert"))
         firsts = by_advert.agg(F.min_by(F.struct("*"), "posting_id").alias("posting")).select("advert", "posting.*")
-        store.append(ADVERTS, not_yet_in(store, ADVERTS, firsts, "advert"))
+        store.append_unseen(ADVERTS, firsts, "advert")
 
     apply_batches(arriving(spark, data_dir, "job_postings", pace), store, append_new_adverts, pace)
     return store.read(ADVERTS).select(
@@ -142,7 +134,7 @@ def stream_vacancy_episodes(
     def extend_episodes(batch: DataFrame) -> None:
         # Postings of one day always share an episode, so the window sees one row per day at most.
         days = combine_summaries(as_summaries(batch).withColumn("day", F.col("first_scrape").cast("date")), "day")
-        store.upsert(EPISODES, _join_into_episodes(with_stored(store, EPISODES, days, "vacancy")), ["vacancy"])
+        store.upsert(EPISODES, _join_into_episodes(store.with_stored(EPISODES, days, "vacancy")), ["vacancy"])
 
     apply_batches(arriving(spark, data_dir, "job_postings", pace), store, extend_episodes, pace)
     return present_summaries(store.read(EPISODES)).drop("latest_posting_id")

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scrubline.sources.readers import read_stream, table_path
 from scrubline.sources.schemas import SCHEMAS
-from scrubline.sources.scratch import materialize
 from scrubline.sources.store import TableStore
 
 _SOURCE = "stream"
@@ -71,18 +70,3 @@ def upsert_aggregates(
     """Mirror a streaming aggregation in a table, writing only changed groups; return the table."""
     apply_batches(aggregates, store, lambda changed: store.upsert(table, changed, key), pace, "update")
     return store.read(table)
-
-
-def not_yet_in(store: TableStore, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """Those of the rows, which have distinct keys, whose key the table doesn't hold."""
-    if table not in store:
-        return rows
-    return materialize(rows).join(store.read(table), key, "left_anti")
-
-
-def with_stored(store: TableStore, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """The rows together with all stored rows that share a key with one of them."""
-    if table not in store:
-        return rows
-    rows = materialize(rows)
-    return rows.unionByName(store.read_matching(table, rows, key).select(*rows.columns))

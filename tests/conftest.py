@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # On a few rows, the JVM's optimizing compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving shows up any result that depends on the session's zone.
@@ -31,6 +33,11 @@ def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
@@ -66,3 +73,9 @@ def as_if_large(spark, monkeypatch):
     large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, large):
         yield
+
+
+@pytest.fixture(params=["small", "large"])
+def either_route(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

@@ -2,16 +2,19 @@
 
 import math
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import DataType
 
 from scrubline.catalog import plain_sql
+from scrubline.sources.files import Location
 from scrubline.sources.schemas import SCHEMAS
 
 
@@ -29,6 +32,27 @@ def posting(posting_id, **cells):
     return {"posting_id": posting_id, **plain, **cells}
 
 
+def sale(transaction_id, **cells):
+    plain = {"item": "Tea", "quantity": "2", "total_spent": "3", "transaction_date": "2024-03-01"}
+    return {"transaction_id": transaction_id, **plain, **cells}
+
+
+def order(order_id, **cells):
+    return {"id": order_id, "item": "Tea", "total_spent": 3.0, "transaction_date": date(2024, 3, 1), **cells}
+
+
+def change(change_id, order_id, hour, change_type="upsert", **cells):
+    ids = {"change_id": change_id, "order_id": order_id}
+    return {**order(None, **cells), **ids, "change_type": change_type, "changed_at": datetime(2024, 6, 1, hour)}
+
+
+def frame(spark, rows, schema):
+    """A DataFrame of tuples. Through Arrow, reading it needs no Python workers."""
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
@@ -43,11 +67,11 @@ def rows_of(result):
     """A Spark or Arrow table as tuples, in an order that doesn't depend on floating-point noise."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
 
-    def order(row):
+    def sort_key(row):
         exact = [repr(cell) for cell in row if not isinstance(cell, float)]
         return exact, [f"{cell + 0.0:.6e}" if isinstance(cell, float) else "" for cell in row]
 
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=order)
+    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=sort_key)
 
 
 def _same_cell(one, other):
@@ -71,7 +95,7 @@ def assert_matches_sql(result, data_dir, name, ignoring=()):
 
 def evaluate(spark, expression, values, data_type="string", name="value"):
     """The expression's result for each value of the column ``name``, in order."""
-    rows = spark.createDataFrame([(value,) for value in values], f"{name} {data_type}").coalesce(1)
+    rows = frame(spark, [(value,) for value in values], f"{name} {data_type}")
     return [row[0] for row in rows.select(expression).collect()]
 
 
@@ -91,3 +115,20 @@ def settings(spark, values):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_before(target, after=0):
+    """Expect the block to die at a rename to a path that contains ``target``, once ``after`` such have succeeded."""
+    rename, passed = Location.rename, []
+
+    def rename_or_die(source, destination):
+        if target in str(destination):
+            if len(passed) == after:
+                raise OSError("stopped for the test")
+            passed.append(destination)
+        rename(source, destination)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(Location, "rename", rename_or_die)
+        yield

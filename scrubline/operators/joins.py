@@ -6,31 +6,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from scrubline.functions.text import ColumnOrName, as_column
 from scrubline.session import shuffle_partitions
 from scrubline.sources.scratch import materialize
+from scrubline.sources.sizes import fits_broadcast
 
-BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_SAMPLE = 0.01
-_ROW_OVERHEAD_BYTES = 32
-
-
-def _cell_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType | BinaryType):
-        return F.coalesce(F.octet_length(field.name), F.lit(0)) + 8
-    if isinstance(field.dataType, AtomicType):
-        return F.lit(8)
-    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
-        return F.coalesce(F.array_size(field.name), F.lit(0)) * 8 + 8
-    return F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)) + 8
-
-
-def measured_bytes(rows: DataFrame) -> int:
-    """The rows' size once decoded. File sizes can understate it a hundredfold."""
-    row_bytes = reduce(operator.add, map(_cell_bytes, rows.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 class Lookup:
@@ -45,7 +27,7 @@ class Lookup:
         self.table = table if stored else materialize(table)
         self._key = list(key)
         self._hidden_key = [f"_lookup_{name}" for name in key]
-        self._is_small = measured_bytes(self.table) <= BROADCAST_BYTES
+        self._is_small = fits_broadcast(self.table)
 
     def join(
         self, rows: DataFrame, on: Sequence[ColumnOrName] = (), how: str = "left", where: Column | None = None

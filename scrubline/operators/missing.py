@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.functions.choices import commonest
@@ -18,6 +18,17 @@ def null_placeholders(rows: DataFrame, placeholders: Mapping[str, Iterable[str]]
     return rows.withColumns({name: without_placeholders(name, values) for name, values in placeholders.items()})
 
 
+def with_required(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add the columns, and keep only the rows in which none of them is null.
+
+    Spark would push a plain filter down and so parse each cell several times. It doesn't push
+    filters through a generator.
+    """
+    values = F.explode(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+    added = rows.withColumn("_required", values).withColumns({name: F.col("_required")[name] for name in columns})
+    return added.drop("_required").dropna(subset=list(columns))
+
+
 def most_frequent(rows: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
     """Per group, the value with the greatest total weight, ties to the smallest."""
     counted = rows.groupBy(*by, value).agg(F.sum(weight).alias(weight))

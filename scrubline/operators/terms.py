@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from scrubline.functions.hashing import row_hash
-from scrubline.operators.joins import measured_bytes
+from scrubline.sources.sizes import measured_bytes
 
 DICTIONARY_BYTES = 8 * 2**20
 

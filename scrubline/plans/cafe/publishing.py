@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scrubline.functions.dates import to_date
 from scrubline.functions.numbers import money_sum
 from scrubline.functions.text import ColumnOrName, as_column, fold
+from scrubline.operators.missing import with_required
 from scrubline.operators.ordering import number_by_key
 from scrubline.operators.totals import totals_by_month
 from scrubline.operators.validation import CopyMismatchError
@@ -50,9 +51,10 @@ def publish_orders(
     The two tables appear in ``folder`` together, and only if they account for every raw row.
     """
     spark, schema = raw.sparkSession, SCHEMAS["cafe_ledger"]
-    dated = repair_transactions(raw, rules).withColumn("day", to_date("new_transaction_date"))
-    readable = dated.where(F.isnotnull("day")).select(*order_cells(F.col("day")), as_column(salt).alias("salt"))
-    held_back = dated.where(F.isnull("day")).select(*TRANSACTION_COLUMNS, F.lit("bad_date").alias("reasons"))
+    repaired = repair_transactions(raw.withColumn("salt", as_column(salt)), rules)
+    day = to_date("new_transaction_date")
+    readable = with_required(repaired, day=day).select(*order_cells(F.col("day")), "salt")
+    held_back = repaired.where(day.isNull()).select(*TRANSACTION_COLUMNS, F.lit("bad_date").alias("reasons"))
 
     def numbered() -> DataFrame:
         return conform(number_by_key(readable, "transaction_date", "salt", "id"), schema, "published orders")

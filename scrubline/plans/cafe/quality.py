@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from scrubline.functions.choices import commonest, first_match
 from scrubline.functions.dates import UNDATED, to_date
-from scrubline.functions.numbers import is_plain_decimal, revenue_sum
+from scrubline.functions.numbers import is_plain_decimal, revenue_sum, to_number
 from scrubline.functions.text import fold, fold_literal, is_missing, lookup
+from scrubline.operators.missing import with_required
 from scrubline.operators.profiling import profile_columns
 from scrubline.operators.totals import totals_by_month
 from scrubline.plans.cafe.cleaning import (
@@ -97,19 +98,20 @@ def cafe_imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cafe_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find totals that contradict quantity times unit price, and say what kind of slip each looks like."""
-    amounts = with_recorded_amounts(load(spark, data_dir, "cafe_transactions"))
-    amounts = amounts.withColumn("expected_total", F.col("recorded_quantity") * F.col("recorded_price"))
-    total, expected = F.col("recorded_total"), F.col("expected_total")
+    raw = load(spark, data_dir, "cafe_transactions")
+    complete = with_required(raw, **{name: to_number(name) for name in AMOUNT_COLUMNS})
+    amounts = complete.withColumn("expected_total", F.col("quantity") * F.col("price_per_unit"))
+    total, expected = F.col("total_spent"), F.col("expected_total")
     agrees_times = {factor: F.abs(total - factor * expected) <= HALF_CENT for factor in (1, 10, 100)}
     kinds = {
-        "zero_quantity": F.col("recorded_quantity") == 0,
+        "zero_quantity": F.col("quantity") == 0,
         "zero_total": total == 0,
         "decimal_slip": agrees_times[10] | agrees_times[100],
         "undercharged": F.abs(total) < F.abs(expected),
     }
     kind = first_match(kinds.items(), "overcharged")
     mismatches = amounts.where(~agrees_times[1])
-    return mismatches.select("transaction_id", "item", expected, total.alias("total_spent"), kind.alias("kind"))
+    return mismatches.select("transaction_id", "item", expected, total, kind.alias("kind"))
 
 
 def cafe_quality_drift(

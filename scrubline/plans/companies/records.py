@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scrubline.functions.text import captured, fold, fold_literal, without_placeholders
 from scrubline.operators.consensus import vote_by_column
-from scrubline.operators.missing import null_placeholders
+from scrubline.operators.missing import null_placeholders, with_required
 from scrubline.operators.ordering import fill_from_nearest
 from scrubline.plans.postings.fields import company_key, final_rating, with_company
 from scrubline.plans.postings.rules import ABSENT, UNKNOWN
@@ -38,7 +38,7 @@ def rating_history(postings: DataFrame) -> DataFrame:
 
     The windows see at most one row per company and day, however many postings a company has.
     """
-    rated = with_company(postings).withColumn("rating", final_rating()).dropna(subset="rating")
+    rated = with_required(postings, company=company_key(), rating=final_rating())
     by_day = rated.groupBy("company", F.col("scraped_at").cast("date").alias("day"))
     days = by_day.agg(F.max_by("rating", F.struct("scraped_at", "posting_id")).alias("rating"))
 
@@ -72,7 +72,7 @@ def postings_fill_from_company(spark: SparkSession, data_dir: str) -> DataFrame:
 def postings_top_employers(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """Name the employers that advertise the most different jobs in each state."""
     state = F.upper(captured(F.right(F.trim("location"), F.lit(4)), r"\A, ([A-Za-z]{2})\z"))
-    located = with_company(load(spark, data_dir, "job_postings")).withColumn("state", state).dropna(subset="state")
+    located = with_required(load(spark, data_dir, "job_postings"), company=company_key(), state=state)
     jobs = located.groupBy("state", "company", fold("job_title").alias("title")).count()
     employers = materialize(
         jobs.groupBy("state", "company").agg(F.count("title").alias("titles"), F.sum("count").alias("postings"))

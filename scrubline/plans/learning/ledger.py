@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scrubline.functions.dates import date_literal
 from scrubline.functions.text import fold, lookup
 from scrubline.operators.joins import Lookup
+from scrubline.operators.missing import with_required
 from scrubline.plans.cafe.rules import AMBIGUOUS_ITEMS, DEFAULT_RULES, PAIR_BY_ITEM
 from scrubline.plans.learning import training
 from scrubline.plans.learning.training import TRAIN, in_subset, subset
@@ -28,7 +29,7 @@ def _paired_orders(ledger: DataFrame) -> DataFrame:
     """The orders of the two pairs with their situation and subset; ``label`` is 1 for a pair's first item."""
     known_day = F.nullif(F.col("transaction_date"), date_literal(DEFAULT_RULES.fallback_date))
     portions = F.when(F.col("quantity") >= _LARGE_QUANTITY, _LARGE_QUANTITY).when(F.col("quantity") < 0, -1)
-    paired = ledger.withColumn("pair", lookup("item", PAIR_BY_ITEM)).dropna(subset="pair")
+    paired = with_required(ledger, pair=lookup("item", PAIR_BY_ITEM))
     return paired.select(
         "id",
         "pair",

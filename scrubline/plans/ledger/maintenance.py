@@ -4,10 +4,11 @@ Each job works on its own copy of the ledger in a :class:`TableStore`. An input
 its checksum, so delivering it again, or restarting after a stop, changes nothing twice.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.functions.choices import first_match
 from scrubline.functions.dates import date_literal, month_label, to_date
 from scrubline.functions.numbers import revenue_sum
 from scrubline.functions.text import fold
@@ -22,6 +23,7 @@ from scrubline.session import in_parallel
 from scrubline.sources.readers import load
 from scrubline.sources.schemas import ORDER_COLUMNS, TRANSACTION_COLUMNS
 from scrubline.sources.scratch import materialize, output_folder
+from scrubline.sources.sizes import as_join_side
 from scrubline.sources.store import TableStore
 
 ORDERS = "orders"
@@ -50,9 +52,9 @@ def append_delivery(delivery: DataFrame, store: TableStore) -> DataFrame:
     )
     name = f"delivery-{fingerprint}"
     if not store.has_applied(name):
-        orders, anonymous = _one_order_per_transaction(delivery), delivery.where(F.isnull("transaction_id"))
-        if APPENDED in store:
-            orders = materialize(orders).join(store.read(APPENDED), "transaction_id", "left_anti")
+        orders = store.unseen(APPENDED, _one_order_per_transaction(delivery), "transaction_id")
+        anonymous = delivery.where(F.isnull("transaction_id"))
+        if QUARANTINED in store:
             held_back = store.read(QUARANTINED).select(*TRANSACTION_COLUMNS).distinct()
             anonymous = lookup_join(anonymous, held_back, TRANSACTION_COLUMNS, "left_anti")
         numbered = number_rows(orders, ["transaction_date", "transaction_id"], "id")
@@ -87,33 +89,37 @@ def change_record(*cells: str) -> Column:
     return F.struct("changed_at", "change_id", (fold("change_type") == "delete").alias("deletes"), *cells)
 
 
-def _accept_changes(corrections: DataFrame, store: TableStore) -> DataFrame:
-    """Quarantine the invalid changes, and return each order's winning ``change`` by ``id``.
+class _Changes(NamedTuple):
+    """The ``ids`` of all orders with a winning change, ready to join, and the orders that upserts leave."""
+
+    ids: DataFrame
+    upserts: DataFrame
+
+
+def _accept_changes(corrections: DataFrame, store: TableStore) -> _Changes:
+    """Quarantine the invalid changes, and return the winning one of each order.
 
     The store remembers what it has applied, so an old change that arrives in a later run loses.
     """
     valid = corrections.where(is_valid_change())
     winners = valid.groupBy(F.col("order_id").alias("id")).agg(F.max(change_record(*ORDER_COLUMNS)).alias("change"))
-    invalid = corrections.where(~is_valid_change()).distinct()
+    invalid = store.unseen(QUARANTINED, corrections.where(~is_valid_change()).distinct(), "change_id")
     moment = F.struct("change.changed_at", "change.change_id")
     if APPLIED_CHANGES in store:
-        known = winners.join(store.read(APPLIED_CHANGES), "id", "left")
+        winners = materialize(winners)
+        known = winners.join(store.read_matching(APPLIED_CHANGES, winners, "id"), "id", "left")
         winners = known.where(F.isnull("applied") | (moment > F.col("applied"))).drop("applied")
-        invalid = materialize(invalid).join(store.read(QUARANTINED), "change_id", "left_anti")
     winners, _ = in_parallel(store.spark, lambda: materialize(winners), lambda: store.append(QUARANTINED, invalid))
     store.upsert(APPLIED_CHANGES, winners.select("id", moment.alias("applied")), ["id"])
-    return winners
+    upserts = winners.where(~F.col("change.deletes")).select("id", *[f"change.{name}" for name in ORDER_COLUMNS])
+    return _Changes(as_join_side(winners.select("id")), upserts)
 
 
-def _apply_changes(orders: DataFrame, winners: DataFrame) -> DataFrame:
-    """The orders after the changes, with their ``origin``. Ids are unique on both sides of the join."""
-    joined = orders.select("id", F.struct(*ORDER_COLUMNS).alias("order")).join(winners, "id", "full")
-    unchanged = F.isnull("change")
-    cells = [
-        F.when(unchanged, F.col("order")[name]).otherwise(F.col("change")[name]).alias(name) for name in ORDER_COLUMNS
-    ]
-    origin = first_match([("kept", unchanged), ("inserted", F.isnull("order"))], "updated")
-    return joined.where(unchanged | ~F.col("change.deletes")).select("id", *cells, origin.alias("origin"))
+def _merged(orders: DataFrame, changes: _Changes) -> DataFrame:
+    """The orders after the changes, with their ``origin``. While the changed ids fit a broadcast, no order moves."""
+    kept = orders.join(changes.ids, "id", "left_anti").withColumn("origin", F.lit("kept"))
+    replaced = orders.join(changes.ids, "id", "left_semi").select("id", F.lit("updated").alias("origin"))
+    return kept.unionByName(changes.upserts.join(replaced, "id", "left").fillna({"origin": "inserted"}))
 
 
 def merge_corrections(ledger: DataFrame, corrections: DataFrame, store: TableStore) -> DataFrame:
@@ -122,7 +128,7 @@ def merge_corrections(ledger: DataFrame, corrections: DataFrame, store: TableSto
     if not store.has_applied(name):
         orders = store.read(ORDERS) if ORDERS in store else ledger
         with store.transaction(name):
-            store.replace(ORDERS, _apply_changes(orders, _accept_changes(corrections, store)))
+            store.replace(ORDERS, _merged(orders, _accept_changes(corrections, store)))
     return store.read(ORDERS)
 
 
@@ -151,10 +157,10 @@ def store_by_month(ledger: DataFrame, store: TableStore) -> None:
         )
 
 
-def _touched_months(orders: DataFrame, winners: DataFrame) -> list[str]:
+def _touched_months(orders: DataFrame, changes: _Changes) -> list[str]:
     """The months that changed orders leave or enter. The calendar bounds the list."""
-    left = orders.join(winners, "id", "left_semi").select("transaction_date")
-    entered = winners.where(~F.col("change.deletes")).select("change.transaction_date")
+    left = orders.join(changes.ids, "id", "left_semi").select("transaction_date")
+    entered = changes.upserts.select("transaction_date")
     months = left.union(entered).select(month_label("transaction_date").alias("month")).distinct()
     return [row.month for row in months.collect()]
 
@@ -164,9 +170,10 @@ def restate_months(corrections: DataFrame, store: TableStore) -> DataFrame:
     name = f"corrections-{checksum(corrections)}"
     if not store.has_applied(name):
         with store.transaction(name):
-            winners = _accept_changes(corrections, store)
-            months = _touched_months(store.read(ORDERS), winners)
-            _write_months(store, _apply_changes(store.read(ORDERS, months), winners).drop("origin"), months)
+            changes = _accept_changes(corrections, store)
+            months = _touched_months(store.read(ORDERS), changes)
+            kept = store.read(ORDERS, months).join(changes.ids, "id", "left_anti")
+            _write_months(store, kept.union(changes.upserts), months)
 
             totals, touched = store.read(MONTHLY_TOTALS), F.col("month").isin(months)
             restated = _monthly_totals(store.read(ORDERS, months))

@@ -13,6 +13,7 @@ from scrubline.plans.postings.classification import classify, padding_effect
 from scrubline.plans.postings.rules import ABSENT, DEFAULT_RULES, PostingRules
 from scrubline.sources.readers import load, load_spread
 from scrubline.sources.scratch import materialize, output_folder
+from scrubline.sources.sizes import as_join_side
 from scrubline.sources.writers import publishing
 
 CLEANED_COLUMNS = [
@@ -90,7 +91,7 @@ def surviving_postings(postings: DataFrame, rules: PostingRules = DEFAULT_RULES)
     keywords once however many copies it has.
     """
     parsed = parse_fields(postings, rules)
-    survivors = first_of_each_advert(widened_variants(identify(parsed, rules)))
+    survivors = as_join_side(materialize(first_of_each_advert(widened_variants(identify(parsed, rules)))))
     return classify(parsed.drop(*SALARY_COLUMNS).join(survivors, "posting_id"), rules)
 
 

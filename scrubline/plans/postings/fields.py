@@ -21,6 +21,7 @@ from scrubline.functions.text import (
     text_before,
     without_placeholders,
 )
+from scrubline.operators.missing import with_required
 from scrubline.plans.postings.rules import HOME_COUNTRY, MAX_PLAUSIBLE_SALARY, NO_VALUE, UNKNOWN
 from scrubline.sources.readers import load
 
@@ -160,7 +161,7 @@ def company_key() -> Column:
 
 def with_company(postings: DataFrame) -> DataFrame:
     """Those of the postings that name a ``company``."""
-    return postings.withColumn("company", company_key()).dropna(subset="company")
+    return with_required(postings, company=company_key())
 
 
 def final_rating() -> Column:

@@ -7,6 +7,7 @@ from scrubline.functions.choices import commonest
 from scrubline.functions.text import fold, fold_literal, without_placeholders
 from scrubline.operators.cells import cell_counts
 from scrubline.operators.joins import lookup_join
+from scrubline.operators.missing import with_required
 from scrubline.operators.profiling import profile_columns
 from scrubline.operators.totals import totals_by_month
 from scrubline.plans.postings.rules import ABSENT, NO_VALUE, UNKNOWN
@@ -49,8 +50,8 @@ def postings_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postings_sector_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find postings whose sector isn't the usual one of their industry, and propose that one instead."""
-    labels = [fold(without_placeholders(name, ABSENT)).alias(name) for name in ("industry", "sector")]
-    labelled = load(spark, data_dir, "job_postings").select("posting_id", *labels).dropna()
+    labels = {name: fold(without_placeholders(name, ABSENT)) for name in ("industry", "sector")}
+    labelled = with_required(load(spark, data_dir, "job_postings"), **labels).select("posting_id", *labels)
     pairs = labelled.groupBy("industry", "sector").count()
     industries = pairs.groupBy("industry").agg(
         commonest(F.col("sector"), F.col("count")).alias("usual_sector"),

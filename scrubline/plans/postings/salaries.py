@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scrubline.functions.dates import quarter_label
 from scrubline.functions.text import fold, fold_literal, without_placeholders
 from scrubline.operators.joins import with_group_aggregates
+from scrubline.operators.missing import with_required
 from scrubline.operators.ordering import number_rows
 from scrubline.operators.outliers import sigma_clip
 from scrubline.operators.quantiles import exact_median
@@ -82,7 +83,7 @@ def postings_salary_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass isn't enough: a salary with extra zeros inflates the deviation and hides lesser slips.
     """
     sector = F.coalesce(fold(without_placeholders("sector", ABSENT)), F.lit(fold_literal(NOT_AVAILABLE)))
-    salaries = load(spark, data_dir, "job_postings").select(sector.alias("sector_key"), salary_midpoint().alias("pay"))
+    salaries = with_required(load(spark, data_dir, "job_postings"), sector_key=sector, pay=salary_midpoint())
     clipped = sigma_clip(salaries, "sector_key", "pay")
     return clipped.toDF("sector_key", "salaries", "kept", "rounds", "mean_salary", "lowest_kept", "highest_kept")
 

@@ -50,7 +50,7 @@ def assign_families(postings: DataFrame, dominance: float = 3.0) -> DataFrame:
     dominant = contained.where(F.col("as_whole_title") >= dominance * F.col("postings"))
     most_specific = F.struct(F.size(F.split("phrase", " ")), "as_whole_title", "phrase")
     parents = dominant.groupBy(F.col("stem").alias("start")).agg(F.max(most_specific)["phrase"].alias("target"))
-    roots = follow_chains(parents, []).select(F.col("start").alias("stem"), F.col("end").alias("family"))
+    roots = follow_chains(materialize(parents), []).select("start", "end").toDF("stem", "family")
     return lookup_join(titles, roots, ["stem"]).withColumn("family", F.coalesce("family", "stem"))
 
 

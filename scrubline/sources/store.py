@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from scrubline.sources.files import Location
 from scrubline.sources.scratch import materialize
+from scrubline.sources.sizes import as_join_side, narrowed
 
 # Upserts lie on top of a table until there are this many layers; then it is written anew.
 MAX_LAYERS = 16
@@ -69,7 +70,7 @@ class TableStore:
         All other rows are dropped before the layers are compared.
         """
         layers = self._scan_layers(table, self.folders(table))
-        touched = layers.join(rows.select(column).distinct(), column, "left_semi")
+        touched = layers.join(as_join_side(materialize(rows.select(column).distinct())), column, "left_semi")
         return (_newest_layer(touched) if self._is_layered(table) else touched).select(*self._schema(table).names)
 
     def with_stored(self, table: str, rows: DataFrame, column: str) -> DataFrame:
@@ -79,11 +80,12 @@ class TableStore:
         rows = materialize(rows)
         return rows.union(self.read_matching(table, rows, column).select(*rows.columns))
 
-    def append_unseen(self, table: str, rows: DataFrame, key: str) -> DataFrame:
-        """Of rows with distinct keys, add and return those whose key the table doesn't hold yet."""
-        if table in self:
-            rows = materialize(rows).join(self.read(table), key, "left_anti").select(*rows.columns)
-        return self.append(table, rows)
+    def unseen(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """Of rows with distinct keys, those whose key the table doesn't hold yet."""
+        if table not in self:
+            return rows
+        rows = materialize(rows)
+        return rows.join(narrowed(self.read(table), rows, key), key, "left_anti").select(*rows.columns)
 
     @contextmanager
     def transaction(self, source: str | None = None, batch: int = 0) -> Iterator[None]:

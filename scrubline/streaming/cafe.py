@@ -15,6 +15,7 @@ from scrubline.session import in_parallel
 from scrubline.sources.readers import load
 from scrubline.sources.schemas import TRANSACTION_COLUMNS
 from scrubline.sources.scratch import output_folder
+from scrubline.sources.sizes import narrowed
 from scrubline.sources.store import TableStore
 from scrubline.streaming.runner import UNTIL_CAUGHT_UP, Pace, apply_batches, arriving, run_query, upsert_aggregates
 
@@ -47,7 +48,7 @@ def stream_cafe_monthly_revenue(
     def add_to_months(batch: DataFrame) -> None:
         dated = batch.where(outside_month(to_date("transaction_date"), DEFAULT_RULES.fallback_date))
         distinct = dated.distinct().select(F.struct(*TRANSACTION_COLUMNS).alias("row"))
-        new = store.append_unseen(SEEN, distinct, "row").select("row.*")
+        new = store.append(SEEN, store.unseen(SEEN, distinct, "row")).select("row.*")
         additions = totals_by_month(
             repair_transactions(new).withColumn("day", to_date("transaction_date")),
             "day",
@@ -97,14 +98,15 @@ def stream_order_changes(
     )
 
     def update_orders(batch: DataFrame) -> None:
-        new = store.append_unseen(SEEN, batch.distinct(), "change_id")
+        new = store.append(SEEN, store.unseen(SEEN, batch.distinct(), "change_id"))
         by_order = new.where(is_valid_change()).groupBy("order_id")
         additions = by_order.agg(F.count("*").alias("changes"), F.max(change_record("total_spent")).alias("winner"))
         orders = store.with_stored(ORDER_STATES, additions, "order_id").groupBy("order_id")
         states = orders.agg(F.sum("changes").alias("changes"), F.max("winner").alias("winner"))
+        beside_ledger = states.join(narrowed(published, new, "order_id"), "order_id", "left")
         in_parallel(
             spark,
-            lambda: store.upsert(ORDER_STATES, states.join(published, "order_id", "left"), ["order_id"]),
+            lambda: store.upsert(ORDER_STATES, beside_ledger, ["order_id"]),
             lambda: store.append(QUARANTINED, new.where(~is_valid_change())),
         )
 

@@ -80,7 +80,7 @@ def stream_postings_dedupe(
     def append_new_adverts(batch: DataFrame) -> None:
         by_advert = batch.groupBy(digest(*map(fold, POSTING_TEXT_COLUMNS)).alias("advert"))
         firsts = by_advert.agg(F.min_by(F.struct("*"), "posting_id").alias("posting")).select("advert", "posting.*")
-        store.append_unseen(ADVERTS, firsts, "advert")
+        store.append(ADVERTS, store.unseen(ADVERTS, firsts, "advert"))
 
     apply_batches(arriving(spark, data_dir, "job_postings", pace), store, append_new_adverts, pace)
     return store.read(ADVERTS).select(

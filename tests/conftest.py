@@ -17,13 +17,14 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # On a few rows, the JVM's optimizing compiler costs more time than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Santiago",
         },
     )
     session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
@@ -68,7 +69,7 @@ def output_dir(tmp_path):
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make a few rows take the routes that huge tables take: many partitions and no broadcasts."""
-    monkeypatch.setattr("scrubline.operators.joins.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("scrubline.sources.sizes.BROADCAST_BYTES", 0)
     monkeypatch.setattr("scrubline.operators.joins.HOT_KEY_SAMPLE", 0.5)
     large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, large):

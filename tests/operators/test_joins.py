@@ -30,11 +30,6 @@ def test_a_large_table_is_not_broadcast_and_no_task_gets_a_hot_key_whole(as_if_l
     assert busiest < 1000
 
 
-def test_size_is_measured_on_decoded_rows(spark):
-    compressible = spark.range(1000).select(F.repeat(F.lit("x"), 10_000).alias("text"))
-    assert joins.measured_bytes(compressible) > 10_000_000
-
-
 def test_group_aggregates_reach_every_row(spark, either_route):
     rows = frame(spark, [("a", 1), ("a", 5), (None, 2), (None, None)], "label string, pay long")
     widened = joins.with_group_aggregates(rows, ["label"], pay=F.max("pay"))

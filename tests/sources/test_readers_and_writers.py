@@ -1,6 +1,7 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,7 +89,8 @@ def test_imported_postings_get_ids_and_a_scrape_time(spark, data_dir):
 
 def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
     files = scratch.materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert files and all(urlparse(file).path.startswith(urlparse(shared).path) for file in files)
 
 
 def test_a_cluster_must_name_a_shared_folder():

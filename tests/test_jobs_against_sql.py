@@ -11,8 +11,20 @@ WITH_SQL = [name for name in JOBS if plain_sql(name)]
 OPEN_COLUMNS = {"cafe_clean_orders": ["order_id"]}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def check(spark, name, data_dir):
     assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name, OPEN_COLUMNS.get(name, ()))
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_sample_tables(spark, sample_dir, name):
+    check(spark, name, sample_dir)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_odd_rows_on_the_routes_of_huge_tables(spark, odd_dir, as_if_large, name):
+    check(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_empty_tables(spark, empty_dir, name):
+    check(spark, name, empty_dir)

@@ -1,11 +1,13 @@
 """Turning raw till records into complete orders."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions.choices import first_known, first_match
 from scrubline.functions.dates import to_date
-from scrubline.functions.numbers import rounds_to, to_number
+from scrubline.functions.numbers import PLAIN_DECIMAL, rounds_to, to_number
 from scrubline.functions.text import ColumnOrName, as_column, is_missing, list_where, lookup, without_placeholders
 from scrubline.operators.cells import Rewrite, changed_cells
 from scrubline.operators.ordering import number_by_key
@@ -34,9 +36,14 @@ def with_recorded_amounts(raw: DataFrame, rules: CafeRules = DEFAULT_RULES) -> D
     """Add ``recorded_quantity``, ``recorded_price`` and ``recorded_total``; null where unreadable."""
 
     def amount(name: str) -> Column:
+        text = F.col(name)
+        if rules.blank_amounts_are_zero:
+            text = F.when(F.rtrim(text) == "", "0").otherwise(text)
         if rules.fail_on_unreadable_amounts:
-            return to_number(without_placeholders(name, rules.placeholders), strict=True)
-        return to_number(name)
+            return to_number(without_placeholders(text, rules.placeholders), strict=True)
+        # Placeholders that are words need no test of their own, because they aren't numbers anyway.
+        numeric = [each for each in rules.placeholders if re.fullmatch(PLAIN_DECIMAL, each.strip())]
+        return to_number(without_placeholders(text, numeric) if numeric else text)
 
     return raw.withColumns(
         {

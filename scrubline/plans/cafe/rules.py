@@ -48,7 +48,11 @@ DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd/MM/yyyy", "yyyyMMdd", "yyyy-MM-d
 
 @dataclass(frozen=True)
 class CafeRules:
-    """The fallback price is the menu's mean to one decimal; the fallback date stands for "unknown"."""
+    """Everything about the cleaning of transactions that a team may want to change.
+
+    The fallback price is the menu's mean to one decimal, and the fallback date stands for "unknown".
+    The last two switches read amounts as a database cast would: junk is an error, and a blank is zero.
+    """
 
     placeholders: tuple[str, ...] = PLACEHOLDERS
     menu: Mapping[str, float] = field(default_factory=MENU.copy)
@@ -58,6 +62,7 @@ class CafeRules:
     fallback_label: str = "N/A"
     fallback_date: date = date(2025, 1, 1)
     fail_on_unreadable_amounts: bool = False
+    blank_amounts_are_zero: bool = False
 
 
 DEFAULT_RULES = CafeRules()

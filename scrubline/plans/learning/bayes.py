@@ -1,23 +1,59 @@
-"""Complement naive Bayes (Rennie et al., 2003) over a table of word weights.
+"""Naive Bayes text classifiers. They are learned from counts, so they need no iterations and reruns agree."""
 
-A document here is everything that one company ever advertised. Kept as one row per word, it never
-has to fit into a vector, and the vocabulary needs no limit.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizerModel, IndexToString
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.operators.joins import Lookup, lookup_join
+from scrubline.plans.learning.training import MAX_TOKENS
 
+# A token is kept if its G statistic is this many times what chance alone would give.
+_SIGNIFICANCE = 2.5
+# The words of a text aren't independent, so its evidence counts only as this share of their sum.
+_EVIDENCE_SHARE = 0.4
 _SMOOTHING = 0.1
 
 
+def _telling_tokens(examples: DataFrame, class_sizes: list[int]) -> list[str]:
+    """The tokens whose frequency differs most between the classes, which ``label`` numbers from 0."""
+    uses = examples.select("label", F.explode(F.array_distinct("tokens")).alias("token"))
+    count, share = F.col("count"), F.get(F.lit([size / sum(class_sizes) for size in class_sizes]), "label")
+    statistic = 2 * (F.sum(count * F.log(count / share)) - F.sum(count) * F.log(F.sum(count)))
+    tokens = uses.groupBy("token", "label").count().groupBy("token").agg(F.round(statistic, 6).alias("statistic"))
+    telling = tokens.where(F.col("statistic") > _SIGNIFICANCE * (len(class_sizes) - 1))
+    return [row.token for row in telling.orderBy(F.desc("statistic"), "token").limit(MAX_TOKENS).collect()]
+
+
+def fit_token_classifier(train: DataFrame, target: str, class_sizes: dict[str, int]) -> PipelineModel:
+    """A model that reads ``tokens`` and adds the ``predicted`` class; see :func:`confidence`."""
+    label = (F.array_position(F.lit(list(class_sizes)), F.col(target)) - 1).cast("int")
+    examples = train.withColumn("label", label).where(F.col("label") >= 0)
+    vocabulary = _telling_tokens(examples, list(class_sizes.values()))
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features")
+    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(class_sizes))
+    return PipelineModel([vectorizer, NaiveBayes().fit(vectorizer.transform(examples)), names])
+
+
+def confidence() -> Column:
+    """The probability of the class that a token classifier predicted, tempered because it is far too sure."""
+    scores = F.sort_array(vector_to_array(F.col("rawPrediction")), asc=False)
+
+    def odds_in_all(ranked: Column) -> Column:
+        return F.aggregate(ranked, F.lit(0.0), lambda odds, score: odds + F.exp((score - ranked[0]) * _EVIDENCE_SHARE))
+
+    return 1 / F.transform(F.array(scores), odds_in_all)[0]
+
+
 def classify_by_words(wording: DataFrame, labels: DataFrame, key: str, classes: list[str]) -> DataFrame:
     """The ``predicted`` class of each document that shares a word with the labelled ones.
 
     ``wording`` has a ``word`` and its ``weight`` per document ``key``; ``labels`` gives some
-    documents a ``label``. A document goes to the class whose rivals' words fit it worst, which,
-    unlike plain naive Bayes, doesn't favour large classes.
+    documents a ``label``. Kept as rows, a document such as all of a company's adverts never has to
+    fit into a vector. It goes to the class whose rivals' words fit it worst (complement naive
+    Bayes, Rennie et al., 2003), which doesn't favour large classes.
     """
     rivals = [f"rivals_{number}" for number in range(len(classes))]
     outside = [F.sum(F.when(F.col("label") != name, F.col("weight")).otherwise(0)) + _SMOOTHING for name in classes]

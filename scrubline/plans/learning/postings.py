@@ -1,8 +1,6 @@
 """Learning a posting's role and salary, and a company's sector, from those that have one."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 from scrubline.functions.choices import commonest
 from scrubline.functions.text import fold, without_placeholders, words
 from scrubline.plans.learning import training
-from scrubline.plans.learning.bayes import classify_by_words
+from scrubline.plans.learning.bayes import classify_by_words, confidence, fit_token_classifier
 from scrubline.plans.learning.training import MAX_CLASSES, TRAIN, in_subset, subset, tagged
 from scrubline.plans.postings.fields import company_key, has_plausible_salary, salary_range_columns, with_company
 from scrubline.plans.postings.rules import ABSENT
@@ -35,18 +33,14 @@ def predict_roles(postings: DataFrame, model: PipelineModel | None) -> DataFrame
     if model is None:
         unknown = F.lit(None)
         return postings.withColumns({"predicted_role": unknown.cast("string"), "confidence": unknown.cast("double")})
-    # Rounding first keeps floating-point noise from breaking a tie, which goes to the commoner role.
-    chances = F.transform(vector_to_array(F.col("probability")), lambda chance: F.round(chance, 4))
-    scored = model.transform(_with_role_tokens(postings)).withColumn("chances", chances)
-    confidence, roles = F.array_max("chances"), F.lit(model.stages[-1].getLabels())
-    role = F.element_at(roles, F.array_position("chances", confidence).cast("int"))
-    return scored.select(*postings.columns, role.alias("predicted_role"), confidence.alias("confidence"))
+    scored = model.transform(_with_role_tokens(postings)).withColumnRenamed("predicted", "predicted_role")
+    return scored.select(*postings.columns, "predicted_role", confidence().alias("confidence"))
 
 
 def postings_learn_role(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn roles from the hand-labelled postings, and label all, including titles that keywords misread.
 
-    The logistic regression is saved as ``models/role/model`` for :func:`predict_roles`.
+    The model is saved as ``models/role/model`` for :func:`predict_roles`.
     """
     folder = f"{output_folder(spark, output_dir)}/models/role"
     postings = load_spread(spark, data_dir, "job_postings")
@@ -55,8 +49,7 @@ def postings_learn_role(spark: SparkSession, data_dir: str, output_dir: str | No
     examples = _with_role_tokens(postings.join(in_subset(verdicts.select("*", split), TRAIN), "posting_id"))
     train = materialize(examples.select("reviewed_role", "tokens"))
     roles = training.most_common(train, F.col("reviewed_role"), MAX_CLASSES)
-    regression = LogisticRegression(family="multinomial", regParam=0.02, standardization=False, maxIter=30, tol=1e-3)
-    model = training.fit_classifier(train, "reviewed_role", roles, regression) if roles else None
+    model = fit_token_classifier(train, "reviewed_role", roles) if roles else None
 
     def save_model() -> None:
         if model:
@@ -132,7 +125,7 @@ def postings_learn_sector(spark: SparkSession, data_dir: str, output_dir: str |
         lambda: materialize(uses.groupBy("company", "word").agg(F.log1p(F.count("*")).alias("weight"))),
     )
     train = in_subset(companies, TRAIN).select("company", F.col("stated_sector").alias("label"))
-    sectors = training.most_common(train, F.col("label"), MAX_CLASSES)
+    sectors = list(training.most_common(train, F.col("label"), MAX_CLASSES))
     predicted = F.lit(None).cast("string")
     if sectors:
         companies = companies.join(classify_by_words(wording, train, "company", sectors), "company", "left")

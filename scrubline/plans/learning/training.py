@@ -1,10 +1,8 @@
 """What the learned imputations share: the hold-out split, token features and the validation record."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import Classifier
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,26 +31,17 @@ def tagged(tag: str, tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.concat(F.lit(f"{tag}:"), token))
 
 
-def most_common(rows: DataFrame, value: Column, limit: int, weight: Column | None = None) -> list[str]:
-    """At most ``limit`` values, from the most frequent down, in an order that reruns repeat."""
+def most_common(rows: DataFrame, value: Column, limit: int, weight: Column | None = None) -> dict[str, int]:
+    """At most ``limit`` values with their counts, from the most frequent down, in an order that reruns repeat."""
     weighted = rows.select(value.alias("value"), F.lit(1 if weight is None else weight).alias("weight"))
     counted = weighted.dropna().groupBy("value").agg(F.sum("weight").alias("weight"))
-    return [row.value for row in counted.orderBy(F.desc("weight"), "value").limit(limit).collect()]
+    return dict(counted.orderBy(F.desc("weight"), "value").limit(limit).collect())
 
 
 def fit_vectorizer(train: DataFrame, size: int = MAX_TOKENS, weight: Column | None = None) -> CountVectorizerModel:
     """Turns ``tokens`` into ``features``. Tokens outside the training vocabulary are ignored."""
     vocabulary = most_common(train, F.explode("tokens"), size, weight)
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features")
-
-
-def fit_classifier(train: DataFrame, target: str, classes: list[str], classifier: Classifier) -> PipelineModel:
-    """A model that reads ``tokens`` and adds the ``predicted`` class with each class's ``probability``."""
-    vectorizer = fit_vectorizer(train)
-    label = F.array_position(F.lit(classes), F.col(target)) - 1.0
-    examples = vectorizer.transform(train.withColumn("label", label).where(F.col("label") >= 0))
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
-    return PipelineModel([vectorizer, classifier.fit(examples), names])
+    return CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], "tokens", "features")
 
 
 def record_validation(
@@ -65,7 +54,7 @@ def record_validation(
     write_table(report, f"{folder}/validation", replace=True)
 
 
-def record_accuracy(scored: DataFrame, folder: str, target: str, predicted: str, classes: list[str]) -> None:
+def record_accuracy(scored: DataFrame, folder: str, target: str, predicted: str, classes: Iterable[str]) -> None:
     """Record the held-out accuracy beside that of always answering with the most frequent training class."""
-    truth, majority = F.col(target), classes[0] if classes else None
+    truth, majority = F.col(target), next(iter(classes), None)
     record_validation(scored, folder, {"accuracy": truth == F.col(predicted), "baseline_accuracy": truth == majority})

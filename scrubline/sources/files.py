@@ -44,6 +44,10 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
+    def delete(self) -> None:
+        """Remove the folder with all it holds. Only for scratch folders that this run has created."""
+        self._files.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -4,11 +4,17 @@ import atexit
 import shutil
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scrubline.sources.files import Location
+
 _choosing_root = threading.Lock()
+_steps_to_discard: ContextVar[list[Location] | None] = ContextVar("steps_to_discard", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -44,5 +50,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    if (steps := _steps_to_discard.get()) is not None:
+        steps.append(Location(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def discarding_steps() -> Iterator[None]:
+    """Afterwards remove the folders that :func:`materialize` created in the block, and nothing else.
+
+    For work that ends in written tables and is repeated without end, like the batches of a stream.
+    """
+    steps: list[Location] = []
+    outer = _steps_to_discard.set(steps)
+    try:
+        yield
+    finally:
+        _steps_to_discard.reset(outer)
+        for step in steps:
+            step.delete()

@@ -6,10 +6,10 @@ far. A stopped job therefore leaves the previous tables readable, and a restarte
 what is done. A store has one writer at a time.
 """
 
-import copy
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,8 +20,18 @@ from scrubline.sources.files import Location
 from scrubline.sources.scratch import materialize
 from scrubline.sources.sizes import as_join_side, narrowed
 
-# Upserts lie on top of a table until there are this many layers; then it is written anew.
-MAX_LAYERS = 16
+# So many folders of one generation are merged into one of the next. However long a stream runs, a
+# table then has few folders, and each row is rewritten only a few times.
+FOLDERS_PER_MERGE = 16
+
+
+class _Table(NamedTuple):
+    """A table's entry in a commit. If it has a ``key``, rows in later folders replace those in earlier ones."""
+
+    schema: dict
+    folders: Sequence[str] = ()
+    key: Sequence[str] = ()
+    writes: int = 0
 
 
 class TableStore:
@@ -31,47 +41,33 @@ class TableStore:
         self.spark = spark
         self.root = root
         self._log = Location(spark, f"{root}/_commits")
-        records = [name for name in self._log.children() if name.endswith(".json")]
-        self._state = {"version": 0, "applied": {}, "tables": {}}
-        if records:
-            self._state = json.loads((self._log / records[-1]).read_text())
+        self._load_latest_commit()
 
     def __contains__(self, table: str) -> bool:
-        return table in self._state["tables"]
-
-    @property
-    def version(self) -> int:
-        """The number of commits so far."""
-        return self._state["version"]
+        return table in self._tables
 
     def has_applied(self, source: str, batch: int = 0) -> bool:
         """Whether a transaction for this input, or for a later batch of it, was committed."""
-        return self._state["applied"].get(source, -1) >= batch
+        return self._applied.get(source, -1) >= batch
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up the table now. Any others under it are history."""
-        return [f"{self.root}/{folder}" for folder in self._folders(table)]
+        return [f"{self.root}/{folder}" for folder in self._tables[table].folders]
 
-    def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
+    def read(self, table: str, parts: Sequence[str] | None = None) -> DataFrame:
         """The table's current rows, or only those of the named parts."""
-        schema, folders = self._schema(table), self.folders(table)
-        if parts is not None:
-            wanted = set(parts)
-            folders = [folder for folder in folders if _part_of(folder) in wanted]
-        if not self._is_layered(table):
-            return self._scan(folders, schema)
-        upserts = self._scan_layers(table, folders[1:])
-        untouched = self._scan_layers(table, folders[:1]).join(upserts, "_key", "left_anti")
-        return untouched.unionByName(_newest_layer(upserts)).select(*schema.names)
+        entry = self._tables[table]
+        folders = [folder for folder in entry.folders if parts is None or _part_of(folder) in parts]
+        if not entry.key or len(folders) == 1:
+            return self._scan(entry, folders).drop("_key", "_version")
+        oldest, later = self._scan(entry, folders[:1]), self._scan(entry, folders[1:])
+        return oldest.join(later, "_key", "left_anti").unionByName(_latest_by_key(later)).drop("_key", "_version")
 
     def read_matching(self, table: str, rows: DataFrame, column: str) -> DataFrame:
-        """The current rows that share ``column``, a part of the table's key, with any of ``rows``.
-
-        All other rows are dropped before the layers are compared.
-        """
-        layers = self._scan_layers(table, self.folders(table))
-        touched = layers.join(as_join_side(materialize(rows.select(column).distinct())), column, "left_semi")
-        return (_newest_layer(touched) if self._is_layered(table) else touched).select(*self._schema(table).names)
+        """The current rows of an upserted table that share ``column``, a part of its key, with any of ``rows``."""
+        entry, wanted = self._tables[table], as_join_side(materialize(rows.select(column).distinct()))
+        touched = self._scan(entry, entry.folders).join(wanted, column, "left_semi")
+        return (touched if len(entry.folders) == 1 else _latest_by_key(touched)).drop("_key", "_version")
 
     def with_stored(self, table: str, rows: DataFrame, column: str) -> DataFrame:
         """The rows together with all stored rows that share ``column`` with one of them, ready to be merged."""
@@ -90,80 +86,82 @@ class TableStore:
     @contextmanager
     def transaction(self, source: str | None = None, batch: int = 0) -> Iterator[None]:
         """Commit all changes made in the block at once, noting the input that they came from."""
-        before = self._state
-        self._state = copy.deepcopy(before)
-        self._state["version"] += 1
+        self.version += 1
         if source:
-            self._state["applied"][source] = batch
+            self._applied[source] = batch
         try:
             yield
+            tables = {name: entry._asdict() for name, entry in self._tables.items()}
             draft = self._log / f"{uuid4().hex}.draft"
-            draft.write_text(json.dumps(self._state))
-            draft.rename(self._log / f"{self._state['version']:012d}.json")
+            draft.write_text(json.dumps({"version": self.version, "applied": self._applied, "tables": tables}))
+            draft.rename(self._log / f"{self.version:012d}.json")
         except BaseException:
-            self._state = before
+            self._load_latest_commit()
             raise
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add the rows, and return them as written."""
-        return self._add_folder(table, rows, self._folders(table))
-
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as written."""
-        return self._add_folder(table, rows, [])
+        self._tables[table] = _Table(rows.schema.jsonValue(), [self._write(table, rows)], writes=1)
+        return self.read(table)
 
-    def replace_parts(self, table: str, rows: DataFrame, part: Column, parts: Iterable[str] = ()) -> None:
+    def replace_parts(self, table: str, rows: DataFrame, part: Column, parts: Sequence[str] = ()) -> None:
         """Store the rows by ``part``, a plain label such as a month, in place of the named parts."""
-        folder, replaced = self._new_folder(table), set(parts)
         # Rebalancing gathers each part in few files, and splits a large part over several tasks.
-        gathered = rows.withColumn("part", part).hint("rebalance", "part")
-        gathered.write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        folder = self._write(table, rows.withColumn("part", part).hint("rebalance", "part"), ["part"])
         names = Location(self.spark, f"{self.root}/{folder}").children()
         written = [f"{folder}/{name}" for name in names if name.startswith("part=")]
-        kept = [old for old in self._folders(table) if _part_of(old) not in replaced]
-        self._describe(table, rows.schema, kept + written)
+        entry = self._entry(table, rows)
+        kept = [old for old in entry.folders if _part_of(old) not in parts]
+        self._tables[table] = entry._replace(folders=kept + written)
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add the rows, and return them as written."""
+        entry, folder = self._entry(table, rows), self._write(table, rows)
+        self._add_folder(table, entry, folder)
+        return self._scan(entry, [folder])
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Put the rows in place of all stored rows with the same key, writing only the new ones."""
-        if len(self._folders(table)) >= MAX_LAYERS:
-            self.replace(table, self.read(table))
-        self.append(table, rows.withColumn("_layer", F.lit(len(self._folders(table)))))
-        self._describe(table, rows.schema, self._folders(table), key)
-
-    def _folders(self, table: str) -> list[str]:
-        return self._state["tables"][table]["folders"] if table in self else []
-
-    def _schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._state["tables"][table]["schema"])
-
-    def _is_layered(self, table: str) -> bool:
-        return bool(self._state["tables"][table]["key"]) and len(self._folders(table)) > 1
+        entry = self._entry(table, rows)._replace(key=key)
+        self._add_folder(table, entry, self._write(table, rows.withColumn("_version", F.lit(entry.writes))))
 
-    def _new_folder(self, table: str) -> str:
-        return f"{table}/v{self._state['version']}-{uuid4().hex}"
-
-    def _describe(self, table: str, schema: StructType, folders: list[str], key: Sequence[str] = ()) -> None:
-        self._state["tables"][table] = {"schema": schema.jsonValue(), "folders": folders, "key": list(key)}
-
-    def _add_folder(self, table: str, rows: DataFrame, kept: list[str]) -> DataFrame:
-        folder = self._new_folder(table)
-        rows.write.parquet(f"{self.root}/{folder}")
-        self._describe(table, rows.schema, [*kept, folder])
-        return self._scan([f"{self.root}/{folder}"], rows.schema)
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _scan_layers(self, table: str, folders: list[str]) -> DataFrame:
+    def _load_latest_commit(self) -> None:
+        records = [name for name in self._log.children() if name.endswith(".json")]
+        commit = json.loads((self._log / records[-1]).read_text()) if records else {}
+        self.version: int = commit.get("version", 0)
+        self._applied: dict[str, int] = commit.get("applied", {})
+        self._tables = {name: _Table(**entry) for name, entry in commit.get("tables", {}).items()}
+
+    def _entry(self, table: str, rows: DataFrame) -> _Table:
+        return self._tables.get(table, _Table(rows.schema.jsonValue()))
+
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder = f"{table}/v{self.version}-{uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        return folder
+
+    def _add_folder(self, table: str, entry: _Table, folder: str) -> None:
+        folders, count = [*entry.folders, folder], entry.writes + 1
+        while count % FOLDERS_PER_MERGE == 0:
+            youngest = self._scan(entry, folders[-FOLDERS_PER_MERGE:])
+            merged = _latest_by_key(youngest).drop("_key") if entry.key else youngest
+            folders[-FOLDERS_PER_MERGE:] = [self._write(table, merged)]
+            count //= FOLDERS_PER_MERGE
+        self._tables[table] = entry._replace(folders=folders, writes=entry.writes + 1)
+
+    def _scan(self, entry: _Table, folders: Iterable[str]) -> DataFrame:
+        """The rows in the folders; those of an upserted table come with their ``_version`` and ``_key``."""
+        schema, paths = StructType.fromJson(entry.schema), [f"{self.root}/{folder}" for folder in folders]
+        if not entry.key:
+            return self.spark.read.schema(schema).parquet(*paths)
+        versions = self.spark.read.schema(schema.add("_version", "integer")).parquet(*paths)
         # As a struct, a key with null fields equals itself.
-        key = F.struct(*self._state["tables"][table]["key"])
-        return self._scan(folders, self._schema(table).add("_layer", "integer")).withColumn("_key", key)
+        return versions.withColumn("_key", F.struct(*entry.key))
 
 
-def _newest_layer(layers: DataFrame) -> DataFrame:
-    """Per key, the rows of its latest upsert. A table that was written anew has a null layer."""
-    age = F.rank().over(Window.partitionBy("_key").orderBy(F.desc_nulls_last("_layer")))
-    return layers.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+def _latest_by_key(versions: DataFrame) -> DataFrame:
+    age = F.rank().over(Window.partitionBy("_key").orderBy(F.desc("_version")))
+    return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 def _part_of(folder: str) -> str:

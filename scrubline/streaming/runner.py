@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scrubline.sources.readers import read_stream, table_path
 from scrubline.sources.schemas import SCHEMAS
+from scrubline.sources.scratch import discarding_steps
 from scrubline.sources.store import TableStore
 
 _SOURCE = "stream"
@@ -54,7 +55,7 @@ def apply_batches(
             # A replayed batch must still be read through, or Spark couldn't save its own state.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction(_SOURCE, number):
+        with discarding_steps(), store.transaction(_SOURCE, number):
             apply(batch)
 
     run_query(stream.writeStream.outputMode(output_mode).foreachBatch(apply_once), f"{store.root}/_checkpoint", pace)

@@ -5,7 +5,7 @@ import pytest
 from scrubline.session import build_session
 from scrubline.sources.schemas import SCHEMAS
 from tests.odd_rows import odd_tables
-from tests.support import settings, write_rows
+from tests.support import routes_of_huge_tables, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -67,12 +67,8 @@ def output_dir(tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make a few rows take the routes that huge tables take: many partitions and no broadcasts."""
-    monkeypatch.setattr("scrubline.sources.sizes.BROADCAST_BYTES", 0)
-    monkeypatch.setattr("scrubline.operators.joins.HOT_KEY_SAMPLE", 0.5)
-    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large):
+def as_if_large(spark):
+    with routes_of_huge_tables(spark):
         yield
 
 

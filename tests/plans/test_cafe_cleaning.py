@@ -43,6 +43,13 @@ def test_rules_can_be_replaced(spark, data_dir):
     assert rows_of(repaired.select(*CLEANED_COLUMNS)) == [("Mate", 7, 2, 14, "ERROR", "none", "1999-01-01")]
 
 
+def test_a_number_can_be_a_placeholder_and_a_blank_can_be_zero(spark, data_dir):
+    write_rows(data_dir, "cafe_transactions", [sale("T1", quantity="-1"), sale("T2", quantity=" ")])
+    rules = CafeRules(placeholders=("-1",), blank_amounts_are_zero=True)
+    repaired = repair_transactions(load(spark, data_dir, "cafe_transactions"), rules)
+    assert rows_of(repaired.select("transaction_id", "new_quantity")) == [("T1", 2), ("T2", 0)]
+
+
 def test_strict_rules_stop_at_junk_but_not_at_placeholders(spark, data_dir):
     strict = CafeRules(fail_on_unreadable_amounts=True)
     write_rows(data_dir, "cafe_transactions", [sale("T1", quantity="ERROR")])

@@ -35,12 +35,20 @@ def test_roles_beat_the_majority_and_the_saved_model_labels_new_postings(spark,
     _, accuracy, baseline = figures = accuracies(result, "reviewed_role", "predicted_role")
     assert accuracy >= baseline + 0.3
     assert recorded(spark, output_dir, "role") == [pytest.approx(figures)]
+    assert fmean(row.confidence for row in split(result)[1]) == pytest.approx(accuracy, abs=0.1)
 
     new = frame(spark, [("Data Engineer", None)], "job_title string, job_description string")
     labelled = predict_roles(new, PipelineModel.load(f"{output_dir}/models/role/model")).first()
     assert labelled.predicted_role == "data_engineering" and 0 < labelled.confidence <= 1
 
 
+def test_roles_are_nearly_as_good_as_their_labels_given_enough_of_them(spark, large_sample_dir):
+    _, held_out = split(learning.postings_learn_role(spark, large_sample_dir))
+    accuracy = fmean(row.predicted_role == row.reviewed_role for row in held_out)
+    assert accuracy > 0.92
+    assert fmean(row.confidence for row in held_out) == pytest.approx(accuracy, abs=0.05)
+
+
 def test_sectors_beat_the_majority(spark, large_sample_dir, output_dir):
     result = learning.postings_learn_sector(spark, large_sample_dir, output_dir)
     _, accuracy, baseline = figures = accuracies(result, "stated_sector", "predicted_sector")

@@ -9,7 +9,7 @@ from scrubline.plans.postings.cleaning import clean_postings
 from scrubline.sources.readers import load
 from tests.support import final_plan
 
-ROW_BY_ROW = ["cafe_changed_cells", "cafe_enforce_types", "cafe_map_categories", "postings_company_facts"]
+ROW_BY_ROW = ["cafe_changed_cells", "cafe_enforce_types", "cafe_map_categories", "postings_job_level"]
 
 
 def shuffle_keys(plan):

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from scrubline.session import in_parallel
 from scrubline.sources import readers, scratch
 from scrubline.sources.csv import read_csv
 from scrubline.sources.importing import import_table
@@ -93,6 +94,15 @@ def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert files and all(urlparse(file).path.startswith(urlparse(shared).path) for file in files)
 
 
+def test_only_the_steps_of_the_block_are_discarded(spark, output_dir):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.discarding_steps():
+        (step,) = in_parallel(spark, lambda: scratch.materialize(earlier))
+        result = write_table(step, output_dir)
+    assert not any(Path(urlparse(file).path).parent.exists() for file in step.inputFiles())
+    assert earlier.count() == result.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -31,7 +31,7 @@ def test_the_second_of_two_writers_fails(spark, output_dir):
 
 
 def test_upserts_act_like_a_dictionary_across_compactions(spark, output_dir, monkeypatch):
-    monkeypatch.setattr("scrubline.sources.store.MAX_LAYERS", 3)
+    monkeypatch.setattr("scrubline.sources.store.FOLDERS_PER_MERGE", 2)
     store, chance, expected = TableStore(spark, output_dir), random.Random(1), {}
     for batch in range(6):
         changes = dict.fromkeys(chance.sample([None, *"abcde"], 3), batch)
@@ -44,6 +44,18 @@ def test_upserts_act_like_a_dictionary_across_compactions(spark, output_dir, mon
     assert rows_of(store.read_matching("states", wanted, "key")) == [("a", expected["a"]), ("b", expected["b"])]
 
 
+def test_appended_folders_are_merged_by_generation(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("scrubline.sources.store.FOLDERS_PER_MERGE", 2)
+    folder_counts = []
+    for batch in range(5):
+        store = TableStore(spark, output_dir)
+        with store.transaction():
+            assert rows_of(store.append("log", spark.range(batch, batch + 1, 1, 1))) == [(batch,)]
+        folder_counts.append(len(store.folders("log")))
+    assert folder_counts == [1, 1, 2, 1, 2]
+    assert rows_of(store.read("log")) == [(batch,) for batch in range(5)]
+
+
 def test_replacing_parts_leaves_the_others_files_alone(spark, output_dir):
     store, schema = TableStore(spark, output_dir), "month string, id long"
     with store.transaction():

@@ -1,7 +1,7 @@
 """Helpers for building small input tables and comparing results."""
 
 import math
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date, datetime
 from pathlib import Path
 from uuid import uuid4
@@ -106,15 +106,16 @@ def final_plan(result):
 
 
 @contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
+def routes_of_huge_tables(spark):
+    """Make a few rows take the routes that huge tables take: many partitions and no broadcasts."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with pytest.MonkeyPatch.context() as patch, ExitStack() as afterwards:
+        patch.setattr("scrubline.sources.sizes.BROADCAST_BYTES", 0)
+        patch.setattr("scrubline.operators.joins.HOT_KEY_SAMPLE", 0.5)
+        for key, value in settings.items():
             spark.conf.set(key, value)
+            afterwards.callback(spark.conf.unset, key)
+        yield
 
 
 @contextmanager

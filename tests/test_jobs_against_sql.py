@@ -1,9 +1,12 @@
 """Every job that plain SQL can state must return exactly that statement's columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from scrubline.catalog import JOBS, plain_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, routes_of_huge_tables
 
 WITH_SQL = [name for name in JOBS if plain_sql(name)]
 
@@ -11,20 +14,22 @@ WITH_SQL = [name for name in JOBS if plain_sql(name)]
 OPEN_COLUMNS = {"cafe_clean_orders": ["order_id"]}
 
 
-def check(spark, name, data_dir):
+def compare(spark, name, data_dir):
     assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name, OPEN_COLUMNS.get(name, ()))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_rows_on_the_routes_of_huge_tables(spark, odd_dir, as_if_large, name):
-    check(spark, name, odd_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark):
+    """Start all selected comparisons on one set of tables. A single small job leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+    routes = routes_of_huge_tables(spark) if request.param == "odd_dir" else nullcontext()
+    with routes, ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, spark, name, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

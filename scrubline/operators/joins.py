@@ -41,21 +41,24 @@ class Lookup:
         if self._is_small:
             return rows.join(F.broadcast(table), condition, how).drop(*self._hidden_key)
 
-        hot = _hot_hashes(rows, row_key)
-        is_hot = F.xxhash64(*row_key).isin(hot)
+        # Equal keys hash alike only if they have one type.
+        key_types = [table.schema[name].dataType for name in self._hidden_key]
+        key_hash = F.xxhash64(*[part.try_cast(to) for part, to in zip(row_key, key_types, strict=True)])
+        hot = _hot_hashes(rows, key_hash)
+        is_hot = key_hash.isin(hot)
         hot_entries = table.where(F.xxhash64(*self._hidden_key).isin(hot))
         in_place = rows.where(is_hot).join(F.broadcast(hot_entries), condition, how)
         shuffled = rows.where(~is_hot).join(table.hint("merge"), condition, how)
         return shuffled.union(in_place).drop(*self._hidden_key)
 
 
-def _hot_hashes(rows: DataFrame, key: list[Column]) -> list[int]:
+def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     """Hashes of the keys that would fill half a shuffle partition alone: at most two per partition.
 
     The sample only chooses the route that a row takes; both routes give the same result.
     """
     sample = rows.sample(HOT_KEY_SAMPLE, seed=0)
-    counts = materialize(sample.groupBy(F.xxhash64(*key).alias("hash")).count())
+    counts = materialize(sample.groupBy(key_hash.alias("hash")).count())
     fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
     return [row.hash for row in counts.where(F.col("count") > fair_share / 2).collect()]
 

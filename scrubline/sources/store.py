@@ -105,9 +105,11 @@ class TableStore:
         return self.read(table)
 
     def replace_parts(self, table: str, rows: DataFrame, part: Column, parts: Sequence[str] = ()) -> None:
-        """Store the rows by ``part``, a plain label such as a month, in place of the named parts."""
-        # Rebalancing gathers each part in few files, and splits a large part over several tasks.
-        folder = self._write(table, rows.withColumn("part", part).hint("rebalance", "part"), ["part"])
+        """Store the rows by ``part``, a plain label such as a month, in place of the named parts.
+
+        Each task writes the rows that it holds, so a part may be of any size.
+        """
+        folder = self._write(table, rows.withColumn("part", part), ["part"])
         names = Location(self.spark, f"{self.root}/{folder}").children()
         written = [f"{folder}/{name}" for name in names if name.startswith("part=")]
         entry = self._entry(table, rows)

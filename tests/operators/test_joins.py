@@ -23,6 +23,11 @@ def test_a_lookup_equals_a_null_safe_join(either_route, rows, table, how):
     assert_same_rows(joins.lookup_join(rows, table, ["key"], how), plain.drop("other"))
 
 
+def test_hot_keys_find_their_entries_under_another_key_type(as_if_large, rows, table):
+    narrow = table.withColumn("key", F.col("key").cast("int"))
+    assert joins.lookup_join(rows, narrow, ["key"]).where("entry = 'entry 0'").count() == 2000
+
+
 def test_a_large_table_is_not_broadcast_and_no_task_gets_a_hot_key_whole(as_if_large, rows, table):
     joined = joins.lookup_join(rows.repartition(8), table, ["key"])
     assert "SortMergeJoin" in final_plan(joined)

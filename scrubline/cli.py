@@ -1,17 +1,23 @@
 """The command line: ``python -m scrubline list | run | import | inspect | clean``."""
 
 import argparse
+import dataclasses
 import inspect
 import json
+import logging
 from collections.abc import Sequence
+from datetime import date
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from scrubline.catalog import JOBS
+from scrubline.plans.cafe.rules import CafeRules
 from scrubline.plans.datasets.cleaning import clean_dataset
 from scrubline.plans.datasets.inference import propose_spec
 from scrubline.plans.datasets.spec import DatasetSpec
+from scrubline.plans.postings.rules import PostingRules
 from scrubline.session import build_session
 from scrubline.sources.files import Location
 from scrubline.sources.importing import import_table
@@ -36,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, metavar="FOLDER", help="holds the input tables as <table>.parquet")
     run.add_argument("--output", metavar="FOLDER", help="where the job keeps its tables")
+    run.add_argument("--rules", type=Path, metavar="FILE", help="JSON with the business rules to override")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '1 minute'")
     run.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, metavar="N", help="for streams")
     run.add_argument("--set", action="append", default=[], metavar="NAME=JSON", help="another argument of the job")
@@ -56,16 +63,28 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _overridden(rules: CafeRules | PostingRules, file: Path) -> CafeRules | PostingRules:
+    overrides = json.loads(file.read_text("utf-8"))
+    if unknown := overrides.keys() - dataclasses.asdict(rules).keys():
+        raise ValueError(f"there is no rule {', '.join(sorted(unknown))}")
+    if "fallback_date" in overrides:
+        overrides["fallback_date"] = date.fromisoformat(overrides["fallback_date"])
+    return dataclasses.replace(rules, **overrides)
+
+
 def _job_options(arguments: argparse.Namespace) -> dict:
-    accepted = list(inspect.signature(JOBS[arguments.job]).parameters)[2:]
+    """The job's keyword arguments. An option that the job would ignore is an error."""
+    accepted = inspect.signature(JOBS[arguments.job]).parameters
     options = {name: json.loads(value) for name, _, value in (each.partition("=") for each in arguments.set)}
-    if unknown := options.keys() - accepted:
+    if unknown := {*options, *(["rules"] if arguments.rules else [])} - accepted.keys():
         raise ValueError(f"{arguments.job} has no argument {', '.join(sorted(unknown))}")
     if ("output_dir" in accepted) != bool(arguments.output):
         advice = "writes tables and needs --output" if "output_dir" in accepted else "keeps no tables; use --result"
         raise ValueError(f"{arguments.job} {advice}")
     if arguments.every and "pace" not in accepted:
         raise ValueError(f"{arguments.job} isn't a stream")
+    if arguments.rules:
+        options["rules"] = _overridden(accepted["rules"].default, arguments.rules)
     pace = Pace(arguments.files_per_batch, arguments.every)
     given = {"output_dir": arguments.output, "replace": arguments.replace, "pace": pace}
     return {name: value for name, value in given.items() if name in accepted} | options
@@ -105,8 +124,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         options = _job_options(arguments) if arguments.command == "run" else {}
-    except ValueError as problem:
+    except (OSError, ValueError) as problem:
         parser.error(str(problem))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         _deliver(_run(build_session(arguments.master), arguments, options), arguments)
     except (AnalysisException, FileExistsError, SchemaError) as problem:

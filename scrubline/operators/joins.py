@@ -1,5 +1,6 @@
 """Many-to-one joins that hold up when one key has a large share of the rows."""
 
+import logging
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -14,6 +15,8 @@ from scrubline.sources.sizes import fits_broadcast
 
 HOT_KEY_SAMPLE = 0.01
 
+_log = logging.getLogger(__name__)
+
 
 class Lookup:
     """A table with one row per key, or a few, prepared for joining onto much larger ones.
@@ -45,6 +48,7 @@ class Lookup:
         key_types = [table.schema[name].dataType for name in self._hidden_key]
         key_hash = F.xxhash64(*[part.try_cast(to) for part, to in zip(row_key, key_types, strict=True)])
         hot = _hot_hashes(rows, key_hash)
+        _log.info("the lookup by %s is too large to broadcast; %d keys are hot", self._key, len(hot))
         is_hot = key_hash.isin(hot)
         hot_entries = table.where(F.xxhash64(*self._hidden_key).isin(hot))
         in_place = rows.where(is_hot).join(F.broadcast(hot_entries), condition, how)

@@ -36,8 +36,8 @@ def _with_carry(ranged: DataFrame, by: Sequence[str], summary: list[Column], car
     spans = F.count("*").over(Window.partitionBy(*by)).alias("_spans")
     carried = summaries.select(stretch, spans, *[value.alias(name) for name, value in carry.items()])
     crossing = carried.where(F.col("_spans") > 1).drop("_spans")
-    is_single_range = len(ranged.inputFiles()) <= 1
-    if is_single_range:
+    if len(ranged.inputFiles()) <= 1:
+        # One file is one range, which nothing can cross. Saying so lets Spark skip the summaries.
         crossing = crossing.limit(0)
     return ranged.select("*", stretch).join(F.broadcast(crossing), "_stretch", "left").drop("_stretch")
 

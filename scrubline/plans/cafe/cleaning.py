@@ -106,18 +106,18 @@ def clean_orders(raw: DataFrame, rules: CafeRules = DEFAULT_RULES, salt: ColumnO
     return number_by_key(salted, "new_transaction_date", "salt", "order_id")
 
 
-def cafe_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def cafe_clean_orders(spark: SparkSession, data_dir: str, rules: CafeRules = DEFAULT_RULES) -> DataFrame:
     """Repair every raw transaction and number the orders by date.
 
     No row is lost: placeholders and junk are replaced by what the row's other cells imply, or by
     a fallback, so that sales totals are complete.
     """
-    return clean_orders(load(spark, data_dir, "cafe_transactions"), salt=parquet_block())
+    return clean_orders(load(spark, data_dir, "cafe_transactions"), rules, salt=parquet_block())
 
 
-def cafe_changed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def cafe_changed_cells(spark: SparkSession, data_dir: str, rules: CafeRules = DEFAULT_RULES) -> DataFrame:
     """List every cell that cleaning changes, before and after, as an audit trail."""
-    repaired = repair_transactions(load(spark, data_dir, "cafe_transactions"))
+    repaired = repair_transactions(load(spark, data_dir, "cafe_transactions"), rules)
 
     def text(name: str) -> Rewrite:
         return Rewrite(~F.col(name).eqNullSafe(F.col(f"new_{name}")), text=F.col(f"new_{name}"))

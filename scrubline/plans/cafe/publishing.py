@@ -1,5 +1,6 @@
 """From the raw tier to the typed order table and the written reports."""
 
+import logging
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -25,6 +26,8 @@ from scrubline.sources.writers import publishing, write_table
 
 CLEANED_FOLDER = "cleaned/cafe"
 
+_log = logging.getLogger(__name__)
+
 
 def order_cells(day: Column) -> list[Column]:
     """The cells of a repaired transaction under their published names."""
@@ -86,30 +89,44 @@ def control_totals() -> list[Column]:
 
 
 def cafe_publish_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, replace: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    replace: bool = False,
+    rules: CafeRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish the cleaned orders as the typed table that reports read; give its monthly control totals."""
     folder = f"{output_folder(spark, output_dir)}/{CLEANED_FOLDER}"
-    orders = publish_orders(load(spark, data_dir, "cafe_transactions"), folder, replace, salt=parquet_block())
+    orders = publish_orders(load(spark, data_dir, "cafe_transactions"), folder, replace, rules, salt=parquet_block())
     return totals_by_month(orders, "transaction_date", *control_totals())
 
 
-def raw_to_reports(spark: SparkSession, raw_path: str, output_dir: str) -> dict[str, DataFrame]:
+def _is_finished(spark: SparkSession, stage: str) -> bool:
+    finished = Location(spark, stage).exists()
+    if finished:
+        _log.info("%s exists already and is not built again", stage)
+    return finished
+
+
+def raw_to_reports(
+    spark: SparkSession, raw_path: str, output_dir: str, rules: CafeRules = DEFAULT_RULES
+) -> dict[str, DataFrame]:
     """Take a raw table to ``cleaned/`` and ``reports/`` under ``output_dir``; return the reports.
 
     Each stage's folder appears only when it is complete, so a rerun skips whatever exists.
     """
     cleaned = f"{output_dir}/{CLEANED_FOLDER}"
-    if not Location(spark, cleaned).exists():
-        publish_orders(read_table(spark, raw_path, SCHEMAS["cafe_transactions"]), cleaned, salt=parquet_block())
+    if not _is_finished(spark, cleaned):
+        raw = read_table(spark, raw_path, SCHEMAS["cafe_transactions"])
+        publish_orders(raw, cleaned, rules=rules, salt=parquet_block())
     orders = spark.read.schema(SCHEMAS["cafe_ledger"]).parquet(f"{cleaned}/orders")
 
     def written(name: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
         folder = f"{output_dir}/reports/{name}"
-        return spark.read.parquet(folder) if Location(spark, folder).exists() else write_table(report(orders), folder)
+        return spark.read.parquet(folder) if _is_finished(spark, folder) else write_table(report(orders), folder)
 
     reports = {
-        "month": monthly_report,
+        "month": partial(monthly_report, unknown_date=rules.fallback_date),
         "item": item_contribution,
         "location": location_distribution,
         "payment_method": payment_distribution,
@@ -118,9 +135,11 @@ def raw_to_reports(spark: SparkSession, raw_path: str, output_dir: str) -> dict[
     return dict(zip(reports, tables, strict=True))
 
 
-def cafe_raw_to_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cafe_raw_to_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: CafeRules = DEFAULT_RULES
+) -> DataFrame:
     """Clean, publish and write all four reports in one restartable run; give their main figures."""
-    reports = raw_to_reports(spark, table_path(data_dir, "cafe_transactions"), output_folder(spark, output_dir))
+    reports = raw_to_reports(spark, table_path(data_dir, "cafe_transactions"), output_folder(spark, output_dir), rules)
     main_figures = {
         "month": "total_monthly_sales",
         "item": "item_total_sales",

@@ -23,6 +23,7 @@ from scrubline.plans.cafe.rules import (
     HALF_CENT,
     LABEL_COLUMNS,
     PLACEHOLDERS,
+    CafeRules,
 )
 from scrubline.sources.readers import load
 from scrubline.sources.schemas import TRANSACTION_COLUMNS
@@ -44,9 +45,9 @@ def cafe_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.select("column_name", sum(counts).alias("total_rows"), *counts, "distinct_good")
 
 
-def cafe_imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def cafe_imputation_audit(spark: SparkSession, data_dir: str, rules: CafeRules = DEFAULT_RULES) -> DataFrame:
     """Show how many orders and how much revenue rest on each combination of imputation rules."""
-    repaired = repair_transactions(load(spark, data_dir, "cafe_transactions"))
+    repaired = repair_transactions(load(spark, data_dir, "cafe_transactions"), rules)
     sources = ["price_source", "quantity_source", "total_source"]
     combinations = repaired.groupBy(*sources).agg(
         F.count("*").alias("orders"), revenue_sum("new_total_spent").alias("revenue")
@@ -56,7 +57,7 @@ def cafe_imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return combinations.select(*sources, "orders", share.alias("share_of_orders"), "revenue")
 
 
-def cafe_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def cafe_revenue_bridge(spark: SparkSession, data_dir: str, rules: CafeRules = DEFAULT_RULES) -> DataFrame:
     """Explain each month's published revenue: what the tills recorded, and what cleaning added to that.
 
     Cleaning keeps rows that were delivered twice, so their part of the revenue is shown as well.
@@ -66,7 +67,7 @@ def cafe_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = raw.groupBy(*TRANSACTION_COLUMNS).agg(F.count("*").alias("copies"))
     copies, total, recorded = F.col("copies"), F.col("new_total_spent"), F.col("recorded_total")
     months = totals_by_month(
-        repair_transactions(distinct).withColumn("day", to_date("new_transaction_date")),
+        repair_transactions(distinct, rules).withColumn("day", to_date("new_transaction_date")),
         "day",
         F.sum(copies).alias("orders"),
         revenue_sum(recorded * copies).alias("recorded_revenue"),

@@ -18,7 +18,7 @@ from scrubline.operators.totals import totals_by_month
 from scrubline.operators.validation import checksum
 from scrubline.plans.cafe.cleaning import repair_transactions
 from scrubline.plans.cafe.publishing import order_cells
-from scrubline.plans.cafe.rules import DEFAULT_RULES
+from scrubline.plans.cafe.rules import DEFAULT_RULES, CafeRules
 from scrubline.session import in_parallel
 from scrubline.sources.readers import load
 from scrubline.sources.schemas import ORDER_COLUMNS, TRANSACTION_COLUMNS
@@ -34,17 +34,17 @@ RESTATEMENTS = "restatements"
 QUARANTINED = "quarantined"
 
 
-def _one_order_per_transaction(delivery: DataFrame) -> DataFrame:
+def _one_order_per_transaction(delivery: DataFrame, rules: CafeRules) -> DataFrame:
     """Clean each id's earliest dated row, or any one row if none is dated."""
     day = to_date("transaction_date")
     ranked = F.struct(day.isNull().alias("undated"), day.alias("day"), *TRANSACTION_COLUMNS[1:])
     identified = delivery.dropna(subset="transaction_id").select("transaction_id", ranked.alias("row"))
     chosen = identified.groupBy("transaction_id").agg(F.min("row").alias("row")).select("transaction_id", "row.*")
-    known_day = F.coalesce("day", date_literal(DEFAULT_RULES.fallback_date))
-    return repair_transactions(chosen).select("transaction_id", *order_cells(known_day))
+    known_day = F.coalesce("day", date_literal(rules.fallback_date))
+    return repair_transactions(chosen, rules).select("transaction_id", *order_cells(known_day))
 
 
-def append_delivery(delivery: DataFrame, store: TableStore) -> DataFrame:
+def append_delivery(delivery: DataFrame, store: TableStore, rules: CafeRules = DEFAULT_RULES) -> DataFrame:
     """Append one order per transaction id that the store doesn't have; return those of this delivery."""
     spark = store.spark
     fingerprint, highest_id = in_parallel(
@@ -52,7 +52,7 @@ def append_delivery(delivery: DataFrame, store: TableStore) -> DataFrame:
     )
     name = f"delivery-{fingerprint}"
     if not store.has_applied(name):
-        orders = store.unseen(APPENDED, _one_order_per_transaction(delivery), "transaction_id")
+        orders = store.unseen(APPENDED, _one_order_per_transaction(delivery, rules), "transaction_id")
         anonymous = delivery.where(F.isnull("transaction_id"))
         if QUARANTINED in store:
             held_back = store.read(QUARANTINED).select(*TRANSACTION_COLUMNS).distinct()
@@ -69,13 +69,15 @@ def append_delivery(delivery: DataFrame, store: TableStore) -> DataFrame:
     return store.read(APPENDED).where(F.col("delivery") == name).drop("delivery")
 
 
-def ledger_append_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ledger_append_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: CafeRules = DEFAULT_RULES
+) -> DataFrame:
     """Add a raw delivery to the ledger, continuing its order numbers, and list the added orders."""
     store = TableStore(spark, f"{output_folder(spark, output_dir)}/ledger_with_deliveries")
     if ORDERS not in store:
         with store.transaction():
             store.replace(ORDERS, load(spark, data_dir, "cafe_ledger"))
-    return append_delivery(load(spark, data_dir, "cafe_transactions"), store)
+    return append_delivery(load(spark, data_dir, "cafe_transactions"), store, rules)
 
 
 def is_valid_change() -> Column:

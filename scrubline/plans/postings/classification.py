@@ -79,25 +79,25 @@ def padding_effect(rules: PostingRules = DEFAULT_RULES) -> Column:
     return F.when(title.endswith(" ") | description.endswith(" "), F.get(outcomes, 1))
 
 
-def postings_normalize_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def postings_normalize_title(spark: SparkSession, data_dir: str, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
     """Reduce titles to lower-case words with uniform seniority marks, ready for keyword matching."""
     postings = load(spark, data_dir, "job_postings")
-    return postings.select("posting_id", normalize_title("job_title").alias("job_title_cleaned"))
+    return postings.select("posting_id", normalize_title("job_title", rules).alias("job_title_cleaned"))
 
 
-def postings_job_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def postings_job_level(spark: SparkSession, data_dir: str, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
     """Judge each posting's seniority from its title or, if that says nothing, from its description."""
-    return classify(load(spark, data_dir, "job_postings")).select("posting_id", "job_level")
+    return classify(load(spark, data_dir, "job_postings"), rules).select("posting_id", "job_level")
 
 
-def postings_job_role(spark: SparkSession, data_dir: str) -> DataFrame:
+def postings_job_role(spark: SparkSession, data_dir: str, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
     """Assign each posting to one of seven roles by the keywords in its title."""
-    return with_role(load(spark, data_dir, "job_postings")).select("posting_id", "job_role")
+    return with_role(load(spark, data_dir, "job_postings"), rules).select("posting_id", "job_role")
 
 
-def postings_job_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
+def postings_job_requirements(spark: SparkSession, data_dir: str, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
     """List the standard skills that each description mentions, as display text and as an array."""
-    return classify(load(spark, data_dir, "job_postings")).select("posting_id", "job_requirements", "skills")
+    return classify(load(spark, data_dir, "job_postings"), rules).select("posting_id", "job_requirements", "skills")
 
 
 def _words_around(keyword: str) -> str:
@@ -106,12 +106,12 @@ def _words_around(keyword: str) -> str:
     return start + re.escape(keyword) + ("" if keyword.endswith(" ") else "[^ ]*")
 
 
-def postings_keyword_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def postings_keyword_accidents(spark: SparkSession, data_dir: str, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
     """Show the roles that rest only on a keyword inside a longer word, like "ai" in "retail".
 
     One row per keyword and word that it was ``found_in``, as a list of rules to tighten.
     """
-    classes = DEFAULT_RULES.roles_by_title
+    classes = rules.roles_by_title
     spellings = load(spark, data_dir, "job_postings").groupBy("job_title").agg(F.count("*").alias("postings"))
     patterns = {role: [_words_around(keyword) for keyword in keywords] for role, keywords in classes.items()}
     keywords = {role: [keyword.strip() for keyword in keywords] for role, keywords in classes.items()}

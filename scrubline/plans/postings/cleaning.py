@@ -101,7 +101,11 @@ def clean_postings(postings: DataFrame, rules: PostingRules = DEFAULT_RULES) ->
 
 
 def postings_clean(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, replace: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    replace: bool = False,
+    rules: PostingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Parse, standardize, classify and deduplicate the scraped postings into a new cleaned table.
 
@@ -109,17 +113,17 @@ def postings_clean(
     """
     folder = f"{output_folder(spark, output_dir)}/cleaned/job_postings"
     with publishing(spark, folder, replace) as draft:
-        cleaned = clean_postings(load_spread(spark, data_dir, "job_postings"))
+        cleaned = clean_postings(load_spread(spark, data_dir, "job_postings"), rules)
         cleaned.write.parquet(draft)
     return spark.read.schema(cleaned.schema).parquet(folder)
 
 
-def postings_clean_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def postings_clean_lineage(spark: SparkSession, data_dir: str, rules: PostingRules = DEFAULT_RULES) -> DataFrame:
     """Trace every scraped posting to its row of the cleaned table, so that no posting vanishes unexplained.
 
     ``kept_posting_id`` is the posting that stands for it there. Its own salary is shown beside that row's.
     """
-    identified = identify(parse_fields(load_spread(spark, data_dir, "job_postings")))
+    identified = identify(parse_fields(load_spread(spark, data_dir, "job_postings"), rules), rules)
     own = {f"own_{name}": F.col(name) for name in SALARY_COLUMNS}
     postings = materialize(identified.select("posting_id", "vacancy", "advert", *SALARY_COLUMNS)).withColumns(own)
     widened = with_group_aggregates(postings, ["vacancy"], **_widest_range())

@@ -58,7 +58,8 @@ class Location:
     def write_text(self, text: str) -> None:
         """Create the file; an existing one is never overwritten."""
         # On a local disk Hadoop would add a checksum file, and refuse the text once someone has edited it.
-        files = self._files.getRawFileSystem() if self._files.getUri().getScheme() == "file" else self._files
+        adds_checksums = self._files.getUri().getScheme() == "file" and "getRawFileSystem" in dir(self._files)
+        files = self._files.getRawFileSystem() if adds_checksums else self._files
         stream = files.create(self._path, False)
         try:
             stream.write(text.encode())

@@ -7,6 +7,7 @@ what is done. A store has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -24,6 +25,8 @@ from scrubline.sources.sizes import as_join_side, narrowed
 # table then has few folders, and each row is rewritten only a few times.
 FOLDERS_PER_MERGE = 16
 
+_log = logging.getLogger(__name__)
+
 
 class _Table(NamedTuple):
     """A table's entry in a commit. If it has a ``key``, rows in later folders replace those in earlier ones."""
@@ -40,7 +43,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._log = Location(spark, f"{root}/_commits")
+        self._commits = Location(spark, f"{root}/_commits")
         self._load_latest_commit()
 
     def __contains__(self, table: str) -> bool:
@@ -92,12 +95,13 @@ class TableStore:
         try:
             yield
             tables = {name: entry._asdict() for name, entry in self._tables.items()}
-            draft = self._log / f"{uuid4().hex}.draft"
+            draft = self._commits / f"{uuid4().hex}.draft"
             draft.write_text(json.dumps({"version": self.version, "applied": self._applied, "tables": tables}))
-            draft.rename(self._log / f"{self.version:012d}.json")
+            draft.rename(self._commits / f"{self.version:012d}.json")
         except BaseException:
             self._load_latest_commit()
             raise
+        _log.info("committed version %d of %s", self.version, self.root)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as written."""
@@ -128,8 +132,8 @@ class TableStore:
         self._add_folder(table, entry, self._write(table, rows.withColumn("_version", F.lit(entry.writes))))
 
     def _load_latest_commit(self) -> None:
-        records = [name for name in self._log.children() if name.endswith(".json")]
-        commit = json.loads((self._log / records[-1]).read_text()) if records else {}
+        records = [name for name in self._commits.children() if name.endswith(".json")]
+        commit = json.loads((self._commits / records[-1]).read_text()) if records else {}
         self.version: int = commit.get("version", 0)
         self._applied: dict[str, int] = commit.get("applied", {})
         self._tables = {name: _Table(**entry) for name, entry in commit.get("tables", {}).items()}

@@ -1,5 +1,6 @@
 """Writing tables. A folder appears whole or not at all, and no writer here deletes anything."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scrubline.sources.csv import write_csv
 from scrubline.sources.files import Location
 
+_log = logging.getLogger(__name__)
+
 
 @contextmanager
 def publishing(spark: SparkSession, folder: str, replace: bool = False) -> Iterator[str]:
@@ -26,6 +29,7 @@ def publishing(spark: SparkSession, folder: str, replace: bool = False) -> Itera
     if replace and target.exists():
         target.rename(target.parent / f"_superseded/{edition}")
     draft.rename(target)
+    _log.info("published %s", folder)
 
 
 def write_table(rows: DataFrame, folder: str, replace: bool = False, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from scrubline.functions.numbers import money_sum
 from scrubline.operators.totals import totals_by_month
 from scrubline.plans.cafe.cleaning import CLEANED_COLUMNS, repair_transactions
 from scrubline.plans.cafe.intake import with_line_status
-from scrubline.plans.cafe.rules import DEFAULT_RULES
+from scrubline.plans.cafe.rules import DEFAULT_RULES, CafeRules
 from scrubline.plans.ledger.maintenance import change_record, is_valid_change
 from scrubline.session import in_parallel
 from scrubline.sources.readers import load
@@ -27,12 +27,16 @@ QUARANTINED = "quarantined"
 
 
 def stream_cafe_clean(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    rules: CafeRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Repair transactions as their files arrive, and append them to the cleaned table exactly once."""
     root = output_folder(spark, output_dir)
     table = f"{root}/cleaned/cafe_transactions"
-    repaired = repair_transactions(arriving(spark, data_dir, "cafe_transactions", pace))
+    repaired = repair_transactions(arriving(spark, data_dir, "cafe_transactions", pace), rules)
     cleaned = repaired.select("transaction_id", *CLEANED_COLUMNS)
     sink = cleaned.writeStream.format("parquet").option("path", table)
     run_query(sink, f"{root}/_checkpoints/cafe_transactions", pace)
@@ -40,17 +44,21 @@ def stream_cafe_clean(
 
 
 def stream_cafe_monthly_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    rules: CafeRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Keep monthly revenue current, counting a redelivered row once and a late row in its own month."""
     store = TableStore(spark, f"{output_folder(spark, output_dir)}/live_monthly_revenue")
 
     def add_to_months(batch: DataFrame) -> None:
-        dated = batch.where(outside_month(to_date("transaction_date"), DEFAULT_RULES.fallback_date))
+        dated = batch.where(outside_month(to_date("transaction_date"), rules.fallback_date))
         distinct = dated.distinct().select(F.struct(*TRANSACTION_COLUMNS).alias("row"))
         new = store.append(SEEN, store.unseen(SEEN, distinct, "row")).select("row.*")
         additions = totals_by_month(
-            repair_transactions(new).withColumn("day", to_date("transaction_date")),
+            repair_transactions(new, rules).withColumn("day", to_date("transaction_date")),
             "day",
             F.count("*").alias("orders"),
             F.count_if(F.isnull("recorded_total")).alias("imputed_orders"),

@@ -16,7 +16,7 @@ from scrubline.plans.postings.cleaning import (
     widened_variants,
 )
 from scrubline.plans.postings.fields import has_readable_salary
-from scrubline.plans.postings.rules import ABSENT
+from scrubline.plans.postings.rules import ABSENT, DEFAULT_RULES, PostingRules
 from scrubline.plans.postings.vacancies import as_summaries, combine_summaries, present_summaries
 from scrubline.sources.readers import spread
 from scrubline.sources.schemas import POSTING_TEXT_COLUMNS
@@ -32,21 +32,21 @@ EPISODES = "episodes"
 EPISODE_GAP_DAYS = 30
 
 
-def upsert_cleaned_postings(batch: DataFrame, store: TableStore) -> None:
+def upsert_cleaned_postings(batch: DataFrame, store: TableStore, rules: PostingRules = DEFAULT_RULES) -> None:
     """Clean the batch together with the stored rows that it can affect, and upsert those that change.
 
     Only rows of one ``job``, with the same title, company and rating, can share a range or collapse.
     A row that collapses into one of another vacancy is stored as not ``listed``, because a later
     repost may widen one of the two ranges and so part them again.
     """
-    parsed = parse_fields(spread(batch, "posting_id"))
+    parsed = parse_fields(spread(batch, "posting_id"), rules)
     job = digest(*map(fold, ["job_title", "company_name", "company_rating"]))
-    arrived = variants(identify(parsed).withColumn("job", job), "job")
+    arrived = variants(identify(parsed, rules).withColumn("job", job), "job")
     widened = widened_variants(store.with_stored(CLEANED, arrived, "job"), "job")
     listed = first_of_each_advert(widened).select("posting_id", F.lit(True).alias("listed"))
     outcome = widened.join(listed, "posting_id", "left").fillna({"listed": False})
 
-    texts = classify(parsed).select("posting_id", *TEXT_COLUMNS)
+    texts = classify(parsed, rules).select("posting_id", *TEXT_COLUMNS)
     if CLEANED in store:
         outcome = materialize(outcome)
         known = materialize(store.read_matching(CLEANED, outcome, "job"))
@@ -62,12 +62,16 @@ def read_cleaned_postings(store: TableStore) -> DataFrame:
 
 
 def stream_postings_clean(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
+    rules: PostingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Keep the cleaned postings current, revising the ranges and duplicates that earlier batches wrote."""
     store = TableStore(spark, f"{output_folder(spark, output_dir)}/live_postings")
     postings = arriving(spark, data_dir, "job_postings", pace)
-    apply_batches(postings, store, lambda batch: upsert_cleaned_postings(batch, store), pace)
+    apply_batches(postings, store, lambda batch: upsert_cleaned_postings(batch, store, rules), pace)
     return read_cleaned_postings(store)
 
 

@@ -13,6 +13,7 @@ PLACES = GAPS + ["Table", "Table", "table ", "Kiosk", "Yard", "Patio", 'By "the"
 DAYS = GAPS + ["2024-03-01"] * 12 + ["2024-02-29", " 2024-01-31 ", "2023-12-31", "2024-06-30", "2024-09-08"]
 DAYS += ["2025-01-01", "2025-01-09", "2023-02-29", "2024-13-01", "2024-3-1", "0000-01-01", "2024-03-01\n", "31/01/2024"]
 DAYS += ["31/02/2024", "2024/03/05", "20240305", "2024-03-05 23:59:59", "2024-03-05 24:00:00", "2024-03-05T10:00:00"]
+DAYS += ["0001-01-01", "1582-10-10", "9999-12-31"]
 
 ORDER_ITEMS = ["Coffee"] * 6 + ["coffee ", "Juice", "JUICE", "Cake", "JuORCa", "juorca ", "SmORSa", "Smoothie"]
 ORDER_ITEMS += [None, "", " ", 'Pie, 6" round', "\tTea", "抹茶 🙂", "back\\slash", "two\r\nlines", "N/A"]

@@ -32,9 +32,11 @@ def test_every_job_is_listed_and_is_in_the_readme(run, capsys):
 def test_from_a_csv_file_to_published_totals(spark, run, till_file, data_dir, output_dir, capsys):
     run(f"import {till_file} --format csv --table cafe_transactions --data {data_dir}")
     publish = f"run cafe_publish_orders --data {data_dir} --output {output_dir}"
-    run(f"{publish} --result {output_dir}/totals --result-format csv")
+    rules = till_file.with_name("rules.json")
+    rules.write_text('{"menu": {"Tea": 2.25}, "fallback_date": "2030-01-01"}')
+    run(f"{publish} --rules {rules} --result {output_dir}/totals --result-format csv")
     totals = spark.read.csv(f"{output_dir}/totals", header=True)
-    assert rows_of(totals.select("month", "revenue")) == [("2024-03", "3.0"), ("2024-04", "9.0")]
+    assert rows_of(totals.select("month", "revenue")) == [("2024-03", "4.5"), ("2024-04", "9.0")]
     with pytest.raises(SystemExit, match="1"):
         run(publish)
     assert "already exists" in capsys.readouterr().err
@@ -60,6 +62,8 @@ def test_arguments_reach_the_job(spark, run, odd_dir, output_dir):
         ("postings_clean", "needs --output"),
         ("cafe_monthly_report --output x", "keeps no tables"),
         ("cafe_monthly_report --set places=1", "has no argument places"),
+        ("cafe_monthly_report --rules x", "has no argument rules"),
+        ("cafe_clean_orders --rules absent.json", "No such file"),
         ("cafe_monthly_report --every 1h", "isn't a stream"),
     ],
 )

@@ -130,5 +130,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         _deliver(_run(build_session(arguments.master), arguments, options), arguments)
-    except (AnalysisException, FileExistsError, SchemaError) as problem:
+    except (AnalysisException, FileExistsError, FileNotFoundError, SchemaError) as problem:
         parser.exit(1, f"scrubline: {problem}\n")

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from scrubline.functions.hashing import row_hash
 from scrubline.functions.text import names_where
 from scrubline.session import in_parallel
-from scrubline.sources.files import Location
 from scrubline.sources.scratch import materialize
-from scrubline.sources.writers import publishing
+from scrubline.sources.writers import publishing, write_split
 
 _HASH_SHIFTS = (0, 16, 32, 48)
 
@@ -109,13 +108,7 @@ def quarantine(
     outcome = F.when(F.col("reasons") == "", "accepted").otherwise("quarantined")
     reader = spark.read.schema(judged.schema)
     with publishing(spark, folder, replace) as draft:
-        judged.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(draft)
-        for table in ("accepted", "quarantined"):
-            written = Location(spark, f"{draft}/outcome={table}")
-            if written.exists():
-                written.rename(Location(spark, f"{draft}/{table}"))
-            else:
-                judged.limit(0).write.parquet(f"{draft}/{table}")
+        write_split(judged, draft, outcome, ["accepted", "quarantined"])
         reasons = reader.parquet(f"{draft}/quarantined").select(F.explode(F.split("reasons", ",")).alias("reason"))
         reasons.groupBy("reason").agg(F.count("*").alias("rows")).write.parquet(f"{draft}/reason_counts")
     return reader.parquet(f"{folder}/quarantined")

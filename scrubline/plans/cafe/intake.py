@@ -37,19 +37,17 @@ def ingest_lines(lines: DataFrame, store: TableStore) -> None:
         lines = lookup_join(lines, store.read(LOADED_FILES).select("file_name"), ["file_name"], "left_anti")
         if lines.isEmpty():
             return
-    judged, status = with_line_status(lines), F.col("status")
-    origin = ["line_id", "file_name", "line_no"]
-    fields = [unquote(F.col("fields")[index]).alias(name) for index, name in enumerate(TRANSACTION_COLUMNS)]
-    records = judged.where(status == "ok").withColumn("fields", split_fields("content")).select(*origin, *fields)
-    malformed = judged.where(status == "malformed").select(*origin, "line")
-    skipped = judged.where(status.isin("blank", "header")).select(*origin, "status")
+    status, origin = F.col("status"), ["line_id", "file_name", "line_no", "status"]
+    judged = with_line_status(lines).withColumn("fields", F.when(status == "ok", split_fields("content")))
+    cells = [unquote(F.col("fields")[index]).alias(name) for index, name in enumerate(TRANSACTION_COLUMNS)]
+    parsed = judged.select(*origin, *cells, F.when(status == "malformed", F.col("line")).alias("line"))
+    destination = F.when(status == "ok", RECORDS).when(status == "malformed", MALFORMED_LINES).otherwise(SKIPPED_LINES)
+    tables = {RECORDS: origin + TRANSACTION_COLUMNS, MALFORMED_LINES: [*origin, "line"], SKIPPED_LINES: origin}
     files = lines.groupBy("file_name").agg(F.count("*").alias("lines"))
     with store.transaction():
         in_parallel(
             store.spark,
-            lambda: store.append(RECORDS, records),
-            lambda: store.append(MALFORMED_LINES, malformed),
-            lambda: store.append(SKIPPED_LINES, skipped),
+            lambda: store.append_split(parsed, destination, tables),
             lambda: store.append(LOADED_FILES, files),
         )
 
@@ -63,8 +61,7 @@ def cafe_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     ingest_lines(load(spark, data_dir, "cafe_csv_lines"), store)
     return (
         store.read(RECORDS)
-        .withColumn("status", F.lit("ok"))
-        .unionByName(store.read(MALFORMED_LINES).withColumn("status", F.lit("malformed")), allowMissingColumns=True)
+        .unionByName(store.read(MALFORMED_LINES), allowMissingColumns=True)
         .unionByName(store.read(SKIPPED_LINES), allowMissingColumns=True)
         .select("line_id", "status", *TRANSACTION_COLUMNS)
     )

@@ -86,7 +86,7 @@ def cafe_imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = priced.groupBy(item_for_price(F.col("price")).alias("guess"), fold("item").alias("truth")).count()
 
     staples = {fold_literal(item): [fold_literal(item)] for item in DEFAULT_RULES.menu}
-    meanings = staples | {label: list(items) for label, items in AMBIGUOUS_ITEMS.items()}
+    meanings = staples | {label: [label, *items] for label, items in AMBIGUOUS_ITEMS.items()}
     correct = F.coalesce(F.array_contains(lookup("guess", meanings), F.col("truth")), F.lit(False))
     orders, correct_orders = F.sum("count"), F.sum(F.when(correct, F.col("count")).otherwise(0))
     return outcomes.groupBy(F.coalesce("guess", F.lit("none")).alias("inferred_item")).agg(

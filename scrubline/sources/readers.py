@@ -68,7 +68,10 @@ def table_path(data_dir: str, table: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the known input tables, kept as the file or folder ``<table>.parquet``."""
-    return read_table(spark, table_path(data_dir, table), SCHEMAS[table])
+    path = table_path(data_dir, table)
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"the input table {path} doesn't exist")
+    return read_table(spark, path, SCHEMAS[table])
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

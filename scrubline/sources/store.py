@@ -8,7 +8,7 @@ what is done. A store has one writer at a time.
 
 import json
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from scrubline.sources.files import Location
 from scrubline.sources.scratch import materialize
 from scrubline.sources.sizes import as_join_side, narrowed
+from scrubline.sources.writers import write_split
 
 # So many folders of one generation are merged into one of the next. However long a stream runs, a
 # table then has few folders, and each row is rewritten only a few times.
@@ -126,6 +127,16 @@ class TableStore:
         self._add_folder(table, entry, folder)
         return self._scan(entry, [folder])
 
+    def append_split(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> None:
+        """In one pass, add each row to the table named by its ``destination``, which shows its own ``columns``."""
+        root, draft = Location(self.spark, self.root), self._new_folder("_drafts")
+        numbers = {table: str(number) for number, table in enumerate(columns, start=1)}
+        write_split(rows, str(root / draft), F.array_position(F.lit(list(columns)), destination), numbers.values())
+        for table, shown in columns.items():
+            folder = self._new_folder(table)
+            (root / draft / numbers[table]).rename(root / folder)
+            self._add_folder(table, self._entry(table, rows.select(*shown)), folder)
+
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Put the rows in place of all stored rows with the same key, writing only the new ones."""
         entry = self._entry(table, rows)._replace(key=key)
@@ -141,8 +152,11 @@ class TableStore:
     def _entry(self, table: str, rows: DataFrame) -> _Table:
         return self._tables.get(table, _Table(rows.schema.jsonValue()))
 
+    def _new_folder(self, table: str) -> str:
+        return f"{table}/v{self.version}-{uuid4().hex}"
+
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{table}/v{self.version}-{uuid4().hex}"
+        folder = self._new_folder(table)
         rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         return folder
 

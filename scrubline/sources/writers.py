@@ -1,11 +1,11 @@
 """Writing tables. A folder appears whole or not at all, and no writer here deletes anything."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from scrubline.sources.csv import write_csv
 from scrubline.sources.files import Location
@@ -40,6 +40,21 @@ def write_table(rows: DataFrame, folder: str, replace: bool = False, partition_b
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def write_split(rows: DataFrame, draft: str, destination: Column, names: Iterable[str]) -> None:
+    """In one pass, write each row to the one of the named tables in ``draft`` that is its ``destination``.
+
+    A table that gets no rows is written empty.
+    """
+    rows.withColumn("_table", destination).write.partitionBy("_table").parquet(draft)
+    folder = Location(rows.sparkSession, draft)
+    for name in names:
+        written = folder / f"_table={name}"
+        if written.exists():
+            written.rename(folder / name)
+        else:
+            rows.limit(0).write.parquet(f"{draft}/{name}")
+
+
 def export_csv(rows: DataFrame, folder: str, replace: bool = False, partition_by: Sequence[str] = ()) -> None:
     """Publish the rows as CSV files with headers."""
     with publishing(rows.sparkSession, folder, replace) as draft:

@@ -32,6 +32,13 @@ EPISODES = "episodes"
 EPISODE_GAP_DAYS = 30
 
 
+def _settled(job_variants: DataFrame) -> DataFrame:
+    """All variants of some jobs with their final salary range, and whether each is ``listed``."""
+    widened = widened_variants(job_variants, "job")
+    listed = first_of_each_advert(widened).select("posting_id", F.lit(True).alias("listed"))
+    return widened.join(listed, "posting_id", "left").fillna({"listed": False}).select(*job_variants.columns, "listed")
+
+
 def upsert_cleaned_postings(batch: DataFrame, store: TableStore, rules: PostingRules = DEFAULT_RULES) -> None:
     """Clean the batch together with the stored rows that it can affect, and upsert those that change.
 
@@ -42,18 +49,17 @@ def upsert_cleaned_postings(batch: DataFrame, store: TableStore, rules: PostingR
     parsed = parse_fields(spread(batch, "posting_id"), rules)
     job = digest(*map(fold, ["job_title", "company_name", "company_rating"]))
     arrived = variants(identify(parsed, rules).withColumn("job", job), "job")
-    widened = widened_variants(store.with_stored(CLEANED, arrived, "job"), "job")
-    listed = first_of_each_advert(widened).select("posting_id", F.lit(True).alias("listed"))
-    outcome = widened.join(listed, "posting_id", "left").fillna({"listed": False})
-
     texts = classify(parsed, rules).select("posting_id", *TEXT_COLUMNS)
     if CLEANED in store:
-        outcome = materialize(outcome)
-        known = materialize(store.read_matching(CLEANED, outcome, "job"))
-        outcome = outcome.subtract(known.select(*outcome.columns))
-        texts = texts.union(known.select(*texts.columns))
-    changed = texts.join(outcome, "posting_id").dropDuplicates(["posting_id"])
-    store.upsert(CLEANED, changed, ["job", "vacancy", "advert"])
+        arrived = materialize(arrived)
+        known = materialize(store.read_matching(CLEANED, arrived, "job").select(*arrived.columns, "listed"))
+        changes = materialize(_settled(arrived.union(known.drop("listed"))).subtract(known))
+        texts = texts.union(store.read_matching(CLEANED, changes, "advert").select(*texts.columns))
+    else:
+        changes = _settled(arrived)
+    # A posting that was delivered again brings its text twice.
+    rows = texts.join(changes, "posting_id").dropDuplicates(["posting_id"])
+    store.upsert(CLEANED, rows, ["job", "vacancy", "advert"])
 
 
 def read_cleaned_postings(store: TableStore) -> DataFrame:

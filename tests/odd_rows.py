@@ -8,6 +8,7 @@ AMOUNTS = GAPS + ["1", "2", "2", "3", "3.00", " 4", "+2 ", "6", "1.5", "4.5", "2
 AMOUNTS += ["30", "200", "1.999996", "2.00001", "two", "1,5", "NaN", "Infinity", "12d", "1e2", "３", "2\n", "\t2", "."]
 ITEMS = GAPS + ["Coffee"] * 8 + ["coffee ", "TEA", " Tea", "Cake", "Juice", "Salad", "Sandwich", "Smoothie", "Cookie"]
 ITEMS += ["3", "1.5 ", "2.0", "Cofee", "Café", "CAFÉ", "Crème Bun", "Creme Bun", "抹茶", "Tea\t", "avgpro", "none", "x"]
+ITEMS += ["JuORCa"] * 3
 PAYMENTS = GAPS + ["Card", "Card", "CARD ", "Cash", "cash", "CC", "Crad", "Tap"]
 PLACES = GAPS + ["Table", "Table", "table ", "Kiosk", "Yard", "Patio", 'By "the" door, left', "Table\xa0"]
 DAYS = GAPS + ["2024-03-01"] * 12 + ["2024-02-29", " 2024-01-31 ", "2023-12-31", "2024-06-30", "2024-09-08"]

@@ -25,7 +25,7 @@ def test_a_lookup_equals_a_null_safe_join(either_route, rows, table, how):
 
 def test_hot_keys_find_their_entries_under_another_key_type(as_if_large, rows, table):
     narrow = table.withColumn("key", F.col("key").cast("int"))
-    assert joins.lookup_join(rows, narrow, ["key"]).where("entry = 'entry 0'").count() == 2000
+    assert_same_rows(joins.lookup_join(rows, narrow, ["key"]), joins.lookup_join(rows, table, ["key"]))
 
 
 def test_a_large_table_is_not_broadcast_and_no_task_gets_a_hot_key_whole(as_if_large, rows, table):

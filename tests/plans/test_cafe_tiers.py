@@ -54,7 +54,7 @@ def test_no_csv_file_is_loaded_twice(spark, data_dir, output_dir):
 
     store = TableStore(spark, f"{output_dir}/cafe_intake")
     assert rows_of(store.read(RECORDS).select("file_name")) == [("a.csv",), ("b.csv",)]
-    assert rows_of(store.read(MALFORMED_LINES)) == [(2, "a.csv", 2, "end of file")]
+    assert rows_of(store.read(MALFORMED_LINES)) == [(2, "a.csv", 2, "malformed", "end of file")]
 
 
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, odd_dir, output_dir):

@@ -15,7 +15,9 @@ from scrubline.sources.writers import create_catalog_table, export_csv, write_ta
 from tests.support import assert_same_rows, frame, rows_of
 
 
-def test_every_absent_or_mistyped_column_is_named(spark, data_dir):
+def test_an_absent_table_and_every_absent_or_mistyped_column_is_named(spark, data_dir):
+    with pytest.raises(FileNotFoundError, match="skill_terms"):
+        readers.load(spark, data_dir, "skill_terms")
     spark.sql("SELECT 1L AS TERM_ID, 2 AS term, 'x' AS extra").write.parquet(f"{data_dir}/skill_terms.parquet")
     with pytest.raises(readers.SchemaError, match="column term is int, not string; column skill is absent$"):
         readers.load(spark, data_dir, "skill_terms")

@@ -23,6 +23,7 @@ from scrubline.sources.files import Location
 from scrubline.sources.importing import import_table
 from scrubline.sources.readers import SchemaError, read_table, read_undeclared
 from scrubline.sources.schemas import SCHEMAS
+from scrubline.sources.scratch import discarding_steps
 from scrubline.sources.writers import create_catalog_table, export_csv, write_table
 from scrubline.streaming.runner import Pace
 
@@ -129,6 +130,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        _deliver(_run(build_session(arguments.master), arguments, options), arguments)
+        with discarding_steps():
+            _deliver(_run(build_session(arguments.master), arguments, options), arguments)
     except (AnalysisException, FileExistsError, FileNotFoundError, SchemaError) as problem:
         parser.exit(1, f"scrubline: {problem}\n")

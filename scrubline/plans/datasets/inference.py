@@ -7,7 +7,6 @@ that a column can't have many of them, are collected.
 from collections import Counter
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from scrubline.functions.dates import to_date
 from scrubline.functions.numbers import is_plain_decimal, to_number
 from scrubline.functions.text import without_placeholders
 from scrubline.operators.cells import cells
+from scrubline.plans.datasets.relations import find_relations
 from scrubline.plans.datasets.spec import ColumnSpec, DatasetSpec, Imputation
 from scrubline.session import in_parallel
 from scrubline.sources.files import Location
@@ -24,6 +24,8 @@ from scrubline.sources.scratch import materialize, output_folder
 from scrubline.sources.writers import publishing
 
 USUAL_PLACEHOLDERS = ("", "-", "--", "?", "error", "missing", "n/a", "nan", "none", "null", "unknown")
+# These may be real values. They are looked for in every column, but need evidence like any other.
+SUSPECT_NUMBERS = ("-1", "-99", "-999", "9999")
 CANDIDATE_DATE_FORMATS = (
     "yyyy-MM-dd",
     "yyyy/MM/dd",
@@ -42,7 +44,6 @@ CONVINCING_SHARE = 0.9
 SHARED_COLUMNS = 3
 # A longer cell is prose: neither a number, a date nor a placeholder.
 LONGEST_TOKEN = 40
-_RELATION_TOLERANCE = 0.011
 
 _REPORT_SCHEMA = (
     "dataset string, column_name string, proposed_type string, readable_share double, "
@@ -68,12 +69,14 @@ def _value_counts(raw: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _readings() -> dict[str, Column]:
-    dates = {each: to_date("value", [each]).isNotNull() for each in CANDIDATE_DATE_FORMATS}
+    # Most distinct values are ids or words, which needn't be tried in every format.
+    if_digit_first = F.when(F.substring("value", 1, 1).between("0", "9"), F.col("value"))
+    dates = {each: to_date(if_digit_first, [each]).isNotNull() for each in CANDIDATE_DATE_FORMATS}
     return {"number": is_plain_decimal("value"), "date": F.greatest(*dates.values()), **dates}
 
 
 def _placeholders(frequent: list[Row], totals: dict[str, Row]) -> list[Row]:
-    """Usual stand-ins, text in a typed column, and values that unrelated columns share."""
+    """Usual stand-ins, also as in "unknown / secret"; text in a typed column; values that unrelated columns share."""
 
     def is_typed(name: str) -> bool:
         return max(totals[name]["number"], totals[name]["date"]) * 2 > totals[name]["cells"]
@@ -83,7 +86,7 @@ def _placeholders(frequent: list[Row], totals: dict[str, Row]) -> list[Row]:
     return [
         row
         for row in frequent
-        if row.value in USUAL_PLACEHOLDERS
+        if row.value.partition(" / ")[0] in USUAL_PLACEHOLDERS
         or (is_typed(row.column_name) and not row.readable)
         or (columns_with[row.value] >= SHARED_COLUMNS and row.value in in_text_columns)
     ]
@@ -107,24 +110,13 @@ def _propose_column(name: str, total: Row | None, placeholders: list[Row]) -> Fi
 
 
 def _formulas(raw: DataFrame, numeric: list[ColumnSpec]) -> dict[str, tuple[str, float]]:
-    """For columns tied by a product or a sum, the formula that recovers each, and how often it holds."""
-    names = [column.name for column in numeric]
-    triples = [(a, b, result) for a, b in combinations(names, 2) for result in names if result not in (a, b)]
-    relations = [(*triple, sign) for triple in triples for sign in "*+"]
-    if not relations:
-        return {}
+    """For columns tied by a product or a sum, the best formula that recovers each, and how often it holds."""
     numbers = raw.select(
         *[to_number(without_placeholders(F.trim(each.name), each.placeholders)).alias(each.name) for each in numeric]
     )
-    errors = [F.abs(F.expr(f"`{a}` {sign} `{b}` - `{result}`")) for a, b, result, sign in relations]
-    supports = numbers.agg(*[F.avg((error <= _RELATION_TOLERANCE).cast("int")) for error in errors]).first()
-
     formulas = {}
-    for support, (a, b, result, sign) in sorted(zip((each or 0.0 for each in supports), relations, strict=True)):
-        if support >= CONVINCING_SHARE:
-            inverse = "try_divide(`{}`, `{}`)" if sign == "*" else "`{}` - `{}`"
-            solved = {result: f"`{a}` {sign} `{b}`", a: inverse.format(result, b), b: inverse.format(result, a)}
-            formulas |= {name: (formula, support) for name, formula in solved.items()}
+    for support, relation in sorted(find_relations(numbers, CONVINCING_SHARE)):
+        formulas |= {name: (formula, support) for name, formula in relation.solved().items()}
     return formulas
 
 
@@ -134,7 +126,8 @@ def inspect_table(raw: DataFrame) -> list[Finding]:
     counts, row_count = in_parallel(raw.sparkSession, lambda: materialize(_value_counts(raw, columns)), raw.count)
     readings = _readings()
     sums = [F.sum(F.when(holds, F.col("cells")).otherwise(0)).alias(name) for name, holds in readings.items()]
-    notable = F.col("value").isin(*USUAL_PLACEHOLDERS) | (F.col("cells") >= max(2, FREQUENT_SHARE * row_count))
+    is_frequent = F.col("cells") >= max(2, FREQUENT_SHARE * row_count)
+    notable = is_frequent | F.col("value").isin(*USUAL_PLACEHOLDERS, *SUSPECT_NUMBERS)
     per_column, frequent = in_parallel(
         raw.sparkSession,
         counts.groupBy("column_name").agg(F.sum("cells").alias("cells"), *sums).collect,

@@ -60,7 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def discarding_steps() -> Iterator[None]:
     """Afterwards remove the folders that :func:`materialize` created in the block, and nothing else.
 
-    For work that ends in written tables and is repeated without end, like the batches of a stream.
+    DataFrames that were built in the block must be written or shown there too.
     """
     steps: list[Location] = []
     outer = _steps_to_discard.set(steps)

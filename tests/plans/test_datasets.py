@@ -5,10 +5,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from scrubline.plans import datasets
 from scrubline.plans.datasets.cleaning import apply_spec, clean_dataset
 from scrubline.plans.datasets.inference import propose_spec
+from scrubline.plans.datasets.relations import find_relations
 from scrubline.plans.datasets.spec import ColumnSpec, DatasetSpec, Imputation
 from scrubline.sources.readers import SchemaError, load
 from tests.support import frame, rows_of
@@ -82,6 +84,13 @@ def test_a_proposed_specification_recovers_the_cells_that_were_hidden(spark, out
     assert sorted(apply_spec(raw, spec).drop("provenance").collect()) == sorted(truth)
 
 
+def test_relations_are_found_among_many_columns(spark):
+    noise = spark.range(8000).select(*[F.rint(F.rand(seed * 99) * 1000).alias(f"n{seed}") for seed in range(20)])
+    sparse_product = F.when(F.col("n0") < 100, F.col("n5") * F.col("n6"))
+    numbers = noise.withColumns({"sum": F.col("n1") + F.col("n2"), "product": sparse_product})
+    assert find_relations(numbers, 0.9) == [(1, ("n1", "+", "n2", "sum")), (1, ("n5", "*", "n6", "product"))]
+
+
 def test_the_known_rules_of_the_sample_tables_are_rediscovered(spark, sample_dir):
     report = datasets.dataset_infer_cleaning_rules(spark, sample_dir).collect()
     found = {row.column_name: row for row in report}
@@ -89,5 +98,6 @@ def test_the_known_rules_of_the_sample_tables_are_rediscovered(spark, sample_dir
     numbers = dict.fromkeys(["quantity", "price_per_unit", "total_spent", "founded"], "number")
     assert typed == {**numbers, "transaction_date": "date"}
     assert {"error", "unknown"} <= set(found["item"].placeholders) and "-1" in found["founded"].placeholders
+    assert "unknown / not disclosed" in found["revenue"].placeholders and "-1" not in found["quantity"].placeholders
     assert found["transaction_date"].date_formats[0] == "yyyy-MM-dd"
     assert found["total_spent"].formula == "`quantity` * `price_per_unit`"

@@ -30,11 +30,13 @@ def vote_by_column(
     tallies = ballots.groupBy(key, "column_name", "cell").agg(
         F.count("*").alias("votes"), F.max("_recency").alias("latest")
     )
+    age = (-F.col("latest")).alias("age")
     if folded:
+        spelling = F.min(F.struct(age, "cell"))["cell"]
         tallies = tallies.groupBy(key, "column_name", fold("cell")).agg(
-            F.sum("votes").alias("votes"), F.max("latest").alias("latest"), F.max_by("cell", "latest").alias("cell")
+            F.sum("votes").alias("votes"), F.max("latest").alias("latest"), spelling.alias("cell")
         )
-    standing = F.struct((-F.col("votes")).alias("rarity"), (-F.col("latest")).alias("age"), "cell")
+    standing = F.struct((-F.col("votes")).alias("rarity"), age, "cell")
 
     def contenders(name: str) -> Column:
         return F.when((F.col("column_name") == name) & F.isnotnull("cell"), standing)

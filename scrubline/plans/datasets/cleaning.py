@@ -79,7 +79,9 @@ def apply_spec(raw: DataFrame, spec: DatasetSpec, sheet: DataFrame | None = None
     sources = [StructField(column.source or column.name, StringType()) for column in spec.columns]
     check_schema(raw.schema, StructType(sources), spec.name)
     rows = _read_cells(raw.distinct() if spec.drop_repeated_rows else raw, spec, sheet)
-    if any(step.method in _STATISTICS for column in spec.columns for step in column.impute):
+    needs_statistics = any(step.method in _STATISTICS for column in spec.columns for step in column.impute)
+    if needs_statistics and spec.drop_repeated_rows:
+        # A statistic reads only its own columns, but it would have to drop the repeats all over again.
         rows = materialize(rows)
     for column in spec.columns:
         for step in column.impute:

@@ -24,7 +24,10 @@ def _orders_and_revenue() -> list[Column]:
 
 
 def ledger_item_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each item's revenue by month, with its share, rank and growth over the calendar month before."""
+    """Follow each item's revenue by month, with its share, rank and growth over the calendar month before.
+
+    The windows hold one row per item and month, however many orders a busy month has.
+    """
     dated = load(spark, data_dir, "cafe_ledger").where(outside_month("transaction_date", DEFAULT_RULES.fallback_date))
     by_item = dated.groupBy(month_start("transaction_date").alias("start"), fold("item").alias("item_key"))
     month, history = Window.partitionBy("start"), Window.partitionBy("item_key").orderBy("start")

@@ -116,7 +116,7 @@ def postings_keyword_accidents(spark: SparkSession, data_dir: str, rules: Postin
     patterns = {role: [_words_around(keyword) for keyword in keywords] for role, keywords in classes.items()}
     keywords = {role: [keyword.strip() for keyword in keywords] for role, keywords in classes.items()}
     tests = F.explode(F.map_from_arrays(lookup("job_role", keywords), lookup("job_role", patterns)))
-    tried = with_role(spellings).select("*", tests.alias("keyword", "pattern"))
+    tried = with_role(spellings, rules).select("*", tests.alias("keyword", "pattern"))
     found = F.transform(F.regexp_extract_all("job_title_cleaned", "pattern", 0), lambda words: F.trim(words))
     hits = tried.withColumn("found_in", F.explode(F.array_distinct(found)))
 

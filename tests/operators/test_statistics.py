@@ -71,8 +71,9 @@ def test_votes_go_by_count_then_by_spelling_or_recency(spark):
     assert rows_of(vote_by_column(rows, "key", ["item"])) == [("a", "Cake", 1), ("b", "x", 1), ("c", None, 0)]
     folded = vote_by_column(rows, "key", ["item"], folded=True, recency="id")
     assert rows_of(folded) == [("a", "TEA ", 1), ("b", "y", 1), ("c", None, 0)]
-    timeless = vote_by_column(rows, "key", ["item"], folded=True)
-    assert rows_of(timeless) == [("a", "TEA ", 1), ("b", "x", 1), ("c", None, 0)]
+    for arrival in (ballots, ballots[::-1]):
+        timeless = vote_by_column(frame(spark, arrival, rows.schema.toDDL()), "key", ["item"], folded=True)
+        assert rows_of(timeless) == [("a", "TEA ", 1), ("b", "x", 1), ("c", None, 0)]
 
 
 def test_repeated_keys_tell_copies_from_conflicts(spark):

@@ -43,6 +43,13 @@ def test_a_trailing_blank_parts_two_postings_only_where_the_given_rules_make_it_
     ]
 
 
+def test_keyword_accidents_follow_the_given_rules(spark, data_dir):
+    titles = ["Cook", "Cookie Baker", "Cookie Baker", "Cook, Cookies"]
+    write_rows(data_dir, "job_postings", [posting(key, job_title=title) for key, title in enumerate(titles)])
+    accidents = postings.postings_keyword_accidents(spark, data_dir, PostingRules(roles_by_title={"Kitchen": ["cook"]}))
+    assert rows_of(accidents) == [("Kitchen", "cook", "cookie", 2, "Cookie Baker")]
+
+
 def test_loading_every_posting_again_changes_nothing(spark, odd_dir):
     scrapes = load(spark, odd_dir, "job_postings")
     twice = scrapes.union(scrapes.withColumn("posting_id", F.col("posting_id") + 10**6))

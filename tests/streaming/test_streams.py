@@ -50,6 +50,13 @@ def test_shuffled_batches_and_a_replay_give_the_result_of_all_rows_at_once(spark
     assert_matches_sql(job(spark, data_dir, output_dir), data_dir, name, OPEN_COLUMNS.get(name, ()))
 
 
+@pytest.mark.parametrize("name", streaming.__all__)
+def test_before_any_file_has_arrived_the_result_is_empty(spark, data_dir, name):
+    write_rows(data_dir, "cafe_ledger", [])
+    Path(data_dir, f"{SOURCES[name]}.parquet").mkdir()
+    assert getattr(streaming, name)(spark, data_dir).isEmpty()
+
+
 @pytest.mark.parametrize("name", ["stream_cafe_monthly_revenue", "stream_postings_quality"])
 def test_a_stream_starts_without_files_and_redoes_a_batch_that_died_unwritten(spark, data_dir, output_dir, name):
     job = getattr(streaming, name)

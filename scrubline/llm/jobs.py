@@ -3,9 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.llm.block_max_search import exact_top_k
+from scrubline.llm.collision_search import approximate_neighbours
 from scrubline.llm.mixing import Recipe, mix_report, repeating_weights
+from scrubline.llm.near_duplicates import near_duplicate_classes
 from scrubline.llm.packing import pack_pieces
+from scrubline.llm.pii import find_pii, spans_as_text, train_pii_tagger
+from scrubline.llm.pii_patterns import KINDS
 from scrubline.llm.quality import QualityModel, score_quality, train_quality_model
+from scrubline.llm.repeats import remove_repeated_passages
 from scrubline.llm.sharding import shard_manifest
 from scrubline.llm.tables import load_corpus_table, load_documents
 from scrubline.llm.tokens import token_pieces
@@ -32,6 +38,11 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
     return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), SEQUENCE_TOKENS)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put documents that share 85% of their three-word shingles into classes, and keep the first of each."""
+    return near_duplicate_classes(load_documents(spark, data_dir), shingle_words=3, similarity=0.85)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the tokens of all documents into training sequences with little padding."""
     return packing_manifest(load_documents(spark, data_dir))
@@ -50,6 +61,39 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut all passages of 400 bytes or more that occur twice, and report what each document loses and keeps."""
+    trimmed = remove_repeated_passages(load_documents(spark, data_dir), length=400)
+    return trimmed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document the training mix takes."""
     return mix_report(load_documents(spark, data_dir), SOURCE_RECIPE)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, find its 20 nearest among all others, approximately."""
+    embeddings = load_corpus_table(spark, data_dir, "embeddings")
+    return approximate_neighbours(embeddings.where(F.col("vec_id") % 20 == 0), embeddings, k=20)
+
+
+def top_scoring_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, find exactly the 10 others with the highest quantized inner product."""
+    embeddings = load_corpus_table(spark, data_dir, "embeddings")
+    return exact_top_k(embeddings.where(F.col("vec_id") % 100 == 0), embeddings, k=10, scale=1024)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, with counts and a digest of what the patterns alone find."""
+    documents = load_documents(spark, data_dir)
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_pii(documents, train_pii_tagger(documents)).select(
+        "doc_id",
+        *map(count_of, KINDS),
+        F.sha2(spans_as_text("base_spans"), 256).alias("base_sha256"),
+        spans_as_text("spans").alias("spans"),
+    )

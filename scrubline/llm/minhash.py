@@ -2,7 +2,7 @@
 
 Plain banding spends fresh minhashes on every table. Here a set gets m half keys of three minhashes
 each, and every pair of them is the key of one table. So m(m-1)/2 tables of six minhashes cost 3m
-of them: 54 instead of 918 for 153 tables.
+of them: 57 instead of 1,026 for 171 tables.
 """
 
 from collections.abc import Iterator

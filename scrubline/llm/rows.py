@@ -32,7 +32,8 @@ def unboxed(rows: DataFrame, **added: Column) -> DataFrame:
     """Undo :func:`boxed` and append columns, which replace input columns of the same names."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
     kept = [F.col("row")[name].alias(name) for name in names]
-    return rows.select(*kept, *[value.alias(name) for name, value in added.items()])
+    # In a single select, a name inside a lambda would resolve to the unboxed column before it.
+    return rows.select("row", *[value.alias(name) for name, value in added.items()]).select(*kept, *added)
 
 
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:

@@ -66,8 +66,8 @@ def unique_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> np.nda
     grams = np.zeros(len(data) - depth + 1, np.uint64)
     for later in range(depth):
         grams = grams << 8 | data[later : later + len(grams)]
-    suffixes = grams.argsort()
-    pointers = np.zeros(len(data), np.int64)
+    pointers, suffixes = np.zeros(len(data), np.int64), grams.argsort()
+    suffixes = suffixes[room[suffixes] >= depth]
     suffixes, places = _point_to_buckets(pointers, suffixes, np.arange(len(suffixes)), grams[suffixes])
 
     for offset in _doubling_steps(depth, length):

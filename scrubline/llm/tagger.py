@@ -23,9 +23,10 @@ _BATCH, _LEARNING_RATE = 48, 0.02
 
 
 def to_symbols(text: str) -> np.ndarray:
-    """One input symbol for each code point."""
+    """One input symbol for each code point. All digits are one symbol, so a number is known by its shape."""
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     symbols = np.arange(codes.max(initial=0) + 1).astype(np.uint8)
+    symbols[ord("0") : ord("9") + 1] = ord("0")
     for code in np.flatnonzero(np.bincount(codes[codes >= _ASCII])).tolist():
         symbols[code] = _ASCII + _CLASSES.index(unicodedata.category(chr(code))[0])
     return symbols[codes]

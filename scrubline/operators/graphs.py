@@ -54,7 +54,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _pointing_down(links)
     while True:
-        edges = materialize(_contract_within_tasks(edges))
+        edges = materialize(_contract_within_tasks(materialize(edges)))
         if _is_settled(edges):
             return edges.toDF("node", "component")
         edges = _small_star(materialize(_large_star(edges)))
@@ -62,7 +62,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _pointing_down(links: DataFrame) -> DataFrame:
     edges = links.dropna().select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
-    return edges.where(F.col("node") != F.col("parent")).distinct()
+    return edges.where(F.col("node") != F.col("parent"))
 
 
 def _lowest_parents(edges: DataFrame) -> Lookup:
@@ -89,7 +89,10 @@ def _is_settled(edges: DataFrame) -> bool:
 
 
 def _contract_within_tasks(edges: DataFrame) -> DataFrame:
-    """Replace each bounded chunk of edges by stars that connect the same nodes."""
+    """Replace each bounded chunk of written edges by stars that connect the same nodes.
+
+    A task settles more the more it sees, so thin partitions are merged until they fill a chunk.
+    """
     chunk_size = EDGES_PER_CHUNK
 
     def stars(batches):
@@ -115,4 +118,4 @@ def _contract_within_tasks(edges: DataFrame) -> DataFrame:
         if pending:
             yield stars(pending)
 
-    return edges.mapInArrow(contract, edges.schema)
+    return edges.coalesce(edges.count() // chunk_size + 1).mapInArrow(contract, edges.schema)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from scrubline.functions.text import ColumnOrName, as_column
 from scrubline.session import shuffle_partitions
 from scrubline.sources.scratch import materialize
-from scrubline.sources.sizes import fits_broadcast
+from scrubline.sources.sizes import fits_broadcast, measured_bytes
 
 HOT_KEY_SAMPLE = 0.01
+HOT_ENTRY_BYTES = 64 * 2**20
 
 _log = logging.getLogger(__name__)
 
@@ -23,12 +24,14 @@ class Lookup:
 
     The table is computed once and measured. A small one is broadcast. With a large one, only rows
     with ordinary keys are shuffled; rows with hot keys stay where they are and get their entries by
-    broadcast. Null keys match each other. ``stored`` says that the table is a plain scan already.
+    broadcast, or are salted if even those measure too much. Null keys match each other. ``stored`` says
+    that the table is a plain scan already. ``uses`` names a column that counts the rows which each entry
+    will meet; without it, hot keys are found in a sample.
     """
 
-    def __init__(self, table: DataFrame, key: Sequence[str], stored: bool = False):
+    def __init__(self, table: DataFrame, key: Sequence[str], stored: bool = False, uses: str | None = None):
         self.table = table if stored else materialize(table)
-        self._key = list(key)
+        self._key, self._uses = list(key), uses
         self._hidden_key = [f"_lookup_{name}" for name in key]
         self._is_small = fits_broadcast(self.table)
 
@@ -47,23 +50,37 @@ class Lookup:
         # Equal keys hash alike only if they have one type.
         key_types = [table.schema[name].dataType for name in self._hidden_key]
         key_hash = F.xxhash64(*[part.try_cast(to) for part, to in zip(row_key, key_types, strict=True)])
-        hot = _hot_hashes(rows, key_hash)
+        if self._uses:
+            counts = self.table.select(F.xxhash64(*self._key).alias("hash"), F.col(self._uses).alias("count"))
+        else:
+            counts = materialize(rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(key_hash.alias("hash")).count())
+        hot = _hot_hashes(counts)
         _log.info("the lookup by %s is too large to broadcast; %d keys are hot", self._key, len(hot))
-        is_hot = key_hash.isin(hot)
-        hot_entries = table.where(F.xxhash64(*self._hidden_key).isin(hot))
-        in_place = rows.where(is_hot).join(F.broadcast(hot_entries), condition, how)
-        shuffled = rows.where(~is_hot).join(table.hint("merge"), condition, how)
-        return shuffled.union(in_place).drop(*self._hidden_key)
-
-
-def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
+        if not hot:
+            return rows.join(table.hint("merge"), condition, how).drop(*self._hidden_key)
+        hot_rows, hot_entries = rows.where(key_hash.isin(hot)), table.where(F.xxhash64(*self._hidden_key).isin(hot))
+        if measured_bytes(hot_entries) <= HOT_ENTRY_BYTES:
+            apart = hot_rows.join(F.broadcast(hot_entries), condition, how)
+        else:
+            apart = _salted_join(hot_rows, hot_entries, condition, how)
+        shuffled = rows.where(~key_hash.isin(hot)).join(table.hint("merge"), condition, how)
+        return shuffled.union(apart).drop(*self._hidden_key)
+
+
+def _salted_join(rows: DataFrame, entries: DataFrame, condition: Column, how: str) -> DataFrame:
+    """Spread the rows over all partitions by their content, and copy the entries to each."""
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
+    copies = entries.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies.hint("merge"), condition & (F.col("_salt") == F.col("_copy")), how).drop("_salt", "_copy")
+
+
+def _hot_hashes(counts: DataFrame) -> list[int]:
     """Hashes of the keys that would fill half a shuffle partition alone: at most two per partition.
 
-    The sample only chooses the route that a row takes; both routes give the same result.
+    They only choose the route that a row takes; both routes give the same result.
     """
-    sample = rows.sample(HOT_KEY_SAMPLE, seed=0)
-    counts = materialize(sample.groupBy(key_hash.alias("hash")).count())
-    fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
+    fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(counts.sparkSession)
     return [row.hash for row in counts.where(F.col("count") > fair_share / 2).collect()]
 
 

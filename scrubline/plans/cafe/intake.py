@@ -80,8 +80,7 @@ def cafe_validate_and_quarantine(
     """
     raw = load(spark, data_dir, "cafe_transactions")
     repeated = repeated_keys(raw.where(~_lacks_id()), "transaction_id")
-    contested = repeated.where("differ").select("transaction_id", "differ")
-    rows = with_recorded_amounts(lookup_join(raw, contested, ["transaction_id"]))
+    rows = with_recorded_amounts(Lookup(repeated.where("differ"), ["transaction_id"], uses="copies").join(raw))
 
     def unreadable(name: str, typed: Column) -> Column:
         return typed.isNull() & ~is_missing(name, PLACEHOLDERS)
@@ -102,7 +101,7 @@ def cafe_validate_and_quarantine(
 def merge_resends(identified: DataFrame) -> DataFrame:
     """One record per id. Only the few ids that come more than once go through the vote."""
     key, *columns = TRANSACTION_COLUMNS
-    repeated = Lookup(repeated_keys(identified, key).select(key, "copies"), [key])
+    repeated = Lookup(repeated_keys(identified, key).select(key, "copies"), [key], uses="copies")
     known = null_placeholders(identified, dict.fromkeys(columns, PLACEHOLDERS))
     singles = repeated.join(known, how="left_anti").withColumns({"copies": F.lit(1), "conflicts": F.lit(0)})
     merged = vote_by_column(repeated.join(known, how="left_semi"), key, columns).join(repeated.table, key)

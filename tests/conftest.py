@@ -66,6 +66,18 @@ def output_dir(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def run(spark, data_dir):
+    """Runs a job on input tables that are given as lists of rows."""
+
+    def run_on(job, **tables):
+        for table, rows in tables.items():
+            write_rows(data_dir, table, rows)
+        return job(spark, data_dir)
+
+    return run_on
+
+
 @pytest.fixture
 def as_if_large(spark):
     with routes_of_huge_tables(spark):

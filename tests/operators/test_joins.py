@@ -39,3 +39,24 @@ def test_group_aggregates_reach_every_row(spark, either_route):
     rows = frame(spark, [("a", 1), ("a", 5), (None, 2), (None, None)], "label string, pay long")
     widened = joins.with_group_aggregates(rows, ["label"], pay=F.max("pay"))
     assert_same_rows(widened, frame(spark, [("a", 5), ("a", 5), (None, 2), (None, 2)], "label string, pay long"))
+
+
+def test_a_lookup_may_have_hundreds_of_columns(spark):
+    wide = spark.range(2).selectExpr("id", *[f"id + {number} AS c{number}" for number in range(300)])
+    assert joins.lookup_join(spark.range(1, 2), wide, ["id"]).first() == (1, *range(1, 301))
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_hot_entries_that_measure_too_much_are_salted_instead(as_if_large, rows, table, monkeypatch, how):
+    expected = joins.lookup_join(rows, table, ["key"], how)
+    monkeypatch.setattr(joins, "HOT_ENTRY_BYTES", 0)
+    salted = joins.lookup_join(rows, table, ["key"], how)
+    assert "Broadcast" not in final_plan(salted)
+    assert salted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
+    assert_same_rows(salted, expected)
+
+
+def test_counted_uses_tell_the_hot_keys_without_a_sample(as_if_large, rows, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 0.0)
+    joined = joins.Lookup(rows.groupBy("key").count(), ["key"], uses="count").join(rows.repartition(8))
+    assert joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows")).agg(F.max("rows")).first()[0] < 1000

@@ -87,6 +87,10 @@ def assert_same_rows(found, expected):
     assert len(found) == len(expected)
 
 
+def assert_rows_are(found, *expected):
+    assert_same_rows(found, pa.table([list(column) for column in zip(*expected, strict=True)], found.columns))
+
+
 def assert_matches_sql(result, data_dir, name, ignoring=()):
     expected = run_sql(data_dir, plain_sql(name))
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
@@ -105,6 +109,16 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
 
 
+def records_moved(spark, action):
+    """How many records the stages of the action read from files, and how many they shuffled."""
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = list(map(context.statusStore().lastStageAttempt, range(first_stage, context.dagScheduler().nextStageId())))
+    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def routes_of_huge_tables(spark):
     """Make a few rows take the routes that huge tables take: many partitions and no broadcasts."""

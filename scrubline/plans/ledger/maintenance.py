@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions.dates import date_literal, month_label, to_date
+from scrubline.functions.hashing import digest
 from scrubline.functions.numbers import revenue_sum
 from scrubline.functions.text import fold
 from scrubline.operators.joins import lookup_join
@@ -28,6 +29,7 @@ from scrubline.sources.store import TableStore
 
 ORDERS = "orders"
 APPENDED = "appended_transactions"
+HIGHEST_ID = "highest_id"
 APPLIED_CHANGES = "applied_changes"
 MONTHLY_TOTALS = "monthly_totals"
 RESTATEMENTS = "restatements"
@@ -44,27 +46,36 @@ def _one_order_per_transaction(delivery: DataFrame, rules: CafeRules) -> DataFra
     return repair_transactions(chosen, rules).select("transaction_id", *order_cells(known_day))
 
 
+def _highest_id(store: TableStore) -> int:
+    """Only the first delivery has to search the orders for it."""
+    return store.read(HIGHEST_ID if HIGHEST_ID in store else ORDERS).agg(F.max("id")).first()[0] or 0
+
+
+def _new_anonymous_rows(delivery: DataFrame, store: TableStore) -> DataFrame:
+    anonymous = delivery.where(F.isnull("transaction_id")).withColumn("identity", digest(*TRANSACTION_COLUMNS))
+    if QUARANTINED not in store:
+        return anonymous
+    unseen = store.unseen(QUARANTINED, anonymous.select("identity").distinct(), "identity")
+    return lookup_join(anonymous, unseen, ["identity"], "left_semi")
+
+
 def append_delivery(delivery: DataFrame, store: TableStore, rules: CafeRules = DEFAULT_RULES) -> DataFrame:
     """Append one order per transaction id that the store doesn't have; return those of this delivery."""
-    spark = store.spark
-    fingerprint, highest_id = in_parallel(
-        spark, lambda: checksum(delivery), lambda: store.read(ORDERS).agg(F.max("id")).first()[0]
-    )
+    fingerprint, highest_id = in_parallel(store.spark, lambda: checksum(delivery), lambda: _highest_id(store))
     name = f"delivery-{fingerprint}"
     if not store.has_applied(name):
         orders = store.unseen(APPENDED, _one_order_per_transaction(delivery, rules), "transaction_id")
-        anonymous = delivery.where(F.isnull("transaction_id"))
-        if QUARANTINED in store:
-            held_back = store.read(QUARANTINED).select(*TRANSACTION_COLUMNS).distinct()
-            anonymous = lookup_join(anonymous, held_back, TRANSACTION_COLUMNS, "left_anti")
+        anonymous = _new_anonymous_rows(delivery, store).withColumn("delivery", F.lit(name))
         numbered = number_rows(orders, ["transaction_date", "transaction_id"], "id")
-        numbered = numbered.withColumns({"id": F.col("id") + (highest_id or 0), "delivery": F.lit(name)})
+        numbered = numbered.withColumns({"id": F.col("id") + highest_id, "delivery": F.lit(name)})
+        record = numbered.select("id", "transaction_id", "transaction_date", "delivery")
         with store.transaction(name):
             in_parallel(
-                spark,
+                store.spark,
                 lambda: store.append(ORDERS, numbered.select("id", *ORDER_COLUMNS)),
-                lambda: store.append(APPENDED, numbered.select("id", "transaction_id", "transaction_date", "delivery")),
-                lambda: store.append(QUARANTINED, anonymous.withColumn("delivery", F.lit(name))),
+                lambda: store.append(APPENDED, record, order="transaction_id"),
+                lambda: store.append(QUARANTINED, anonymous, order="identity"),
+                lambda: store.replace(HIGHEST_ID, numbered.agg(F.greatest(F.max("id"), F.lit(highest_id)).alias("id"))),
             )
     return store.read(APPENDED).where(F.col("delivery") == name).drop("delivery")
 
@@ -105,13 +116,15 @@ def _accept_changes(corrections: DataFrame, store: TableStore) -> _Changes:
     """
     valid = corrections.where(is_valid_change())
     winners = valid.groupBy(F.col("order_id").alias("id")).agg(F.max(change_record(*ORDER_COLUMNS)).alias("change"))
-    invalid = store.unseen(QUARANTINED, corrections.where(~is_valid_change()).distinct(), "change_id")
+    invalid = corrections.where(~is_valid_change()).distinct()
     moment = F.struct("change.changed_at", "change.change_id")
     if APPLIED_CHANGES in store:
         winners = materialize(winners)
         known = winners.join(store.read_matching(APPLIED_CHANGES, winners, "id"), "id", "left")
         winners = known.where(F.isnull("applied") | (moment > F.col("applied"))).drop("applied")
-    winners, _ = in_parallel(store.spark, lambda: materialize(winners), lambda: store.append(QUARANTINED, invalid))
+    winners, _ = in_parallel(
+        store.spark, lambda: materialize(winners), lambda: store.append_unseen(QUARANTINED, invalid, "change_id")
+    )
     store.upsert(APPLIED_CHANGES, winners.select("id", moment.alias("applied")), ["id"])
     upserts = winners.where(~F.col("change.deletes")).select("id", *[f"change.{name}" for name in ORDER_COLUMNS])
     return _Changes(as_join_side(winners.select("id")), upserts)

@@ -79,7 +79,7 @@ def upsert_vacancies(batch: DataFrame, store: TableStore) -> None:
 
     with store.transaction():
         record = batch.select("posting_id", F.lit(store.version).alias("batch"))
-        in_parallel(store.spark, merge_vacancies, lambda: store.append(LOADED, record))
+        in_parallel(store.spark, merge_vacancies, lambda: store.append(LOADED, record, order="posting_id"))
 
 
 def _in_load_order(postings: DataFrame, batches: int) -> list[DataFrame]:

@@ -45,7 +45,7 @@ class Location:
             raise OSError(f"could not rename {self} to {target}")
 
     def delete(self) -> None:
-        """Remove the folder with all it holds. Only for scratch folders that this run has created."""
+        """Remove the folder with all it holds. Only for folders that this run has created."""
         self._files.delete(self._path, True)
 
     def read_text(self) -> str:

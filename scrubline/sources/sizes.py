@@ -1,7 +1,6 @@
 """Measuring a table before it is broadcast."""
 
-import operator
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +10,18 @@ BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 
 
+def _total(sizes: Sequence[Column]) -> Column:
+    """Added in halves, because Spark gives up on resolving a chain of about a hundred."""
+    return sizes[0].cast("long") if len(sizes) == 1 else _total(sizes[::2]) + _total(sizes[1::2])
+
+
 def _cell_bytes(cell: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType | BinaryType):
         return F.coalesce(F.octet_length(cell), F.lit(0)) + 8
     if isinstance(data_type, AtomicType):
         return F.lit(8)
     if isinstance(data_type, StructType):
-        return reduce(operator.add, (_cell_bytes(cell[field.name], field.dataType) for field in data_type), F.lit(16))
+        return _total([F.lit(16), *(_cell_bytes(cell[field.name], field.dataType) for field in data_type)])
     if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
         return F.coalesce(F.array_size(cell), F.lit(0)) * 8 + 8
     return _cell_bytes(F.to_json(cell), StringType())
@@ -26,7 +30,7 @@ def _cell_bytes(cell: Column, data_type: DataType) -> Column:
 def measured_bytes(rows: DataFrame) -> int:
     """The rows' size once decoded, found by scanning them. File sizes can understate it a hundredfold."""
     cells = [_cell_bytes(F.col(field.name), field.dataType) for field in rows.schema]
-    return rows.agg(F.sum(reduce(operator.add, cells, F.lit(_ROW_OVERHEAD_BYTES).cast("long")))).first()[0] or 0
+    return rows.agg(F.sum(_total([F.lit(_ROW_OVERHEAD_BYTES), *cells]))).first()[0] or 0
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -37,12 +41,3 @@ def fits_broadcast(stored: DataFrame) -> bool:
 def as_join_side(stored: DataFrame) -> DataFrame:
     """A written table, marked to be broadcast if it fits and to be joined by a shuffle if not."""
     return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
-
-
-def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """As much of a large table as a join with a written batch needs.
-
-    If the batch's keys fit a broadcast, only the rows with those keys are left to be shuffled.
-    """
-    keys = batch.select(key)
-    return table.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else table

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scrubline.sources.files import Location
+from scrubline.sources.keyed import narrowed, write_by_key
 from scrubline.sources.scratch import materialize
-from scrubline.sources.sizes import as_join_side, narrowed
 from scrubline.sources.writers import write_split
 
 # So many folders of one generation are merged into one of the next. However long a stream runs, a
@@ -30,12 +30,16 @@ _log = logging.getLogger(__name__)
 
 
 class _Table(NamedTuple):
-    """A table's entry in a commit. If it has a ``key``, rows in later folders replace those in earlier ones."""
+    """A table's entry in a commit. If it has a ``key``, rows in later folders replace those in earlier ones.
+
+    Its files are sorted by ``order``, the column that batches look rows up by.
+    """
 
     schema: dict
     folders: Sequence[str] = ()
     key: Sequence[str] = ()
     writes: int = 0
+    order: str | None = None
 
 
 class TableStore:
@@ -45,6 +49,7 @@ class TableStore:
         self.spark = spark
         self.root = root
         self._commits = Location(spark, f"{root}/_commits")
+        self._made_here: set[str] = set()
         self._load_latest_commit()
 
     def __contains__(self, table: str) -> bool:
@@ -68,9 +73,9 @@ class TableStore:
         return oldest.join(later, "_key", "left_anti").unionByName(_latest_by_key(later)).drop("_key", "_version")
 
     def read_matching(self, table: str, rows: DataFrame, column: str) -> DataFrame:
-        """The current rows of an upserted table that share ``column``, a part of its key, with any of ``rows``."""
-        entry, wanted = self._tables[table], as_join_side(materialize(rows.select(column).distinct()))
-        touched = self._scan(entry, entry.folders).join(wanted, column, "left_semi")
+        """The current rows of an upserted table that share ``column``, the first of its key, with written ``rows``."""
+        entry = self._tables[table]
+        touched = narrowed(self._scan(entry, entry.folders), rows, column)
         return (touched if len(entry.folders) == 1 else _latest_by_key(touched)).drop("_key", "_version")
 
     def with_stored(self, table: str, rows: DataFrame, column: str) -> DataFrame:
@@ -85,7 +90,24 @@ class TableStore:
         if table not in self:
             return rows
         rows = materialize(rows)
-        return rows.join(narrowed(self.read(table), rows, key), key, "left_anti").select(*rows.columns)
+        seen = narrowed(self.read(table).select(key), rows, key)
+        return rows.join(seen, key, "left_anti").select(*rows.columns)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions and stopped transactions, which no table lists now."""
+        listed = {folder.partition("/part=")[0] for table in self._tables for folder in self.folders(table)}
+        tables = [f"{self.root}/{table}" for table in self._tables]
+        found = [f"{table}/{name}" for table in tables for name in Location(self.spark, table).children()]
+        return [folder for folder in found if folder not in listed]
+
+    def remove_superseded(self) -> None:
+        """Delete those superseded folders that this very object wrote. Call it between transactions.
+
+        DataFrames that were read from earlier versions stop working.
+        """
+        for folder in self._made_here.intersection(self.superseded_folders()):
+            Location(self.spark, folder).delete()
+            self._made_here.remove(folder)
 
     @contextmanager
     def transaction(self, source: str | None = None, batch: int = 0) -> Iterator[None]:
@@ -114,19 +136,23 @@ class TableStore:
 
         Each task writes the rows that it holds, so a part may be of any size.
         """
-        folder = self._write(table, rows.withColumn("part", part), ["part"])
+        folder = self._write(table, rows.withColumn("part", part), partition_by=["part"])
         names = Location(self.spark, f"{self.root}/{folder}").children()
         written = [f"{folder}/{name}" for name in names if name.startswith("part=")]
         entry = self._entry(table, rows)
         kept = [old for old in entry.folders if _part_of(old) not in parts]
         self._tables[table] = entry._replace(folders=kept + written)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add the rows, and return them as written."""
-        entry, folder = self._entry(table, rows), self._write(table, rows)
+    def append(self, table: str, rows: DataFrame, order: str | None = None) -> DataFrame:
+        """Add the rows, and return them as written. ``order`` is the key that :meth:`unseen` will be asked for."""
+        entry, folder = self._entry(table, rows)._replace(order=order), self._write(table, rows, order)
         self._add_folder(table, entry, folder)
         return self._scan(entry, [folder])
 
+    def append_unseen(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """Add the :meth:`unseen` rows, and return them as written."""
+        return self.append(table, self.unseen(table, rows, key), order=key)
+
     def append_split(self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]) -> None:
         """In one pass, add each row to the table named by its ``destination``, which shows its own ``columns``."""
         root, draft = Location(self.spark, self.root), self._new_folder("_drafts")
@@ -139,8 +165,8 @@ class TableStore:
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Put the rows in place of all stored rows with the same key, writing only the new ones."""
-        entry = self._entry(table, rows)._replace(key=key)
-        self._add_folder(table, entry, self._write(table, rows.withColumn("_version", F.lit(entry.writes))))
+        entry = self._entry(table, rows)._replace(key=key, order=key[0])
+        self._add_folder(table, entry, self._write(table, rows.withColumn("_version", F.lit(entry.writes)), key[0]))
 
     def _load_latest_commit(self) -> None:
         records = [name for name in self._commits.children() if name.endswith(".json")]
@@ -153,11 +179,16 @@ class TableStore:
         return self._tables.get(table, _Table(rows.schema.jsonValue()))
 
     def _new_folder(self, table: str) -> str:
-        return f"{table}/v{self.version}-{uuid4().hex}"
+        folder = f"{table}/v{self.version}-{uuid4().hex}"
+        self._made_here.add(f"{self.root}/{folder}")
+        return folder
 
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, table: str, rows: DataFrame, order: str | None = None, partition_by: Sequence[str] = ()) -> str:
         folder = self._new_folder(table)
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        if order:
+            write_by_key(rows, f"{self.root}/{folder}", order)
+        else:
+            rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         return folder
 
     def _add_folder(self, table: str, entry: _Table, folder: str) -> None:
@@ -165,7 +196,8 @@ class TableStore:
         while count % FOLDERS_PER_MERGE == 0:
             youngest = self._scan(entry, folders[-FOLDERS_PER_MERGE:])
             merged = _latest_by_key(youngest).drop("_key") if entry.key else youngest
-            folders[-FOLDERS_PER_MERGE:] = [self._write(table, merged)]
+            in_ranges = merged.repartitionByRange(entry.order) if entry.order else merged
+            folders[-FOLDERS_PER_MERGE:] = [self._write(table, in_ranges, entry.order)]
             count //= FOLDERS_PER_MERGE
         self._tables[table] = entry._replace(folders=folders, writes=entry.writes + 1)
 

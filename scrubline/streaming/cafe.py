@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scrubline.functions.choices import first_match
 from scrubline.functions.dates import outside_month, to_date
+from scrubline.functions.hashing import digest
 from scrubline.functions.numbers import money_sum
 from scrubline.operators.totals import totals_by_month
 from scrubline.plans.cafe.cleaning import CLEANED_COLUMNS, repair_transactions
@@ -15,7 +16,6 @@ from scrubline.session import in_parallel
 from scrubline.sources.readers import load
 from scrubline.sources.schemas import TRANSACTION_COLUMNS
 from scrubline.sources.scratch import output_folder
-from scrubline.sources.sizes import narrowed
 from scrubline.sources.store import TableStore
 from scrubline.streaming.runner import UNTIL_CAUGHT_UP, Pace, apply_batches, arriving, run_query, upsert_aggregates
 
@@ -23,6 +23,7 @@ SEEN = "seen"
 MONTHLY_REVENUE = "monthly_revenue"
 FILE_AUDIT = "file_audit"
 ORDER_STATES = "order_states"
+PUBLISHED_TOTALS = "published_totals"
 QUARANTINED = "quarantined"
 
 
@@ -55,8 +56,9 @@ def stream_cafe_monthly_revenue(
 
     def add_to_months(batch: DataFrame) -> None:
         dated = batch.where(outside_month(to_date("transaction_date"), rules.fallback_date))
-        distinct = dated.distinct().select(F.struct(*TRANSACTION_COLUMNS).alias("row"))
-        new = store.append(SEEN, store.unseen(SEEN, distinct, "row")).select("row.*")
+        # With the day first, a batch looks only into the stored days that it has rows of.
+        identity = F.concat(F.trim("transaction_date").cast("binary"), digest(*TRANSACTION_COLUMNS))
+        new = store.append_unseen(SEEN, dated.distinct().withColumn("identity", identity), "identity")
         additions = totals_by_month(
             repair_transactions(new, rules).withColumn("day", to_date("transaction_date")),
             "day",
@@ -99,19 +101,24 @@ def stream_csv_file_audit(
 def stream_order_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep each corrected order's current state beside its published total, despite late or repeated changes."""
+    """Keep each corrected order's current state beside its published total, despite late or repeated changes.
+
+    The ledger is taken as fixed. Its totals are copied once in id order, so that a batch can look its orders up.
+    """
     store = TableStore(spark, f"{output_folder(spark, output_dir)}/live_order_states")
     published = load(spark, data_dir, "cafe_ledger").select(
         F.col("id").alias("order_id"), F.col("total_spent").alias("ledger_total"), F.lit(True).alias("in_ledger")
     )
 
     def update_orders(batch: DataFrame) -> None:
-        new = store.append(SEEN, store.unseen(SEEN, batch.distinct(), "change_id"))
+        if PUBLISHED_TOTALS not in store:
+            store.upsert(PUBLISHED_TOTALS, published.repartitionByRange("order_id"), ["order_id"])
+        new = store.append_unseen(SEEN, batch.distinct(), "change_id")
         by_order = new.where(is_valid_change()).groupBy("order_id")
         additions = by_order.agg(F.count("*").alias("changes"), F.max(change_record("total_spent")).alias("winner"))
         orders = store.with_stored(ORDER_STATES, additions, "order_id").groupBy("order_id")
         states = orders.agg(F.sum("changes").alias("changes"), F.max("winner").alias("winner"))
-        beside_ledger = states.join(narrowed(published, new, "order_id"), "order_id", "left")
+        beside_ledger = states.join(store.read_matching(PUBLISHED_TOTALS, new, "order_id"), "order_id", "left")
         in_parallel(
             spark,
             lambda: store.upsert(ORDER_STATES, beside_ledger, ["order_id"]),

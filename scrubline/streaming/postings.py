@@ -54,7 +54,7 @@ def upsert_cleaned_postings(batch: DataFrame, store: TableStore, rules: PostingR
         arrived = materialize(arrived)
         known = materialize(store.read_matching(CLEANED, arrived, "job").select(*arrived.columns, "listed"))
         changes = materialize(_settled(arrived.union(known.drop("listed"))).subtract(known))
-        texts = texts.union(store.read_matching(CLEANED, changes, "advert").select(*texts.columns))
+        texts = texts.union(store.read_matching(CLEANED, changes, "job").select(*texts.columns))
     else:
         changes = _settled(arrived)
     # A posting that was delivered again brings its text twice.
@@ -90,7 +90,7 @@ def stream_postings_dedupe(
     def append_new_adverts(batch: DataFrame) -> None:
         by_advert = batch.groupBy(digest(*map(fold, POSTING_TEXT_COLUMNS)).alias("advert"))
         firsts = by_advert.agg(F.min_by(F.struct("*"), "posting_id").alias("posting")).select("advert", "posting.*")
-        store.append(ADVERTS, store.unseen(ADVERTS, firsts, "advert"))
+        store.append_unseen(ADVERTS, firsts, "advert")
 
     apply_batches(arriving(spark, data_dir, "job_postings", pace), store, append_new_adverts, pace)
     return store.read(ADVERTS).select(

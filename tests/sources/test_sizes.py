@@ -15,5 +15,3 @@ def test_a_side_is_broadcast_only_while_it_fits(spark, monkeypatch):
     table, few, many = spark.range(500), spark.range(10), spark.range(100)
     assert "BroadcastHashJoin" in final_plan(table.join(sizes.as_join_side(few), "id"))
     assert "Broadcast" not in final_plan(table.join(sizes.as_join_side(many), "id"))
-    assert sizes.narrowed(table, few, "id").count() == 10
-    assert sizes.narrowed(table, many, "id") is table

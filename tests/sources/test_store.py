@@ -65,3 +65,18 @@ def test_replacing_parts_leaves_the_others_files_alone(spark, output_dir):
         store.replace_parts("orders", frame(spark, [("feb", 4)], schema), F.col("month"), ["feb", "mar"])
     assert rows_of(store.read("orders")) == [("feb", 4), ("jan", 1)]
     assert store.read("orders", ["jan"]).inputFiles() == january
+
+
+def test_a_store_removes_only_the_superseded_folders_that_it_wrote_itself(spark, output_dir):
+    earlier_run = TableStore(spark, output_dir)
+    with earlier_run.transaction():
+        earlier_run.replace("orders", spark.range(1))
+    store = TableStore(spark, output_dir)
+    for size in (2, 3):
+        with store.transaction():
+            store.replace("orders", spark.range(size))
+            store.replace_parts("parts", spark.range(size, 4), F.col("id"), [str(size)])
+    assert len(store.superseded_folders()) == 2
+    store.remove_superseded()
+    assert store.superseded_folders() == earlier_run.folders("orders")
+    assert store.read("orders").count() == 3 and rows_of(store.read("parts")) == [(2,), (3,)]

@@ -1,67 +1,75 @@
-"""Naive Bayes text classifiers. They are learned from counts, so they need no iterations and reruns agree."""
+"""Naive Bayes text classifiers, learned from counts and applied by joins.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+A model is a table with one row per token and class that occur together, so it keeps every token and
+every class however many there are. It needs no iterations, and reruns agree.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubline.operators.joins import Lookup, lookup_join
-from scrubline.plans.learning.training import MAX_TOKENS
+from scrubline.sources.scratch import materialize
 
-# A token is kept if its G statistic is this many times what chance alone would give.
-_SIGNIFICANCE = 2.5
+# A token's counts are trusted once they differ between classes about this many times as much as by chance,
+# and even then the classes' shares among all examples count so many times more.
+_SIGNIFICANCE, _CAUTION = 3.5, 4
 # The words of a text aren't independent, so its evidence counts only as this share of their sum.
-_EVIDENCE_SHARE = 0.4
+_EVIDENCE_SHARE = 0.25
 _SMOOTHING = 0.1
 
 
-def _telling_tokens(examples: DataFrame, class_sizes: list[int]) -> list[str]:
-    """The tokens whose frequency differs most between the classes, which ``label`` numbers from 0."""
-    uses = examples.select("label", F.explode(F.array_distinct("tokens")).alias("token"))
-    count, share = F.col("count"), F.get(F.lit([size / sum(class_sizes) for size in class_sizes]), "label")
-    statistic = 2 * (F.sum(count * F.log(count / share)) - F.sum(count) * F.log(F.sum(count)))
-    tokens = uses.groupBy("token", "label").count().groupBy("token").agg(F.round(statistic, 6).alias("statistic"))
-    telling = tokens.where(F.col("statistic") > _SIGNIFICANCE * (len(class_sizes) - 1))
-    return [row.token for row in telling.orderBy(F.desc("statistic"), "token").limit(MAX_TOKENS).collect()]
-
-
-def fit_token_classifier(train: DataFrame, target: str, class_sizes: dict[str, int]) -> PipelineModel:
-    """A model that reads ``tokens`` and adds the ``predicted`` class; see :func:`confidence`."""
-    label = (F.array_position(F.lit(list(class_sizes)), F.col(target)) - 1).cast("int")
-    examples = train.withColumn("label", label).where(F.col("label") >= 0)
-    vocabulary = _telling_tokens(examples, list(class_sizes.values()))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features")
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(class_sizes))
-    return PipelineModel([vectorizer, NaiveBayes().fit(vectorizer.transform(examples)), names])
+def fit_token_classifier(train: DataFrame) -> DataFrame:
+    """From examples with ``tokens`` and a ``label`` to a model: the ``weight`` of each token for each class.
 
+    Each row also has its class's ``prior``. The row without a token names the most frequent class.
+    """
+    count, prior, of_token = F.col("count"), F.col("prior"), Window.partitionBy("token")
+    priors = Lookup(train.groupBy("label").agg((F.count("*") / max(train.count(), 1)).alias("prior")), ["label"])
+    uses = train.select("label", F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token", "label").count()
+    total = F.sum(count).over(of_token)
+    # By chance alone, Pearson's statistic averages one less than the number of classes, however rare the token.
+    unevenness = (F.sum(count * count / prior).over(of_token) / total - total) / max(priors.table.count() - 1, 1)
+    telling = (unevenness / _SIGNIFICANCE) ** 4
+    weight = F.log1p(count / prior * telling / (total + _CAUTION * telling))
+    model = priors.join(uses).select("token", "label", F.round(weight, 9).alias("weight"), prior)
+    commonest = priors.table.orderBy(F.desc(prior), "label").limit(1).withColumn("weight", F.lit(0.0))
+    return model.unionByName(commonest, allowMissingColumns=True)
 
-def confidence() -> Column:
-    """The probability of the class that a token classifier predicted, tempered because it is far too sure."""
-    scores = F.sort_array(vector_to_array(F.col("rawPrediction")), asc=False)
-
-    def odds_in_all(ranked: Column) -> Column:
-        return F.aggregate(ranked, F.lit(0.0), lambda odds, score: odds + F.exp((score - ranked[0]) * _EVIDENCE_SHARE))
 
-    return 1 / F.transform(F.array(scores), odds_in_all)[0]
+def classify_tokens(texts: DataFrame, key: str, model: DataFrame) -> DataFrame:
+    """Per ``key``, the ``predicted`` class of its ``tokens`` and that class's probability as ``confidence``."""
+    uses = texts.select(key, F.explode(F.array_append("tokens", F.lit(None).cast("string"))).alias("token"))
+    by_class = Lookup(model, ["token"], stored=True).join(uses, how="inner").groupBy(key, "label", "prior")
+    scores = by_class.agg(F.round(F.log("prior") + _EVIDENCE_SHARE * F.sum("weight"), 6).alias("score"))
+    ranked = scores.withColumn("top", F.max("score").over(Window.partitionBy(key))).groupBy(key, "top")
+    # The classes that share no token with a text have no row here, and keep their prior.
+    unmatched = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.col("top"))
+    confidence = F.round(1 / (F.sum(F.exp(F.col("score") - F.col("top"))) + unmatched), 6)
+    best = F.min(F.when(F.col("score") == F.col("top"), F.col("label")))
+    return ranked.agg(best.alias("predicted"), confidence.alias("confidence")).drop("top")
 
 
-def classify_by_words(wording: DataFrame, labels: DataFrame, key: str, classes: list[str]) -> DataFrame:
+def classify_by_words(wording: DataFrame, labels: DataFrame, key: str) -> DataFrame:
     """The ``predicted`` class of each document that shares a word with the labelled ones.
 
     ``wording`` has a ``word`` and its ``weight`` per document ``key``; ``labels`` gives some
     documents a ``label``. Kept as rows, a document such as all of a company's adverts never has to
-    fit into a vector. It goes to the class whose rivals' words fit it worst (complement naive
-    Bayes, Rennie et al., 2003), which doesn't favour large classes.
+    fit into a vector. Of the classes that share a word with it, it goes to the one whose rivals' words
+    fit it worst (complement naive Bayes, Rennie et al., 2003), which doesn't favour large classes.
     """
-    rivals = [f"rivals_{number}" for number in range(len(classes))]
-    outside = [F.sum(F.when(F.col("label") != name, F.col("weight")).otherwise(0)) + _SMOOTHING for name in classes]
-    by_word = lookup_join(wording, labels, [key], "inner").groupBy("word")
-    model = Lookup(by_word.agg(*outside).toDF("word", *rivals), ["word"])
-    totals = model.table.agg(*[F.sum(name).alias(name) for name in rivals]).first()
+    mass, weight = F.col("mass"), F.col("weight")
+    labelled = lookup_join(wording, labels, [key], "inner")
+    masses = labelled.groupBy("word", "label").agg(F.sum(weight).alias("mass"))
+    masses = materialize(masses.withColumn("word_mass", F.sum(mass).over(Window.partitionBy("word")) + _SMOOTHING))
+    all_mass = masses.agg(F.sum(mass) + _SMOOTHING * F.count_distinct("word")).scalar()
+    # How the logarithm of the rivals' counts falls, for one word and for all, once a class is left out of them.
+    by_word = masses.select("word", "label", F.log1p(-mass / F.col("word_mass")).alias("word_fall"))
+    by_class = masses.groupBy("label").agg(F.sum(mass).alias("mass"))
+    by_class = by_class.select("label", F.log1p(-mass / all_mass).alias("total_fall"))
 
-    fits = [F.round(F.sum(F.col("weight") * F.log(F.col(name) / totals[name])), 6) for name in rivals]
-    scores = model.join(wording, how="inner").groupBy(key).agg(F.array(*fits).alias("fits"))
-    worst_fit = F.array_position("fits", F.array_min("fits")).cast("int")
-    return scores.select(key, F.element_at(F.lit(classes), worst_fit).alias("predicted"))
+    matched = Lookup(by_word, ["word"], stored=True).join(wording, how="inner")
+    falls = matched.groupBy(key, "label").agg(F.sum(weight * F.col("word_fall")).alias("fall"))
+    known = lookup_join(wording, masses.select("word").distinct(), ["word"], "left_semi")
+    sized = lookup_join(falls, by_class, ["label"]).join(known.groupBy(key).agg(F.sum(weight).alias("length")), key)
+    rivals_fit = F.round(F.col("fall") - F.col("length") * F.col("total_fall"), 6)
+    return sized.groupBy(key).agg(F.min(F.struct(rivals_fit, "label"))["label"].alias("predicted"))

@@ -55,8 +55,7 @@ def _first_probabilities(counted: DataFrame, training_orders: int) -> DataFrame:
     if not training_orders:
         return counted.select(*SITUATION, F.lit(0.5).alias("first_probability")).distinct()
     tokens = F.array(*[F.concat_ws(":", "pair", F.lit(name), name) for name in SITUATION])
-    train = in_subset(counted, TRAIN).withColumn("tokens", tokens)
-    vectorizer = training.fit_vectorizer(train, weight=F.col("count"))
+    featured = training.with_features(counted.withColumn("tokens", tokens))
     regression = LogisticRegression(
         family="binomial",
         weightCol="count",
@@ -65,10 +64,12 @@ def _first_probabilities(counted: DataFrame, training_orders: int) -> DataFrame:
         standardization=False,
         tol=1e-4,
     )
-    situations = vectorizer.transform(counted.select(*SITUATION).distinct().withColumn("tokens", tokens))
-    scored = regression.fit(vectorizer.transform(train)).transform(situations)
-    probability = _never_certain(vector_to_array(F.col("probability"))[1])
-    return scored.select(*SITUATION, probability.alias("first_probability"))
+    fitted = regression.fit(in_subset(featured, TRAIN)).transform(featured)
+    scored = materialize(fitted.select(*counted.columns, vector_to_array(F.col("rawPrediction"))[1].alias("score")))
+    chance, orders = 1 / (1 + F.exp(-F.col("score"))), F.col("count")
+    slope, curvature = orders * (F.col("label") - chance), orders * chance * (1 - chance)
+    refined = training.with_token_effects(scored, SITUATION, tokens, slope, curvature, penalty=1)
+    return refined.groupBy(*SITUATION).agg(_never_certain(F.max(chance)).alias("first_probability"))
 
 
 def ledger_learn_ambiguous_item(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,5 @@
 """Learning a posting's role and salary, and a company's sector, from those that have one."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,18 +7,17 @@ from pyspark.sql import functions as F
 from scrubline.functions.choices import commonest
 from scrubline.functions.text import fold, without_placeholders, words
 from scrubline.plans.learning import training
-from scrubline.plans.learning.bayes import classify_by_words, confidence, fit_token_classifier
-from scrubline.plans.learning.training import MAX_CLASSES, TRAIN, in_subset, subset, tagged
+from scrubline.plans.learning.bayes import classify_by_words, classify_tokens, fit_token_classifier
+from scrubline.plans.learning.training import TRAIN, in_subset, subset, tagged
 from scrubline.plans.postings.fields import company_key, has_plausible_salary, salary_range_columns, with_company
 from scrubline.plans.postings.rules import ABSENT
 from scrubline.plans.postings.tagging import latest_reviews
 from scrubline.session import in_parallel
 from scrubline.sources.readers import load, load_spread
 from scrubline.sources.scratch import materialize, output_folder
-from scrubline.sources.writers import publishing
+from scrubline.sources.writers import write_table
 
 TITLE_WEIGHT = 3
-SALARY_FEATURES = 1000
 
 
 def _with_role_tokens(postings: DataFrame) -> DataFrame:
@@ -28,55 +26,49 @@ def _with_role_tokens(postings: DataFrame) -> DataFrame:
     return postings.withColumn("tokens", tokens)
 
 
-def predict_roles(postings: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``predicted_role`` and ``confidence`` by a saved role model; both are null without one."""
-    if model is None:
-        unknown = F.lit(None)
-        return postings.withColumns({"predicted_role": unknown.cast("string"), "confidence": unknown.cast("double")})
-    scored = model.transform(_with_role_tokens(postings)).withColumnRenamed("predicted", "predicted_role")
-    return scored.select(*postings.columns, "predicted_role", confidence().alias("confidence"))
+def predict_roles(postings: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted_role`` and ``confidence`` by a saved role model; both are null if that is empty."""
+    predictions = classify_tokens(_with_role_tokens(postings), "posting_id", model)
+    return postings.join(predictions.withColumnRenamed("predicted", "predicted_role"), "posting_id", "left")
 
 
 def postings_learn_role(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn roles from the hand-labelled postings, and label all, including titles that keywords misread.
 
-    The model is saved as ``models/role/model`` for :func:`predict_roles`.
+    The model is saved as the table ``models/role/model`` for :func:`predict_roles`.
     """
     folder = f"{output_folder(spark, output_dir)}/models/role"
     postings = load_spread(spark, data_dir, "job_postings")
     verdicts = latest_reviews(load(spark, data_dir, "posting_reviews"))
     split = subset("posting_id", F.isnotnull("reviewed_role"), "unlabelled")
     examples = _with_role_tokens(postings.join(in_subset(verdicts.select("*", split), TRAIN), "posting_id"))
-    train = materialize(examples.select("reviewed_role", "tokens"))
-    roles = training.most_common(train, F.col("reviewed_role"), MAX_CLASSES)
-    model = fit_token_classifier(train, "reviewed_role", roles) if roles else None
-
-    def save_model() -> None:
-        if model:
-            with publishing(spark, f"{folder}/model", replace=True) as draft:
-                model.save(draft)
-
-    def label_postings() -> DataFrame:
-        predictions = predict_roles(postings, model).join(verdicts, "posting_id", "left")
-        scored = materialize(predictions.select("posting_id", split, "reviewed_role", "predicted_role", "confidence"))
-        training.record_accuracy(scored, folder, "reviewed_role", "predicted_role", roles)
-        return scored
-
-    return in_parallel(spark, label_postings, save_model)[0]
+    train = materialize(examples.select(F.col("reviewed_role").alias("label"), "tokens"))
+    model = write_table(fit_token_classifier(train), f"{folder}/model", replace=True)
+    predictions = predict_roles(postings, model).join(verdicts, "posting_id", "left")
+    scored = materialize(predictions.select("posting_id", split, "reviewed_role", "predicted_role", "confidence"))
+    training.record_accuracy(scored, folder, "reviewed_role", "predicted_role", training.majority_class(train))
+    return scored
 
 
 def _salary_tokens() -> Column:
-    labels = {name: fold(name) for name in ("size", "type_of_ownership", "industry", "sector", "revenue")}
-    labels["company"] = company_key()
-    facts = F.array(*[F.concat_ws(":", F.lit(name), label) for name, label in labels.items()])
+    names = ("size", "type_of_ownership", "industry", "sector", "revenue")
+    facts = F.array(*[F.concat_ws(":", F.lit(name), fold(name)) for name in names])
     return F.concat(facts, *[tagged(name, F.array_distinct(words(name))) for name in ("job_title", "location")])
 
 
-def postings_learn_salary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate every posting's salary from its title, place and company, to replace absent or implausible ones.
+def _with_log_salary(rows: DataFrame, examples: int) -> DataFrame:
+    """Add the estimate as ``score``: a ridge regression, refined by an effect of each token and each company."""
+    ridge = LinearRegression(solver="normal", regParam=1 / examples, standardization=False, predictionCol="score")
+    featured = training.with_features(rows.withColumn("label", F.log("stated_salary")))
+    scored = materialize(ridge.fit(in_subset(featured, TRAIN)).transform(featured).select(*rows.columns, "score"))
+    residual = F.log("stated_salary") - F.col("score")
+    for tokens in (F.col("tokens"), F.array("company")):
+        scored = training.with_token_effects(scored, ["posting_id"], tokens, residual, F.lit(1), penalty=2)
+    return scored
 
-    The model is a ridge regression of the logarithm, solved from one pass over the training rows.
-    """
+
+def postings_learn_salary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Estimate every posting's salary from its title, place and company, to replace absent or implausible ones."""
     stated, midpoint = F.col("stated_salary"), (F.col("min_salary") + F.col("max_salary")) / 2
     postings = (
         load(spark, data_dir, "job_postings")
@@ -84,20 +76,15 @@ def postings_learn_salary(spark: SparkSession, data_dir: str, output_dir: str |
         .withColumns({"stated_salary": F.when(has_plausible_salary(), midpoint), "tokens": _salary_tokens()})
     )
     split = subset("posting_id", stated.isNotNull(), "impute")
-    rows = materialize(postings.select("posting_id", split, stated, "tokens"))
+    rows = materialize(postings.select("posting_id", split, stated, "tokens", company_key().alias("company")))
 
-    train = in_subset(rows, TRAIN)
-    summary = train.agg(F.count("*"), F.min(stated), F.percentile_approx(stated, 0.5), F.max(stated))
-    (examples, lowest, median, highest), vectorizer = in_parallel(
-        spark, summary.first, lambda: training.fit_vectorizer(train, SALARY_FEATURES)
-    )
+    summary = in_subset(rows, TRAIN).agg(F.count("*"), F.min(stated), F.percentile_approx(stated, 0.5), F.max(stated))
+    examples, lowest, median, highest = summary.first()
     if lowest == highest:
         predicted = F.lit(lowest).cast("double")
     else:
-        ridge = LinearRegression(solver="normal", regParam=0.5 / examples, standardization=False)
-        model = ridge.fit(vectorizer.transform(train.withColumn("label", F.log(stated))))
-        rows = model.transform(vectorizer.transform(rows))
-        predicted = F.greatest(F.lit(lowest), F.least(F.lit(highest), F.round(F.exp("prediction"), 2)))
+        rows = _with_log_salary(rows, examples)
+        predicted = F.greatest(F.lit(lowest), F.least(F.lit(highest), F.round(F.exp("score"), 2)))
 
     scored = rows.select("posting_id", "subset", stated, predicted.alias("predicted_salary"))
     errors = {"mean_error": F.abs(F.col("predicted_salary") - stated), "baseline_error": F.abs(stated - median)}
@@ -125,12 +112,10 @@ def postings_learn_sector(spark: SparkSession, data_dir: str, output_dir: str |
         lambda: materialize(uses.groupBy("company", "word").agg(F.log1p(F.count("*")).alias("weight"))),
     )
     train = in_subset(companies, TRAIN).select("company", F.col("stated_sector").alias("label"))
-    sectors = list(training.most_common(train, F.col("label"), MAX_CLASSES))
-    predicted = F.lit(None).cast("string")
-    if sectors:
-        companies = companies.join(classify_by_words(wording, train, "company", sectors), "company", "left")
-        predicted = F.coalesce("predicted", F.lit(sectors[0]))
+    majority = training.majority_class(train)
+    companies = companies.join(classify_by_words(wording, train, "company"), "company", "left")
+    predicted = F.coalesce("predicted", F.lit(majority))
     scored = materialize(companies.select("company", "subset", "stated_sector", predicted.alias("predicted_sector")))
     folder = f"{output_folder(spark, output_dir)}/models/sector"
-    training.record_accuracy(scored, folder, "stated_sector", "predicted_sector", sectors)
+    training.record_accuracy(scored, folder, "stated_sector", "predicted_sector", majority)
     return scored

@@ -1,19 +1,19 @@
 """What the learned imputations share: the hold-out split, token features and the validation record."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.functions.choices import first_match
+from scrubline.functions.choices import commonest, first_match
+from scrubline.operators.joins import lookup_join
+from scrubline.sources.scratch import materialize
 from scrubline.sources.writers import write_table
 
 TRAIN, TEST = "train", "test"
 
-# The sizes of the models, which must not grow with the data.
-MAX_TOKENS = 30_000
-MAX_CLASSES = 200
+_HASHED_FEATURES = 1024
 
 
 def subset(key: str, is_known: Column, unknown: str) -> Column:
@@ -31,17 +31,35 @@ def tagged(tag: str, tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.concat(F.lit(f"{tag}:"), token))
 
 
-def most_common(rows: DataFrame, value: Column, limit: int, weight: Column | None = None) -> dict[str, int]:
-    """At most ``limit`` values with their counts, from the most frequent down, in an order that reruns repeat."""
-    weighted = rows.select(value.alias("value"), F.lit(1 if weight is None else weight).alias("weight"))
-    counted = weighted.dropna().groupBy("value").agg(F.sum("weight").alias("weight"))
-    return dict(counted.orderBy(F.desc("weight"), "value").limit(limit).collect())
+def majority_class(train: DataFrame) -> str | None:
+    """The most frequent ``label``, ties to the smallest; none without examples."""
+    return train.groupBy("label").count().agg(commonest(F.col("label"), F.col("count"))).first()[0]
 
 
-def fit_vectorizer(train: DataFrame, size: int = MAX_TOKENS, weight: Column | None = None) -> CountVectorizerModel:
-    """Turns ``tokens`` into ``features``. Tokens outside the training vocabulary are ignored."""
-    vocabulary = most_common(train, F.explode("tokens"), size, weight)
-    return CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], "tokens", "features")
+def with_features(rows: DataFrame) -> DataFrame:
+    """Hash all ``tokens`` into ``features``, each twice so that a regression can tell apart two that collide once."""
+    doubled = rows.withColumn("_hashed", F.concat("tokens", tagged("again", F.col("tokens"))))
+    return HashingTF(numFeatures=_HASHED_FEATURES, inputCol="_hashed", outputCol="features").transform(doubled)
+
+
+def with_token_effects(
+    rows: DataFrame, key: Sequence[str], tokens: Column, slope: Column, curvature: Column, penalty: float
+) -> DataFrame:
+    """Improve each row's ``score`` by one effect per token, fitted to what the score so far leaves unexplained.
+
+    The effects are a table, so every token has its own however rare it is, and however many there are.
+    Each is a Newton step on the training rows' negative loss, of which ``slope`` and ``curvature``
+    are the derivatives, damped so that all of a row's tokens can take theirs at once. Rows with equal
+    ``key`` must have equal tokens.
+    """
+    uses = rows.withColumns({"_key": F.struct(*key), "_stiffness": curvature * F.size(tokens)})
+    uses = uses.withColumn("token", F.explode(tokens))
+    effect = (F.sum(slope) / (F.sum("_stiffness") + penalty)).alias("effect")
+    effects = in_subset(uses, TRAIN).groupBy("token").agg(effect)
+    matched = lookup_join(uses.select("_key", "token").distinct(), effects, ["token"])
+    gains = matched.groupBy("_key").agg(F.coalesce(F.sum("effect"), F.lit(0.0)).alias("gain"))
+    improved = rows.withColumn("_key", F.struct(*key)).join(gains, "_key")
+    return materialize(improved.withColumn("score", F.col("score") + F.col("gain")).select(*rows.columns))
 
 
 def record_validation(
@@ -54,7 +72,7 @@ def record_validation(
     write_table(report, f"{folder}/validation", replace=True)
 
 
-def record_accuracy(scored: DataFrame, folder: str, target: str, predicted: str, classes: Iterable[str]) -> None:
+def record_accuracy(scored: DataFrame, folder: str, target: str, predicted: str, majority: str | None) -> None:
     """Record the held-out accuracy beside that of always answering with the most frequent training class."""
-    truth, majority = F.col(target), next(iter(classes), None)
+    truth = F.col(target)
     record_validation(scored, folder, {"accuracy": truth == F.col(predicted), "baseline_accuracy": truth == majority})

@@ -6,7 +6,6 @@ from datetime import date
 from statistics import fmean, median, mode
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from scrubline.plans import learning
 from scrubline.plans.learning.postings import predict_roles
@@ -37,8 +36,8 @@ def test_roles_beat_the_majority_and_the_saved_model_labels_new_postings(spark,
     assert recorded(spark, output_dir, "role") == [pytest.approx(figures)]
     assert fmean(row.confidence for row in split(result)[1]) == pytest.approx(accuracy, abs=0.1)
 
-    new = frame(spark, [("Data Engineer", None)], "job_title string, job_description string")
-    labelled = predict_roles(new, PipelineModel.load(f"{output_dir}/models/role/model")).first()
+    new = frame(spark, [(1, "Data Engineer", None)], "posting_id long, job_title string, job_description string")
+    labelled = predict_roles(new, spark.read.parquet(f"{output_dir}/models/role/model")).first()
     assert labelled.predicted_role == "data_engineering" and 0 < labelled.confidence <= 1
 
 
@@ -127,3 +126,28 @@ def test_a_single_training_row_is_enough(spark, data_dir):
     found = [getattr(learning, name)(spark, data_dir).select(*columns).first() for name, columns in PREDICTIONS.items()]
     assert found[:3] == [(1, "other", 1.0), (1, 1.5), ("velmor", "retail")]
     assert 0 < found[3].first_probability <= 0.5
+
+
+def test_hundreds_of_separable_classes_are_all_predicted(spark, data_dir):
+    kinds = {key: key // 5 for key in range(1300)}
+    scrapes = [
+        posting(key, company_name=f"F{key}x", sector=f"s{kind}", job_title=f"T{kind}", job_description=f"on t{kind}")
+        for key, kind in kinds.items()
+    ]
+    write_rows(data_dir, "job_postings", scrapes)
+    write_rows(data_dir, "posting_reviews", [(key, key, f"role {kind}") for key, kind in kinds.items()])
+    roles, sectors = learning.postings_learn_role(spark, data_dir), learning.postings_learn_sector(spark, data_dir)
+    assert roles.where("predicted_role = reviewed_role").count() == 1300
+    assert sectors.where("predicted_sector = stated_sector").count() == 1300
+
+
+def test_a_rare_company_among_thousands_of_tokens_affects_its_salary_estimate(spark, data_dir):
+    usual = [
+        posting(key, company_name=f"Firm {key // 6}x", job_title=f"Title{key // 6}", salary_estimate="$90K-$110K")
+        for key in range(9000)
+    ]
+    rare = [posting(key, company_name="Rare", salary_estimate="$290K-$310K") for key in (9001, 9002, 9003)]
+    write_rows(data_dir, "job_postings", [*usual, *rare, posting(9004, company_name="Rare"), posting(9006)])
+    estimates = learning.postings_learn_salary(spark, data_dir).where("subset = 'impute'")
+    at_rare, elsewhere = (row.predicted_salary for row in sorted(estimates.collect()))
+    assert at_rare > 1.05 * elsewhere

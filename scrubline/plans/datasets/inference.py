@@ -6,14 +6,14 @@ that a column can't have many of them, are collected.
 
 from collections import Counter
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions.dates import to_date
 from scrubline.functions.numbers import is_plain_decimal, to_number
-from scrubline.functions.text import without_placeholders
+from scrubline.functions.text import matches, without_placeholders
 from scrubline.operators.cells import cells
 from scrubline.plans.datasets.relations import find_relations
 from scrubline.plans.datasets.spec import ColumnSpec, DatasetSpec, Imputation
@@ -40,10 +40,13 @@ CANDIDATE_DATE_FORMATS = (
 FREQUENT_SHARE = 0.005
 # A type or a relation is proposed from this share of the cells or rows that could show it.
 CONVINCING_SHARE = 0.9
-# A frequent value that turns up in this many columns, one of them text, carries no information.
+# A value that is out of place in one column, and turns up in this many, is a placeholder in all of them.
 SHARED_COLUMNS = 3
-# A longer cell is prose: neither a number, a date nor a placeholder.
-LONGEST_TOKEN = 40
+
+# Longer cells travel as their digests.
+_DIGEST_BYTES = 64
+# Digits that a double wouldn't give back: with leading zeros, or more than 15 of them.
+_CODE = r"0[0-9]++|[+-]?+[0-9]{16,}+"
 
 _REPORT_SCHEMA = (
     "dataset string, column_name string, proposed_type string, readable_share double, "
@@ -60,35 +63,66 @@ class Finding:
     formula_support: float | None = None
 
 
+def _values(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Every filled cell as a trimmed, lower-cased ``value``, with a ``digest`` if it is long and no number."""
+    values = cells(raw, columns).dropna().select("column_name", F.lower(F.trim("cell")).alias("value"))
+    is_prose = (F.octet_length("value") > _DIGEST_BYTES) & ~is_plain_decimal("value")
+    return values.withColumn("digest", F.when(is_prose, F.sha2("value", 256)))
+
+
 def _value_counts(raw: DataFrame, columns: list[str]) -> DataFrame:
-    """Per column and trimmed, lower-cased ``value``: its ``cells``. Prose is counted under null."""
-    text = F.trim("cell")
-    value = F.when(F.octet_length(text) <= LONGEST_TOKEN, F.lower(text))
-    by_value = cells(raw, columns).dropna().groupBy("column_name", value.alias("value"))
-    return by_value.agg(F.count("*").alias("cells"))
+    """Per column and ``value``, or ``digest`` in its place: its ``cells``."""
+    short_value = F.when(F.isnull("digest"), F.col("value")).alias("value")
+    return _values(raw, columns).groupBy("column_name", short_value, "digest").agg(F.count("*").alias("cells"))
+
+
+def _spelled_out(raw: DataFrame, notable: list[Row]) -> list[Row]:
+    """Fetch the values that were counted by digest."""
+    digested = [row for row in notable if row.digest]
+    if not digested:
+        return notable
+    values = _values(raw, sorted({row.column_name for row in digested})).select("digest", "value")
+    texts = dict(values.where(F.col("digest").isin([row.digest for row in digested])).distinct().collect())
+    return [Row(**row.asDict() | {"value": texts.get(row.digest, row.value)}) for row in notable]
 
 
 def _readings() -> dict[str, Column]:
+    """What a value can be read as. Under each suspect: whether it is another number, at least half as far out."""
     # Most distinct values are ids or words, which needn't be tried in every format.
     if_digit_first = F.when(F.substring("value", 1, 1).between("0", "9"), F.col("value"))
     dates = {each: to_date(if_digit_first, [each]).isNotNull() for each in CANDIDATE_DATE_FORMATS}
-    return {"number": is_plain_decimal("value"), "date": F.greatest(*dates.values()), **dates}
+    ordinary = to_number(without_placeholders("value", SUSPECT_NUMBERS))
+    neighbours = {each: ordinary / float(each) >= 0.5 for each in SUSPECT_NUMBERS}
+    kinds = {"number": is_plain_decimal("value"), "code": matches("value", _CODE), "date": F.greatest(*dates.values())}
+    return kinds | dates | neighbours
+
 
+def _placeholders(notable: list[Row], totals: dict[str, Row]) -> list[Row]:
+    """Usual stand-ins, also as in "unknown / secret", and values that are out of place.
 
-def _placeholders(frequent: list[Row], totals: dict[str, Row]) -> list[Row]:
-    """Usual stand-ins, also as in "unknown / secret"; text in a typed column; values that unrelated columns share."""
+    Those are frequent text in a typed column, and a frequent suspect number with hardly any other
+    number near it. That columns merely share a value, as flags share "yes" and "no", shows nothing.
+    """
 
+    @cache
     def is_typed(name: str) -> bool:
-        return max(totals[name]["number"], totals[name]["date"]) * 2 > totals[name]["cells"]
+        suspects = sum(row.cells for row in notable if row.column_name == name and is_lone_suspect(row))
+        return max(totals[name]["number"] - suspects, totals[name]["date"]) * 2 > totals[name]["cells"] - suspects
+
+    def is_lone_suspect(row: Row) -> bool:
+        return row.value in SUSPECT_NUMBERS and totals[row.column_name][row.value] < (1 - CONVINCING_SHARE) * row.cells
+
+    def is_out_of_place(row: Row) -> bool:
+        return row.frequent and (is_lone_suspect(row) or not row.readable and is_typed(row.column_name))
 
-    columns_with = Counter(row.value for row in frequent)
-    in_text_columns = {row.value for row in frequent if not is_typed(row.column_name)}
+    columns_with = Counter(row.value for row in notable)
+    widespread = {row.value for row in notable if is_out_of_place(row) and columns_with[row.value] >= SHARED_COLUMNS}
     return [
         row
-        for row in frequent
+        for row in notable
         if row.value.partition(" / ")[0] in USUAL_PLACEHOLDERS
-        or (is_typed(row.column_name) and not row.readable)
-        or (columns_with[row.value] >= SHARED_COLUMNS and row.value in in_text_columns)
+        or is_out_of_place(row)
+        or (row.value in widespread and (is_lone_suspect(row) or not row.readable))
     ]
 
 
@@ -104,7 +138,7 @@ def _propose_column(name: str, total: Row | None, placeholders: list[Row]) -> Fi
         rivals = [each for each in formats if each in ("dd/MM/yyyy", "MM/dd/yyyy")]
         formats = [each for each in formats if each not in rivals[1:]]
         return Finding(replace(column, type="date", date_formats=formats), total["date"] / filled)
-    if numbers >= CONVINCING_SHARE * filled:
+    if numbers >= CONVINCING_SHARE * filled and total["code"] < FREQUENT_SHARE * filled:
         return Finding(replace(column, type="number"), numbers / filled)
     return Finding(column, 1.0)
 
@@ -128,13 +162,14 @@ def inspect_table(raw: DataFrame) -> list[Finding]:
     sums = [F.sum(F.when(holds, F.col("cells")).otherwise(0)).alias(name) for name, holds in readings.items()]
     is_frequent = F.col("cells") >= max(2, FREQUENT_SHARE * row_count)
     notable = is_frequent | F.col("value").isin(*USUAL_PLACEHOLDERS, *SUSPECT_NUMBERS)
-    per_column, frequent = in_parallel(
+    marks = {"readable": F.coalesce(readings["number"] | readings["date"], F.lit(False)), "frequent": is_frequent}
+    per_column, values = in_parallel(
         raw.sparkSession,
         counts.groupBy("column_name").agg(F.sum("cells").alias("cells"), *sums).collect,
-        counts.dropna().where(notable).withColumn("readable", readings["number"] | readings["date"]).collect,
+        counts.where(notable).withColumns(marks).collect,
     )
     totals = {row.column_name: row for row in per_column}
-    placeholders = _placeholders(frequent, totals)
+    placeholders = _placeholders(_spelled_out(raw, values), totals)
     findings = {
         name: _propose_column(name, totals.get(name), [row for row in placeholders if row.column_name == name])
         for name in columns

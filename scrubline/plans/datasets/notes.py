@@ -1,10 +1,11 @@
 """The notes that accompany a cleaned data set, so that its users needn't read the specification."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Row
 
 from scrubline.plans.datasets.spec import OUTCOMES, ColumnSpec, DatasetSpec
+from scrubline.plans.notes import quoted
 
 _IMPUTATIONS = {
     "formula": "Gaps are computed as `{}`.",
@@ -14,22 +15,18 @@ _IMPUTATIONS = {
 }
 
 
-def _quoted(texts: Iterable[str]) -> str:
-    return ", ".join(f'"{text}"' for text in texts)
-
-
 def _steps(column: ColumnSpec, spec: DatasetSpec) -> Iterator[str]:
     yield f"The text of `{column.source or column.name}` is trimmed."
     if placeholders := [*spec.placeholders, *column.placeholders]:
-        yield f"These count as missing: {_quoted(placeholders)}."
+        yield f"These count as missing: {quoted(placeholders)}."
     if column.extract:
         yield f"The first group of `{column.extract}` is kept."
     if column.mapping:
-        yield f"These are replaced: {_quoted(column.mapping)}."
+        yield f"These are replaced: {quoted(column.mapping)}."
     if column.use_mapping_sheet:
         yield "Labels are replaced according to the mapping sheet."
     if column.type != "text":
-        form = "a plain decimal" if column.type == "number" else f"a date like {_quoted(column.date_formats)}"
+        form = "a plain decimal" if column.type == "number" else f"a date like {quoted(column.date_formats)}"
         yield f"It is read as {form}; anything else counts as missing."
     yield from (_IMPUTATIONS[step.method].format(step.using.replace("`", "")) for step in column.impute)
     if column.fallback is not None:

@@ -1,19 +1,16 @@
 """Finding the sums and products that tie a table's numeric columns together."""
 
-from itertools import combinations
+from itertools import combinations, product
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Amounts that were each rounded to cents may be this far apart.
 TOLERANCE = 0.011
 
-# Candidates grow with the cube of the columns. Beyond this many, hopeless ones are ruled out on random rows.
-MAX_UNSCREENED = 200
-_SCREENING_ROWS = 5000
-
 _OPERATIONS = {"*": np.multiply, "+": np.add}
 _INVERSES = {"*": "try_divide(`{}`, `{}`)", "+": "`{}` - `{}`"}
 
@@ -36,30 +33,32 @@ class Relation(NamedTuple):
 
 
 def find_relations(numbers: DataFrame, min_support: float) -> list[tuple[float, Relation]]:
-    """The relations that hold in enough of all the rows which have their three cells, each with that share."""
-    candidates = [
-        Relation(left, sign, right, result)
-        for left, right in combinations(numbers.columns, 2)
-        for result in numbers.columns
-        if result not in (left, right)
-        for sign in _OPERATIONS
-    ]
-    if len(candidates) > MAX_UNSCREENED:
-        candidates = _screened(numbers, candidates, min_support / 2)
-    if not candidates:
-        return []
-    errors = [F.abs(F.expr(each.solved()[each.result]) - F.col(each.result)) for each in candidates]
-    supports = numbers.agg(*[F.avg((error <= TOLERANCE).cast("int")) for error in errors]).first()
-    return [found for found in zip(supports, candidates, strict=True) if (found[0] or 0) >= min_support]
+    """The relations that hold in enough of all the rows which have their three cells, each with that share.
 
+    Candidates grow with the cube of the columns, too fast for one Spark expression each. So every
+    task counts them all on its rows with numpy, and Spark adds up the counts.
+    """
+    names = numbers.columns
+    if len(names) < 3:
+        return []
+    formulas = list(product(combinations(range(len(names)), 2), _OPERATIONS))
 
-def _screened(numbers: DataFrame, candidates: list[Relation], min_support: float) -> list[Relation]:
-    sample = numbers.orderBy(F.rand(0)).limit(_SCREENING_ROWS).toArrow()
-    cells = {name: sample[name].to_numpy() for name in numbers.columns}
-
-    def is_promising(relation: Relation) -> bool:
-        computed = _OPERATIONS[relation.sign](cells[relation.left], cells[relation.right])
-        errors = np.abs(computed - cells[relation.result])
-        return (errors <= TOLERANCE).sum() > min_support * np.isfinite(errors).sum()
+    def count(batches):
+        complete, holding = np.zeros((2, len(formulas), len(names)), np.int64)
+        for batch in batches:
+            cells = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], float)
+            for number, ((left, right), sign) in enumerate(formulas):
+                errors = np.abs(_OPERATIONS[sign](cells[left], cells[right]) - cells)
+                errors[[left, right]] = np.nan
+                complete[number] += (~np.isnan(errors)).sum(axis=1)
+                holding[number] += (errors <= TOLERANCE).sum(axis=1)
+        tested = complete.nonzero()
+        yield pa.record_batch([*tested, complete[tested], holding[tested]], ["formula", "result", "rows", "holding"])
 
-    return list(filter(is_promising, candidates))
+    counts = numbers.mapInArrow(count, "formula long, result long, rows long, holding long")
+    supports = counts.groupBy("formula", "result").agg((F.sum("holding") / F.sum("rows")).alias("support"))
+    found = []
+    for formula, result, support in sorted(supports.where(F.col("support") >= min_support).collect()):
+        (left, right), sign = formulas[formula]
+        found.append((support, Relation(names[left], sign, names[right], names[result])))
+    return found

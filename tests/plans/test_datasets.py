@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scrubline.plans import datasets
 from scrubline.plans.datasets.cleaning import apply_spec, clean_dataset
-from scrubline.plans.datasets.inference import propose_spec
+from scrubline.plans.datasets.inference import inspect_table, propose_spec
 from scrubline.plans.datasets.relations import find_relations
 from scrubline.plans.datasets.spec import ColumnSpec, DatasetSpec, Imputation
 from scrubline.sources.readers import SchemaError, load
@@ -101,3 +101,26 @@ def test_the_known_rules_of_the_sample_tables_are_rediscovered(spark, sample_dir
     assert "unknown / not disclosed" in found["revenue"].placeholders and "-1" not in found["quantity"].placeholders
     assert found["transaction_date"].date_formats[0] == "yyyy-MM-dd"
     assert found["total_spent"].formula == "`quantity` * `price_per_unit`"
+
+
+def test_a_relation_in_very_few_rows_is_found_among_seven_columns(spark):
+    noise = spark.range(600_000).withColumns({f"n{seed}": F.rint(F.rand(seed * 99) * 1000) for seed in range(5)})
+    numbers = noise.withColumn("product", F.when(F.col("id") % 20_000 == 7, F.col("n1") * F.col("n2")))
+    assert find_relations(numbers, 0.9) == [(1, ("n1", "*", "n2", "product"))]
+
+
+def test_a_proposal_spares_flags_and_codes_and_finds_far_and_long_placeholders(spark):
+    chance, withheld = random.Random(2), "Unknown / Not disclosed by the applicant for reasons that were never recorded"
+    makers = {
+        **dict.fromkeys(["paid", "sent", "signed"], lambda key: chance.choice(["yes", "no"])),
+        "account": lambda key: str(10**18 + key),
+        "zip": lambda key: f"{key * 111:05d}",
+        "age": lambda key: str(chance.randint(18, 90)) if key % 4 else "-999",
+        "balance": lambda key: str(chance.randint(-3, 3)),
+        "employer": lambda key: f"firm {key}" if key % 5 else withheld,
+    }
+    rows = [[make(key) for make in makers.values()] for key in range(900)]
+    columns = [finding.column for finding in inspect_table(frame(spark, rows, " string, ".join(makers) + " string"))]
+    assert [column.name for column in columns if column.type != "text"] == ["age", "balance"]
+    placeholders = {column.name: column.placeholders for column in columns if column.placeholders}
+    assert placeholders == {"age": ["-999"], "employer": [withheld.lower()]}

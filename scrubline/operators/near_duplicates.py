@@ -1,171 +1,126 @@
-"""Linking each text to an earlier, nearly equal one of its group.
+"""Linking each text to an earlier, nearly equal one of its group. No link is false, and none is missed.
 
-Similarity is the Jaccard index of the texts' three-word phrases. MinHash buckets propose the
-candidates, and every link is then checked exactly, so none is false. Outside crowded buckets, about
-1% of the pairs right at a similarity of 0.7 are missed, and practically none above 0.8.
+Similarity is the Jaccard index of the texts' three-word phrases. A large group is not compared pair
+by pair, thanks to the lossless filters of a set-similarity join (Xiao et al., 2008):
 
-A large group is never compared pair by pair:
-
-* Copies of a text are set aside before bucketing.
-* In a crowded bucket everyone is compared with its first text only, which settles a mass of near-copies.
-* A text with too many phrases that no earlier one has stops seeking, which settles shared boilerplate.
-* What is still crowded is split by further hashes for as long as that leaves fewer pairs, as in
-  the chosen-path join of Christiani, Pagh and Sivertsen (2018).
-* A sketch of one bit per hash (Li and König, 2010) weeds out candidates before phrases are fetched.
-
-Only a crowd whose texts are all just short of the threshold, and so can't be split, stays expensive.
+* Copies of a text are set aside first.
+* Phrases are ordered from the rarest in their group up. Two texts are candidates through a phrase only
+  if each has enough phrases from there on to be similar to a text of the other's size. So boilerplate,
+  which comes last, proposes no pairs.
+* Each text first tries two likely partners, which settles a mass of near copies. Only the texts that
+  are left meet all their candidates, in tiles, so that no task gets a common phrase's texts whole.
 """
 
-import hashlib
-import math
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
 from scrubline.functions.text import words
 from scrubline.operators.joins import Lookup, lookup_join, with_group_aggregates
 from scrubline.sources.scratch import materialize
 
-BANDS, HASHES_PER_BAND = 20, 4
-BRANCHES, HASHES_PER_BRANCH = 3, 2
-CROWD = 32
-_SIGNATURE_LENGTH = 128
-
-# At a similarity of 0.7, two sketches differ in 19 bits on average, and rarely in as few or as many as these.
-_SURE_DISTANCE, _HOPELESS_DISTANCE = 8, 34
+TILE_TEXTS = 256
+_ROUNDING = 1e-6
 
 
 def link_near_duplicates(rows: DataFrame, row_id: str, group: str, text: str, threshold: float = 0.7) -> DataFrame:
     """For each row that has one, an ``original_id`` lower than its own and their exact ``similarity``."""
-    if threshold < 0.7:
-        raise ValueError("the buckets are tuned for similarities of 0.7 and above")
-    grouped = rows.dropna(subset=group).select(F.col(row_id).alias("id"), F.col(group).alias("group"), text)
-    texts = materialize(_with_phrases(grouped, text))
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    worded = rows.dropna(subset=group).select(row_id, group, words(text)).toDF("id", "group", "words")
+    texts = materialize(_with_phrases(worded)).where(F.size("phrases") > 0)
 
     by_content = texts.groupBy("group", "fingerprint").agg(F.min("id").alias("original_id"), F.count("*").alias("n"))
-    repeated = Lookup(by_content.where(F.col("n") > 1).drop("n"), ["group", "fingerprint"])
+    labelled = lookup_join(texts, by_content.where(F.col("n") > 1).drop("n"), ["group", "fingerprint"])
     is_copy = F.coalesce(F.col("original_id") < F.col("id"), F.lit(False))
-    labelled = repeated.join(texts)
-    links = labelled.where(is_copy).select("id", "original_id", F.lit(1.0).alias("similarity"))
-
-    originals = labelled.where(~is_copy)
-    members = originals.select("id", "sketch", F.lit(True).alias("seeking"), _first_buckets().alias("bucket"))
-    crowded_pairs = math.inf
-    while crowded_pairs:
-        shared, crowded_pairs = _in_shared_buckets(members, pairs_before=crowded_pairs)
-        found = materialize(_verified(_candidates(shared), texts, threshold))
-        links = links.union(found)
-        if crowded_pairs:
-            crowd = shared.where("crowded")
-            texts = materialize(texts.join(crowd.select("id").distinct(), "id", "left_semi"))
-            members = _split_further(crowd, found.select("id").union(_too_novel(texts, threshold)), texts)
-    return links.withColumnRenamed("id", row_id)
-
-
-def _with_phrases(rows: DataFrame, text: str) -> DataFrame:
-    """The hashed ``phrases`` of each text that has any, their ``fingerprint``, MinHash ``signature`` and ``sketch``."""
-    random = np.random.RandomState(0)
-    mixers = random.randint(2**63, size=3, dtype=np.uint64) | np.uint64(1)
-    scales, offsets = random.randint(2**32, size=(2, _SIGNATURE_LENGTH), dtype=np.uint32) | np.uint32(1)
-
-    def as_lists(arrays, item_type):
-        return pa.array([each.view(item_type) for each in arrays], pa.list_(pa.from_numpy_dtype(item_type)))
-
-    def describe(batches):
-        for batch in batches:
-            lengths = batch["words"].value_lengths().to_numpy()
-            flat, usable = batch["words"].flatten().to_numpy().view(np.uint64), lengths >= 3
-            triples = flat[:-2] * mixers[0] + flat[1:-1] * mixers[1] + flat[2:] * mixers[2]
-            spans = zip(lengths.cumsum()[usable], lengths[usable], strict=True)
-            phrases = [np.unique(triples[end - size : end - 2]) for end, size in spans]
-            fingerprints = pa.array([hashlib.sha256(each).digest() for each in phrases], pa.binary())
-            signatures = [((each >> 32).astype(np.uint32)[:, None] * scales + offsets).min(axis=0) for each in phrases]
-            yield (
-                batch.select(["id", "group"])
-                .filter(usable)
-                .append_column("phrases", as_lists(phrases, np.int64))
-                .append_column("fingerprint", fingerprints)
-                .append_column("signature", as_lists(signatures, np.int32))
-                .append_column("sketch", as_lists([np.packbits(each & 1) for each in signatures], np.int64))
-            )
-
-    schema = StructType(rows.schema.fields[:2]).add("phrases", ArrayType(LongType())).add("fingerprint", BinaryType())
-    schema = schema.add("signature", ArrayType(IntegerType())).add("sketch", ArrayType(LongType()))
-    hashed_words = F.transform(words(text), lambda word: F.xxhash64(word))
-    return rows.select("id", "group", hashed_words.alias("words")).mapInArrow(describe, schema)
-
-
-def _first_buckets() -> Column:
-    starts = range(1, BANDS * HASHES_PER_BAND, HASHES_PER_BAND)
-    bands = [F.xxhash64("group", F.lit(start), F.slice("signature", start, HASHES_PER_BAND)) for start in starts]
-    return F.explode(F.array(*bands))
-
-
-def _in_shared_buckets(members: DataFrame, pairs_before: float) -> tuple[DataFrame, int]:
-    """The members of buckets in which a seeker has an earlier text, and the pairs in ``crowded`` buckets.
-
-    Once a split has failed to reduce those pairs, no bucket counts as crowded any more.
+    copies = labelled.where(is_copy).select("id", "original_id", F.lit(1.0).alias("similarity"))
+
+    entries = materialize(_rare_phrases(labelled.where(~is_copy), threshold))
+    phrases = Lookup(texts.select("id", "phrases"), ["id"], stored=True)
+    early = materialize(_verified(_likely_partners(entries), phrases, threshold))
+    late = _verified(_all_partners(entries, early.select("id")), phrases, threshold)
+    return copies.union(early).union(late).withColumnRenamed("id", row_id)
+
+
+def _with_phrases(worded: DataFrame) -> DataFrame:
+    """Each text's distinct ``phrases``, hashed together with its group, and their ``fingerprint``."""
+    tokens = F.col("words")
+    first_words = F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0)))
+    phrases = F.transform(first_words, lambda word, at: F.xxhash64("group", word, tokens[at + 1], tokens[at + 2]))
+    distinct = worded.select("id", "group", F.sort_array(F.array_distinct(phrases)).alias("phrases"))
+    return distinct.withColumn("fingerprint", F.unhex(F.sha2(F.col("phrases").cast("string"), 256)))
+
+
+def _rare_phrases(texts: DataFrame, threshold: float) -> DataFrame:
+    """Each ``phrase`` that could be the rarest one which a ``text`` shares with a similar one.
+
+    The struct ``text`` has the id, the ``size`` and, as ``reach``, the largest size of such a partner.
     """
-    buckets = members.groupBy("bucket").agg(
-        F.min("id").alias("first_id"),
-        F.max(F.when(F.col("seeking"), F.col("id"))).alias("last_seeker"),
-        F.count_if("seeking").alias("seekers"),
+    uses = texts.select("id", F.size("phrases").alias("size"), F.explode("phrases").alias("phrase"))
+    shared = uses.groupBy("phrase").agg(F.count("*").alias("users")).where(F.col("users") > 1)
+    size = F.col("size")
+    from_here_on = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("users"), F.desc("phrase")))
+    reach = F.floor(from_here_on * (1 + threshold) / threshold - size + _ROUNDING)
+    reaching = lookup_join(uses, shared, ["phrase"], "inner").withColumn("reach", reach)
+    possible = reaching.where(F.col("reach") + _ROUNDING >= threshold * size)
+    return possible.select("phrase", "id", F.struct("id", "size", "reach").alias("text"))
+
+
+def _could_follow(text: Column, earlier: Column) -> Column:
+    return (earlier["id"] < text["id"]) & (earlier["size"] <= text["reach"]) & (text["size"] <= earlier["reach"])
+
+
+def _blocks(among: Column) -> Column:
+    return F.ceil(F.count_if(among) / TILE_TEXTS)
+
+
+def _likely_partners(entries: DataFrame) -> DataFrame:
+    """Per text, the first user and the previous user of its rare phrases that it meets most often."""
+    sized = with_group_aggregates(entries, ["phrase"], first=F.min("text"), blocks=_blocks(F.lit(True)))
+    previous = F.lag("text").over(Window.partitionBy("phrase", F.pmod(F.hash("id"), "blocks")).orderBy("id"))
+    met = sized.withColumn("previous", previous).select(
+        "id", "text", F.posexplode(F.array("first", "previous")).alias("kind", "other")
     )
-    promising = buckets.where(F.col("last_seeker") > F.col("first_id")).drop("last_seeker")
-    shared, crowded = materialize(lookup_join(members, promising, ["bucket"], "inner")), F.col("seekers") > CROWD
-    pairs = shared.where(crowded).agg(F.sum(F.col("seekers").cast("double"))).first()[0] or 0
-    if pairs >= pairs_before:
-        return shared.withColumn("crowded", F.lit(False)), 0
-    return shared.withColumn("crowded", crowded), int(pairs)
-
-
-def _candidates(shared: DataFrame) -> DataFrame:
-    """The distinct pairs to check. Of a text's all but certain partners, the closest is enough."""
-    seekers = shared.where(F.col("seeking") & (F.col("id") > F.col("first_id")))
-    with_first = seekers.where("crowded").select("id", F.col("first_id").alias("original_id"))
-    partners = shared.where(~F.col("crowded")).select("bucket", "id", "sketch").toDF("bucket", "original_id", "other")
-    with_earlier = seekers.where(~F.col("crowded")).join(partners, "bucket").where(F.col("original_id") < F.col("id"))
-
-    differing_bits = sum(F.bit_count(F.col("sketch")[half].bitwiseXOR(F.col("other")[half])) for half in (0, 1))
-    measured, distance = with_earlier.select("id", "original_id", differing_bits.alias("distance")), F.col("distance")
-    pairs = measured.where(distance < _HOPELESS_DISTANCE).unionByName(with_first, allowMissingColumns=True)
-    partner_unless_sure = F.when(distance <= _SURE_DISTANCE, None).otherwise(F.col("original_id"))
-    closest = F.min_by("original_id", F.struct(distance, "original_id")).alias("original_id")
-    return pairs.groupBy("id", partner_unless_sure).agg(closest).select("id", "original_id")
-
-
-def _verified(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Each text's most similar candidate, if that is similar enough."""
-    phrases = Lookup(texts.select("id", "phrases"), ["id"], stored=True)
-    with_own = phrases.join(materialize(candidates)).withColumnRenamed("phrases", "own")
-    with_both = phrases.join(with_own, on=["original_id"])
-    compared = with_both.withColumn("common", F.size(F.array_intersect("own", "phrases")))
-    similarity = F.col("common") / (F.size("own") + F.size("phrases") - F.col("common"))
-    best = compared.groupBy("id").agg(F.max(F.struct(similarity.alias("similarity"), "original_id")).alias("best"))
-    return best.select("id", "best.original_id", "best.similarity").where(F.col("similarity") >= threshold)
+    meetings = met.where(_could_follow(F.col("text"), F.col("other")))
+    counted = meetings.groupBy("id", "kind", F.col("other.id").alias("original_id")).count()
+    most_often = F.max(F.struct("count", "original_id"))["original_id"].alias("original_id")
+    return counted.groupBy("id", "kind").agg(most_often).drop("kind").distinct()
 
 
-def _too_novel(texts: DataFrame, threshold: float) -> DataFrame:
-    """The ids of texts that share too few phrases with all earlier ones together to be near any single one."""
-    uses = texts.select("group", "id", F.size("phrases").alias("size"), F.explode("phrases").alias("phrase"))
-    first_uses = uses.groupBy("group", "phrase").agg(F.min("id").alias("id"), F.min_by("size", "id").alias("size"))
-    novelties = first_uses.groupBy("id", "size").count()
-    return novelties.where((F.col("size") - F.col("count")) / F.col("size") < threshold).select("id")
+def _all_partners(entries: DataFrame, settled: DataFrame) -> DataFrame:
+    """Every candidate of the texts that aren't settled.
 
+    The smaller text of a pair reaches at least its own size. Most entries don't, and never meet each other.
+    """
+    seeks, is_roomy = F.isnull("settled"), F.col("text.reach") >= F.col("text.size")
+    marked = entries.join(settled.withColumn("settled", F.lit(True)), "id", "left")
+    # Lane 0 takes all seekers to the roomy texts, and lane 1 the roomy seekers to the others.
+    lanes = [(seeks, is_roomy), (seeks & is_roomy, ~is_roomy)]
+    roles = F.array(*[F.struct(seeker.alias("seeks"), partner.alias("offers")) for seeker, partner in lanes])
+    laned = marked.select("phrase", "id", "text", F.posexplode(roles).alias("lane", "role"))
+    laned = materialize(laned.where("role.seeks OR role.offers"))
+    grids = laned.groupBy("phrase", "lane").agg(
+        _blocks(F.col("role.seeks")).alias("rows"), _blocks(F.col("role.offers")).alias("columns")
+    )
+    gridded = lookup_join(laned, grids.where("rows > 0 AND columns > 0"), ["phrase", "lane"], "inner")
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.hash("id"), blocks)
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-def _split_further(crowd: DataFrame, settled: DataFrame, texts: DataFrame) -> DataFrame:
-    """Send each member of a bucket that is still crowded to a few finer ones, by hashes that the bucket picks."""
+    tile = ["phrase", "lane", "row", "column"]
+    seekers = gridded.where("role.seeks").select("phrase", "lane", own("rows"), every("columns"), "text")
+    partners = gridded.where("role.offers").select("phrase", "lane", every("rows"), own("columns"), "text")
+    pairs = seekers.toDF(*tile, "text").join(partners.toDF(*tile, "other").hint("merge"), tile)
+    possible = pairs.where(_could_follow(F.col("text"), F.col("other")))
+    return possible.select("text.id", F.col("other.id").alias("original_id")).distinct()
 
-    def branch(number: int) -> Column:
-        picks = [F.hash("bucket", F.lit(number), F.lit(pick)) for pick in range(HASHES_PER_BRANCH)]
-        return F.xxhash64("bucket", F.lit(number), *[F.get("signature", F.pmod(at, _SIGNATURE_LENGTH)) for at in picks])
 
-    marked = crowd.drop("seekers").join(settled.distinct().withColumn("settled", F.lit(True)), "id", "left")
-    members = materialize(marked.withColumn("seeking", F.col("seeking") & F.isnull("settled")))
-    members = with_group_aggregates(members, ["bucket"], seekers=F.count_if("seeking")).where(F.col("seekers") > 0)
-    finer = F.when(F.col("seekers") > CROWD, F.array(*map(branch, range(BRANCHES)))).otherwise(F.array("bucket"))
-    with_hashes = members.join(texts.select("id", "signature"), "id")
-    return materialize(with_hashes.select("id", "sketch", "seeking", F.explode(finer).alias("bucket")))
+def _verified(candidates: DataFrame, phrases: Lookup, threshold: float) -> DataFrame:
+    """Each text's most similar candidate, if that is similar enough."""
+    with_theirs = phrases.join(materialize(candidates), on=["original_id"]).withColumnRenamed("phrases", "theirs")
+    compared = phrases.join(with_theirs).withColumn("common", F.size(F.array_intersect("theirs", "phrases")))
+    similarity = F.col("common") / (F.size("theirs") + F.size("phrases") - F.col("common"))
+    best = compared.groupBy("id").agg(F.max(F.struct(similarity.alias("similarity"), "original_id")).alias("best"))
+    return best.select("id", "best.original_id", "best.similarity").where(F.col("similarity") >= threshold)

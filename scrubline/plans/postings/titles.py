@@ -18,7 +18,6 @@ from scrubline.sources.writers import write_table
 
 SENIORITY_WORDS = ("sr", "jr", "junior", "mid", "lead", "principal", "staff", "associate", "intern", "entry", "level")
 GRADE_NUMERALS = ("i", "iv", "v")
-LONGEST_PHRASE = 4
 
 
 def _stem() -> Column:
@@ -27,15 +26,17 @@ def _stem() -> Column:
     return F.nullif(stem, F.lit(""))
 
 
-def _with_phrases(stems: DataFrame) -> DataFrame:
-    """One row per stem and distinct ``phrase`` of consecutive words in it."""
-    tokens, lengths = F.col("tokens"), F.sequence(F.lit(1), F.lit(LONGEST_PHRASE))
+def _with_phrases(stems: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Join each ``stem`` to every distinct ``phrase``, of any length, that it holds as consecutive words.
 
-    def phrases_from(_: Column, index: Column) -> Column:
-        return F.transform(lengths, lambda length: F.array_join(F.slice(tokens, index + 1, length), " "))
-
-    phrases = F.array_distinct(F.flatten(F.transform(tokens, phrases_from)))
-    return stems.withColumn("tokens", F.split("stem", " ")).withColumn("phrase", F.explode(phrases)).drop("tokens")
+    From each word only the lengths are tried that a phrase with that first word has.
+    """
+    phrase_words, tokens = F.split("phrase", " "), F.split("stem", " ")
+    lengths = phrases.groupBy(phrase_words[0].alias("word")).agg(F.collect_set(F.size(phrase_words)).alias("lengths"))
+    openings = lookup_join(stems.select("*", F.posexplode(tokens).alias("at", "word")), lengths, ["word"], "inner")
+    tried = F.transform("lengths", lambda length: F.array_join(F.slice(tokens, F.col("at") + 1, length), " "))
+    candidates = openings.select(*stems.columns, F.explode(tried).alias("phrase"))
+    return lookup_join(candidates, phrases, ["phrase"], "inner").distinct()
 
 
 def assign_families(postings: DataFrame, dominance: float = 3.0) -> DataFrame:
@@ -46,7 +47,7 @@ def assign_families(postings: DataFrame, dominance: float = 3.0) -> DataFrame:
     stems = titles.groupBy("stem").agg(F.sum("postings").alias("postings"))
 
     whole_titles = stems.where(F.col("postings") >= dominance).toDF("phrase", "as_whole_title")
-    contained = lookup_join(_with_phrases(stems), whole_titles, ["phrase"], "inner")
+    contained = _with_phrases(stems, whole_titles)
     dominant = contained.where(F.col("as_whole_title") >= dominance * F.col("postings"))
     most_specific = F.struct(F.size(F.split("phrase", " ")), "as_whole_title", "phrase")
     parents = dominant.groupBy(F.col("stem").alias("start")).agg(F.max(most_specific)["phrase"].alias("target"))
@@ -55,8 +56,9 @@ def assign_families(postings: DataFrame, dominance: float = 3.0) -> DataFrame:
 
 
 def _best_keywords(titles: DataFrame) -> DataFrame:
-    """Per family, the phrase that picks out the most of its postings and the fewest others."""
-    uses = _with_phrases(titles).groupBy("family", "phrase").agg(F.sum("postings").alias("hits"))
+    """Per family, the stem that picks out the most of its postings and the fewest others."""
+    contained = _with_phrases(titles, titles.select(F.col("stem").alias("phrase")).distinct())
+    uses = materialize(contained.groupBy("family", "phrase").agg(F.sum("postings").alias("hits")))
     uses = with_group_aggregates(uses, ["phrase"], all_hits=F.sum("hits"))
     precision = F.col("hits") / F.col("all_hits")
     merit = F.struct(precision * F.col("hits"), F.length("phrase"), "phrase", precision.alias("precision"), "hits")

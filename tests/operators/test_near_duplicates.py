@@ -25,21 +25,20 @@ def similarities_to_earlier(rows):
     return result
 
 
-def assert_true_and_nearly_complete(links, rows):
+def assert_true_and_complete(links, rows, threshold=0.7):
     similarities = similarities_to_earlier(rows)
     linked = [row_id for row_id, *_ in links]
     assert len(set(linked)) == len(linked)
     for row_id, original_id, similarity in links:
-        assert similarity == similarities[row_id][original_id] >= 0.7
+        assert similarity == similarities[row_id][original_id] >= threshold
     best = {row_id: max(each.values(), default=0) for row_id, each in similarities.items()}
-    edited = {row_id for row_id, similarity in best.items() if 0.7 <= similarity < 1}
-    assert {row_id for row_id, similarity in best.items() if similarity == 1} <= set(linked)
-    assert edited and len(edited - set(linked)) <= 0.03 * len(edited)
+    assert any(threshold <= similarity < 1 for similarity in best.values())
+    assert set(linked) == {row_id for row_id, similarity in best.items() if similarity >= threshold}
 
 
-def link(spark, rows):
+def link(spark, rows, threshold=0.7):
     table = frame(spark, rows, "id long, company string, body string")
-    return link_near_duplicates(table, "id", "company", "body").collect()
+    return link_near_duplicates(table, "id", "company", "body", threshold).collect()
 
 
 def prose(chance, length):
@@ -55,27 +54,50 @@ def test_edits_right_at_the_threshold_are_found_and_odd_texts_match_nothing(spar
     texts += [texts[0], ("a", texts[0][1].upper()), ("b", texts[0][1]), (None, texts[0][1]), (None, texts[0][1])]
     texts += [("a", None), ("a", None), ("a", "two words"), ("a", "two words")]
     rows = [(row_id, *text) for row_id, text in enumerate(texts)]
-    assert_true_and_nearly_complete(link(spark, rows), rows)
+    assert_true_and_complete(link(spark, rows), rows)
 
 
-def test_a_crowd_with_shared_boilerplate_is_not_compared_pair_by_pair(spark, monkeypatch):
-    chance, checked = random.Random(9), []
-    verify = near_duplicates._verified
+@pytest.fixture
+def checked(monkeypatch):
+    """The number of exact comparisons in each pass."""
+    counts, verify = [], near_duplicates._verified
 
     def count_and_verify(candidates, *rest):
-        checked.append(candidates.count())
+        counts.append(candidates.count())
         return verify(candidates, *rest)
 
     monkeypatch.setattr(near_duplicates, "_verified", count_and_verify)
+    return counts
+
+
+def test_a_crowd_with_shared_boilerplate_is_not_compared_pair_by_pair(spark, checked):
+    chance = random.Random(9)
     boilerplate, advert = prose(chance, 60), prose(chance, 90)
     different = [f"{boilerplate} {prose(chance, 40)}" for _ in range(700)]
     edited = [f"{text} {prose(chance, 30)}" for text in different[:200]]
     near_copies = [f"{advert} {prose(chance, 10)}" for _ in range(600)]
     rows = [(row_id, "agency", text) for row_id, text in enumerate(different + edited + near_copies)]
-    assert_true_and_nearly_complete(link(spark, rows), rows)
+    assert_true_and_complete(link(spark, rows), rows)
     assert sum(checked) < 30 * len(rows)
 
 
-def test_a_threshold_that_the_buckets_cannot_serve_is_refused(spark):
-    with pytest.raises(ValueError, match="0.7"):
-        link_near_duplicates(spark.range(1), "id", "id", "id", threshold=0.5)
+def test_a_crowd_just_short_of_the_threshold_proposes_only_its_true_pairs(spark, checked):
+    chance = random.Random(10)
+    boilerplate, of_pair = prose(chance, 134), [prose(chance, 9) for _ in range(2500)]
+    rows = [(row_id, "agency", f"{boilerplate} {of_pair[row_id // 2]} {prose(chance, 30)}") for row_id in range(5000)]
+    assert sorted(link(spark, rows)) == [(row_id, row_id - 1, 141 / 201) for row_id in range(1, 5000, 2)]
+    assert sum(checked) < len(rows)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.7])
+def test_texts_of_common_phrases_only_lose_no_link_between_tiles(spark, monkeypatch, checked, threshold):
+    monkeypatch.setattr(near_duplicates, "TILE_TEXTS", 8)
+    chance = random.Random(11)
+    rows = [(row_id, "a", " ".join(chance.choices("xyz", k=chance.randint(3, 25)))) for row_id in range(300)]
+    assert_true_and_complete(link(spark, rows, threshold), rows, threshold)
+    assert checked[-1]
+
+
+def test_a_threshold_that_everything_meets_is_refused(spark):
+    with pytest.raises(ValueError, match="above 0"):
+        link_near_duplicates(spark.range(1), "id", "id", "id", threshold=0)

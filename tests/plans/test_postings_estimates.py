@@ -6,7 +6,7 @@ import pytest
 
 from scrubline.catalog import plain_sql
 from scrubline.plans import postings
-from tests.operators.test_near_duplicates import assert_true_and_nearly_complete
+from tests.operators.test_near_duplicates import assert_true_and_complete
 from tests.support import posting, rows_of, run_sql, write_rows
 
 EXACT_DISTINCT_VALUES = """
@@ -49,7 +49,7 @@ def test_edited_reposts_agree_with_comparing_all_pairs(spark, large_sample_dir):
     rows = from_keyed_postings(large_sample_dir, "posting_id, company, job_description")
     found = rows_of(postings.postings_edited_reposts(spark, large_sample_dir))
     assert len(found) == len(rows)
-    assert_true_and_nearly_complete([link for link in found if link[1:] != (None, None)], rows)
+    assert_true_and_complete([link for link in found if link[1:] != (None, None)], rows)
 
 
 def test_titles_fall_into_families_with_a_canonical_title_and_a_keyword(spark, data_dir):
@@ -64,3 +64,11 @@ def test_titles_fall_into_families_with_a_canonical_title_and_a_keyword(spark, d
         ("Engineer", 4, "engineer", False),
         ("Software Engineer", 8, "software engineer", False),
     ]
+
+
+def test_a_long_title_has_variants_too(spark, data_dir):
+    parent = "Applied Machine Learning Research Scientist"
+    titles = [parent] * 6 + [f"{parent} - Ads", f"Remote {parent}"]
+    write_rows(data_dir, "job_postings", [posting(key, job_title=title) for key, title in enumerate(titles)])
+    families = postings.postings_title_families(spark, data_dir)
+    assert rows_of(families.select("canonical_title", "postings", "keyword")) == [(parent, 8, parent.lower())]

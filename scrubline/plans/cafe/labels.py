@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scrubline.functions.text import fold, is_one_of
 from scrubline.operators.cells import cell_counts
 from scrubline.operators.graphs import follow_chains
+from scrubline.operators.joins import lookup_join
 from scrubline.operators.missing import null_placeholders
 from scrubline.operators.spelling import nearest_known
 from scrubline.operators.vocabulary import map_labels, mappings_in_force
@@ -28,30 +29,38 @@ def cafe_map_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_labels(labelled, load(spark, data_dir, "label_mappings"), LABEL_COLUMNS)
 
 
-def cafe_resolve_label_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where each raw label ends up when mappings lead to further mappings, and expose cycles."""
-    mappings = mappings_in_force(load(spark, data_dir, "label_mappings"), LABEL_COLUMNS)
+def with_final_labels(labels: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Add the ``final_label`` that the sheet leads each ``field_name`` and ``label`` to, ``hops`` and ``in_cycle``."""
+    mappings = mappings_in_force(sheet, LABEL_COLUMNS)
     steps = mappings.select("field_name", F.col("label").alias("start"), fold("to_label").alias("target"))
     walks = follow_chains(steps, ["field_name"]).withColumn("in_cycle", F.isnull("end"))
-    labels = _label_counts(load(spark, data_dir, "cafe_transactions"))
-    resolved = labels.join(walks.withColumnRenamed("start", "label"), ["field_name", "label"], "left")
+    resolved = lookup_join(labels, walks.withColumnRenamed("start", "label"), ["field_name", "label"])
     unmapped = F.isnull("in_cycle")
     return resolved.select(
-        "field_name",
-        "label",
-        "orders",
+        *labels.columns,
         F.when(unmapped, F.col("label")).otherwise(F.col("end")).alias("final_label"),
         F.when(unmapped, 0).otherwise(F.col("hops")).cast("int").alias("hops"),
         F.coalesce("in_cycle", F.lit(False)).alias("in_cycle"),
     )
 
 
-def cafe_suggest_mappings(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
-    """List the labels that the vocabulary lacks with the closest known one, as new sheet entries."""
-    sheet = load(spark, data_dir, "label_mappings").dropna(subset="to_label")
-    menu_items = load(spark, data_dir, "menu_prices").select(F.lit("item"), fold("item"))
+def cafe_resolve_label_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each raw label ends up when mappings lead to further mappings, and expose cycles."""
+    labels = _label_counts(load(spark, data_dir, "cafe_transactions"))
+    return with_final_labels(labels, load(spark, data_dir, "label_mappings"))
+
+
+def suggest_mappings(labels: DataFrame, sheet: DataFrame, menu: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Of distinct labels, those that neither the sheet nor the menu has, with the closest known one."""
+    sheet = sheet.dropna(subset="to_label")
+    menu_items = menu.select(F.lit("item"), fold("item"))
     known = sheet.select("field_name", fold("to_label").alias("label")).union(menu_items).dropna()
     covered = known.union(sheet.select("field_name", fold("from_label")))
-    labels = _label_counts(load(spark, data_dir, "cafe_transactions")).where(F.col("label") != "")
-    strangers = labels.join(covered, ["field_name", "label"], "left_anti")
+    strangers = labels.where(F.col("label") != "").join(covered, ["field_name", "label"], "left_anti")
     return nearest_known(strangers, known, ["field_name"], "label", max_distance)
+
+
+def cafe_suggest_mappings(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """List the labels that the vocabulary lacks with the closest known one, as new sheet entries."""
+    raw, sheet, menu = (load(spark, data_dir, name) for name in ("cafe_transactions", "label_mappings", "menu_prices"))
+    return suggest_mappings(_label_counts(raw), sheet, menu, max_distance)

@@ -8,27 +8,27 @@ from pyspark.sql import functions as F
 from scrubline.functions.choices import commonest, first_known, first_match
 from scrubline.functions.dates import date_literal, to_date
 from scrubline.functions.numbers import to_number
-from scrubline.functions.text import fold, fold_literal, is_missing, without_placeholders
+from scrubline.functions.text import ColumnOrName, as_column, fold, fold_literal, is_missing, without_placeholders
 from scrubline.operators.joins import Lookup, lookup_join
 from scrubline.operators.missing import GroupImputer, most_frequent
 from scrubline.operators.quantiles import exact_median
 from scrubline.plans.cafe.cleaning import own_price_evidence, with_recorded_amounts
+from scrubline.plans.cafe.labels import suggest_mappings, with_final_labels
 from scrubline.plans.cafe.rules import DEFAULT_RULES, PLACEHOLDERS, PRICE_TOLERANCE
 from scrubline.session import in_parallel
 from scrubline.sources.readers import load
+from scrubline.sources.scratch import materialize
 
+# A label with more words than this reads like a pasted note.
+_WORDS_IN_A_NAME = 5
 
-def price_periods(menu: DataFrame) -> DataFrame:
-    """Each folded ``menu_item``'s prices with the days they hold, ``valid_from`` to before ``valid_to``.
 
-    ``rise`` is the step from the item's previous price, and null for its first.
-    """
+def price_periods(menu: DataFrame) -> DataFrame:
+    """Each folded ``menu_item``'s prices with the days they hold, ``valid_from`` to before ``valid_to``."""
     entries = menu.dropna().groupBy(fold("item").alias("menu_item"), "valid_from")
     latest = entries.agg(F.max_by("price", "price_id").alias("price"))
     history = Window.partitionBy("menu_item").orderBy("valid_from")
-    return latest.withColumns(
-        {"valid_to": F.lead("valid_from").over(history), "rise": F.col("price") - F.lag("price").over(history)}
-    )
+    return latest.withColumn("valid_to", F.lead("valid_from").over(history))
 
 
 def mean_price_periods(periods: DataFrame) -> DataFrame:
@@ -36,22 +36,18 @@ def mean_price_periods(periods: DataFrame) -> DataFrame:
 
     The year turns the search for a day's period into an equality join.
     """
-    changes = periods.groupBy("valid_from").agg(
-        F.sum(F.coalesce("rise", "price")).alias("added"), F.count_if(F.isnull("rise")).alias("new_items")
-    )
-    calendar = Window.orderBy("valid_from")
-    means = changes.select(
-        "valid_from",
-        F.lead("valid_from").over(calendar).alias("valid_to"),
-        (F.sum("added").over(calendar) / F.sum("new_items").over(calendar)).alias("mean_price"),
-    )
+    # The calendar bounds the days on which the sheet changes.
+    dated = periods.withColumn("changes", periods.agg(F.collect_set("valid_from")).scalar())
+    days = F.filter("changes", lambda day: _in_force(F.col("valid_from"), F.col("valid_to"), day))
+    in_force = dated.select(F.explode(days).alias("day"), "price").groupBy(F.col("day").alias("valid_from"))
+    means = in_force.agg(F.avg("price").alias("mean_price"))
+    means = means.withColumn("valid_to", F.lead("valid_from").over(Window.orderBy("valid_from")))
     last_year = F.coalesce(F.year("valid_to"), F.lit(date.max.year))
     return means.withColumn("year", F.explode(F.sequence(F.year("valid_from"), last_year)))
 
 
-def _in_force(valid_from: Column, valid_to: Column) -> Column:
-    day = F.col("priced_on")
-    return (valid_from <= day) & (valid_to.isNull() | (day < valid_to))
+def _in_force(valid_from: Column, valid_to: Column, day: ColumnOrName = "priced_on") -> Column:
+    return (valid_from <= as_column(day)) & (valid_to.isNull() | (as_column(day) < valid_to))
 
 
 def _with_pricing_day(raw: DataFrame) -> DataFrame:
@@ -109,16 +105,21 @@ def cafe_item_from_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def cafe_suggest_menu_prices(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """Propose menu entries for items that were sold before the sheet gave them a price, if it ever did.
 
-    The proposal is the unit price that the tills recorded most often, from the first such sale on.
+    The proposal is the unit price that the tills recorded most often, from the first such sale on. Sales
+    under an alias count for the item that the mapping sheet leads to. The ``verdict`` is ``listed_late``
+    or ``unlisted`` for an entry worth adding. It flags a ``number``, a pasted ``note`` and a ``typo`` of the
+    label that it ``resembles``, which belong on the mapping sheet instead.
     """
-    sales = load(spark, data_dir, "cafe_transactions").select(
-        fold(without_placeholders("item", [*PLACEHOLDERS, "", DEFAULT_RULES.fallback_label])).alias("item"),
+    sheet, menu = (load(spark, data_dir, name) for name in ("label_mappings", "menu_prices"))
+    sales = load(spark, data_dir, "cafe_transactions").groupBy(
+        F.lit("item").alias("field_name"),
+        fold(without_placeholders("item", PLACEHOLDERS)).alias("label"),
         to_date("transaction_date").alias("day"),
         to_number("price_per_unit").alias("price"),
     )
-    entries = load(spark, data_dir, "menu_prices").dropna().groupBy(fold("item").alias("item"))
-    listed = entries.agg(F.min("valid_from").alias("listed_from"))
-    counted = lookup_join(sales.groupBy("item", "day", "price").count(), listed, ["item"])
+    item = without_placeholders("final_label", [*PLACEHOLDERS, "", DEFAULT_RULES.fallback_label])
+    listed = menu.dropna().groupBy(fold("item").alias("item")).agg(F.min("valid_from").alias("listed_from"))
+    counted = lookup_join(with_final_labels(sales.count(), sheet).withColumn("item", item), listed, ["item"])
     before_listing = F.isnull("listed_from") | (F.col("day") < F.col("listed_from"))
     unpriced = counted.dropna(subset=["item", "day", "price"]).where(before_listing)
     prices = unpriced.groupBy("item", "listed_from", "price").agg(F.sum("count").alias("n"), F.min("day").alias("day"))
@@ -128,7 +129,20 @@ def cafe_suggest_menu_prices(spark: SparkSession, data_dir: str, min_orders: int
         F.sum("n").alias("orders"),
         (F.max("n") / F.sum("n")).alias("support"),
     )
-    return proposals.where(F.col("orders") >= min_orders)
+    return _with_verdict(materialize(proposals.where(F.col("orders") >= min_orders)), sheet, menu)
+
+
+def _with_verdict(proposals: DataFrame, sheet: DataFrame, menu: DataFrame) -> DataFrame:
+    labels = proposals.select(F.lit("item").alias("field_name"), F.col("item").alias("label"))
+    nearest = suggest_mappings(labels, sheet, menu).select(F.col("label").alias("item"), "suggestion")
+    verdicts = {
+        "listed_late": F.isnotnull("listed_from"),
+        "number": ~F.col("item").rlike(r"\p{L}"),
+        "note": F.regexp_count("item", F.lit(r"\S+")) > _WORDS_IN_A_NAME,
+        "typo": F.isnotnull("suggestion"),
+    }
+    judged = proposals.join(nearest, "item", "left").withColumn("verdict", first_match(verdicts.items(), "unlisted"))
+    return judged.withColumn("resembles", F.when(F.col("verdict") == "typo", F.col("suggestion"))).drop("suggestion")
 
 
 def cafe_impute_by_group(spark: SparkSession, data_dir: str) -> DataFrame:

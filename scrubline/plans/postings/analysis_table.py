@@ -4,34 +4,67 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions.numbers import to_number
-from scrubline.functions.text import ColumnOrName, without_placeholders
-from scrubline.plans.postings.cleaning import surviving_postings
+from scrubline.functions.text import ColumnOrName, captured, without_placeholders
+from scrubline.operators.joins import lookup_join
+from scrubline.plans.postings.cleaning import identify, parse_fields, surviving_postings
 from scrubline.plans.postings.fields import has_plausible_salary, numeric_band_columns
 from scrubline.plans.postings.rules import ABSENT, NOT_AVAILABLE
 from scrubline.sources.readers import load_spread
 from scrubline.sources.scratch import output_folder
 from scrubline.sources.writers import write_table
 
-LABELS = ["job_title", "company_name", "location_city", "location_state", "type_of_ownership", "industry", "sector"]
+LABELS = ["job_title", "company_name", "type_of_ownership", "industry", "sector"]
 BEST_RATING = 5.0
+HOME_COUNTRY_NAME = "United States"
+
+# A state is two final letters after a comma, or two final capitals after a blank.
+_STATE = r"(, *\p{L}{2}| \p{Lu}{2})\z"
 
 
 def _known(text: ColumnOrName) -> Column:
     return without_placeholders(F.trim(text), [*ABSENT, NOT_AVAILABLE])
 
 
+def _state(place: str) -> Column:
+    return F.upper(F.right(captured(F.trim(place), _STATE), F.lit(2)))
+
+
+def _city(place: str) -> Column:
+    return _known(F.substring_index(F.regexp_replace(F.trim(place), _STATE, ""), ",", 1))
+
+
+def _place_columns() -> dict[str, Column]:
+    """Reads ``City, ST``, ``City,ST``, ``City ST``, ``City, County, ST``, ``City, Country`` and a bare name."""
+    country = _known(captured("headquarters", r",([^,\p{L}]*+\p{L}[^,]*+)\z"))
+    return {
+        "location_city": _city("location"),
+        "location_state": _state("location"),
+        "hq_city": _city("headquarters"),
+        "hq_state": _state("headquarters"),
+        "hq_country": F.when(_state("headquarters").isNotNull(), HOME_COUNTRY_NAME).otherwise(country),
+    }
+
+
 def analysis_table(postings: DataFrame) -> DataFrame:
-    """One row per cleaned row, with trimmed labels, numbers, arrays, and null for whatever is unknown."""
+    """One row per cleaned row, with trimmed labels, numbers, arrays, and null for whatever is unknown.
+
+    The salary range is the widest that the plausible salaries of the row's vacancy give.
+    """
     rating = to_number("company_rating")
     competitors = F.array_compact(F.transform(F.split("competitors", ","), _known))
-    return surviving_postings(postings).select(
+    plausible = identify(parse_fields(postings)).where(has_plausible_salary()).groupBy("vacancy")
+    ranges = plausible.agg(F.min("min_salary").alias("min_salary"), F.max("max_salary").alias("max_salary"))
+    survivors = identify(surviving_postings(postings)).drop("min_salary", "max_salary")
+    return lookup_join(survivors, ranges, ["vacancy"]).select(
         "posting_id",
         F.col("scraped_at").cast("date").alias("scraped_on"),
         *[_known(name).alias(name) for name in LABELS],
+        *[place.alias(name) for name, place in _place_columns().items()],
         "job_role",
         "job_level",
         "skills",
-        *[F.when(has_plausible_salary(), F.col(name)).alias(name) for name in ("min_salary", "max_salary")],
+        "min_salary",
+        "max_salary",
         F.when(rating.between(0, BEST_RATING), rating).alias("company_rating"),
         *[band.alias(name) for name, band in numeric_band_columns().items()],
         competitors.alias("competitors"),

@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from functools import reduce
+from operator import itemgetter
 
 import ahocorasick
 import pyarrow as pa
@@ -16,12 +17,15 @@ from scrubline.sources.sizes import measured_bytes
 DICTIONARY_BYTES = 8 * 2**20
 
 
-def find_terms(rows: DataFrame, row_id: str, columns: list[str], terms: DataFrame, whole_words: bool) -> DataFrame:
+def find_terms(
+    rows: DataFrame, row_id: str, columns: list[str], terms: DataFrame, whole_words: bool, positions: bool = True
+) -> DataFrame:
     """One row per input row: its id and ``found``, an array of ``(label, starts)``.
 
     ``terms`` has a ``column_name`` to search, a non-empty ``term`` and a ``label`` of any type.
     Terms match literally but for case, and may overlap. ``starts`` are the distinct positions at
     which a label's terms begin. With ``whole_words``, no ASCII letter or digit may touch a match.
+    Without that and without ``positions``, ``starts`` stays empty, which spares a step for every match.
 
     The dictionary is measured and sent to the executors, so no text is shuffled. One that is too
     large to send is split into shards that each get their own pass over the texts.
@@ -30,18 +34,19 @@ def find_terms(rows: DataFrame, row_id: str, columns: list[str], terms: DataFram
     terms = terms.select("column_name", F.lower("term").alias("term"), "label")
     size = measured_bytes(terms)
     if size <= DICTIONARY_BYTES:
-        return _search(texts, terms, whole_words)
+        return _search(texts, terms, whole_words, positions)
 
     shards = math.ceil(2 * size / DICTIONARY_BYTES)
     shard = F.pmod(row_hash(*terms.columns), shards)
-    passes = [_search(texts, terms.where(shard == number).distinct(), whole_words) for number in range(shards)]
+    parts = [terms.where(shard == number).distinct() for number in range(shards)]
+    passes = [_search(texts, part, whole_words, positions) for part in parts]
     hits = reduce(DataFrame.union, passes).select(row_id, F.inline_outer("found"))
     labels = hits.groupBy(row_id, "label").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"))
     hit = F.when(F.col("label").isNotNull(), F.struct("label", "starts"))
     return labels.groupBy(row_id).agg(F.collect_list(hit).alias("found"))
 
 
-def _search(texts: DataFrame, terms: DataFrame, whole_words: bool) -> DataFrame:
+def _search(texts: DataFrame, terms: DataFrame, whole_words: bool, positions: bool) -> DataFrame:
     """Run an Aho-Corasick automaton of the terms over the texts, whose first column is the id.
 
     For whole words it runs over *outlines*, in which both ends and everything but letters and
@@ -61,16 +66,20 @@ def _search(texts: DataFrame, terms: DataFrame, whole_words: bool) -> DataFrame:
         for label, entries in enumerate(shared.value["terms"].to_pylist()):
             for entry in entries:
                 (automaton, labels_of), term = by_column[entry["column_name"]], entry["term"]
-                automaton.add_word(outline(term), (len(outline(term)) - 1, len(term)))
+                automaton.add_word(outline(term), (len(outline(term)) - 1, term))
                 labels_of[term].append(label)
         for automaton, _ in by_column.values():
             automaton.make_automaton()
         return by_column
 
     def note_matches(text, automaton, labels_of, starts_by_label):
-        for last, (back_to_start, length) in automaton.iter(outline(text)):
+        if not (positions or whole_words):
+            for _, term in set(map(itemgetter(1), automaton.iter(text))):
+                starts_by_label.update(dict.fromkeys(labels_of[term], ()))
+            return
+        for last, (back_to_start, term) in automaton.iter(outline(text)):
             start = last - back_to_start
-            for label in labels_of.get(text[start : start + length], ()):
+            for label in labels_of.get(text[start : start + len(term)], ()):
                 starts_by_label.setdefault(label, set()).add(start)
 
     def search(batches):

@@ -25,7 +25,7 @@ def matching_rules(postings: DataFrame, sheet: DataFrame) -> DataFrame:
         F.col("keyword").alias("term"),
         F.struct("priority", "rule_id", "tag").alias("label"),
     )
-    found = find_terms(postings, "posting_id", SEARCHED_COLUMNS, terms, whole_words=False)
+    found = find_terms(postings, "posting_id", SEARCHED_COLUMNS, terms, whole_words=False, positions=False)
     return found.select("posting_id", F.col("found.label").alias("rules"), F.array_min("found.label").alias("winner"))
 
 

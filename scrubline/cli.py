@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[common], help="run a job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--data", required=True, metavar="FOLDER", help="holds the input tables as <table>.parquet")
+    run.add_argument("--data", required=True, help="a folder of <table>.parquet, or catalog:<database>")
     run.add_argument("--output", metavar="FOLDER", help="where the job keeps its tables")
     run.add_argument("--rules", type=Path, metavar="FILE", help="JSON with the business rules to override")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, e.g. '1 minute'")

@@ -19,7 +19,8 @@ from scrubline.plans.cafe.rules import (
     PRICE_TOLERANCE,
     CafeRules,
 )
-from scrubline.sources.readers import load, parquet_block
+from scrubline.plans.notes import paired, quoted
+from scrubline.sources.readers import load, row_salt
 
 CLEANED_COLUMNS = [
     "new_item",
@@ -100,6 +101,24 @@ def repair_transactions(raw: DataFrame, rules: CafeRules = DEFAULT_RULES) -> Dat
     )
 
 
+def repair_steps(rules: CafeRules) -> dict[str, str]:
+    """What :func:`repair_transactions` does under these rules, in words and in order, by the raw column."""
+    junk = "stops the job" if rules.fail_on_unreadable_amounts else "counts as missing"
+    blank = ", but a blank one is 0" if rules.blank_amounts_are_zero else ""
+    return {
+        "placeholders": f"These count as missing, in any case and with trailing blanks: {quoted(rules.placeholders)}. "
+        f"An amount that is no plain decimal {junk}{blank}.",
+        "price_per_unit": f"The price is the menu's ({paired(rules.menu)}), else total ÷ quantity, else the recorded "
+        f"one, else {rules.fallback_price}.",
+        "item": f"A missing item is named from that price ({paired(rules.item_by_price)}).",
+        "quantity": f"A missing quantity is total ÷ price, else {rules.fallback_quantity}.",
+        "total_spent": "A missing total is price × quantity.",
+        "payment_method": f"A missing payment method becomes {rules.fallback_label}.",
+        "location": f"A missing location becomes {rules.fallback_label}.",
+        "transaction_date": f"A missing date becomes {rules.fallback_date}, whose month the monthly report leaves out.",
+    }
+
+
 def clean_orders(raw: DataFrame, rules: CafeRules = DEFAULT_RULES, salt: ColumnOrName = "transaction_id") -> DataFrame:
     """One repaired order per raw row, numbered by the text of its date; ``salt`` splits busy dates."""
     salted = repair_transactions(raw, rules).select(*CLEANED_COLUMNS, as_column(salt).alias("salt"))
@@ -112,7 +131,8 @@ def cafe_clean_orders(spark: SparkSession, data_dir: str, rules: CafeRules = DEF
     No row is lost: placeholders and junk are replaced by what the row's other cells imply, or by
     a fallback, so that sales totals are complete.
     """
-    return clean_orders(load(spark, data_dir, "cafe_transactions"), rules, salt=parquet_block())
+    raw = load(spark, data_dir, "cafe_transactions")
+    return clean_orders(raw, rules, salt=row_salt(raw))
 
 
 def cafe_changed_cells(spark: SparkSession, data_dir: str, rules: CafeRules = DEFAULT_RULES) -> DataFrame:

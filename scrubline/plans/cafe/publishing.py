@@ -13,18 +13,20 @@ from scrubline.functions.text import ColumnOrName, as_column, fold
 from scrubline.operators.missing import with_required
 from scrubline.operators.ordering import number_by_key
 from scrubline.operators.totals import totals_by_month
-from scrubline.operators.validation import CopyMismatchError
-from scrubline.plans.cafe.cleaning import repair_transactions
+from scrubline.operators.validation import CopyMismatchError, checksum
+from scrubline.plans.cafe.cleaning import repair_steps, repair_transactions
 from scrubline.plans.cafe.reports import item_contribution, location_distribution, monthly_report, payment_distribution
 from scrubline.plans.cafe.rules import DEFAULT_RULES, CafeRules
+from scrubline.plans.notes import write_notes
 from scrubline.session import in_parallel
 from scrubline.sources.files import Location
-from scrubline.sources.readers import conform, load, parquet_block, read_table, table_path
+from scrubline.sources.readers import conform, file_listing, load, row_salt
 from scrubline.sources.schemas import SCHEMAS, TRANSACTION_COLUMNS
 from scrubline.sources.scratch import output_folder
-from scrubline.sources.writers import publishing, write_table
+from scrubline.sources.writers import publishing, settled
 
 CLEANED_FOLDER = "cleaned/cafe"
+_ORIGIN_FILE = "_ORIGIN"
 
 _log = logging.getLogger(__name__)
 
@@ -53,6 +55,16 @@ def publish_orders(
 
     The two tables appear in ``folder`` together, and only if they account for every raw row.
     """
+    with publishing(raw.sparkSession, folder, replace) as draft:
+        _write_orders(raw, rules, salt, draft)
+    return _read_orders(raw.sparkSession, folder)
+
+
+def _read_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["cafe_ledger"]).parquet(f"{folder}/orders")
+
+
+def _write_orders(raw: DataFrame, rules: CafeRules, salt: ColumnOrName, draft: str) -> None:
     spark, schema = raw.sparkSession, SCHEMAS["cafe_ledger"]
     repaired = repair_transactions(raw.withColumn("salt", as_column(salt)), rules)
     day = to_date("new_transaction_date")
@@ -66,16 +78,16 @@ def publish_orders(
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path).count()
 
-    with publishing(spark, folder, replace) as draft:
-        published, quarantined, delivered = in_parallel(
-            spark,
-            lambda: write_and_count(numbered(), f"{draft}/orders"),
-            lambda: write_and_count(held_back, f"{draft}/quarantined"),
-            raw.count,
-        )
-        if published + quarantined != delivered:
-            raise CopyMismatchError(f"{published} published and {quarantined} quarantined of {delivered} rows")
-    return spark.read.schema(schema).parquet(f"{folder}/orders")
+    published, quarantined, delivered = in_parallel(
+        spark,
+        lambda: write_and_count(numbered(), f"{draft}/orders"),
+        lambda: write_and_count(held_back, f"{draft}/quarantined"),
+        raw.count,
+    )
+    if published + quarantined != delivered:
+        raise CopyMismatchError(f"{published} published and {quarantined} quarantined of {delivered} rows")
+    steps = [*repair_steps(rules).values(), "Rows with unreadable dates are held; `id` numbers the rest by date."]
+    write_notes(spark, draft, "Cafe orders", steps, {"read": delivered, "published": published, "held": quarantined})
 
 
 def control_totals() -> list[Column]:
@@ -97,33 +109,38 @@ def cafe_publish_orders(
 ) -> DataFrame:
     """Publish the cleaned orders as the typed table that reports read; give its monthly control totals."""
     folder = f"{output_folder(spark, output_dir)}/{CLEANED_FOLDER}"
-    orders = publish_orders(load(spark, data_dir, "cafe_transactions"), folder, replace, rules, salt=parquet_block())
+    raw = load(spark, data_dir, "cafe_transactions")
+    orders = publish_orders(raw, folder, replace, rules, salt=row_salt(raw))
     return totals_by_month(orders, "transaction_date", *control_totals())
 
 
-def _is_finished(spark: SparkSession, stage: str) -> bool:
-    finished = Location(spark, stage).exists()
-    if finished:
-        _log.info("%s exists already and is not built again", stage)
-    return finished
+def _keep_current(spark: SparkSession, folder: str, origin: str, write: Callable[[str], None]) -> None:
+    """Publish what ``write`` puts into a draft, unless the folder was already made from this ``origin``."""
+    recorded = settled(spark, folder) / _ORIGIN_FILE
+    if recorded.exists() and recorded.read_text() == origin:
+        _log.info("%s is up to date and is not built again", folder)
+        return
+    with publishing(spark, folder, replace=True) as draft:
+        write(draft)
+        Location(spark, f"{draft}/{_ORIGIN_FILE}").write_text(origin)
 
 
-def raw_to_reports(
-    spark: SparkSession, raw_path: str, output_dir: str, rules: CafeRules = DEFAULT_RULES
-) -> dict[str, DataFrame]:
-    """Take a raw table to ``cleaned/`` and ``reports/`` under ``output_dir``; return the reports.
+def raw_to_reports(raw: DataFrame, output_dir: str, rules: CafeRules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """Take a whole raw table to ``cleaned/`` and ``reports/`` under ``output_dir``; return the reports.
 
-    Each stage's folder appears only when it is complete, so a rerun skips whatever exists.
+    Each stage's folder appears only when it is complete, and names the raw files, or the rows of a view,
+    and the rules that it was made from. A rerun skips the stages for which those are unchanged, and
+    supersedes the others.
     """
-    cleaned = f"{output_dir}/{CLEANED_FOLDER}"
-    if not _is_finished(spark, cleaned):
-        raw = read_table(spark, raw_path, SCHEMAS["cafe_transactions"])
-        publish_orders(raw, cleaned, rules=rules, salt=parquet_block())
-    orders = spark.read.schema(SCHEMAS["cafe_ledger"]).parquet(f"{cleaned}/orders")
+    spark, cleaned = raw.sparkSession, f"{output_dir}/{CLEANED_FOLDER}"
+    origin = f"input {checksum(file_listing(raw) or raw)}\n{rules}\n"
+    _keep_current(spark, cleaned, origin, partial(_write_orders, raw, rules, row_salt(raw)))
+    orders = _read_orders(spark, cleaned)
 
     def written(name: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
         folder = f"{output_dir}/reports/{name}"
-        return spark.read.parquet(folder) if _is_finished(spark, folder) else write_table(report(orders), folder)
+        _keep_current(spark, folder, origin, lambda draft: report(orders).write.parquet(draft))
+        return spark.read.parquet(folder)
 
     reports = {
         "month": partial(monthly_report, unknown_date=rules.fallback_date),
@@ -139,7 +156,7 @@ def cafe_raw_to_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: CafeRules = DEFAULT_RULES
 ) -> DataFrame:
     """Clean, publish and write all four reports in one restartable run; give their main figures."""
-    reports = raw_to_reports(spark, table_path(data_dir, "cafe_transactions"), output_folder(spark, output_dir), rules)
+    reports = raw_to_reports(load(spark, data_dir, "cafe_transactions"), output_folder(spark, output_dir), rules)
     main_figures = {
         "month": "total_monthly_sales",
         "item": "item_total_sales",

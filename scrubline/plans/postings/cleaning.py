@@ -1,6 +1,6 @@
 """Turning scraped postings into the cleaned table, in which each advert appears once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions.hashing import digest
@@ -8,9 +8,10 @@ from scrubline.functions.numbers import number_text
 from scrubline.functions.text import fold, is_missing, matches
 from scrubline.operators.joins import with_group_aggregates
 from scrubline.operators.validation import quarantine
+from scrubline.plans.notes import paired, quoted, write_notes
 from scrubline.plans.postings import fields
 from scrubline.plans.postings.classification import classify, padding_effect
-from scrubline.plans.postings.rules import ABSENT, DEFAULT_RULES, PostingRules
+from scrubline.plans.postings.rules import ABSENT, DEFAULT_RULES, KeywordClasses, PostingRules
 from scrubline.sources.readers import load, load_spread
 from scrubline.sources.scratch import materialize, output_folder
 from scrubline.sources.sizes import as_join_side
@@ -100,6 +101,31 @@ def clean_postings(postings: DataFrame, rules: PostingRules = DEFAULT_RULES) ->
     return surviving_postings(postings, rules).select(*CLEANED_COLUMNS)
 
 
+def cleaning_steps(rules: PostingRules) -> dict[str, str]:
+    """What :func:`clean_postings` does under these rules, in words and in order, by a short name."""
+
+    def listed(classes: KeywordClasses) -> str:
+        return "; ".join(f"{label}: {quoted(keywords)}" for label, keywords in classes.items())
+
+    replacements = paired({quoted([old]): quoted([new]) for old, new in rules.title_replacements})
+    return {
+        "salary_parsed": "A salary that starts like $90K-$120K gives its two bounds, and its brackets the method.",
+        "rating_split": "A number in the last four characters of the company name becomes the rating.",
+        "location_split": "A location that ends like `, NY` gives city and state; any other is all city.",
+        "headquarters_split": "Headquarters are split at their first comma. A region of up to two characters is a "
+        f"state of {rules.home_country}, and a longer one is a country.",
+        "facts_nulled": "Company facts lose -1, size and ownership also Unknown, and a revenue without (USD) its text. "
+        f"Gaps in facts, rating, state and headquarters are shown as {rules.fallback_label}.",
+        "role_found": f"The title is lower-cased, loses {quoted(rules.title_punctuation)} and is rewritten "
+        f"({replacements}). The first role with a keyword in it wins ({listed(rules.roles_by_title)}).",
+        "level_found": f"The level comes from the title ({listed(rules.levels_by_title)}), else from the description "
+        f"({listed(rules.levels_by_description)}), else it is {rules.default_level}.",
+        "skills_found": f"The requirements list which of these the description mentions: {quoted(rules.skill_tokens)}.",
+        "salary_widened": "Postings alike in title, company, rating, location and headquarters get their widest range.",
+        "collapsed": "Rows that are then equal but for case and trailing blanks become one, spelled as the first.",
+    }
+
+
 def postings_clean(
     spark: SparkSession,
     data_dir: str,
@@ -114,7 +140,9 @@ def postings_clean(
     folder = f"{output_folder(spark, output_dir)}/cleaned/job_postings"
     with publishing(spark, folder, replace) as draft:
         cleaned = clean_postings(load_spread(spark, data_dir, "job_postings"), rules)
-        cleaned.write.parquet(draft)
+        written = Observation()
+        cleaned.observe(written, F.count("*").alias("written")).write.parquet(draft)
+        write_notes(spark, draft, "Job postings", cleaning_steps(rules).values(), written.get)
     return spark.read.schema(cleaned.schema).parquet(folder)
 
 

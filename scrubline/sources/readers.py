@@ -2,14 +2,17 @@
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from scrubline.functions.hashing import row_hash
 from scrubline.sources.csv import read_csv, read_foreign_csv
 from scrubline.sources.files import Location
 from scrubline.sources.schemas import SCHEMAS
 
+_CATALOG = "catalog:"
 _ROWS_PER_BLOCK = 1024
 
 
@@ -66,8 +69,15 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def catalog_name(data_dir: str, table: str) -> str | None:
+    """The table's name in the session's catalog, if ``data_dir`` has the form ``catalog:<database>``."""
+    return f"{data_dir.removeprefix(_CATALOG)}.{table}" if str(data_dir).startswith(_CATALOG) else None
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the known input tables, kept as the file or folder ``<table>.parquet``."""
+    """One of the known input tables: the file or folder ``<table>.parquet``, or a table or view of a catalog."""
+    if name := catalog_name(data_dir, table):
+        return read_table(spark, name, SCHEMAS[table], "catalog")
     path = table_path(data_dir, table)
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"the input table {path} doesn't exist")
@@ -98,9 +108,22 @@ def read_stream(spark: SparkSession, location: str, schema: StructType, files_pe
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def parquet_block() -> Column:
-    """Identifies the short stretch of its Parquet file that a row was read from.
+def row_salt(scan: DataFrame) -> Column:
+    """A salt for the rows of a table that is the same on every read and retry.
 
-    It is the same on every read and retry, and separates even identical rows, so it is a safe salt.
+    It is the short stretch of its Parquet file that a row was read from, which separates even
+    identical rows. Views and other formats don't tell that, so there it is a hash of the row.
     """
+    try:
+        scan.select("_metadata.row_index")
+    except AnalysisException:
+        return row_hash(*scan.columns)
     return F.xxhash64("_metadata.file_name", F.floor(F.col("_metadata.row_index") / _ROWS_PER_BLOCK))
+
+
+def file_listing(scan: DataFrame) -> DataFrame | None:
+    """The name, size and time of each file that a table is read from; none for a view."""
+    try:
+        return scan.select("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    except AnalysisException:
+        return None

@@ -13,6 +13,19 @@ from scrubline.sources.files import Location
 _log = logging.getLogger(__name__)
 
 
+def _outgoing(target: Location) -> Location:
+    """Where the old edition waits while the new one is renamed into its place."""
+    return target.parent / f"_drafts/{target.name}-outgoing"
+
+
+def settled(spark: SparkSession, folder: str) -> Location:
+    """The published folder. If a replacement stopped between its two renames, the last edition is put back first."""
+    target = Location(spark, folder)
+    if (outgoing := _outgoing(target)).exists():
+        outgoing.rename(target.parent / f"_superseded/{target.name}-{uuid4().hex}" if target.exists() else target)
+    return target
+
+
 @contextmanager
 def publishing(spark: SparkSession, folder: str, replace: bool = False) -> Iterator[str]:
     """Yield a draft folder to fill, and rename it to ``folder`` once the block has succeeded.
@@ -20,15 +33,15 @@ def publishing(spark: SparkSession, folder: str, replace: bool = False) -> Itera
     An existing folder is refused unless ``replace`` is set; it is then kept under ``_superseded``
     beside the new one. Spark's readers skip that folder and the ``_drafts`` of stopped runs.
     """
-    target = Location(spark, folder)
+    target = settled(spark, folder)
     if target.exists() and not replace:
         raise FileExistsError(f"{folder} already exists; pass replace=True to supersede it")
-    edition = f"{target.name}-{uuid4().hex}"
-    draft = target.parent / f"_drafts/{edition}"
+    draft = target.parent / f"_drafts/{target.name}-{uuid4().hex}"
     yield str(draft)
     if replace and target.exists():
-        target.rename(target.parent / f"_superseded/{edition}")
+        target.rename(_outgoing(target))
     draft.rename(target)
+    settled(spark, folder)
     _log.info("published %s", folder)
 
 

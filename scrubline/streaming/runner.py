@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from scrubline.sources.readers import read_stream, table_path
+from scrubline.sources.readers import catalog_name, conform, read_stream, table_path
 from scrubline.sources.schemas import SCHEMAS
 from scrubline.sources.scratch import discarding_steps
 from scrubline.sources.store import TableStore
@@ -25,10 +25,12 @@ class Pace:
 
     Without an ``interval``, a job works off the files that have arrived and returns, which suits a
     scheduler. With one, such as ``"1 minute"``, it looks for new files until its query is stopped.
+    ``remove_superseded`` deletes, after each batch, the folders that this run wrote and has since merged.
     """
 
     files_per_batch: int = 10_000
     interval: str | None = None
+    remove_superseded: bool = False
 
 
 UNTIL_CAUGHT_UP = Pace()
@@ -36,6 +38,9 @@ UNTIL_CAUGHT_UP = Pace()
 
 def arriving(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
     """One of the known input tables as a stream of its files."""
+    if name := catalog_name(data_dir, table):
+        stream = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch).table(name)
+        return conform(stream, SCHEMAS[table], name)
     return read_stream(spark, table_path(data_dir, table), SCHEMAS[table], pace.files_per_batch)
 
 
@@ -57,6 +62,8 @@ def apply_batches(
             return
         with discarding_steps(), store.transaction(_SOURCE, number):
             apply(batch)
+        if pace.remove_superseded:
+            store.remove_superseded()
 
     run_query(stream.writeStream.outputMode(output_mode).foreachBatch(apply_once), f"{store.root}/_checkpoint", pace)
     if store.version == 0:

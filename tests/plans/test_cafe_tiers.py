@@ -6,6 +6,8 @@ import pytest
 
 from scrubline.plans import cafe
 from scrubline.plans.cafe.intake import MALFORMED_LINES, RECORDS
+from scrubline.plans.cafe.rules import CafeRules
+from scrubline.plans.notes import NOTES_FILE
 from scrubline.sources.readers import load
 from scrubline.sources.schemas import SCHEMAS
 from scrubline.sources.store import TableStore
@@ -42,6 +44,19 @@ def test_a_stopped_run_to_the_reports_resumes_without_redoing_finished_stages(sp
     assert {file.parent.name for file in published_files() ^ finished} == {"item"}
 
 
+def test_the_reports_are_rebuilt_when_the_raw_files_or_the_rules_change(spark, data_dir, output_dir):
+    def revenue(**rules):
+        return cafe.cafe_raw_to_reports(spark, data_dir, output_dir, CafeRules(**rules)).first().amount
+
+    write_rows(data_dir, "cafe_transactions", [sale("T1", total_spent=None)])
+    assert revenue() == 3
+    write_rows(data_dir, "cafe_transactions", [sale("T2", total_spent="100")])
+    assert revenue() == 103
+    assert revenue(menu={"Tea": 4.0}) == 108
+    notes = Path(output_dir, "cleaned/cafe", NOTES_FILE).read_text()
+    assert "(Tea: 4.0)" in notes and "Rows read: 2, published: 2, held: 0." in notes
+
+
 def test_no_csv_file_is_loaded_twice(spark, data_dir, output_dir):
     record = "T1,Tea,2,1.5,3,Card,Bar,2024-03-01"
     write_rows(data_dir, "cafe_csv_lines", [(1, "a.csv", 1, record), (2, "a.csv", 2, "end of file")])

@@ -12,7 +12,7 @@ from scrubline.sources.csv import read_csv
 from scrubline.sources.importing import import_table
 from scrubline.sources.schemas import POSTING_TEXT_COLUMNS, SCHEMAS
 from scrubline.sources.writers import create_catalog_table, export_csv, write_table
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, stopped_before
 
 
 def test_an_absent_table_and_every_absent_or_mistyped_column_is_named(spark, data_dir):
@@ -109,3 +109,18 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_replacement_that_stops_between_its_renames_is_undone_by_the_next_start(spark, output_dir):
+    folder = f"{output_dir}/cleaned/orders"
+    write_table(spark.range(2), folder)
+    with stopped_before("cleaned/orders"):
+        write_table(spark.range(3), folder, replace=True)
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(4), folder)
+    assert spark.read.parquet(folder).count() == 2
+
+    with stopped_before("_superseded"):
+        write_table(spark.range(5), folder, replace=True)
+    assert spark.read.parquet(folder).count() == 5
+    assert write_table(spark.range(6), folder, replace=True).count() == 6

@@ -24,7 +24,7 @@ _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "en
 
 _STRIDE, _OVERLAP, _TRAINING_WINDOW = 448, 64, 72
 _PADDING = "\n"
-_WINDOWS_PER_BATCH = 384
+_WINDOWS_PER_BATCH = 2048
 _SLICE_BYTES = 2 * 2**20
 
 # Spans are rare, so windows with one, and windows with something that merely looks like one, are favoured.

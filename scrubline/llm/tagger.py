@@ -6,7 +6,7 @@ their first axis and the windows of a batch as their last; both directions advan
 """
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -61,7 +61,7 @@ class Tagger(NamedTuple):
 
     def decode(self, windows: np.ndarray) -> np.ndarray:
         """The best sequence of tags for each window, by Viterbi's algorithm."""
-        best = self._emissions(np.array([step.hidden for step in self._steps(windows)]))
+        best = self._emissions(self._steps(windows), windows)
         for time in range(1, len(best)):
             best[time] += (best[time - 1][:, None] + self.transitions[:, :, None]).max(axis=0)
         tags = np.empty(windows.shape, np.uint8)
@@ -74,7 +74,7 @@ class Tagger(NamedTuple):
         """The negative log-likelihood of the tags, and its gradient for every weight."""
         steps = list(self._steps(windows))
         hidden = np.array([step.hidden for step in steps])
-        loss, by_emission, by_transition = _crf_loss(self._emissions(hidden), self.transitions, tags)
+        loss, by_emission, by_transition = _crf_loss(self._emissions(steps, windows), self.transitions, tags)
         by_emission = np.stack([by_emission, by_emission[::-1]], axis=1)
         by_gate = self._backpropagate(steps, self.output.mT @ by_emission)
 
@@ -99,8 +99,13 @@ class Tagger(NamedTuple):
             hidden = gates[:, 2] * cell
             yield _Step(inputs, gates, before, cell, hidden)
 
-    def _emissions(self, hidden: np.ndarray) -> np.ndarray:
-        return self.output[0] @ hidden[:, 0] + (self.output[1] @ hidden[:, 1])[::-1]
+    def _emissions(self, steps: Iterable[_Step], windows: np.ndarray) -> np.ndarray:
+        scores = np.zeros((len(windows), len(self.transitions), windows.shape[1]), self.output.dtype)
+        for time, step in enumerate(steps):
+            forward, backward = self.output @ step.hidden
+            scores[time] += forward
+            scores[-1 - time] += backward
+        return scores
 
     def _backpropagate(self, steps: list[_Step], from_output: np.ndarray) -> np.ndarray:
         """The gradient at the gates of every step, before their clipping."""

@@ -19,7 +19,7 @@ UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
 # A passage is a notice if it holds one of these.
-_CUES = ("licens", "licenc", "copyright", "rights", "permission", "redistribut", "public domain")
+_CUES = ("licens", "licenc", "copyright", "rights", "permission", "redistribut", "domain")
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _TERM = r"\p{L}++|[0-9]++(?:\.[0-9]++)?"
 _YEAR = r"\b(19|20)[0-9]{2}\b"

@@ -1,4 +1,4 @@
-"""Short stand-ins for wide rows. Both tell null from empty text, and one column from the next."""
+"""Short stand-ins for wide rows. All tell null from empty text, and one column from the next."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,3 +15,8 @@ def digest(*texts: ColumnOrName) -> Column:
 def row_hash(*cells: ColumnOrName) -> Column:
     """A fast 64-bit hash, for checksums and for telling apart rows that already share a key."""
     return F.xxhash64(*[part for cell in cells for part in (F.isnull(cell), cell)])
+
+
+def shortened(text: Column) -> Column:
+    """The text itself, or its SHA-256 if that is no longer. Equal results mean equal texts, and null stays null."""
+    return F.when(F.octet_length(text) < 64, text).otherwise(F.sha2(text, 256))

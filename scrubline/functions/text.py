@@ -100,6 +100,11 @@ def words(text: ColumnOrName) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^a-z0-9]+"), "")
 
 
+def shape(text: ColumnOrName) -> Column:
+    """The text with ``9`` for each run of digits and ``a`` for each run of letters or non-ASCII signs."""
+    return F.regexp_replace(F.regexp_replace(text, r"[A-Za-z[^\x00-\x7F]]+", "a"), "[0-9]+", "9")
+
+
 def names_where(conditions: Mapping[str, Column], separator: str = ",") -> Column:
     """The names of the conditions that hold, joined in order; empty text if none does."""
     return F.concat_ws(separator, *[F.when(holds, name) for name, holds in conditions.items()])

@@ -18,6 +18,7 @@ from scrubline.plans.cafe.quality import (
     cafe_quality_drift,
     cafe_revenue_bridge,
 )
+from scrubline.plans.cafe.redelivery import cafe_reconcile_deliveries, cafe_replay_quarantine
 from scrubline.plans.cafe.reports import (
     cafe_item_contribution,
     cafe_location_distribution,
@@ -46,6 +47,8 @@ __all__ = [
     "cafe_publish_orders",
     "cafe_quality_drift",
     "cafe_raw_to_reports",
+    "cafe_reconcile_deliveries",
+    "cafe_replay_quarantine",
     "cafe_resolve_label_chains",
     "cafe_revenue_bridge",
     "cafe_suggest_mappings",

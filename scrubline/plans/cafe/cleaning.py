@@ -135,15 +135,14 @@ def cafe_clean_orders(spark: SparkSession, data_dir: str, rules: CafeRules = DEF
     return clean_orders(raw, rules, salt=row_salt(raw))
 
 
-def cafe_changed_cells(spark: SparkSession, data_dir: str, rules: CafeRules = DEFAULT_RULES) -> DataFrame:
-    """List every cell that cleaning changes, before and after, as an audit trail."""
-    repaired = repair_transactions(load(spark, data_dir, "cafe_transactions"), rules)
+def cell_rewrites() -> dict[str, Rewrite]:
+    """What :func:`repair_transactions` made of each raw column, and where that is a change."""
 
     def text(name: str) -> Rewrite:
         return Rewrite(~F.col(name).eqNullSafe(F.col(f"new_{name}")), text=F.col(f"new_{name}"))
 
     price_moved = F.abs(F.col("item_price") - F.col("recorded_price")) > PRICE_TOLERANCE
-    rewrites = {
+    return {
         "item": text("item"),
         "quantity": Rewrite(F.isnull("recorded_quantity"), number=F.col("new_quantity")),
         "price_per_unit": Rewrite(F.isnull("recorded_price") | price_moved, number=F.col("item_price")),
@@ -152,7 +151,12 @@ def cafe_changed_cells(spark: SparkSession, data_dir: str, rules: CafeRules = DE
         "location": text("location"),
         "transaction_date": text("transaction_date"),
     }
-    return changed_cells(repaired, "transaction_id", rewrites)
+
+
+def cafe_changed_cells(spark: SparkSession, data_dir: str, rules: CafeRules = DEFAULT_RULES) -> DataFrame:
+    """List every cell that cleaning changes, before and after, as an audit trail."""
+    repaired = repair_transactions(load(spark, data_dir, "cafe_transactions"), rules)
+    return changed_cells(repaired, "transaction_id", cell_rewrites())
 
 
 def cafe_enforce_types(spark: SparkSession, data_dir: str) -> DataFrame:

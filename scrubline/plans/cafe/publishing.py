@@ -44,6 +44,19 @@ def order_cells(day: Column) -> list[Column]:
     ]
 
 
+def numbered_orders(raw: DataFrame, rules: CafeRules, salt: ColumnOrName) -> DataFrame:
+    """The repaired rows whose date can be read or is missing, typed and numbered by date."""
+    repaired = repair_transactions(raw.withColumn("salt", as_column(salt)), rules)
+    readable = with_required(repaired, day=to_date("new_transaction_date")).select(*order_cells(F.col("day")), "salt")
+    return conform(number_by_key(readable, "transaction_date", "salt", "id"), SCHEMAS["cafe_ledger"], "orders")
+
+
+def held_back(raw: DataFrame, rules: CafeRules) -> DataFrame:
+    """The raw rows that :func:`numbered_orders` leaves out."""
+    unreadable = repair_transactions(raw, rules).where(to_date("new_transaction_date").isNull())
+    return unreadable.select(*TRANSACTION_COLUMNS, F.lit("bad_date").alias("reasons"))
+
+
 def publish_orders(
     raw: DataFrame,
     folder: str,
@@ -65,14 +78,7 @@ def _read_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_orders(raw: DataFrame, rules: CafeRules, salt: ColumnOrName, draft: str) -> None:
-    spark, schema = raw.sparkSession, SCHEMAS["cafe_ledger"]
-    repaired = repair_transactions(raw.withColumn("salt", as_column(salt)), rules)
-    day = to_date("new_transaction_date")
-    readable = with_required(repaired, day=day).select(*order_cells(F.col("day")), "salt")
-    held_back = repaired.where(day.isNull()).select(*TRANSACTION_COLUMNS, F.lit("bad_date").alias("reasons"))
-
-    def numbered() -> DataFrame:
-        return conform(number_by_key(readable, "transaction_date", "salt", "id"), schema, "published orders")
+    spark = raw.sparkSession
 
     def write_and_count(rows: DataFrame, path: str) -> int:
         rows.write.parquet(path)
@@ -80,8 +86,8 @@ def _write_orders(raw: DataFrame, rules: CafeRules, salt: ColumnOrName, draft: s
 
     published, quarantined, delivered = in_parallel(
         spark,
-        lambda: write_and_count(numbered(), f"{draft}/orders"),
-        lambda: write_and_count(held_back, f"{draft}/quarantined"),
+        lambda: write_and_count(numbered_orders(raw, rules, salt), f"{draft}/orders"),
+        lambda: write_and_count(held_back(raw, rules), f"{draft}/quarantined"),
         raw.count,
     )
     if published + quarantined != delivered:
@@ -114,6 +120,16 @@ def cafe_publish_orders(
     return totals_by_month(orders, "transaction_date", *control_totals())
 
 
+def standard_reports(rules: CafeRules) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """The four reports on the published orders, by what each is broken down by."""
+    return {
+        "month": partial(monthly_report, unknown_date=rules.fallback_date),
+        "item": item_contribution,
+        "location": location_distribution,
+        "payment_method": payment_distribution,
+    }
+
+
 def _keep_current(spark: SparkSession, folder: str, origin: str, write: Callable[[str], None]) -> None:
     """Publish what ``write`` puts into a draft, unless the folder was already made from this ``origin``."""
     recorded = settled(spark, folder) / _ORIGIN_FILE
@@ -142,12 +158,7 @@ def raw_to_reports(raw: DataFrame, output_dir: str, rules: CafeRules = DEFAULT_R
         _keep_current(spark, folder, origin, lambda draft: report(orders).write.parquet(draft))
         return spark.read.parquet(folder)
 
-    reports = {
-        "month": partial(monthly_report, unknown_date=rules.fallback_date),
-        "item": item_contribution,
-        "location": location_distribution,
-        "payment_method": payment_distribution,
-    }
+    reports = standard_reports(rules)
     tables = in_parallel(spark, *[partial(written, name, report) for name, report in reports.items()])
     return dict(zip(reports, tables, strict=True))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions.choices import commonest
-from scrubline.functions.text import fold, fold_literal, without_placeholders
+from scrubline.functions.text import fold, fold_literal, shape, without_placeholders
 from scrubline.operators.cells import cell_counts
 from scrubline.operators.joins import lookup_join
 from scrubline.operators.missing import with_required
@@ -41,8 +41,7 @@ def postings_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
     In a shape, ``9`` stands for a run of digits and ``a`` for a run of letters.
     """
     postings = load(spark, data_dir, "job_postings")
-    shape = F.regexp_replace(F.regexp_replace("cell", r"[A-Za-z[^\x00-\x7F]]+", "a"), "[0-9]+", "9")
-    shapes = cell_counts(postings, PARSED_COLUMNS).groupBy("column_name", shape.alias("shape"))
+    shapes = cell_counts(postings, PARSED_COLUMNS).groupBy("column_name", shape("cell").alias("shape"))
     census = shapes.agg(F.sum("cells").alias("cells"), F.min("cell").alias("example"))
     share = F.col("cells") / postings.agg(F.count("*")).scalar()
     return census.select("column_name", "shape", "cells", share.alias("share"), "example")

@@ -21,6 +21,11 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def qualified(self) -> str:
+        """The absolute address with its file system, as a catalog needs it."""
+        return self._files.makeQualified(self._path).toString()
+
     @property
     def parent(self) -> "Location":
         return Location(self._spark, self._files.makeQualified(self._path).getParent().toString())

@@ -84,6 +84,12 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, path, SCHEMAS[table])
 
 
+def load_as_delivered(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like :func:`load`, but with whatever columns and types the table has."""
+    name = catalog_name(data_dir, table)
+    return spark.table(name) if name else spark.read.parquet(table_path(data_dir, table))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal out a scan that has too few splits to busy half the cores; a large one passes unchanged.
 

@@ -62,6 +62,7 @@ ORDER_COLUMNS = [field.name for field in _ORDER_FIELDS]
 
 SCHEMAS = {
     "cafe_transactions": StructType(_text(*TRANSACTION_COLUMNS)),
+    "cafe_redelivery": StructType(_ids("record_id") + _text("till", *TRANSACTION_COLUMNS)),
     "cafe_csv_lines": StructType(
         _ids("line_id") + _text("file_name") + _fields(IntegerType(), "line_no") + _text("line")
     ),

@@ -70,6 +70,9 @@ def odd_tables():
     def labels():
         return pick(PAYMENTS), pick(PLACES)
 
+    def resent(row):
+        return [pick([cell] * 12 + [None, "ERROR", cell and f"{cell.upper()} "]) for cell in row]
+
     def moment():
         return datetime(2024, 8, 9) + timedelta(days=pick([0, 0, 1, 30, 60, 91, 150]), seconds=pick([0, 0, 1, 86_399]))
 
@@ -116,4 +119,5 @@ def odd_tables():
         "label_mappings": _numbered(mappings),
         "skill_terms": _numbered(terms),
         "keyword_rules": _numbered(rules),
+        "cafe_redelivery": _numbered((pick([None, "till_1"]), *resent(row)) for row in sales[::2] + sales[:60]),
     }

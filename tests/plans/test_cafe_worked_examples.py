@@ -94,7 +94,7 @@ def test_a_price_names_the_items_that_cost_as_much_that_day(run):
 
 def test_menu_proposals_resolve_aliases_and_flag_what_is_no_item(run):
     note = "two teas for the table by the window"
-    labels = {"cuppa": "222", "Mate": "344", "yerba": "3", "Scone": "555", "tae": "222", "1.5": "111", note: "666"}
+    labels = {"cuppa": "222", "Mate": "344", "yerba": "3", "Scone": "555", "teaa": "222", "1.5": "111", note: "666"}
     sales = [amounts("T", item, "1", price, None) for item, prices in {**labels, "Rare": "77"}.items() for price in prices]
     sheet = [(1, "item", "cuppa", "brew"), (2, "item", "Brew", "Tea"), (3, "item", "yerba", "Mate")]
     menu = [(1, "Tea", JANUARY, 2.0), (2, "Scone", date(2024, 3, 2), 6.0)]
@@ -102,7 +102,7 @@ def test_menu_proposals_resolve_aliases_and_flag_what_is_no_item(run):
         run(cafe.cafe_suggest_menu_prices, cafe_transactions=sales, menu_prices=menu, label_mappings=sheet),
         ("mate", None, MARCH, 3.0, 4, 0.5, "unlisted", None),
         ("scone", date(2024, 3, 2), MARCH, 5.0, 3, 1.0, "listed_late", None),
-        ("tae", None, MARCH, 2.0, 3, 1.0, "typo", "tea"),
+        ("teaa", None, MARCH, 2.0, 3, 1.0, "typo", "tea"),
         ("1.5", None, MARCH, 1.0, 3, 1.0, "number", None),
         (note, None, MARCH, 6.0, 3, 1.0, "note", None),
     )

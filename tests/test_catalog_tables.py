@@ -7,7 +7,7 @@ import pytest
 from scrubline.catalog import JOBS
 from scrubline.plans.notes import NOTES_FILE
 from scrubline.sources.readers import load, row_salt
-from tests.support import assert_matches_sql, sale, write_rows
+from tests.support import assert_matches_sql, posting, sale, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +40,25 @@ def test_identical_rows_of_a_catalog_table_are_still_split(spark, data_dir):
     spark.catalog.createTable("busy.cafe_transactions", f"{data_dir}/cafe_transactions.parquet")
     raw = load(spark, "catalog:busy", "cafe_transactions")
     assert raw.select(row_salt(raw)).distinct().count() == 8
+
+
+def test_both_cleanings_create_catalog_tables_and_replace_them_only_when_told(spark, data_dir, output_dir):
+    def totals(**options):
+        rows = JOBS["dataset_clean_in_catalog"](spark, data_dir, output_dir, **options).collect()
+        return {row[:2]: row[2:] for row in rows}
+
+    sales = [sale("T1", transaction_date="1970-01-11"), sale("T2", item=None, total_spent="14")]
+    write_rows(data_dir, "cafe_transactions", [*sales, sale("T3", transaction_date="?")])
+    write_rows(data_dir, "job_postings", [posting(1, salary_estimate="$1K-$2K"), posting(2, salary_estimate="$3K-$4K")])
+    first = totals()
+    assert len(first) == 30 and first["orders", "id"] == ("bigint", 2, 0, 3)
+    assert first["orders", "item"] == ("string", 2, 1, 3)
+    assert first["orders", "transaction_date"] == ("date", 2, 0, 19_793)
+    assert first["postings", "max_salary"] == ("double", 1, 0, 4)
+    assert first["postings", "job_role"] == ("string", 1, 1, 0)
+    assert spark.read.parquet(f"{output_dir}/catalog/reports/month").count() == 2
+
+    write_rows(data_dir, "cafe_transactions", [sale("T4")])
+    with pytest.raises(FileExistsError):
+        totals()
+    assert totals(replace=True)["orders", "total_spent"] == ("double", 3, 0, 20)

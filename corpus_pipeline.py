@@ -7,14 +7,17 @@ the stage before it kept. All but the last return the columns that they were giv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm.jobs import SOURCE_RECIPE, fit_quality_model, packing_manifest
+from scrubline.llm.jobs import SEQUENCE_TOKENS, SOURCE_RECIPE, fit_quality_model
 from scrubline.llm.mixing import mix_documents
 from scrubline.llm.near_duplicates import drop_near_duplicates
+from scrubline.llm.packing import pack_pieces
 from scrubline.llm.pii import redact_pii, train_pii_tagger
 from scrubline.llm.quality import score_quality
 from scrubline.llm.rows import boxed, unboxed
 from scrubline.llm.tables import load_documents
-from scrubline.sources.scratch import materialize
+from scrubline.llm.tokens import token_pieces
+from scrubline.sources.scratch import discarding_steps, output_folder
+from scrubline.sources.writers import write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +38,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Replace personal data by marks, and count the characters of the changed texts anew. Every row stays."""
     redacted = redact_pii(boxed(docs, text=F.col("text")), train_pii_tagger(docs))
     n_chars = F.when(F.col("text") != F.col("row.text"), F.length("text")).otherwise(F.col("row.n_chars"))
-    return unboxed(redacted.select(F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars).alias("row")))
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return unboxed(redacted.select(row.alias("row")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the tokens of every row, each copy apart, their places in sequences. A null text is one end token."""
-    return packing_manifest(docs)
+    """Give the token ids of every row, each copy apart, with their places in sequences. Null text is an end token."""
+    return pack_pieces(token_pieces(docs, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -57,9 +61,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written to the checkpoint folder and read again."""
-    docs = load_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents, and return the last one's result.
+
+    Each result is published under its stage's name, in ``output_dir`` or else the checkpoint folder, and
+    read again from there. A stage's own intermediate tables are removed once it is done.
+    """
+    root, docs = output_folder(spark, output_dir), load_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        with discarding_steps():
+            docs = write_table(stage(spark, docs, sf_dir), f"{root}/{name}")
     return docs

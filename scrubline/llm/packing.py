@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm.rows import boxed, unboxed
+from scrubline.operators.joins import lookup_join
 from scrubline.operators.ordering import number_within
 from scrubline.sources.scratch import materialize
 
@@ -47,21 +48,25 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Give each piece (doc_id, start, length) a ``sequence_id`` from 0 and its ``offset`` there, without gaps.
 
     Pieces of equal length are ranked by a hash of their origin, so reruns agree. Repeated rows and
-    rows with null ids each get a place of their own. Other columns are carried along, except those of
-    the two new names. A piece whose length is null or not between 1 and ``capacity`` gets nulls.
+    rows with null ids each get a place of their own. A piece whose length is null or not between 1 and
+    ``capacity`` gets nulls. Other columns, such as the token ids, stay out of the ranking and are joined
+    back once; those of the two new names are replaced.
     """
     stored = materialize(boxed(pieces, length=F.col("length").cast("long"), order=F.xxhash64("doc_id", "start")))
+    # Its place in the stored table tells a piece from identical ones.
+    stored = stored.withColumns({"file": F.xxhash64("_metadata.file_name"), "index": F.col("_metadata.row_index")})
     histogram = dict(stored.where(F.col("length").between(1, capacity)).groupBy("length").count().collect())
     places = pieces.sparkSession.createDataFrame(_places(shortest_pack_first(histogram, capacity)))
-    # The place in the stored table parts identical pieces, which would otherwise all be ranked by one task.
-    distinct = stored.withColumn("copy", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    ranked = number_within(distinct, ["length"], ["order", "copy"], "rank")
+    ranked = number_within(stored.drop("row"), ["length"], ["order", "file", "index"], "rank")
     has_place = (F.col("length") == F.col("place_length")) & F.expr("rank BETWEEN first_rank AND last_rank")
-    return unboxed(
-        ranked.join(F.broadcast(places), has_place, "left"),
-        sequence_id=F.expr("first_sequence + (rank - first_rank) % sequences"),
-        offset=F.expr("first_offset + (rank - first_rank) DIV sequences * length"),
+    placed = ranked.join(F.broadcast(places), has_place).selectExpr(
+        "file",
+        "index",
+        "first_sequence + (rank - first_rank) % sequences AS sequence_id",
+        "first_offset + (rank - first_rank) DIV sequences * length AS offset",
     )
+    packed = lookup_join(stored, placed, ["file", "index"])
+    return unboxed(packed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:

@@ -25,12 +25,11 @@ def corpus_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, monkeypatch):
-    written, write = [], corpus_pipeline.materialize
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda rows: written.append(write(rows)) or written[-1])
-    pieces = corpus_pipeline.run(spark, corpus_dir).collect()
-    assert all(stage.dtypes == documents(spark, []).dtypes for stage in written[:-1])
-    good, distinct, redacted, mixed = (sorted(stage.collect()) for stage in written[:-1])
+def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, output_dir):
+    pieces = corpus_pipeline.run(spark, corpus_dir, output_dir).collect()
+    written = [spark.read.parquet(f"{output_dir}/{name}") for name in list(STAGES)[:-1]]
+    assert all(stage.dtypes == documents(spark, []).dtypes for stage in written)
+    good, distinct, redacted, mixed = (sorted(stage.collect()) for stage in written)
 
     assert [row.doc_id for row in good] == [*range(60), 90, 91]
     assert distinct == good[:60]
@@ -39,6 +38,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, monkeypa
     assert set(mixed) <= set(redacted)
     assert Counter(row.source for row in mixed) == pytest.approx({"a": 37.5, "b": 15, "c": 7.5}, abs=0.6)
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(row.doc_id for row in mixed)
+    assert all(len(piece.token_ids) == 4 * piece.length for piece in pieces)
 
 
 @pytest.mark.parametrize("name", list(STAGES)[:-1])

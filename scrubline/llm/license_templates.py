@@ -54,7 +54,10 @@ WORDINGS = {
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
     "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_CONDITIONS + _BSD_DISCLAIMER),
-    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.", _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER),
+    "BSD-3-Clause": (
+        "Licensed under the BSD 3-Clause License.",
+        _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER,
+    ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Apache License Version 2.0, January 2004",

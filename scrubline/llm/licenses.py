@@ -94,7 +94,7 @@ def _term_frequencies(texts: DataFrame, *identity: str) -> DataFrame:
 
 def _best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """Per passage, its nearest template. A term weighs by how few licences use it, and most if none does."""
-    known = templates.select("license", "text").dropna().distinct().withColumn("template", F.xxhash64("license", "text"))
+    known = templates.select("license", "text", F.xxhash64("license", "text").alias("template")).dropna().distinct()
     licenses = known.select("license").distinct().count()
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
 
@@ -109,8 +109,9 @@ def _best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
 
     terms = lookup_join(_term_frequencies(passages, "passage"), index, ["term"]).withColumn("own_weight", weight)
     lengths = terms.groupBy("passage").agg(F.sqrt(F.sum(F.col("own_weight") ** 2)).alias("own_length"))
-    shared = terms.select("passage", "own_weight", F.inline("postings")).groupBy("passage", "license", "template", "length")
-    products = shared.agg(F.sum(F.col("own_weight") * F.col("weight")).alias("product")).join(lengths, "passage")
+    shared = terms.select("passage", "own_weight", F.inline("postings"))
+    by_pair = shared.groupBy("passage", "license", "template", "length")
+    products = by_pair.agg(F.sum(F.col("own_weight") * F.col("weight")).alias("product")).join(lengths, "passage")
     # Rounding keeps the order in which Spark adds the terms from deciding a tie.
     cosine = F.round(F.col("product") / F.col("length") / F.col("own_length"), 6)
     match = F.struct(cosine.alias("cosine"), "license", F.round(cosine**2 * F.col("length"), 6).alias("evidence"))

@@ -133,7 +133,8 @@ def _plan(draws: DataFrame, recipe: Recipe) -> Lookup:
     """Per source, its target and whole copies, and the last rank that gets one more."""
     targets = Lookup(_targets(draws, recipe), ["source"])
     ranks = targets.join(draws).groupBy(*targets.table.columns, _pareto_rank().alias("rank"))
-    running = with_running_total(ranks.agg(F.sum("size").alias("words")), ["rank"], F.col("words"), "so_far", ["source"])
+    sized = ranks.agg(F.sum("size").alias("words"))
+    running = with_running_total(sized, ["rank"], F.col("words"), "so_far", ["source"])
     comes_nearer = F.col("so_far") - F.col("words") / 2 < F.col("remainder")
     last_rank = F.max(F.when(comes_nearer, F.col("rank"))).alias("last_rank")
     return Lookup(running.groupBy(*targets.table.columns).agg(last_rank), ["source"])

@@ -102,9 +102,10 @@ def _remaining_tiles(members: DataFrame, classes: DataFrame, sets: DataFrame, th
     contenders = _within_reach(materialize(_unsettled(members, classes)), sets, threshold)
     sized = with_group_aggregates(contenders, ["leader"], stray_blocks=_blocks(stray), main_blocks=_blocks(~stray))
     blocks, spot = stray_blocks + main_blocks, F.hash("id")
+    own_block = F.when(stray, F.pmod(spot, stray_blocks)).otherwise(stray_blocks + F.pmod(spot, main_blocks))
     return (
         sized.where(stray_blocks > 0)
-        .withColumn("block", F.when(stray, F.pmod(spot, stray_blocks)).otherwise(stray_blocks + F.pmod(spot, main_blocks)))
+        .withColumn("block", own_block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(stray, blocks).otherwise(stray_blocks) - 1)))
         .where((other != block) | (blocks == 1))
         .select("id", "leader", (F.least(block, other) * blocks + F.greatest(block, other)).alias("tile"))
@@ -116,7 +117,8 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     labelled = members.join(classes.toDF("id", "component"), "id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "id"))
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    groups = labelled.groupBy("leader", "component").count().groupBy("leader").agg(largest, F.count("*").alias("classes"))
+    class_sizes = labelled.groupBy("leader", "component").count()
+    groups = class_sizes.groupBy("leader").agg(largest, F.count("*").alias("classes"))
     unsettled = lookup_join(labelled, groups.where(F.col("classes") > 1), ["leader"], "inner")
     return unsettled.select("leader", "id", "size", (F.col("component") != F.col("largest")).alias("stray"))
 

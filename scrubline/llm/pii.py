@@ -21,6 +21,7 @@ from scrubline.llm.tagger import Tagger, fit_tagger, to_symbols
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_WINDOW_COLUMNS = "turn double, sort string, text string, tags binary"
 
 _STRIDE, _OVERLAP, _TRAINING_WINDOW = 448, 64, 72
 _PADDING = "\n"
@@ -50,7 +51,7 @@ def train_pii_tagger(
     share = sample_documents / max(documents.count(), 1)
     spans = F.coalesce(labels, F.array()) if labels else F.lit(None)
     sample = documents.where(ticket("doc_id", "text") < share).select(text_or_empty(), spans.cast(_SPANS))
-    cut = sample.toDF("text", "spans").mapInArrow(_training_windows, "turn double, sort string, text string, tags binary")
+    cut = sample.toDF("text", "spans").mapInArrow(_training_windows, _WINDOW_COLUMNS)
     windows = cut.distinct().orderBy("turn").limit(max_windows).collect()
     sorts = [window.sort for window in windows]
     if "span" not in sorts:
@@ -74,7 +75,8 @@ def find_pii(documents: DataFrame, tagger: Tagger | None) -> DataFrame:
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             _, *found = zip(*_searched(texts, tagger), strict=True)
-            yield pa.StructArray.from_arrays([pa.array(spans, _ARROW_SPANS) for spans in found], ["base_spans", "spans"])
+            columns = [pa.array(spans, _ARROW_SPANS) for spans in found]
+            yield pa.StructArray.from_arrays(columns, ["base_spans", "spans"])
 
     searched = documents.withColumn("spans", search(text_or_empty()))
     return searched.withColumns({"base_spans": F.col("spans.base_spans"), "spans": F.col("spans.spans")})
@@ -175,9 +177,9 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             tags = _tags(len(text), spans)
             places = [("span", (span.start + span.end) // 2) for span in spans]
             places += [("lookalike", found.start()) for found in _LOOKALIKE.finditer(text) if not tags[found.start()]]
-            padded_text, padded_tags = _PADDING * half + text + _PADDING * half, np.pad(tags, half)
+            padded_text, padded_tags = _PADDING * half + text + _PADDING * half, np.pad(tags, half).tobytes()
             for sort, place in [*places, ("plain", draws.randint(0, len(text)))]:
                 start = min(max(place + draws.randint(-half // 2, half // 2), 0), len(text))
                 window, turn = slice(start, start + _TRAINING_WINDOW), draws.random() / _WINDOW_WEIGHTS[sort]
-                rows.append({"turn": turn, "sort": sort, "text": padded_text[window], "tags": bytes(padded_tags[window])})
+                rows.append({"turn": turn, "sort": sort, "text": padded_text[window], "tags": padded_tags[window]})
         yield pa.RecordBatch.from_pylist(rows)

@@ -88,7 +88,8 @@ def _repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     suspects = Lookup(_without(originals.select(*everything), alone), ["doc_id"])
 
     def passage(start: Column, stop: Column) -> Column:
-        return F.struct(start.alias("start"), F.substring("content", start + 1, stop - start + length - 1).alias("content"))
+        content = F.substring("content", start + 1, stop - start + length - 1)
+        return F.struct(start.alias("start"), content.alias("content"))
 
     passages = suspects.join(texts, how="inner").select(
         "doc_id", F.lit(1).cast("long").alias("copies"), F.inline(F.zip_with("starts", "stops", passage))

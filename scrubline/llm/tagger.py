@@ -43,7 +43,7 @@ class _Step(NamedTuple):
 
 
 class Tagger(NamedTuple):
-    """The weights. A symbol's embedding is its own plus its class's, so that unseen characters behave like their kin."""
+    """The weights. A symbol's embedding is its own plus its class's, so unseen characters behave like their kin."""
 
     symbols: np.ndarray
     classes: np.ndarray

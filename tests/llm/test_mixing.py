@@ -33,7 +33,8 @@ def assert_follows_the_recipe(report, rows):
         sizes[source] += size_of(text)
         units[source][key, text] += size_of(text)
     targets = reshared_targets(sizes)
-    assert Counter((row.doc_id, row["size"]) for row in report) == Counter((key, size_of(text)) for key, text, _ in rows)
+    listed = Counter((row.doc_id, row["size"]) for row in report)
+    assert listed == Counter((key, size_of(text)) for key, text, _ in rows)
     for row in report:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         assert row.taken == row.copies * row["size"] and 0 <= row.copies <= 3

@@ -98,7 +98,7 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
 
 def test_pieces_that_fit_no_sequence_get_no_place(spark):
     pieces = frame(spark, [(1, 0, 9), (2, 0, None), (3, 0, 0), (4, 0, 8)], "doc_id long, start long, length long")
-    assert {row.doc_id: row.sequence_id for row in pack_pieces(pieces, 8).collect()} == {1: None, 2: None, 3: None, 4: 0}
+    assert [row.sequence_id for row in sorted(pack_pieces(pieces, 8).collect())] == [None, None, None, 0]
 
 
 def test_no_documents_give_no_pieces(spark):

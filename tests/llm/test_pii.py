@@ -81,7 +81,8 @@ def test_the_gradient_matches_finite_differences(untrained):
 
 def test_the_chances_of_all_paths_add_up_and_decoding_finds_the_likeliest(untrained):
     window = to_symbols("a1@é.")[:, None]
-    losses = {path: untrained.loss_and_gradient(window, np.array(path)[:, None])[0] for path in product(range(3), repeat=5)}
+    paths = product(range(3), repeat=len(window))
+    losses = {path: untrained.loss_and_gradient(window, np.array(path)[:, None])[0] for path in paths}
     assert sum(np.exp(-loss) for loss in losses.values()) == pytest.approx(1)
     assert tuple(untrained.decode(window).ravel()) == min(losses, key=losses.get)
 

@@ -15,7 +15,8 @@ STAGES = dict(corpus_pipeline.STAGES)
 def corpus_dir(spark, tmp_path_factory):
     """Ids below 60 are good and those up to 89 junk; 90 and 91 copy 0. The junk and the address are made up."""
     folder, chance = tmp_path_factory.mktemp("corpus"), random.Random(1)
-    texts = [prose(chance, 200) for _ in range(60)] + [prose(chance, 200).upper().replace(" ", "!! ") for _ in range(30)]
+    texts = [prose(chance, 200) for _ in range(60)]
+    texts += [prose(chance, 200).upper().replace(" ", "!! ") for _ in range(30)]
     texts += [texts[0], f"{texts[0]} and more"]
     texts[3] += " kim@mail.example.com"
     rows = [(key, text, "abc"[key % 3]) for key, text in enumerate(texts)]

@@ -67,8 +67,9 @@ def test_crowded_periodic_and_borderline_passages_match_brute_force(spark, as_if
     common, copied, twice = (prose(chance, 30) for _ in range(3))
     exact, other, short = (chance.randbytes(20).hex() for _ in range(3))
     texts = [f"{prose(chance, 15)} {common} {prose(chance, 15)}" for _ in range(150)] + [copied] * 20
-    texts += [f"<{exact}{other}>", f"[{exact}]", f"({other})", f"<{short[1:]}>", f"[{short[1:]}]", short[:20], short[20:]]
-    texts += ["x" * 39, "y" * 40, "z" * 41, "ab" * 700, f"{twice} and {twice}", f"é{copied}è", f"©{copied}é", "x" * 39]
+    texts += [f"<{exact}{other}>", f"[{exact}]", f"({other})", f"<{short[1:]}>", f"[{short[1:]}]"]
+    texts += ["x" * 39, "y" * 40, "z" * 41, "ab" * 700, f"{twice} and {twice}", f"é{copied}è", f"©{copied}é"]
+    texts += ["x" * 39, short[:20], short[20:]]
     rows = list(enumerate(texts))
     found = remove_repeated_passages(documents(spark, rows), 40).select(*RESULT)
     assert sorted(rows_of(found)) == list(brute_force(rows, 40))

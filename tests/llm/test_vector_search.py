@@ -37,7 +37,8 @@ def recall(found, rows, every, k):
     found, expected, vectors = sorted(rows_of(found)), list(brute_force(rows, every, k)), dict(rows)
     assert [row[:2] for row in found] == sorted(row[:2] for row in expected)
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
-    assert [row[3] for row in found] == pytest.approx([np.dot(vectors[row[0]], vectors[row[2]]) for row in found], 1e-12)
+    products = [np.dot(vectors[query_id], vectors[vec_id]) for query_id, _, vec_id, _ in found]
+    assert [row[3] for row in found] == pytest.approx(products, rel=1e-12)
     return len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in expected}) / len(expected)
 
 

@@ -1,6 +1,6 @@
 """Comparing two deliveries of any table column by column, to catch a changed schema or format before cleaning."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,12 +24,16 @@ def _spellings(delivery: DataFrame, side: str) -> DataFrame:
 
 def _declared_types(old: DataFrame, new: DataFrame) -> DataFrame:
     old_types, new_types = ({name.lower(): stored for name, stored in side.dtypes} for side in (old, new))
-    names = list(old_types | new_types)
-    columns = [pa.array(values, pa.string()) for values in (names, map(old_types.get, names), map(new_types.get, names))]
-    return old.sparkSession.createDataFrame(pa.table(columns, ["column_name", "old_type", "new_type"]))
+    rows = [
+        {"column_name": name, "old_type": old_types.get(name), "new_type": new_types.get(name)}
+        for name in old_types | new_types
+    ]
+    return old.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
 
 
-def compare_deliveries(old: DataFrame, new: DataFrame, placeholders: Sequence[str], tolerance: float = 0.1) -> DataFrame:
+def compare_deliveries(
+    old: DataFrame, new: DataFrame, placeholders: Sequence[str], tolerance: float = 0.1
+) -> DataFrame:
     """Per column of either delivery, how its gaps, values and shapes differ, and whether that calls for an ``alert``.
 
     A figure is null if it needs a column that is absent, or cells where there are none. The alert is
@@ -41,7 +45,7 @@ def compare_deliveries(old: DataFrame, new: DataFrame, placeholders: Sequence[st
     sums = [F.sum(side).alias(side) for side in _SIDES]
     counted = materialize(forms.agg(*sums))
 
-    def per_side(suffix: str, figure) -> list[Column]:
+    def per_side(suffix: str, figure: Callable[[Column], Column]) -> list[Column]:
         return [figure(F.col(side)).alias(f"{side}_{suffix}") for side in _SIDES]
 
     def filled(cells: Column) -> Column:
@@ -64,7 +68,8 @@ def compare_deliveries(old: DataFrame, new: DataFrame, placeholders: Sequence[st
     for figures in (totals, by_value, by_shape):
         columns = columns.join(figures, "column_name", "left")
     old_type, new_type = F.col("old_type"), F.col("new_type")
-    change = first_match([("added", old_type.isNull()), ("dropped", new_type.isNull()), ("retyped", old_type != new_type)])
+    changes = {"added": old_type.isNull(), "dropped": new_type.isNull(), "retyped": old_type != new_type}
+    change = first_match(changes.items())
     movement = F.greatest("shape_distance", F.abs(F.col("new_missing") - F.col("old_missing")), F.lit(0))
     return columns.select(
         "column_name",

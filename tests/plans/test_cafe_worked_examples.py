@@ -95,7 +95,8 @@ def test_a_price_names_the_items_that_cost_as_much_that_day(run):
 def test_menu_proposals_resolve_aliases_and_flag_what_is_no_item(run):
     note = "two teas for the table by the window"
     labels = {"cuppa": "222", "Mate": "344", "yerba": "3", "Scone": "555", "teaa": "222", "1.5": "111", note: "666"}
-    sales = [amounts("T", item, "1", price, None) for item, prices in {**labels, "Rare": "77"}.items() for price in prices]
+    labels["Too rare"] = "77"
+    sales = [amounts("T", item, "1", price, None) for item, prices in labels.items() for price in prices]
     sheet = [(1, "item", "cuppa", "brew"), (2, "item", "Brew", "Tea"), (3, "item", "yerba", "Mate")]
     menu = [(1, "Tea", JANUARY, 2.0), (2, "Scone", date(2024, 3, 2), 6.0)]
     assert_rows_are(
@@ -203,7 +204,7 @@ def test_daily_revenue_fills_gaps_and_restarts_each_month(run):
 
 def test_trends_share_tied_ranks_and_bridge_no_gap(run):
     sold = [(1, "Tea", 4.0), (1, None, 4.0), (1, "Bun", 0.0), (2, "TEA ", 6.0), (2, "Bun", -6.0), (4, "Tea", 1.0)]
-    orders = [order(1, transaction_date=date(2024, month, 5), item=item, total_spent=paid) for month, item, paid in sold]
+    orders = [order(1, transaction_date=date(2024, month, 5), item=item, total_spent=due) for month, item, due in sold]
     assert_rows_are(
         run(ledger.ledger_item_month_trend, cafe_ledger=[*orders, order(2, transaction_date=date(2025, 1, 9))]),
         ("2024-01", "tea", 1, 4.0, 0.5, 1, None, None),

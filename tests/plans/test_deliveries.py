@@ -21,7 +21,7 @@ def test_deliveries_are_reconciled_by_what_their_cells_mean(run):
     old = [sale("gone"), sale("same", quantity="-0"), sale("mended", item="ERROR", location="Bar"), sale("worse")]
     old += [*[sale("edited", quantity=quantity) for quantity in "123"], sale("unknown ")]
     new = [sale("same", item="TEA ", quantity="0", total_spent="3.00", transaction_date="01/03/2024"), sale("mended")]
-    new += [sale("edited", quantity="1"), sale("edited", quantity="3"), sale("worse", item=""), sale("GONE"), sale(None)]
+    new += [*[sale("edited", quantity=each) for each in "13"], sale("worse", item=""), sale("GONE"), sale(None)]
     assert_rows_are(
         run(cafe.cafe_reconcile_deliveries, cafe_transactions=old, cafe_redelivery=resent(*new)),
         ("gone", "only_old", 1, 0, [], [], []),
@@ -70,7 +70,8 @@ def test_drift_is_measured_only_where_both_deliveries_have_the_cells(spark):
 
 
 def test_a_lookup_is_as_strong_as_its_repeated_values_agree(spark):
-    rows = [("Tea", "1.5"), ("TEA ", "1.5"), ("Tea", "2"), ("Bun", "2"), ("Pie", "2"), ("Tea", "?"), ("Jam", ""), (None, "2")]
+    rows = [("Tea", "1.5"), ("TEA ", "1.5"), ("Tea", "2"), ("Bun", "2"), ("Pie", "2")]
+    rows += [("Tea", "?"), ("Jam", ""), (None, "2")]
     assert_rows_are(
         discover_lookups(frame(spark, rows, "item string, price string"), ["?"]),
         ("item", "price", 5, 3, 1, 0.5, 0.6, 1),
@@ -83,7 +84,8 @@ def test_the_notes_count_each_step_and_state_the_rules_in_use(spark, data_dir, o
     full = {"job_title": "Sr Data Analyst", "company_name": "Oss\n4.5", "location": "Velm, QX", "headquarters": "A, B"}
     scrapes = [posting(1, salary_estimate="$1K-$2K"), posting(2), posting(3, **full, size="-1", job_description="AWS")]
     write_rows(data_dir, "job_postings", scrapes)
-    notes = datasets.dataset_cleaning_notes(spark, data_dir, output_dir, cafe_rules=CafeRules(fallback_label="?")).collect()
+    rules = CafeRules(fallback_label="?")
+    notes = datasets.dataset_cleaning_notes(spark, data_dir, output_dir, cafe_rules=rules).collect()
     counts = {name: {row.entry: row.affected for row in notes if row.dataset == name} for name in ("cafe", "postings")}
     assert counts["cafe"] == {
         **dict.fromkeys(["read", "written", "payment_method", "location"], 2),

@@ -24,8 +24,9 @@ def test_the_profile_measures_good_cells_as_written_and_ties_to_the_smallest(run
 
 def test_the_census_counts_every_shape_with_its_smallest_example(run):
     places = ["Velm, QX", "Åby, DK", "Velm 12 ", "", None]
+    census = run(postings.postings_format_census, job_postings=numbered("location", places))
     assert_rows_are(
-        run(postings.postings_format_census, job_postings=numbered("location", places)).where("column_name = 'location'"),
+        census.where("column_name = 'location'"),
         ("location", "a, a", 2, 0.4, "Velm, QX"),
         ("location", "a 9 ", 1, 0.2, "Velm 12 "),
         ("location", "", 1, 0.2, ""),
@@ -35,8 +36,8 @@ def test_the_census_counts_every_shape_with_its_smallest_example(run):
 
 def test_keyword_roles_are_compared_with_the_latest_decided_verdict(run):
     titles = ["Data Analyst", "Analytics Lead ", "Data Analyst", "Baker", None, "Data Analyst"]
-    verdicts = [(0, "other"), (0, "analytics"), (0, None), (1, "analytics"), (2, "software"), (3, "other"), (4, "other")]
-    reviews = [(key, *verdict) for key, verdict in enumerate([*verdicts, (5, None), (99, "other")])]
+    verdicts = [(0, "other"), (0, "analytics"), (0, None), (1, "analytics"), (2, "software"), (3, "other")]
+    reviews = [(key, *verdict) for key, verdict in enumerate([*verdicts, (4, "other"), (5, None), (99, "other")])]
     assert_rows_are(
         run(postings.postings_role_review, job_postings=numbered("job_title", titles), posting_reviews=reviews),
         ("Data Analyst", "analytics", 2, 2 / 3, "analytics lead"),

@@ -17,6 +17,11 @@ def row_hash(*cells: ColumnOrName) -> Column:
     return F.xxhash64(*[part for cell in cells for part in (F.isnull(cell), cell)])
 
 
+def is_long(text: ColumnOrName) -> Column:
+    """Whether the text is at least as long as its SHA-256 in hexadecimal."""
+    return F.octet_length(text) >= 64
+
+
 def shortened(text: Column) -> Column:
-    """The text itself, or its SHA-256 if that is no longer. Equal results mean equal texts, and null stays null."""
-    return F.when(F.octet_length(text) < 64, text).otherwise(F.sha2(text, 256))
+    """The text itself, or its SHA-256 if it is long. Equal results mean equal texts, and null stays null."""
+    return F.when(is_long(text), F.sha2(text, 256)).otherwise(text)

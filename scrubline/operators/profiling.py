@@ -5,30 +5,37 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.functions.choices import commonest, first_match
+from scrubline.functions.choices import first_match
+from scrubline.functions.hashing import is_long, shortened
 from scrubline.functions.text import fold
 from scrubline.operators.cells import cells
+from scrubline.operators.joins import Lookup
+from scrubline.sources.scratch import materialize
 
 
-def profile_columns(rows: DataFrame, columns: Sequence[str], classes: Mapping[str, Column]) -> DataFrame:
+def profile_columns(
+    rows: DataFrame, columns: Sequence[str], classes: Mapping[str, Column], top_values: bool = False
+) -> DataFrame:
     """One row per text column, also for an empty table.
 
     ``classes`` are conditions on ``column_name`` and the ``folded`` cell. A cell counts in the first
     that holds, as ``<class>_cells``, or else in ``good_cells``. The good cells are described by
-    ``distinct_good``, ``min_length``, ``max_length``, ``mean_length``, ``top_value`` and
-    ``top_count``; Spark skips the work for any of these that the caller doesn't select.
+    ``distinct_good``, ``min_length``, ``max_length``, ``mean_length`` and ``top_count``. Long cells are
+    counted by digest, so it takes a second pass to add the ``top_value`` if ``top_values`` is set.
     """
-    length = F.length("cell")
-    values = cells(rows, columns).groupBy("column_name", fold("cell").alias("folded"))
-    values = values.agg(
+    length, folded, cell_class = F.length("cell"), F.col("folded"), first_match(classes.items(), "good")
+    keyed = cells(rows, columns).withColumn("folded", fold("cell")).withColumn("key", shortened(folded))
+    values = keyed.groupBy("column_name", "key", F.when(is_long(folded), cell_class).alias("class")).agg(
         F.count("*").alias("cells"),
         F.min(length).alias("shortest"),
         F.max(length).alias("longest"),
         F.sum(length).alias("characters"),
     )
+    # A short cell is its own key, and is classified once per spelling.
+    values = values.withColumn("folded", F.col("key")).withColumn("class", F.coalesce("class", cell_class))
+    values = materialize(values.drop("folded")) if top_values else values
     every_column = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    classified = values.withColumn("class", first_match(classes.items(), "good"))
-    classified = classified.unionByName(every_column, allowMissingColumns=True)
+    classified = values.unionByName(every_column, allowMissingColumns=True)
 
     def cells_in(name: str) -> Column:
         return F.sum(F.when(F.col("class") == name, F.col("cells")).otherwise(0)).alias(f"{name}_cells")
@@ -36,12 +43,18 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], classes: Mapping[st
     def if_good(name: str) -> Column:
         return F.when(F.col("class") == "good", F.col(name))
 
-    return classified.groupBy("column_name").agg(
+    profile = classified.groupBy("column_name").agg(
         *[cells_in(name) for name in [*classes, "good"]],
-        F.count(if_good("folded")).alias("distinct_good"),
+        F.count(if_good("key")).alias("distinct_good"),
         F.min(if_good("shortest")).alias("min_length"),
         F.max(if_good("longest")).alias("max_length"),
         (F.sum(if_good("characters")) / F.sum(if_good("cells"))).alias("mean_length"),
-        commonest(if_good("folded"), F.col("cells")).alias("top_value"),
         F.max(if_good("cells")).alias("top_count"),
     )
+    if not top_values:
+        return profile
+    top_counts = F.broadcast(profile.select("column_name", F.col("top_count").alias("cells")))
+    tied = values.where(F.col("class") == "good").join(top_counts, ["column_name", "cells"])
+    leaders = Lookup(tied.select("column_name", "key", "cells"), ["column_name", "key"], uses="cells")
+    smallest = leaders.join(keyed, how="left_semi").groupBy("column_name").agg(F.min(folded).alias("top_value"))
+    return profile.join(smallest, "column_name", "left").select(*profile.columns[:-1], "top_value", "top_count")

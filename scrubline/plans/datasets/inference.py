@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions.dates import to_date
+from scrubline.functions.hashing import is_long
 from scrubline.functions.numbers import is_plain_decimal, to_number
 from scrubline.functions.text import matches, without_placeholders
 from scrubline.operators.cells import cells
@@ -43,8 +44,6 @@ CONVINCING_SHARE = 0.9
 # A value that is out of place in one column, and turns up in this many, is a placeholder in all of them.
 SHARED_COLUMNS = 3
 
-# Longer cells travel as their digests.
-_DIGEST_BYTES = 64
 # Digits that a double wouldn't give back: with leading zeros, or more than 15 of them.
 _CODE = r"0[0-9]++|[+-]?+[0-9]{16,}+"
 
@@ -66,7 +65,7 @@ class Finding:
 def _values(raw: DataFrame, columns: list[str]) -> DataFrame:
     """Every filled cell as a trimmed, lower-cased ``value``, with a ``digest`` if it is long and no number."""
     values = cells(raw, columns).dropna().select("column_name", F.lower(F.trim("cell")).alias("value"))
-    is_prose = (F.octet_length("value") > _DIGEST_BYTES) & ~is_plain_decimal("value")
+    is_prose = is_long("value") & ~is_plain_decimal("value")
     return values.withColumn("digest", F.when(is_prose, F.sha2("value", 256)))
 
 

@@ -32,7 +32,8 @@ def postings_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "minus_one": cell == NO_VALUE,
         "unknown": cell.startswith(fold_literal(UNKNOWN)),
     }
-    return profile_columns(load(spark, data_dir, "job_postings"), POSTING_TEXT_COLUMNS, classes).drop("distinct_good")
+    postings = load(spark, data_dir, "job_postings")
+    return profile_columns(postings, POSTING_TEXT_COLUMNS, classes, top_values=True).drop("distinct_good")
 
 
 def postings_format_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+import sys
 
 import pytest
 
@@ -15,8 +16,10 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # On a few rows, the JVM's optimizing compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # On a few rows, the JVM's optimizing compiler costs more time than it saves, and so does its
+            # default way of starting the chmod that Hadoop runs for every local file.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            + " -Djdk.lang.Process.launchMechanism=vfork" * (sys.platform == "linux"),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Santiago",

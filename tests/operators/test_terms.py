@@ -32,3 +32,5 @@ def test_all_occurrences_are_found_with_a_whole_or_sharded_dictionary(
     found = sorted(find_terms(rows, "id", ["body"], terms, whole_words).collect())
     expected = [occurrences(text, whole_words) for text in texts]
     assert [{hit.label: sorted(hit.starts) for hit in row.found} for row in found] == expected
+    labels_only = sorted(find_terms(rows, "id", ["body"], terms, whole_words, positions=False).collect())
+    assert [{hit.label for hit in row.found} for row in labels_only] == [set(labels) for labels in expected]

@@ -121,3 +121,11 @@ def test_with_an_interval_a_stream_takes_up_new_files_until_it_is_stopped(spark,
                 query.processAllAvailable()
                 query.stop()
     assert rows_of(running.result()) == [("2024-03", 2, 0, 6)]
+
+
+def test_a_stream_can_remove_the_folders_that_it_has_merged(spark, data_dir, output_dir, monkeypatch):
+    monkeypatch.setattr("scrubline.sources.store.FOLDERS_PER_MERGE", 2)
+    for key in range(2):
+        write_rows(data_dir, "job_postings", [posting(key, job_title=f"Analyst {key}")])
+    adverts = streaming.stream_postings_dedupe(spark, data_dir, output_dir, Pace(1, remove_superseded=True))
+    assert adverts.count() == 2 and len(list(Path(output_dir, "live_adverts/adverts").iterdir())) == 1

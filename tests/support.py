@@ -112,10 +112,12 @@ def final_plan(result):
 def records_moved(spark, action):
     """How many records the stages of the action read from files, and how many they shuffled."""
     context = spark.sparkContext._jsc.sc()
-    first_stage = context.dagScheduler().nextStageId()
+    first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
-    stages = list(map(context.statusStore().lastStageAttempt, range(first_stage, context.dagScheduler().nextStageId())))
+    # A long session forgets skipped stages at once.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    stages = [context.statusStore().lastStageAttempt(number) for number in known]
     return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
 
 

@@ -3,7 +3,7 @@
 from datetime import date
 
 from scrubline.plans import cafe, ledger
-from tests.support import assert_rows_are, order, sale, write_rows
+from tests.support import assert_rows_are, order, sale
 
 JANUARY, MARCH = date(2024, 1, 1), date(2024, 3, 1)
 

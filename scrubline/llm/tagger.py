@@ -86,11 +86,11 @@ class Tagger(NamedTuple):
         return loss, Tagger(by_symbol, by_class, by_lstm, (by_emission @ hidden.mT).sum(axis=0), by_transition)
 
     def _steps(self, windows: np.ndarray) -> Iterator[_Step]:
-        embedded = (self.symbols + self.classes[_CLASS_OF_SYMBOL]).T.take(windows, axis=1)
+        embeddings = self.symbols + self.classes[_CLASS_OF_SYMBOL]
         hidden = cell = np.zeros((2, _HIDDEN, windows.shape[1]), self.lstm.dtype)
-        for time in range(len(windows)):
+        for both_ways in np.stack([windows, windows[::-1]], axis=1):
             inputs = np.empty((2, self.lstm.shape[2], windows.shape[1]), self.lstm.dtype)
-            inputs[0, :_EMBEDDING], inputs[1, :_EMBEDDING] = embedded[:, time], embedded[:, -1 - time]
+            inputs[:, :_EMBEDDING] = embeddings.take(both_ways, axis=0).mT
             inputs[:, _EMBEDDING:-1], inputs[:, -1] = hidden, 1
             gates = (self.lstm @ inputs).reshape(2, 4, _HIDDEN, -1)
             gates[:, :3].clip(0, 1, out=gates[:, :3])

@@ -1,6 +1,8 @@
 """Turning documents into pieces of token ids that each fit a training sequence."""
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,8 +15,9 @@ from scrubline.llm.rows import flat_bytes, slices_by_size, text_or_empty
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
 
-_SLICE_BYTES = 16 * 2**20
-_WORDS_PER_CALL = 2000
+_SLICE_BYTES = 2**20
+_REMEMBERED_BYTES = 6 * 2**20
+_BYTES_PER_CALL, _WORDS_PER_TEXT = 2**15, 200
 
 
 def default_tokenizer_file() -> str:
@@ -35,13 +38,13 @@ def token_pieces(
     definition = Tokenizer.from_file(tokenizer_file or default_tokenizer_file()).to_str()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        # Spark gives a task one core, so the tokenizer shouldn't start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder = Encoder(Tokenizer.from_str(definition))
         for batch in batches:
             done = 0
             for texts in slices_by_size(batch["text"], _SLICE_BYTES):
-                ids, bounds = encode(tokenizer, texts)
+                ids, bounds = encoder.encode(texts)
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _cut(batch["doc_id"].slice(done, len(texts)), ended, np.diff(bounds) + 1, capacity)
                 done += len(texts)
@@ -50,20 +53,55 @@ def token_pieces(
     return texts.mapInArrow(tokenize, PIECES)
 
 
-def encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and the offsets of each text's ids.
+class Encoder:
+    """Gives the ids of whole texts, but asks a byte-level tokenizer only about words that it doesn't remember."""
 
-    The texts are cut where the tokenizer itself must cut, and each distinct word is encoded once.
-    """
-    data, offsets = flat_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    if _cuts_at_words(tokenizer):
-        is_cut[1:-1] = _word_ends(data)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-    ids = _encode_words(tokenizer, words.dictionary).take(words.indices)
-    return pc.list_flatten(ids).to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer = tokenizer
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+        # A byte-level token is spelled with one character per byte.
+        spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(spelling or "") for spelling in spellings])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the offsets of each text's ids."""
+        if not _cuts_at_words(self._tokenizer):
+            return self._encode_each(texts)
+        data, offsets = flat_bytes(texts)
+        is_cut = _word_ends(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = _between(data, cuts).dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return pc.list_flatten(ids).to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+
+    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+        """Common words come early, so the memory simply stops growing once it is full."""
+        recurs = pc.is_in(self._words, words)
+        old_words, old_ids = self._words.filter(recurs), self._ids.filter(recurs)
+        new_words = words.filter(pc.invert(pc.is_in(words, old_words)))
+        new_ids = self._encode_words(new_words)
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
+        return pa.concat_arrays([old_ids, new_ids]).take(pc.index_in(words, pa.concat_arrays([old_words, new_words])))
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Words that would be cut apart again are encoded as one text, and the tokens' lengths tell where each ends."""
+        data, offsets = flat_bytes(words)
+        is_break = ~_word_ends(data)[offsets]
+        is_break[::_WORDS_PER_TEXT] = True
+        ids, _ = self._encode_each(_between(data, offsets[is_break]))
+        return pa.LargeListArray.from_arrays(np.searchsorted(self._token_bytes[ids].cumsum(), offsets, "right"), ids)
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends = array("I"), [0]
+        for some in slices_by_size(texts, _BYTES_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False):
+                ids.extend(encoding.ids)
+                ends.append(len(ids))
+        return np.array(ids, "<u4"), np.array(ends)
 
 
 def _cuts_at_words(tokenizer: Tokenizer) -> bool:
@@ -75,27 +113,23 @@ def _cuts_at_words(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added)
+        and all(re.fullmatch(r"(?a)<[\w|/]+>", each.content) and not (each.lstrip or each.rstrip) for each in added)
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Between neighbouring bytes: does white space follow a visible ASCII sign, or a stop or comma a letter?"""
-    before, after = data[:-1], data[1:]
-    is_visible = (before > ord(" ")) & (before <= ord("~"))
-    is_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-    is_space, is_stop = (after == ord(" ")) | (after == ord("\n")), (after == ord(".")) | (after == ord(","))
-    return is_visible & is_space | is_letter & is_stop
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
-    ids, counts = [np.zeros(0, "<u4")], [np.zeros(1, np.int64)]
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words.slice(first, _WORDS_PER_CALL).to_pylist()
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, "<u4"))
-        counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-    return pa.LargeListArray.from_arrays(np.concatenate(counts).cumsum(), np.concatenate(ids))
+    """Mark the offsets between ASCII signs where white space or a letter's stop begins, or a word with its blank."""
+    is_visible = (data > ord(" ")) & (data <= ord("~"))
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_blank, is_stop = data == ord(" "), (data == ord(".")) | (data == ord(","))
+    ends = np.zeros(len(data) + 1, bool)
+    ends[1:-1] = is_visible[:-1] & (is_blank | (data == ord("\n")))[1:] | is_letter[:-1] & is_stop[1:]
+    ends[:-2] |= is_blank[:-1] & is_letter[1:]
+    return ends
+
+
+def _between(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int) -> pa.RecordBatch:

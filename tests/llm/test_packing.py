@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from scrubline.llm import jobs
 from scrubline.llm.packing import assemble_sequences, pack_pieces, shortest_pack_first
 from scrubline.llm.tables import load_documents
-from scrubline.llm.tokens import default_tokenizer_file, encode, token_pieces
+from scrubline.llm.tokens import Encoder, default_tokenizer_file, token_pieces
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, with_clashing_columns
 from tests.support import frame
 
@@ -45,9 +45,11 @@ def test_encoding_by_distinct_words_gives_the_ids_of_whole_texts(vocabulary):
     tokenizer, chance = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)), random.Random(1)
     parts = [*"aZ9.,!' \n\t\r\xa0\x1c é😀", "  ", "'s", "'ll", "word", "...", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(2000)]
-    ids, bounds = encode(tokenizer, pa.array(["skipped", *texts]).slice(1))
     expected = [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+    encoder = Encoder(tokenizer)
+    for some in (slice(texts.index(""), texts.index("") + 1), slice(900), slice(900, None), slice(None)):
+        ids, bounds = encoder.encode(pa.array(texts)[some])
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected[some]
 
 
 def test_each_length_goes_to_the_emptiest_sequences():

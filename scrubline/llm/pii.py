@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm.pii_patterns import KINDS, Span, in_order, pattern_spans
-from scrubline.llm.rows import slices_by_size, text_or_empty, ticket
+from scrubline.llm.rows import decodable_text, slices_by_size, ticket
 from scrubline.llm.tagger import Tagger, fit_tagger, to_symbols
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -50,7 +50,7 @@ def train_pii_tagger(
     """
     share = sample_documents / max(documents.count(), 1)
     spans = F.coalesce(labels, F.array()) if labels else F.lit(None)
-    sample = documents.where(ticket("doc_id", "text") < share).select(text_or_empty(), spans.cast(_SPANS))
+    sample = documents.where(ticket("doc_id", "text") < share).select(decodable_text(), spans.cast(_SPANS))
     cut = sample.toDF("text", "spans").mapInArrow(_training_windows, _WINDOW_COLUMNS)
     windows = cut.distinct().orderBy("turn").limit(max_windows).collect()
     sorts = [window.sort for window in windows]
@@ -78,7 +78,7 @@ def find_pii(documents: DataFrame, tagger: Tagger | None) -> DataFrame:
             columns = [pa.array(spans, _ARROW_SPANS) for spans in found]
             yield pa.StructArray.from_arrays(columns, ["base_spans", "spans"])
 
-    searched = documents.withColumn("spans", search(text_or_empty()))
+    searched = documents.withColumn("spans", search(decodable_text()))
     return searched.withColumns({"base_spans": F.col("spans.base_spans"), "spans": F.col("spans.spans")})
 
 
@@ -94,7 +94,7 @@ def redact_pii(documents: DataFrame, tagger: Tagger | None) -> DataFrame:
             changed = [_redacted(text, spans) if spans else None for text, _, spans in _searched(texts, tagger)]
             yield pa.array(changed, pa.string())
 
-    return documents.withColumn("text", F.coalesce(redacted(text_or_empty()), "text"))
+    return documents.withColumn("text", F.coalesce(redacted(decodable_text()), "text"))
 
 
 def spans_as_text(spans: str) -> Column:

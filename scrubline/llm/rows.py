@@ -18,6 +18,11 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def decodable_text() -> Column:
+    """Like :func:`text_or_empty`, with U+FFFD for bytes that are no UTF-8, which Spark allows and Python doesn't."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def ticket(*identity: Column | str) -> Column:
     """A uniform draw strictly between 0 and 1 that is the same in every run and retry."""
     return (F.shiftrightunsigned(F.xxhash64(*identity), 12) + 0.5) / 2.0**52

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
-from scrubline.llm.rows import flat_bytes, slices_by_size, text_or_empty
+from scrubline.llm.rows import decodable_text, flat_bytes, slices_by_size
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
 
@@ -49,7 +49,7 @@ def token_pieces(
                 yield _cut(batch["doc_id"].slice(done, len(texts)), ended, np.diff(bounds) + 1, capacity)
                 done += len(texts)
 
-    texts = documents.select(documents["doc_id"].cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    texts = documents.select(documents["doc_id"].cast("long").alias("doc_id"), decodable_text().alias("text"))
     return texts.mapInArrow(tokenize, PIECES)
 
 

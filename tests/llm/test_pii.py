@@ -99,9 +99,10 @@ def test_the_tagger_alone_finds_the_spans_of_held_out_documents(spark, large_sam
     assert len(marked) > 100 and len(found & marked) > 0.9 * max(len(found), len(marked))
 
 
-def test_a_span_is_found_whole_wherever_the_windows_end(tagger):
+def test_a_span_is_found_whole_wherever_the_windows_end(spark, tagger):
     leads = [*range(380, 530), len(LONG_TEXT)]
-    found = learned_spans([f"{LONG_TEXT[:lead]} {SLIPPED_CARD} and so on" for lead in leads], tagger)
+    table = documents(spark, [(lead, f"{LONG_TEXT[:lead]} {SLIPPED_CARD} and so on") for lead in leads])
+    found = [row.spans for row in sorted(find_pii(table, tagger).collect())]
     assert found == [[("card", lead + 1, lead + 17)] for lead in leads]
 
 
@@ -150,3 +151,9 @@ def test_odd_rows_have_no_spans_and_stay_as_they_are(spark, tagger):
 def test_no_documents_give_no_tagger_and_no_rows(spark, tagger):
     assert train_pii_tagger(documents(spark, [])) is None
     assert find_pii(documents(spark, []), tagger).collect() == []
+
+
+def test_a_byte_that_is_no_utf8_counts_as_one_character(spark, tagger):
+    # The text is corrupted on purpose.
+    broken = spark.sql("SELECT string(X'FF') || ' kim@example.com' AS text")
+    assert find_pii(broken, tagger).select("spans").first().spans == [("email", 2, 17)]

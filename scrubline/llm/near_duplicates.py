@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm import minhash
-from scrubline.llm.rows import boxed, one_row_per_id, text_or_empty, unboxed
+from scrubline.llm.rows import boxed, one_row_per_id, text_or_empty, unboxed, use_small_batches
 from scrubline.operators.graphs import connected_components
 from scrubline.operators.joins import Lookup, lookup_join, with_group_aggregates
 from scrubline.sources.scratch import materialize
@@ -54,6 +54,7 @@ def drop_near_duplicates(
 def _classes(documents: DataFrame, shingle_words: int, similarity: float, miss_chance: float) -> DataFrame:
     if not (0 < similarity <= 1 and 0 < miss_chance < 1 and shingle_words > 0):
         raise ValueError("similarity and miss_chance must lie between 0 and 1, and shingle_words must be positive")
+    use_small_batches(documents)
     threshold = Fraction(similarity).limit_denominator(10**6)
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), text_or_empty().cast("binary").alias("content"))
     sketch = minhash.sketches(F.col("content"), shingle_words, minhash.half_keys_needed(similarity, miss_chance))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm.pii_patterns import KINDS, Span, in_order, pattern_spans
-from scrubline.llm.rows import decodable_text, slices_by_size, ticket
+from scrubline.llm.rows import decodable_text, slices_by_size, ticket, use_small_batches
 from scrubline.llm.tagger import Tagger, fit_tagger, to_symbols
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -78,6 +78,7 @@ def find_pii(documents: DataFrame, tagger: Tagger | None) -> DataFrame:
             columns = [pa.array(spans, _ARROW_SPANS) for spans in found]
             yield pa.StructArray.from_arrays(columns, ["base_spans", "spans"])
 
+    use_small_batches(documents)
     searched = documents.withColumn("spans", search(decodable_text()))
     return searched.withColumns({"base_spans": F.col("spans.base_spans"), "spans": F.col("spans.spans")})
 
@@ -94,6 +95,7 @@ def redact_pii(documents: DataFrame, tagger: Tagger | None) -> DataFrame:
             changed = [_redacted(text, spans) if spans else None for text, _, spans in _searched(texts, tagger)]
             yield pa.array(changed, pa.string())
 
+    use_small_batches(documents)
     return documents.withColumn("text", F.coalesce(redacted(decodable_text()), "text"))
 
 

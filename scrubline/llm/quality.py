@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.llm.rows import slices_by_size, text_or_empty
+from scrubline.llm.rows import slices_by_size, text_or_empty, use_small_batches
 
 _CHUNK_BYTES = 4096
 _DICTIONARY_BYTES = 64 * 2**10
@@ -76,6 +76,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
         for texts in batches:
             yield pa.array(np.concatenate([model.scores(some.to_pylist()) for some in slices_by_size(texts, 2**20)]))
 
+    use_small_batches(documents)
     scored = documents.withColumn("score", score(text_or_empty().cast("binary")))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

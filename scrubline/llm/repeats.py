@@ -17,7 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.llm.rows import boxed, flat_bytes, list_array, one_row_per_id, slices_by_size, text_or_empty, unboxed
+from scrubline.llm.rows import (
+    boxed,
+    flat_bytes,
+    list_array,
+    one_row_per_id,
+    slices_by_size,
+    text_or_empty,
+    unboxed,
+    use_small_batches,
+)
 from scrubline.llm.suffixes import stretches, unique_windows
 from scrubline.operators.joins import Lookup, lookup_join
 from scrubline.sources.scratch import materialize
@@ -41,6 +50,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400) -> DataFra
     """
     if length < 2:
         raise ValueError("length must be at least 2")
+    use_small_batches(documents)
     distinct = one_row_per_id(documents, "doc_id", "text")
     rows = boxed(distinct, doc_id=F.col("doc_id").cast("long"), content=text_or_empty().cast("binary"))
     texts = rows.drop("row").where(F.col("doc_id").isNotNull() & (F.length("content") >= length))

@@ -13,6 +13,16 @@ from scrubline.operators.joins import Lookup
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def use_small_batches(rows: DataFrame) -> None:
+    """Have the session send rows to Python 4 MB at a time, unless it has a limit of its own.
+
+    Spark's default of 10,000 rows is tens of megabytes of text, which each side then holds several times.
+    """
+    settings, name = rows.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if settings.get(name, None) is None:
+        settings.set(name, 4 * 2**20)
+
+
 def text_or_empty() -> Column:
     """The column ``text``, with null read as the empty text."""
     return F.coalesce("text", F.lit(""))

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
-from scrubline.llm.rows import decodable_text, flat_bytes, slices_by_size
+from scrubline.llm.rows import decodable_text, flat_bytes, slices_by_size, use_small_batches
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
 
@@ -35,6 +35,7 @@ def token_pieces(
     just ``end_id``. Every row is tokenized, also one whose id is null or repeated; other columns
     are ignored. ``tokenizer_file`` is read here and sent to the executors.
     """
+    use_small_batches(documents)
     definition = Tokenizer.from_file(tokenizer_file or default_tokenizer_file()).to_str()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

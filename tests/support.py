@@ -53,13 +53,12 @@ def frame(spark, rows, schema):
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
 
 
-def run_sql(data_dir, statement):
+def run_sql(data_dir, statement, tables=SCHEMAS):
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in tables:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 

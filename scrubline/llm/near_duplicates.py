@@ -73,10 +73,12 @@ def _classes(documents: DataFrame, shingle_words: int, similarity: float, miss_c
     if not late_links.isEmpty():
         classes = connected_components(classes.union(late_links))
 
-    copied = originals.where(F.col("copies") > 1).select("digest", F.col("id").alias("original"))
-    traced = Lookup(copied, ["digest"]).join(sketches, where=F.col("id").isNotNull())
-    traced = traced.withColumn("node", F.coalesce("original", "id")).join(classes, "node", "left")
-    component = F.coalesce("component", "node")
+    # Copies take their class through the lookup, which splits hot groups. Only unique ids meet the classes.
+    classes = classes.toDF("id", "component")
+    copied = originals.where(F.col("copies") > 1).join(classes, "id", "left")
+    of_copies = Lookup(copied.select("digest", F.coalesce("component", "id").alias("shared")), ["digest"])
+    traced = of_copies.join(sketches, where=F.col("id").isNotNull()).join(classes, "id", "left")
+    component = F.coalesce("shared", "component", "id")
     result = traced.select("id", "size", component, F.col("id").eqNullSafe(component))
     return result.toDF("doc_id", "n_shingles", "component_id", "kept")
 

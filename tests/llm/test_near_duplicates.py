@@ -79,6 +79,14 @@ def test_near_copies_and_shared_boilerplate_cost_linear_work_in_small_tiles(spar
     assert max(tiles.values()) < 200 and tiles.total() < 3 * 3000
 
 
+def test_a_mass_of_copies_gets_its_class_without_meeting_in_one_task(spark, as_if_large):
+    advert = prose(random.Random(3), 100)
+    rows = [(0, f"{advert} edited"), *((key, advert) for key in range(1, 800))]
+    classes = near_duplicate_classes(documents(spark, rows)).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.component_id for row in classes) == {0: 800}
+    assert max(Counter(row.task for row in classes).values()) < 200
+
+
 def test_odd_rows_have_defined_classes(spark):
     found = Counter(rows_of(near_duplicate_classes(odd_documents(spark))))
     alone = {1: 0, 2: 0, 3: 0, 4: len(shingles(LONG_TEXT, 5)), -5: 1, 6: 3, 7: 1}

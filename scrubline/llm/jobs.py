@@ -16,7 +16,7 @@ from scrubline.llm.sharding import shard_manifest
 from scrubline.llm.tables import load_corpus_table, load_documents
 from scrubline.llm.tokens import token_pieces
 
-SEQUENCE_TOKENS = 1024
+SEQUENCE_TOKENS, MAX_GAP_TOKENS = 1024, 16
 SOURCE_RECIPE = Recipe(repeating_weights([5, 2, 1]), share=1.0, max_repeats=3)
 
 
@@ -31,11 +31,15 @@ def fit_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return train_quality_model(load_corpus_table(spark, data_dir, "documents"), labels)
 
 
+def pack_documents(documents: DataFrame) -> DataFrame:
+    """The token ids of every document, in pieces, each with its place in a training sequence."""
+    return pack_pieces(token_pieces(documents, SEQUENCE_TOKENS), SEQUENCE_TOKENS, MAX_GAP_TOKENS)
+
+
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token ids."""
-    pieces = token_pieces(documents, SEQUENCE_TOKENS)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), SEQUENCE_TOKENS)
+    packed = pack_documents(documents).withColumn("ids_crc32", F.crc32("token_ids"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,19 @@
 
 The plan is made from the histogram of lengths alone, so its size depends on the capacity and not
 on the corpus. The n-th piece of a length then takes the n-th place that the plan has for that length.
+
+Some lengths pack badly in any plan, such as those just over half the capacity. The plan's emptiest
+sequences can then be cut up to fill the wide gaps of the others.
 """
 
 import heapq
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm.rows import boxed, unboxed
@@ -21,6 +25,7 @@ from scrubline.sources.scratch import materialize
 Pattern = tuple[int, ...]
 
 _PLACES = ("place_length", "first_rank", "last_rank", "first_sequence", "first_offset", "sequences")
+_PART = ("sequence_id", "offset", "skipped", "taken")
 
 
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pattern, int]]:
@@ -44,28 +49,72 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[tup
     return [(pattern, count) for _, pattern, count in sorted(packs, reverse=True)]
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
+class GapFiller:
+    """Moves the tokens of a plan's emptiest sequences, in order, into the others' gaps of over ``max_gap`` tokens.
+
+    Both the tokens and the gaps are counted end to end, pattern by pattern, so every piece can work
+    out its new places alone. The first ``sequences`` of the plan remain.
+    """
+
+    def __init__(self, plan: list[tuple[Pattern, int]], capacity: int, max_gap: int):
+        used = np.array([sum(pattern) for pattern, _ in plan], np.int64)
+        counts = np.array([count for _, count in plan], np.int64)
+        is_loose = capacity - used > max_gap
+        self.sequences = int(counts[~is_loose].sum() - (-(used * counts)[is_loose].sum() // capacity))
+        self._used, self._gaps, self._firsts = used, (capacity - used) * is_loose, _sums_before(counts)
+        staying = (self.sequences - self._firsts).clip(0, counts)
+        self._room_before = _sums_before(self._gaps * staying)
+        self._moved_before = _sums_before(used * counts) - used @ staying
+
+    def parts(self, sequence_id: int, offset: int, length: int) -> Iterator[tuple[int, int, int, int]]:
+        """Where a planned piece ends up: for each part its sequence, its offset, the tokens before it and its own."""
+        if sequence_id < self.sequences:
+            yield sequence_id, offset, 0, length
+            return
+        own = self._firsts.searchsorted(sequence_id, "right") - 1
+        moved, skipped = self._moved_before[own] + (sequence_id - self._firsts[own]) * self._used[own] + offset, 0
+        while skipped < length:
+            host = self._room_before.searchsorted(moved + skipped, "right") - 1
+            nth, filled = divmod(moved + skipped - self._room_before[host], self._gaps[host])
+            taken = min(length - skipped, self._gaps[host] - filled)
+            yield self._firsts[host] + nth, self._used[host] + filled, skipped, taken
+            skipped += taken
+
+
+def pack_pieces(pieces: DataFrame, capacity: int = 1024, max_gap: int | None = None) -> DataFrame:
     """Give each piece (doc_id, start, length) a ``sequence_id`` from 0 and its ``offset`` there, without gaps.
 
     Pieces of equal length are ranked by a hash of their origin, so reruns agree. Repeated rows and
     rows with null ids each get a place of their own. A piece whose length is null or not between 1 and
     ``capacity`` gets nulls. Other columns, such as the token ids, stay out of the ranking and are joined
     back once; those of the two new names are replaced.
+
+    Pieces stay whole unless ``max_gap`` is given. The padding is then at most that many tokens per
+    sequence, plus less than one sequence in all: where the plan leaves more, some pieces are cut into
+    several rows, each with its own ``start``, ``length`` and ``token_ids``.
     """
+    if capacity < 1 or max_gap is not None and max_gap < 0:
+        raise ValueError("capacity must be positive, and max_gap must not be negative")
     stored = materialize(boxed(pieces, length=F.col("length").cast("long"), order=F.xxhash64("doc_id", "start")))
     # Its place in the stored table tells a piece from identical ones.
     stored = stored.withColumns({"file": F.xxhash64("_metadata.file_name"), "index": F.col("_metadata.row_index")})
     histogram = dict(stored.where(F.col("length").between(1, capacity)).groupBy("length").count().collect())
-    places = pieces.sparkSession.createDataFrame(_places(shortest_pack_first(histogram, capacity)))
+    plan = shortest_pack_first(histogram, capacity)
+    places = pieces.sparkSession.createDataFrame(_places(plan))
     ranked = number_within(stored.drop("row"), ["length"], ["order", "file", "index"], "rank")
     has_place = (F.col("length") == F.col("place_length")) & F.expr("rank BETWEEN first_rank AND last_rank")
     placed = ranked.join(F.broadcast(places), has_place).selectExpr(
         "file",
         "index",
+        "length AS taken",
         "first_sequence + (rank - first_rank) % sequences AS sequence_id",
         "first_offset + (rank - first_rank) DIV sequences * length AS offset",
     )
-    packed = lookup_join(stored, placed, ["file", "index"])
+    if max_gap is None:
+        packed = lookup_join(stored, placed, ["file", "index"])
+    else:
+        parts = placed.select("file", "index", F.inline(_parts(GapFiller(plan, capacity, max_gap))))
+        packed = lookup_join(stored, parts, ["file", "index"]).withColumn("row", _cut_to_part(F.col("row")))
     return unboxed(packed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
@@ -84,6 +133,26 @@ def assemble_sequences(packed: DataFrame, capacity: int = 1024, pad_id: int = 0)
     )
 
 
+def _sums_before(values: np.ndarray) -> np.ndarray:
+    return values.cumsum() - values
+
+
+def _parts(filler: GapFiller) -> Column:
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: long' for name in _PART)}>>")
+    def parts(sequence_ids: pa.Array, offsets: pa.Array, lengths: pa.Array) -> pa.Array:
+        found = map(filler.parts, sequence_ids.to_pylist(), offsets.to_pylist(), lengths.to_pylist())
+        return pa.array([list(each) for each in found], pa.list_(pa.struct(dict.fromkeys(_PART, pa.int64()))))
+
+    return parts("sequence_id", "offset", "taken")
+
+
+def _cut_to_part(piece: Column) -> Column:
+    skipped, taken = F.col("skipped"), F.col("taken")
+    ids = F.substring(piece["token_ids"], 4 * skipped + 1, 4 * taken)
+    part = piece.withField("start", piece["start"] + skipped).withField("length", taken).withField("token_ids", ids)
+    return F.when(taken < piece["length"], part).otherwise(piece)
+
+
 def _places(plan: list[tuple[Pattern, int]]) -> pa.Table:
     """One row per pattern and distinct length in it: fewer than (2 * capacity) ** 1.5 rows."""
     rows, ranked, sequence = [], Counter(), 0

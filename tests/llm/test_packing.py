@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from scrubline.llm import jobs
-from scrubline.llm.packing import assemble_sequences, pack_pieces, shortest_pack_first
+from scrubline.llm.packing import GapFiller, assemble_sequences, pack_pieces, shortest_pack_first
 from scrubline.llm.tables import load_documents
 from scrubline.llm.tokens import Encoder, default_tokenizer_file, token_pieces
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, with_clashing_columns
@@ -30,6 +30,17 @@ def expected_pieces(tokenizer, rows, capacity):
             yield key, start, len(ids), ids[start : start + capacity].tobytes()
 
 
+def assert_each_id_lies_in_one_piece(tokenizer, rows, manifest):
+    ids = {key: ids for key, _, _, ids in expected_pieces(tokenizer, rows, 2**31)}
+    done = Counter()
+    for piece in sorted(manifest):
+        own = ids[piece.doc_id]
+        assert (piece.start, piece.doc_tokens) == (done[piece.doc_id], len(own) // 4)
+        assert piece.ids_crc32 == zlib.crc32(own[4 * piece.start : 4 * (piece.start + piece.length)])
+        done[piece.doc_id] += piece.length
+    assert done == {key: len(own) // 4 for key, own in ids.items()}
+
+
 def sequence_sizes(pieces, capacity):
     """Checks that the sequences are numbered and filled without gaps."""
     filled = defaultdict(int)
@@ -68,12 +79,36 @@ def test_a_plan_places_every_piece_in_few_patterns(histogram):
     assert placed == histogram and len(plan) <= 2 * len(histogram)
 
 
+@settings(deadline=None, database=None)
+@given(st.dictionaries(st.integers(1, 64), st.integers(1, 30)), st.integers(0, 64))
+def test_filling_gaps_gives_every_token_one_place_and_bounds_the_padding(histogram, max_gap):
+    plan = shortest_pack_first(histogram, 64)
+    filler, filled = GapFiller(plan, 64, max_gap), Counter()
+    for planned, pattern in enumerate(pattern for pattern, count in plan for _ in range(count)):
+        for place, length in enumerate(pattern):
+            done = 0
+            for sequence_id, offset, skipped, taken in filler.parts(planned, sum(pattern[:place]), length):
+                assert (offset, skipped) == (filled[sequence_id], done) and 0 < taken <= 64 - offset
+                filled[sequence_id] += taken
+                done += taken
+            assert done == length
+    assert sorted(filled) == list(range(filler.sequences))
+    assert sum(64 - size for size in filled.values() if 64 - size > max_gap) < 64
+
+
 def test_the_sample_is_packed_whole_with_little_padding(spark, sample_dir, tokenizer):
     pieces = jobs.packed_sequences(spark, sample_dir).collect()
-    expected = expected_pieces(tokenizer, load_documents(spark, sample_dir).collect(), 1024)
-    found = sorted((piece.doc_id, piece.start, piece.doc_tokens, piece.ids_crc32) for piece in pieces)
-    assert found == sorted((*origin, zlib.crc32(ids)) for *origin, ids in expected)
+    assert_each_id_lies_in_one_piece(tokenizer, load_documents(spark, sample_dir).collect(), pieces)
     assert np.mean(sequence_sizes(pieces, 1024)) > 0.99 * 1024
+    assert np.mean([piece.start % 1024 > 0 for piece in pieces]) < 0.05
+
+
+def test_documents_of_just_over_half_a_sequence_leave_no_wide_gaps(spark, tokenizer, either_route):
+    rows = [(key, "".join(f" {(key + word) % 100}" for word in range(512 + key % 9))) for key in range(101)]
+    pieces = jobs.packing_manifest(documents(spark, rows)).collect()
+    assert_each_id_lies_in_one_piece(tokenizer, rows, pieces)
+    sizes = sequence_sizes(pieces, 1024)
+    assert len(sizes) == -(-sum(sizes) // 1024) == 51
 
 
 def test_odd_rows_make_the_round_trip_through_sequences(spark, tokenizer, as_if_large):
@@ -98,9 +133,13 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
     ]
 
 
-def test_pieces_that_fit_no_sequence_get_no_place(spark):
-    pieces = frame(spark, [(1, 0, 9), (2, 0, None), (3, 0, 0), (4, 0, 8)], "doc_id long, start long, length long")
-    assert [row.sequence_id for row in sorted(pack_pieces(pieces, 8).collect())] == [None, None, None, 0]
+@pytest.mark.parametrize("max_gap", [None, 0])
+def test_pieces_that_fit_no_sequence_get_no_place(spark, max_gap):
+    rows = [(1, 0, 9, b"abcd" * 9), (2, 0, None, None), (3, 0, 0, b""), (4, 0, 8, b"abcd" * 8)]
+    pieces = frame(spark, rows, "doc_id long, start long, length long, token_ids binary")
+    packed = sorted(pack_pieces(with_clashing_columns(pieces), 8, max_gap).collect())
+    assert [row.sequence_id for row in packed] == [None, None, None, 0]
+    assert [row[:4] for row in packed] == rows
 
 
 def test_no_documents_give_no_pieces(spark):

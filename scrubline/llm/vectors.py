@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scrubline.llm.rows import one_row_per_id
 
 TILE_ROWS = 2**14
+_RUN_BITS = 7
 
 
 class Vectors(NamedTuple):
@@ -53,18 +54,19 @@ def search_in_tiles(
     """Merge the rankings that ``search(block, shard)`` gives into (query_id, rank, vec_id, score).
 
     A task holds about ``TILE_ROWS`` of either side, and returns ``k`` rows per query. Both sides are
-    dealt by id, so many copies of one vector do no harm. Shorter vectors are padded with zeros.
+    dealt by id, so many copies of one vector do no harm. Vectors go in runs of 128 consecutive ids, which
+    keeps the bounds of a block of neighbouring ids tight. Shorter vectors are padded with zeros.
     """
     if k < 1:
         raise ValueError("k must be positive")
     shards = vectors.count() // TILE_ROWS + 1
     blocks = max(queries.count() // TILE_ROWS, 2 * vectors.sparkSession.sparkContext.defaultParallelism // shards) + 1
 
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
+    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int, run_bits: int = 0):
         return rows.select(
             F.col("vec_id").alias("id"),
             F.col("embedding").alias("values"),
-            F.pmod(F.xxhash64("vec_id"), parts).cast("int").alias(own),
+            F.pmod(F.xxhash64(F.shiftright("vec_id", run_bits)), parts).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other),
         ).groupBy("block", "shard")
 
@@ -79,7 +81,8 @@ def search_in_tiles(
         return pa.Table.from_pylist(rows, pa.schema({"query_id": "int64", "vec_id": "int64", "score": arrow_type}))
 
     arrow_type = {"long": "int64", "double": "float64"}[score_type]
-    tiles = dealt(queries, "block", blocks, "shard", shards).cogroup(dealt(vectors, "shard", shards, "block", blocks))
+    sharded = dealt(vectors, "shard", shards, "block", blocks, _RUN_BITS)
+    tiles = dealt(queries, "block", blocks, "shard", shards).cogroup(sharded)
     found = tiles.applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -9,7 +9,7 @@ from scrubline.llm.block_max_search import BlockIndex, exact_top_k
 from scrubline.llm.collision_search import approximate_neighbours
 from scrubline.llm.statements import TOP_SCORING_EMBEDDINGS_SQL
 from scrubline.llm.tables import CORPUS_TABLES, load_corpus_table
-from scrubline.llm.vectors import Ranking, Vectors
+from scrubline.llm.vectors import Ranking, Vectors, search_in_tiles
 from tests.llm.corpus import run_corpus_sql, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -106,6 +106,20 @@ def test_blocks_whose_bound_is_too_low_are_never_scored(scored):
     assert sum(scored) <= 7 * 16
 
 
+def test_neighbouring_ids_stay_in_one_shard(spark, monkeypatch):
+    def list_shard(block, shard):
+        rankings = [Ranking(query_id, 2048) for query_id in block.ids.tolist()]
+        for ranking in rankings:
+            ranking.offer(shard.ids, np.full(len(shard.ids), shard.ids[0]))
+        return rankings
+
+    monkeypatch.setattr("scrubline.llm.vectors.TILE_ROWS", 256)
+    query, table = embeddings(spark, [(-1, [1.0])]), embeddings(spark, [(key, [1.0]) for key in range(2048)])
+    shard_of = {row.vec_id: row.score for row in search_in_tiles(query, table, list_shard, 2048, "long").collect()}
+    assert len(set(shard_of.values())) > 4
+    assert all(shard_of[key] == shard_of[key - key % 16] for key in range(2048))
+
+
 def test_exact_search_keeps_zero_vectors_and_survives_huge_ones(spark):
     usable = [(1, [0.0, 0.0]), (2, []), (3, [-0.0001]), (4, [1e12, 0.001]), (5, [-1e30, 0.5]), (6, [1.5, 0.001, 3.0])]
     table = with_clashing_columns(embeddings(spark, usable * 2 + UNUSABLE))

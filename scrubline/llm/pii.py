@@ -8,6 +8,8 @@ without a shuffle.
 import random
 import re
 from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,16 @@ _WINDOW_WEIGHTS = {"span": 30, "lookalike": 15, "plain": 1}
 _LOOKALIKE = re.compile(r"[0-9@]\S*")
 # The least that a learned span must hold to be believed.
 _EVIDENCE = {"email": (r"\w@\w", 1), "ip": (r"\d+", 4), "card": (r"\d", 12), "phone": (r"\d", 7)}
+_ANY_EVIDENCE = (r"\w", 2)
+# A tag is one byte, and 0 stands for no span.
+_MOST_KINDS = 255
+
+
+class PiiTagger(NamedTuple):
+    """A trained network, and the kinds that its tags from 1 upwards stand for."""
+
+    network: Tagger
+    kinds: tuple[str, ...]
 
 
 def train_pii_tagger(
@@ -41,17 +53,20 @@ def train_pii_tagger(
     sample_documents: int = 10_000,
     max_windows: int = 4000,
     steps: int = 400,
-) -> Tagger | None:
+) -> PiiTagger | None:
     """Train on at most ``max_windows`` windows of a repeatable sample of about ``sample_documents`` rows.
 
-    ``labels`` names a column of spans (kind, start, end) that were marked by hand. Without it the
-    patterns mark them, and count a card number whatever its check digit. Null texts and labels are
-    empty, and repeated windows count once. If the sample holds no span there is no tagger.
+    ``labels`` names a column of spans (kind, start, end) that were marked by hand, also of kinds that
+    no pattern has. Without it the patterns mark them, and count a card number whatever its check digit.
+    Null texts and labels are empty, and repeated windows count once. A marked span is ignored if it holds
+    a null, is empty or doesn't lie within its text. If the sample holds no span there is no tagger.
     """
     share = sample_documents / max(documents.count(), 1)
-    spans = F.coalesce(labels, F.array()) if labels else F.lit(None)
+    spans = _sound_spans(labels) if labels else F.lit(None)
     sample = documents.where(ticket("doc_id", "text") < share).select(decodable_text(), spans.cast(_SPANS))
-    cut = sample.toDF("text", "spans").mapInArrow(_training_windows, _WINDOW_COLUMNS)
+    sample = sample.toDF("text", "spans")
+    kinds = _kinds_in(sample) if labels else KINDS
+    cut = sample.mapInArrow(partial(_training_windows, kinds), _WINDOW_COLUMNS)
     windows = cut.distinct().orderBy("turn").limit(max_windows).collect()
     sorts = [window.sort for window in windows]
     if "span" not in sorts:
@@ -59,10 +74,10 @@ def train_pii_tagger(
     _, sort_of, counts = np.unique(sorts, return_inverse=True, return_counts=True)
     symbols = to_symbols("".join(window.text for window in windows)).reshape(len(windows), -1)
     tags = np.frombuffer(b"".join(window.tags for window in windows), np.uint8).reshape(len(windows), -1)
-    return fit_tagger(symbols.T, tags.T, 1 / (len(counts) * counts[sort_of]), len(KINDS), steps)
+    return PiiTagger(fit_tagger(symbols.T, tags.T, 1 / (len(counts) * counts[sort_of]), len(kinds), steps), kinds)
 
 
-def find_pii(documents: DataFrame, tagger: Tagger | None) -> DataFrame:
+def find_pii(documents: DataFrame, tagger: PiiTagger | None) -> DataFrame:
     """Add ``base_spans``, which the patterns find, and ``spans``, which are those and the tagger's.
 
     A span is (kind, start, end) in code points, ordered by start and kind. Pattern spans of different
@@ -83,7 +98,7 @@ def find_pii(documents: DataFrame, tagger: Tagger | None) -> DataFrame:
     return searched.withColumns({"base_spans": F.col("spans.base_spans"), "spans": F.col("spans.spans")})
 
 
-def redact_pii(documents: DataFrame, tagger: Tagger | None) -> DataFrame:
+def redact_pii(documents: DataFrame, tagger: PiiTagger | None) -> DataFrame:
     """Replace every span of :func:`find_pii` in ``text`` by its kind, as in ``[EMAIL]``.
 
     Overlapping spans become one mark. Null texts, texts without spans and all other columns stay as they are.
@@ -104,19 +119,19 @@ def spans_as_text(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
 
-def learned_spans(texts: Sequence[str], tagger: Tagger) -> list[list[Span]]:
+def learned_spans(texts: Sequence[str], tagger: PiiTagger) -> list[list[Span]]:
     """The runs of equal tags in each text. Padding keeps every window to a single text."""
     padded = [(_PADDING * _OVERLAP + text) + _PADDING * (-(len(text) + _OVERLAP) % _STRIDE) for text in texts]
     windows = sliding_window_view(to_symbols("".join(padded) + _PADDING * _OVERLAP), _STRIDE + _OVERLAP)[::_STRIDE]
     batches = np.array_split(windows, -(-len(windows) // _WINDOWS_PER_BATCH))
-    tags = reconcile(np.concatenate([tagger.decode(batch.T).T for batch in batches]), _OVERLAP)
+    tags = reconcile(np.concatenate([tagger.network.decode(batch.T).T for batch in batches]), _OVERLAP)
 
     found, first = [], _OVERLAP
     for text, with_padding in zip(texts, padded, strict=True):
         own, first = tags[first : first + len(text)], first + len(with_padding)
         borders = [0, *(np.flatnonzero(own[1:] != own[:-1]) + 1).tolist(), len(own)] if own.any() else []
         runs = zip(borders, borders[1:], strict=False)
-        found.append([Span(KINDS[own[start] - 1], start, end) for start, end in runs if own[start]])
+        found.append([Span(tagger.kinds[own[start] - 1], start, end) for start, end in runs if own[start]])
     return found
 
 
@@ -133,7 +148,7 @@ def reconcile(paths: np.ndarray, overlap: int) -> np.ndarray:
     return np.append(spliced[:, :-overlap], spliced[-1, -overlap:])
 
 
-def _searched(batch: pa.Array, tagger: Tagger | None) -> Iterator[tuple[str, list[Span], list[Span]]]:
+def _searched(batch: pa.Array, tagger: PiiTagger | None) -> Iterator[tuple[str, list[Span], list[Span]]]:
     """Each text with its pattern spans and with all of its spans."""
     for some in slices_by_size(batch, _SLICE_BYTES):
         texts = some.to_pylist()
@@ -146,7 +161,7 @@ def _additions(text: str, base: list[Span], learned: list[Span]) -> list[Span]:
     taken = _tags(len(text), base)
 
     def is_credible(span: Span) -> bool:
-        pattern, least = _EVIDENCE[span.kind]
+        pattern, least = _EVIDENCE.get(span.kind, _ANY_EVIDENCE)
         return len(re.findall(pattern, text[span.start : span.end])) >= least
 
     return [span for span in learned if not taken[span.start : span.end].any() and is_credible(span)]
@@ -161,14 +176,31 @@ def _redacted(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _tags(length: int, spans: list[Span]) -> np.ndarray:
+def _tags(length: int, spans: list[Span], kinds: Sequence[str] = KINDS) -> np.ndarray:
     tags = np.zeros(length, np.uint8)
     for span in reversed(spans):
-        tags[span.start : span.end] = KINDS.index(span.kind) + 1
+        tags[span.start : span.end] = kinds.index(span.kind) + 1
     return tags
 
 
-def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sound_spans(labels: str) -> Column:
+    def is_sound(span: Column) -> Column:
+        return span.kind.isNotNull() & span.start.between(0, span.end - 1) & (span.end <= F.length("text"))
+
+    sound = F.filter(F.coalesce(labels, F.array()), is_sound)
+    return F.transform(sound, lambda span: F.struct(span.kind, span.start, span.end))
+
+
+def _kinds_in(sample: DataFrame) -> tuple[str, ...]:
+    """The patterns' kinds, and then the others that are marked."""
+    marked = sample.select(F.explode("spans.kind")).distinct().take(_MOST_KINDS + 1)
+    kinds = (*KINDS, *sorted({kind for (kind,) in marked} - set(KINDS)))
+    if len(kinds) > _MOST_KINDS:
+        raise ValueError(f"a tagger can learn at most {_MOST_KINDS} kinds of spans")
+    return kinds
+
+
+def _training_windows(kinds: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A window around every span, every lookalike and one random place of a text. The lowest ``turn`` goes first."""
     half = _TRAINING_WINDOW // 2
     for batch in batches:
@@ -176,7 +208,7 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for row in batch.to_pylist():
             text, draws = row["text"], random.Random(row["text"])
             spans = pattern_spans(text, check_luhn=False) if row["spans"] is None else [Span(**s) for s in row["spans"]]
-            tags = _tags(len(text), spans)
+            tags = _tags(len(text), spans, kinds)
             places = [("span", (span.start + span.end) // 2) for span in spans]
             places += [("lookalike", found.start()) for found in _LOOKALIKE.finditer(text) if not tags[found.start()]]
             padded_text, padded_tags = _PADDING * half + text + _PADDING * half, np.pad(tags, half).tobytes()

@@ -28,8 +28,8 @@ class Span(NamedTuple):
 
 
 def in_order(spans: Iterable[Span]) -> list[Span]:
-    """By start, and then by kind as ``KINDS`` lists them."""
-    return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
+    """By start, and then by kind as ``KINDS`` lists them, with other kinds last."""
+    return sorted(spans, key=lambda span: (span.start, (*KINDS, span.kind).index(span.kind)))
 
 
 def pattern_spans(text: str, check_luhn: bool = True) -> list[Span]:

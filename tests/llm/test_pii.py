@@ -17,6 +17,7 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, odd_documents, pros
 from tests.support import frame, rows_of
 
 SLIPPED_CARD = "4111111111111112"
+MARKED = "doc_id long, text string, marks array<struct<kind: string, start: long, end: long>>"
 
 
 def plain_spans(text):
@@ -135,12 +136,26 @@ def test_spans_marked_by_hand_teach_a_form_that_no_pattern_knows(spark):
     for key in range(200):
         lead, number = prose(chance, 8), f"{chance.randrange(100, 999)}/{chance.randrange(10**5, 10**6)}"
         rows.append((key, f"{lead} {number} {prose(chance, 4)} {key}", [("phone", len(lead) + 1, len(lead) + 11)]))
-    schema = "doc_id long, text string, marks array<struct<kind: string, start: long, end: long>>"
-    taught = train_pii_tagger(frame(spark, rows, schema), labels="marks", steps=150)
+    taught = train_pii_tagger(frame(spark, rows, MARKED), labels="marks", steps=150)
     found = find_pii(documents(spark, [(1, "please dial 555/123456 for room 12")]), taught).first()
     assert found.base_spans == [] and found.spans == [("phone", 12, 22)]
 
 
+def test_spans_marked_by_hand_teach_a_new_kind(spark):
+    chance, rows = random.Random(5), []
+    for key in range(200):
+        lead, code = prose(chance, 8), f"PX{chance.randrange(10**6, 10**7)}"
+        rows.append((key, f"{lead} {code} {prose(chance, 4)} {key}", [("passport", len(lead) + 1, len(lead) + 10)]))
+    taught = train_pii_tagger(frame(spark, rows, MARKED), labels="marks", steps=150)
+    redacted = redact_pii(documents(spark, [(1, "kim@example.com holds PX1234567 in room 12")]), taught)
+    assert redacted.first().text == "[EMAIL] holds [PASSPORT] in room 12"
+
+
+def test_marks_with_nulls_or_outside_their_text_teach_nothing(spark):
+    marks = [None, (None, 0, 2), ("ip", None, 2), ("ip", 0, None), ("ip", -1, 2), ("ip", 2, 2), ("ip", 3, 99)]
+    assert train_pii_tagger(frame(spark, [(1, "a short text", marks), (2, None, marks)], MARKED), "marks") is None
+
+
 def test_odd_rows_have_no_spans_and_stay_as_they_are(spark, tagger):
     table = odd_documents(spark)
     assert train_pii_tagger(table) is None

@@ -1,6 +1,5 @@
 """From the raw tier to the typed order table and the written reports."""
 
-import logging
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -19,16 +18,12 @@ from scrubline.plans.cafe.reports import item_contribution, location_distributio
 from scrubline.plans.cafe.rules import DEFAULT_RULES, CafeRules
 from scrubline.plans.notes import write_notes
 from scrubline.session import in_parallel
-from scrubline.sources.files import Location
 from scrubline.sources.readers import conform, file_listing, load, row_salt
 from scrubline.sources.schemas import SCHEMAS, TRANSACTION_COLUMNS
 from scrubline.sources.scratch import output_folder
-from scrubline.sources.writers import publishing, settled
+from scrubline.sources.writers import keep_current, publishing
 
 CLEANED_FOLDER = "cleaned/cafe"
-_ORIGIN_FILE = "_ORIGIN"
-
-_log = logging.getLogger(__name__)
 
 
 def order_cells(day: Column) -> list[Column]:
@@ -130,17 +125,6 @@ def standard_reports(rules: CafeRules) -> dict[str, Callable[[DataFrame], DataFr
     }
 
 
-def _keep_current(spark: SparkSession, folder: str, origin: str, write: Callable[[str], None]) -> None:
-    """Publish what ``write`` puts into a draft, unless the folder was already made from this ``origin``."""
-    recorded = settled(spark, folder) / _ORIGIN_FILE
-    if recorded.exists() and recorded.read_text() == origin:
-        _log.info("%s is up to date and is not built again", folder)
-        return
-    with publishing(spark, folder, replace=True) as draft:
-        write(draft)
-        Location(spark, f"{draft}/{_ORIGIN_FILE}").write_text(origin)
-
-
 def raw_to_reports(raw: DataFrame, output_dir: str, rules: CafeRules = DEFAULT_RULES) -> dict[str, DataFrame]:
     """Take a whole raw table to ``cleaned/`` and ``reports/`` under ``output_dir``; return the reports.
 
@@ -150,12 +134,12 @@ def raw_to_reports(raw: DataFrame, output_dir: str, rules: CafeRules = DEFAULT_R
     """
     spark, cleaned = raw.sparkSession, f"{output_dir}/{CLEANED_FOLDER}"
     origin = f"input {checksum(file_listing(raw) or raw)}\n{rules}\n"
-    _keep_current(spark, cleaned, origin, partial(_write_orders, raw, rules, row_salt(raw)))
+    keep_current(spark, cleaned, origin, partial(_write_orders, raw, rules, row_salt(raw)))
     orders = _read_orders(spark, cleaned)
 
     def written(name: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
         folder = f"{output_dir}/reports/{name}"
-        _keep_current(spark, folder, origin, lambda draft: report(orders).write.parquet(draft))
+        keep_current(spark, folder, origin, lambda draft: report(orders).write.parquet(draft))
         return spark.read.parquet(folder)
 
     reports = standard_reports(rules)

@@ -1,7 +1,7 @@
 """Writing tables. A folder appears whole or not at all, and no writer here deletes anything."""
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from scrubline.sources.csv import write_csv
 from scrubline.sources.files import Location
 
+_ORIGIN_FILE = "_ORIGIN"
+
 _log = logging.getLogger(__name__)
 
 
@@ -45,6 +47,17 @@ def publishing(spark: SparkSession, folder: str, replace: bool = False) -> Itera
     _log.info("published %s", folder)
 
 
+def keep_current(spark: SparkSession, folder: str, origin: str, write: Callable[[str], None]) -> None:
+    """Publish what ``write`` puts into a draft, unless the folder was already made from this ``origin``."""
+    recorded = settled(spark, folder) / _ORIGIN_FILE
+    if recorded.exists() and recorded.read_text() == origin:
+        _log.info("%s is up to date and is not built again", folder)
+        return
+    with publishing(spark, folder, replace=True) as draft:
+        write(draft)
+        Location(spark, f"{draft}/{_ORIGIN_FILE}").write_text(origin)
+
+
 def write_table(rows: DataFrame, folder: str, replace: bool = False, partition_by: Sequence[str] = ()) -> DataFrame:
     """Publish the rows as a new Parquet table, and return that table."""
     spark = rows.sparkSession

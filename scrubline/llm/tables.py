@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scrubline.sources.readers import spread, table_path
+from scrubline.operators.validation import checksum
+from scrubline.sources.readers import file_listing, spread, table_path
 
 CORPUS_TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -21,3 +22,8 @@ def load_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, dealt out first if their files are too few to busy the cores."""
     return spread(load_corpus_table(spark, data_dir, "documents"), "doc_id")
+
+
+def table_version(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A text that changes whenever a file of the table is added, removed or written again."""
+    return f"{table} {checksum(file_listing(spark.read.parquet(table_path(data_dir, table))))}"

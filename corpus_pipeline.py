@@ -4,20 +4,23 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder,
 the stage before it kept. All but the last return the columns that they were given.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm.jobs import SEQUENCE_TOKENS, SOURCE_RECIPE, fit_quality_model
+from scrubline import __version__
+from scrubline.llm.jobs import SOURCE_RECIPE, fit_quality_model, pack_documents
 from scrubline.llm.mixing import mix_documents
 from scrubline.llm.near_duplicates import drop_near_duplicates
-from scrubline.llm.packing import pack_pieces
 from scrubline.llm.pii import redact_pii, train_pii_tagger
 from scrubline.llm.quality import score_quality
 from scrubline.llm.rows import boxed, unboxed
-from scrubline.llm.tables import load_documents
-from scrubline.llm.tokens import token_pieces
+from scrubline.llm.tables import load_documents, table_version
+from scrubline.llm.tokens import default_tokenizer_file
 from scrubline.sources.scratch import discarding_steps, output_folder
-from scrubline.sources.writers import write_table
+from scrubline.sources.writers import keep_current
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give the token ids of every row, each copy apart, with their places in sequences. Null text is an end token."""
-    return pack_pieces(token_pieces(docs, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -66,9 +69,21 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each result is published under its stage's name, in ``output_dir`` or else the checkpoint folder, and
     read again from there. A stage's own intermediate tables are removed once it is done.
+
+    A run that was stopped resumes after its last finished stage if it is given the same ``output_dir``.
+    Tables that were made from other input files, after other stages or by another version of the library
+    are built anew. An edit within a stage's code isn't noticed, and needs a new folder.
     """
     root, docs = output_folder(spark, output_dir), load_documents(spark, sf_dir)
+    inputs = [table_version(spark, sf_dir, table) for table in ("documents", "labels")]
+    origin = "\n".join([__version__, default_tokenizer_file(), *inputs])
     for name, stage in STAGES:
-        with discarding_steps():
-            docs = write_table(stage(spark, docs, sf_dir), f"{root}/{name}")
+        origin += f"\n{name}"
+        keep_current(spark, f"{root}/{name}", origin, partial(_write_stage, stage, docs, sf_dir))
+        docs = spark.read.parquet(f"{root}/{name}")
     return docs
+
+
+def _write_stage(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, folder: str) -> None:
+    with discarding_steps():
+        stage(docs.sparkSession, docs, sf_dir).write.parquet(folder)

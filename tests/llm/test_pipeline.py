@@ -1,4 +1,5 @@
 import random
+import shutil
 from collections import Counter
 
 import pytest
@@ -6,7 +7,7 @@ import pytest
 import corpus_pipeline
 from scrubline.llm.tables import CORPUS_TABLES
 from tests.llm.corpus import documents, odd_documents, prose
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, stopped_before
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -42,6 +43,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, output_d
     assert all(len(piece.token_ids) == 4 * piece.length for piece in pieces)
 
 
+def test_a_stopped_run_resumes_and_new_documents_start_it_afresh(spark, corpus_dir, data_dir, output_dir, monkeypatch):
+    started = []
+
+    def passing(name):
+        return name, lambda spark, docs, sf_dir: started.append(name) or docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [passing("first"), passing("second")])
+    shutil.copytree(corpus_dir, data_dir)
+    with stopped_before("output/second"):
+        corpus_pipeline.run(spark, data_dir, output_dir)
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, data_dir, output_dir).count() == 92
+        assert started == ["first", "second", "second"]
+
+    documents(spark, [(92, "a late text")]).write.parquet(f"{data_dir}/documents.parquet", mode="append")
+    assert corpus_pipeline.run(spark, data_dir, output_dir).count() == 93
+
+
 @pytest.mark.parametrize("name", list(STAGES)[:-1])
 def test_a_stage_passes_odd_rows_on_unchanged(spark, corpus_dir, name):
     table = odd_documents(spark)

@@ -35,6 +35,8 @@ MONTHLY_TOTALS = "monthly_totals"
 RESTATEMENTS = "restatements"
 QUARANTINED = "quarantined"
 
+_DELETED = "deleted"
+
 
 def _one_order_per_transaction(delivery: DataFrame, rules: CafeRules) -> DataFrame:
     """Clean each id's earliest dated row, or any one row if none is dated."""
@@ -137,14 +139,31 @@ def _merged(orders: DataFrame, changes: _Changes) -> DataFrame:
     return kept.unionByName(changes.upserts.join(replaced, "id", "left").fillna({"origin": "inserted"}))
 
 
+def _changed_orders(store: TableStore, changes: _Changes) -> DataFrame:
+    """A new row for each order that the changes touch. That of a deleted order only serves to hide its old one."""
+    touched = materialize(store.read_matching(ORDERS, changes.ids, "id").where(F.col("origin") != _DELETED))
+    deleted = touched.join(changes.upserts, "id", "left_anti").select("id", F.lit(_DELETED).alias("origin"))
+    return _merged(touched.select("id", *ORDER_COLUMNS), changes).unionByName(deleted, allowMissingColumns=True)
+
+
+def corrected_orders(store: TableStore) -> DataFrame:
+    """The orders after all merges so far, each with the ``delivery`` that last wrote it and its ``origin`` there."""
+    return store.read(ORDERS).where(F.col("origin") != _DELETED)
+
+
 def merge_corrections(ledger: DataFrame, corrections: DataFrame, store: TableStore) -> DataFrame:
-    """Merge into the store's orders, which start out as ``ledger``, and return the merged table."""
+    """Merge into the store's orders, and return the merged table with what these corrections did to each order.
+
+    The first merge copies ``ledger``. Every later one reads and writes only the orders that it changes.
+    """
     name = f"corrections-{checksum(corrections)}"
     if not store.has_applied(name):
-        orders = store.read(ORDERS) if ORDERS in store else ledger
         with store.transaction(name):
-            store.replace(ORDERS, _merged(orders, _accept_changes(corrections, store)))
-    return store.read(ORDERS)
+            changes = _accept_changes(corrections, store)
+            orders = _changed_orders(store, changes) if ORDERS in store else _merged(ledger, changes)
+            store.upsert(ORDERS, orders.withColumn("delivery", F.lit(name)), ["id"])
+    origin = F.when(F.col("delivery") == name, F.col("origin")).otherwise("kept")
+    return corrected_orders(store).select("id", *ORDER_COLUMNS, origin.alias("origin"))
 
 
 def ledger_merge_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

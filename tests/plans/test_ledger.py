@@ -11,7 +11,7 @@ import pytest
 from scrubline.operators.validation import CopyMismatchError
 from scrubline.plans import ledger
 from scrubline.plans.ledger import exports
-from scrubline.plans.ledger.maintenance import MONTHLY_TOTALS, ORDERS, QUARANTINED
+from scrubline.plans.ledger.maintenance import MONTHLY_TOTALS, ORDERS, QUARANTINED, corrected_orders
 from scrubline.sources.csv import read_csv, write_csv
 from scrubline.sources.readers import load
 from scrubline.sources.store import TableStore
@@ -46,8 +46,8 @@ def test_merging_survives_a_stop_and_an_older_change_in_a_later_run_loses(spark,
         write_rows(folder, "cafe_ledger", [order(1), order(2), order(3)])
         write_rows(folder, "cafe_corrections", corrections)
 
-    def stored(table):
-        return TableStore(spark, f"{output_dir}/ledger_corrected").read(table)
+    def store():
+        return TableStore(spark, f"{output_dir}/ledger_corrected")
 
     after_monday = [(1, 7, "updated"), (3, 3, "kept"), (9, 3, "inserted")]
     for _ in range(2):
@@ -55,10 +55,25 @@ def test_merging_survives_a_stop_and_an_older_change_in_a_later_run_loses(spark,
         assert rows_of(merged.select("id", "total_spent", "origin")) == after_monday
     with stopped_before("_commits"):
         ledger.ledger_merge_corrections(spark, tuesday, output_dir)
-    assert rows_of(stored(ORDERS).select("id", "total_spent", "origin")) == after_monday
+    assert rows_of(corrected_orders(store()).select("id", "total_spent", "origin")) == after_monday
     merged = ledger.ledger_merge_corrections(spark, tuesday, output_dir)
     assert rows_of(merged.select("id", "total_spent")) == [(1, 7), (9, 3)]
-    assert rows_of(stored(QUARANTINED).select("change_id")) == [(4,)]
+    assert rows_of(store().read(QUARANTINED).select("change_id")) == [(4,)]
+
+
+def test_later_merges_write_only_their_own_orders_and_can_bring_back_a_deleted_one(spark, tmp_path, either_route):
+    def merge(day, *corrections):
+        write_rows(tmp_path / day, "cafe_ledger", [order(1), order(2), order(3)])
+        write_rows(tmp_path / day, "cafe_corrections", corrections)
+        merged = ledger.ledger_merge_corrections(spark, str(tmp_path / day), str(tmp_path))
+        return rows_of(merged.select("id", "total_spent", "origin"))
+
+    assert merge("monday", change(1, 1, 7, total_spent=7.0)) == [(1, 7, "updated"), (2, 3, "kept"), (3, 3, "kept")]
+    assert merge("tuesday", change(2, 2, 8, "delete"), change(3, 9, 8, "delete")) == [(1, 7, "kept"), (3, 3, "kept")]
+    last = merge("wednesday", change(4, 2, 9, total_spent=5.0), change(5, 3, 9, total_spent=6.0))
+    assert last == [(1, 7, "kept"), (2, 5, "inserted"), (3, 6, "updated")]
+    folders = TableStore(spark, f"{tmp_path}/ledger_corrected").folders(ORDERS)
+    assert [spark.read.parquet(folder).count() for folder in folders] == [3, 1, 2]
 
 
 def test_restating_rewrites_only_the_months_that_an_order_leaves_or_enters(spark, data_dir, output_dir):

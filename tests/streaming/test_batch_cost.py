@@ -23,6 +23,7 @@ SOURCES = {
     "stream_cafe_monthly_revenue": ("cafe_transactions", lambda key: sale(f"T{key}")),
     "ledger_append_delivery": ("cafe_transactions", lambda key: sale(f"T{key}" if key % 2 else None, item=str(key))),
     "stream_order_changes": ("cafe_corrections", lambda key: change(key, key % HISTORY, hour=9)),
+    "ledger_merge_corrections": ("cafe_corrections", lambda key: change(key, key % HISTORY, hour=9)),
     "stream_postings_clean": ("job_postings", scrape),
     "stream_postings_dedupe": ("job_postings", scrape),
     "stream_vacancy_episodes": ("job_postings", scrape),

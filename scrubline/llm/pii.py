@@ -81,7 +81,7 @@ def find_pii(documents: DataFrame, tagger: PiiTagger | None) -> DataFrame:
     """Add ``base_spans``, which the patterns find, and ``spans``, which are those and the tagger's.
 
     A span is (kind, start, end) in code points, ordered by start and kind. Pattern spans of different
-    kinds may overlap; a learned one is added only where it overlaps none. A null or empty text has no
+    kinds may overlap; a learned one adds only what they leave uncovered. A null or empty text has no
     spans. Every row is kept and judged by its whole text alone, so repeated rows agree. Other columns
     are kept, except those of the two new names.
     """
@@ -158,13 +158,16 @@ def _searched(batch: pa.Array, tagger: PiiTagger | None) -> Iterator[tuple[str,
 
 
 def _additions(text: str, base: list[Span], learned: list[Span]) -> list[Span]:
-    taken = _tags(len(text), base)
-
-    def is_credible(span: Span) -> bool:
+    """The stretches of the learned spans that no pattern span covers, if they hold enough to be believed."""
+    is_free, added = _tags(len(text), base) == 0, []
+    for span in learned:
         pattern, least = _EVIDENCE.get(span.kind, _ANY_EVIDENCE)
-        return len(re.findall(pattern, text[span.start : span.end])) >= least
-
-    return [span for span in learned if not taken[span.start : span.end].any() and is_credible(span)]
+        edges = span.start + np.flatnonzero(np.diff(is_free[span.start : span.end], prepend=False, append=False))
+        for start, end in edges.reshape(-1, 2).tolist():
+            stretch = text[start:end]
+            if len(re.findall(pattern, stretch)) >= least:
+                added.append(Span(span.kind, end - len(stretch.lstrip()), start + len(stretch.rstrip())))
+    return added
 
 
 def _redacted(text: str, spans: list[Span]) -> str:

@@ -8,9 +8,9 @@ from itertools import product
 import numpy as np
 import pytest
 
-from scrubline.llm import jobs
+from scrubline.llm import jobs, pii
 from scrubline.llm.pii import find_pii, learned_spans, reconcile, redact_pii, train_pii_tagger
-from scrubline.llm.pii_patterns import KINDS, pattern_spans
+from scrubline.llm.pii_patterns import KINDS, Span, pattern_spans
 from scrubline.llm.tables import load_documents
 from scrubline.llm.tagger import Tagger, to_symbols
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
@@ -131,6 +131,12 @@ def test_redaction_marks_pattern_and_learned_spans_and_nothing_else(spark, tagge
     assert [row.text for row in sorted(redacted.collect())] == list(expected.values())
 
 
+def test_a_learned_span_that_runs_into_a_pattern_span_keeps_its_own_part():
+    text = "dial +1 (202) 555-0147 10.20.30.40 5"
+    assert pattern_spans(text) == [("ip", 23, 34)]
+    assert pii._additions(text, pattern_spans(text), [Span("phone", 5, 36)]) == [("phone", 5, 22)]
+
+
 def test_spans_marked_by_hand_teach_a_form_that_no_pattern_knows(spark):
     chance, rows = random.Random(4), [(-1, None, None)]
     for key in range(200):

@@ -38,8 +38,12 @@ def pack_documents(documents: DataFrame) -> DataFrame:
 
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token ids."""
-    packed = pack_documents(documents).withColumn("ids_crc32", F.crc32("token_ids"))
-    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    pieces = token_pieces(documents, SEQUENCE_TOKENS).withColumn("uncut_crc32", F.crc32("token_ids"))
+    # A piece that fills a sequence is never cut again, so its ids needn't be stored or moved.
+    pieces = pieces.withColumn("token_ids", F.when(F.col("length") < SEQUENCE_TOKENS, F.col("token_ids")))
+    packed = pack_pieces(pieces, SEQUENCE_TOKENS, MAX_GAP_TOKENS)
+    checksum = F.coalesce(F.crc32("token_ids"), "uncut_crc32").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

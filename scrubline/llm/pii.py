@@ -1,8 +1,8 @@
 """Finding and redacting personal data with fixed patterns and a learned character tagger.
 
 The tagger reads whole texts in overlapping windows, and adds what the patterns miss, such as a card
-number with a slipped digit or a phone number that runs into the next number. It is one pass
-without a shuffle.
+number with a slipped digit, a phone number without its country code or an address with "[at]" in
+it. It is one pass without a shuffle.
 """
 
 import random
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm.pii_patterns import KINDS, Span, in_order, pattern_spans
+from scrubline.llm.pii_spellings import harmless_number, other_spelling
 from scrubline.llm.rows import decodable_text, slices_by_size, ticket, use_small_batches
 from scrubline.llm.tagger import Tagger, fit_tagger, to_symbols
 
@@ -31,10 +32,15 @@ _WINDOWS_PER_BATCH = 2048
 _SLICE_BYTES = 2 * 2**20
 
 # Spans are rare, so windows with one, and windows with something that merely looks like one, are favoured.
-_WINDOW_WEIGHTS = {"span": 30, "lookalike": 15, "plain": 1}
+_WINDOW_WEIGHTS = {"span": 30, "respelled": 30, "harmless": 15, "lookalike": 15, "plain": 1}
 _LOOKALIKE = re.compile(r"[0-9@]\S*")
 # The least that a learned span must hold to be believed.
-_EVIDENCE = {"email": (r"\w@\w", 1), "ip": (r"\d+", 4), "card": (r"\d", 12), "phone": (r"\d", 7)}
+_EVIDENCE = {
+    "email": (r"\w(?:@| ?[\[(]at[\])] ?)\w", 1),
+    "ip": (r"\d+", 4),
+    "card": (r"\d", 12),
+    "phone": (r"\d", 7),
+}
 _ANY_EVIDENCE = (r"\w", 2)
 # A tag is one byte, and 0 stands for no span.
 _MOST_KINDS = 255
@@ -57,7 +63,8 @@ def train_pii_tagger(
     """Train on at most ``max_windows`` windows of a repeatable sample of about ``sample_documents`` rows.
 
     ``labels`` names a column of spans (kind, start, end) that were marked by hand, also of kinds that
-    no pattern has. Without it the patterns mark them, and count a card number whatever its check digit.
+    no pattern has. Without it the patterns mark them, and count a card number whatever its check digit;
+    their matches are then also swapped for other spellings, and for dates and amounts that aren't marked.
     Null texts and labels are empty, and repeated windows count once. A marked span is ignored if it holds
     a null, is empty or doesn't lie within its text. If the sample holds no span there is no tagger.
     """
@@ -204,19 +211,41 @@ def _kinds_in(sample: DataFrame) -> tuple[str, ...]:
 
 
 def _training_windows(kinds: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A window around every span, every lookalike and one random place of a text. The lowest ``turn`` goes first."""
-    half = _TRAINING_WINDOW // 2
+    """The examples of every text. The lowest ``turn`` goes first."""
     for batch in batches:
         rows = []
         for row in batch.to_pylist():
-            text, draws = row["text"], random.Random(row["text"])
-            spans = pattern_spans(text, check_luhn=False) if row["spans"] is None else [Span(**s) for s in row["spans"]]
-            tags = _tags(len(text), spans, kinds)
-            places = [("span", (span.start + span.end) // 2) for span in spans]
-            places += [("lookalike", found.start()) for found in _LOOKALIKE.finditer(text) if not tags[found.start()]]
-            padded_text, padded_tags = _PADDING * half + text + _PADDING * half, np.pad(tags, half).tobytes()
-            for sort, place in [*places, ("plain", draws.randint(0, len(text)))]:
-                start = min(max(place + draws.randint(-half // 2, half // 2), 0), len(text))
-                window, turn = slice(start, start + _TRAINING_WINDOW), draws.random() / _WINDOW_WEIGHTS[sort]
-                rows.append({"turn": turn, "sort": sort, "text": padded_text[window], "tags": padded_tags[window]})
+            draws = random.Random(row["text"])
+            for sort, text, tags in _examples(row["text"], row["spans"], kinds, draws):
+                rows.append({"turn": draws.random() / _WINDOW_WEIGHTS[sort], "sort": sort, "text": text, "tags": tags})
         yield pa.RecordBatch.from_pylist(rows)
+
+
+def _examples(
+    text: str, marks: list[dict] | None, kinds: Sequence[str], draws: random.Random
+) -> Iterator[tuple[str, str, bytes]]:
+    """A window with its sort and tags around every span, every lookalike and one random place of a text.
+
+    Where no spans were marked by hand, each of the patterns' matches is also replaced by two stand-ins.
+    """
+    spans = pattern_spans(text, check_luhn=False) if marks is None else [Span(**mark) for mark in marks]
+    tags = _tags(len(text), spans, kinds).tobytes()
+    places = [("span", (span.start + span.end) // 2) for span in spans]
+    places += [("lookalike", found.start()) for found in _LOOKALIKE.finditer(text) if not tags[found.start()]]
+    for sort, place in [*places, ("plain", draws.randint(0, len(text)))]:
+        yield sort, *_window_near(place, text, tags, draws)
+    for kind, start, end in spans if marks is None else []:
+        before, after = slice(max(start - _TRAINING_WINDOW, 0), start), slice(end, end + _TRAINING_WINDOW)
+        respelled = "respelled", other_spelling(kind, text[start:end], draws), kinds.index(kind) + 1
+        for sort, stand_in, tag in respelled, ("harmless", harmless_number(draws), 0):
+            changed = text[before] + stand_in + text[after], tags[before] + bytes([tag]) * len(stand_in) + tags[after]
+            yield sort, *_window_near(len(text[before]) + len(stand_in) // 2, *changed, draws)
+
+
+def _window_near(place: int, text: str, tags: bytes, draws: random.Random) -> tuple[str, bytes]:
+    """A stretch of the text and of its tags with the place in its middle half, padded beyond the text's ends."""
+    half = _TRAINING_WINDOW // 2
+    middle = min(max(place + draws.randint(-half // 2, half // 2), 0), len(text))
+    lead, inside = max(half - middle, 0), slice(max(middle - half, 0), middle + half)
+    padded_text = (_PADDING * lead + text[inside]).ljust(_TRAINING_WINDOW, _PADDING)
+    return padded_text, (bytes(lead) + tags[inside]).ljust(_TRAINING_WINDOW, b"\0")

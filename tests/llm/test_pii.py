@@ -131,6 +131,26 @@ def test_redaction_marks_pattern_and_learned_spans_and_nothing_else(spark, tagge
     assert [row.text for row in sorted(redacted.collect())] == list(expected.values())
 
 
+def test_spellings_that_no_pattern_knows_are_redacted(spark, tagger):
+    marks = {
+        "(202) 555-0147": "[PHONE]",
+        "202-555-0147": "[PHONE]",
+        "4111 1111 1111 1112": "[CARD]",
+        "4111-1111-1111-1112": "[CARD]",
+        "kim.41 [at] mail2.example.com": "[EMAIL]",
+        "10[.]20[.]130[.]4": "[IP]",
+    }
+    table = documents(spark, [(key, f"it was given as {spelling} at the time") for key, spelling in enumerate(marks)])
+    redacted = [row.text for row in sorted(redact_pii(table, tagger).collect())]
+    assert redacted == [f"it was given as {mark} at the time" for mark in marks.values()]
+
+
+def test_dates_years_and_amounts_are_left_alone(spark, tagger):
+    numbers = ["2024-03-01", "01.03.2024", "2024-03-01 12:30:45", "2019-2024", "1,250,000.00", "3.1415926", "1234567"]
+    table = documents(spark, [(key, f"it was given as {number} at the time") for key, number in enumerate(numbers)])
+    assert rows_of(redact_pii(table, tagger)) == rows_of(table)
+
+
 def test_a_learned_span_that_runs_into_a_pattern_span_keeps_its_own_part():
     text = "dial +1 (202) 555-0147 10.20.30.40 5"
     assert pattern_spans(text) == [("ip", 23, 34)]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubline.functions.hashing import row_hash
+from scrubline.operators.joins import lookup_join
 from scrubline.session import shuffle_partitions
 from scrubline.sources.scratch import materialize
 
@@ -78,6 +79,17 @@ def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[str], name
     return with_running_total(rows, order, F.lit(1), name, by)
 
 
+def rank_within(rows: DataFrame, by: Sequence[str], measure: str, name: str) -> DataFrame:
+    """Add 1 plus the number of the group's rows with a greater ``measure``. Ties share a rank, and nulls come last.
+
+    Only the distinct values are sorted, so neither a large group nor a mass of ties meets in one task.
+    """
+    ties = rows.groupBy(*by, measure).agg(F.count("*").alias("_tied"))
+    running = with_running_total(ties, [measure], F.col("_tied"), "_at_most", by, total="_all")
+    ranks = running.select(*by, measure, (F.col("_all") - F.col("_at_most") + 1).alias(name))
+    return lookup_join(rows, ranks, [*by, measure])
+
+
 def number_by_key(rows: DataFrame, key: str, salt: str, name: str) -> DataFrame:
     """Number all rows 1..N ascending by a key that many rows share, such as a date. A null key is an error.
 

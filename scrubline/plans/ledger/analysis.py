@@ -10,7 +10,8 @@ from scrubline.functions.choices import first_match
 from scrubline.functions.dates import date_literal, month_label, month_start, outside_month
 from scrubline.functions.numbers import money_sum, revenue_sum
 from scrubline.functions.text import fold, lookup, names_where
-from scrubline.operators.joins import lookup_join
+from scrubline.operators.joins import lookup_join, with_group_aggregates
+from scrubline.operators.ordering import rank_within
 from scrubline.operators.quantiles import exact_quantiles
 from scrubline.plans.cafe.rules import AMBIGUOUS_ITEMS, DEFAULT_RULES, LABEL_COLUMNS, PAIR_BY_ITEM
 from scrubline.sources.readers import load
@@ -26,19 +27,21 @@ def _orders_and_revenue() -> list[Column]:
 def ledger_item_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each item's revenue by month, with its share, rank and growth over the calendar month before.
 
-    The windows hold one row per item and month, however many orders a busy month has.
+    Mistyped labels grow with the orders, so no task gets all items of a month. The window holds one item's months.
     """
     dated = load(spark, data_dir, "cafe_ledger").where(outside_month("transaction_date", DEFAULT_RULES.fallback_date))
     by_item = dated.groupBy(month_start("transaction_date").alias("start"), fold("item").alias("item_key"))
-    month, history = Window.partitionBy("start"), Window.partitionBy("item_key").orderBy("start")
+    cells = materialize(by_item.agg(*_orders_and_revenue()))
+    with_months = with_group_aggregates(cells, ["start"], month_revenue=F.round(F.sum("revenue"), 2))
+    history = Window.partitionBy("item_key").orderBy("start")
     follows_directly = F.add_months(F.lag("start").over(history), 1) == F.col("start")
-    trend = by_item.agg(*_orders_and_revenue()).select(
+    trend = rank_within(with_months, ["start"], "revenue", "revenue_rank").select(
         month_label("start").alias("month"),
         "item_key",
         "orders",
         "revenue",
-        F.try_divide("revenue", F.round(F.sum("revenue").over(month), 2)).alias("month_share"),
-        F.rank().over(month.orderBy(F.desc("revenue"))).cast("long").alias("revenue_rank"),
+        F.try_divide("revenue", "month_revenue").alias("month_share"),
+        "revenue_rank",
         F.when(follows_directly, F.lag("revenue").over(history)).alias("previous_revenue"),
     )
     return trend.withColumn("growth_factor", F.try_divide("revenue", "previous_revenue"))

@@ -15,6 +15,19 @@ def by_group(rows):
     return [list(members) for _, members in groupby(ordered, key=lambda row: row[0])]
 
 
+def test_ties_share_a_rank_within_their_group_and_nulls_come_last(spark, either_route):
+    chance = random.Random(7)
+    rows = [(chance.choice(GROUPS), chance.choice([None, 0.0, -0.0, 2.5, chance.uniform(-9, 9)])) for _ in range(300)]
+
+    def rank(group, pay):
+        rivals = [other for name, other in rows if name == group and other is not None]
+        return 1 + sum(pay is None or other > pay for other in rivals)
+
+    table = frame(spark, [(key, *row) for key, row in enumerate(rows)], "id long, team string, pay double")
+    ranked = ordering.rank_within(table, ["team"], "pay", "rank")
+    assert [row.rank for row in sorted(ranked.collect())] == [rank(*row) for row in rows]
+
+
 def test_rows_are_numbered_in_order_with_nulls_first(spark, either_route):
     chance = random.Random(1)
     rows = [(chance.choice([None, 1.0, 1.0, 1.0, 2.5]), row_id) for row_id in range(500)]

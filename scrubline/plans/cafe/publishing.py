@@ -1,12 +1,13 @@
 """From the raw tier to the typed order table and the written reports."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.functions.dates import to_date
+from scrubline.functions.dates import date_literal, to_date
 from scrubline.functions.numbers import money_sum
 from scrubline.functions.text import ColumnOrName, as_column, fold
 from scrubline.operators.missing import with_required
@@ -18,12 +19,14 @@ from scrubline.plans.cafe.reports import item_contribution, location_distributio
 from scrubline.plans.cafe.rules import DEFAULT_RULES, CafeRules
 from scrubline.plans.notes import write_notes
 from scrubline.session import in_parallel
+from scrubline.sources.files import Location
 from scrubline.sources.readers import conform, file_listing, load, row_salt
 from scrubline.sources.schemas import SCHEMAS, TRANSACTION_COLUMNS
 from scrubline.sources.scratch import output_folder
-from scrubline.sources.writers import keep_current, publishing
+from scrubline.sources.writers import keep_current, publishing, write_split
 
 CLEANED_FOLDER = "cleaned/cafe"
+_HOLDING_REASON = "bad_date"
 
 
 def order_cells(day: Column) -> list[Column]:
@@ -49,7 +52,7 @@ def numbered_orders(raw: DataFrame, rules: CafeRules, salt: ColumnOrName) -> Dat
 def held_back(raw: DataFrame, rules: CafeRules) -> DataFrame:
     """The raw rows that :func:`numbered_orders` leaves out."""
     unreadable = repair_transactions(raw, rules).where(to_date("new_transaction_date").isNull())
-    return unreadable.select(*TRANSACTION_COLUMNS, F.lit("bad_date").alias("reasons"))
+    return unreadable.select(*TRANSACTION_COLUMNS, F.lit(_HOLDING_REASON).alias("reasons"))
 
 
 def publish_orders(
@@ -72,19 +75,40 @@ def _read_orders(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["cafe_ledger"]).parquet(f"{folder}/orders")
 
 
+def _orders_and_parcels(raw: DataFrame, rules: CafeRules, salt: ColumnOrName) -> DataFrame:
+    """The :func:`numbered_orders`, followed by a parcel for each row that is held back.
+
+    One write can have only one schema, so a parcel has the shape of an order. Its ``item`` holds the
+    bytes of the raw cells, and its date lies after all real ones, which keeps the orders' ids gapless.
+    """
+    repaired = repair_transactions(raw.withColumn("salt", as_column(salt)), rules)
+    dated = repaired.withColumn("day", to_date("new_transaction_date"))
+    raw_cells = F.to_json(F.array(*[F.col(name).cast("binary") for name in TRANSACTION_COLUMNS]))
+    packed = dated.withColumn("new_item", F.when(F.col("day").isNull(), raw_cells).otherwise(F.col("new_item")))
+    rows = packed.select(*order_cells(F.coalesce("day", F.date_add(date_literal(date.max), 1))), "salt")
+    return conform(number_by_key(rows, "transaction_date", "salt", "id"), SCHEMAS["cafe_ledger"], "orders")
+
+
+def _unpacked(parcels: DataFrame) -> DataFrame:
+    cells = [F.col("cells")[place].cast("string").alias(name) for place, name in enumerate(TRANSACTION_COLUMNS)]
+    opened = parcels.select(F.from_json("item", "array<binary>").alias("cells"))
+    return opened.select(*cells, F.lit(_HOLDING_REASON).alias("reasons"))
+
+
 def _write_orders(raw: DataFrame, rules: CafeRules, salt: ColumnOrName, draft: str) -> None:
-    spark = raw.sparkSession
-
-    def write_and_count(rows: DataFrame, path: str) -> int:
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path).count()
-
-    published, quarantined, delivered = in_parallel(
-        spark,
-        lambda: write_and_count(numbered_orders(raw, rules, salt), f"{draft}/orders"),
-        lambda: write_and_count(held_back(raw, rules), f"{draft}/quarantined"),
-        raw.count,
-    )
+    """Both tables come from one pass over the raw columns. Before it, only the dates are counted."""
+    spark, parcels = raw.sparkSession, f"{draft}/parcels"
+    destination = F.when(F.col("transaction_date") > date_literal(date.max), "parcels").otherwise("orders")
+    write_split(_orders_and_parcels(raw, rules, salt), draft, destination, ["orders", "parcels"])
+
+    def write_quarantine() -> int:
+        held = _unpacked(spark.read.schema(SCHEMAS["cafe_ledger"]).parquet(parcels))
+        held.write.parquet(f"{draft}/quarantined")
+        Location(spark, parcels).delete()
+        return spark.read.schema(held.schema).parquet(f"{draft}/quarantined").count()
+
+    orders = _read_orders(spark, draft)
+    published, quarantined, delivered = in_parallel(spark, orders.count, write_quarantine, raw.count)
     if published + quarantined != delivered:
         raise CopyMismatchError(f"{published} published and {quarantined} quarantined of {delivered} rows")
     steps = [*repair_steps(rules).values(), "Rows with unreadable dates are held; `id` numbers the rest by date."]

@@ -6,12 +6,13 @@ import pytest
 
 from scrubline.plans import cafe
 from scrubline.plans.cafe.intake import MALFORMED_LINES, RECORDS
+from scrubline.plans.cafe.publishing import held_back
 from scrubline.plans.cafe.rules import CafeRules
 from scrubline.plans.notes import NOTES_FILE
 from scrubline.sources.readers import load
 from scrubline.sources.schemas import SCHEMAS
 from scrubline.sources.store import TableStore
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, sale, stopped_before, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, records_moved, rows_of, sale, stopped_before, write_rows
 
 
 def test_publishing_types_the_orders_and_holds_back_unreadable_dates(spark, data_dir, output_dir):
@@ -29,6 +30,26 @@ def test_publishing_types_the_orders_and_holds_back_unreadable_dates(spark, data
     assert cafe.cafe_publish_orders(spark, data_dir, output_dir, replace=True).count() == 3
 
 
+def test_held_rows_keep_every_cell_and_leave_no_gap_before_the_last_possible_date(spark, data_dir, output_dir):
+    awkward = sale(None, item='"Tea", \\ \x00 é\n', quantity="", transaction_date="soon")
+    sales = [awkward, awkward, sale("T1", transaction_date="9999-12-31"), sale("T2")]
+    write_rows(data_dir, "cafe_transactions", sales)
+    totals = cafe.cafe_publish_orders(spark, data_dir, output_dir)
+    assert rows_of(totals) == [("2024-03", 1, 1, 1, 3), ("9999-12", 1, 2, 2, 3)]
+    cleaned = Path(output_dir, "cleaned/cafe")
+    expected = held_back(load(spark, data_dir, "cafe_transactions"), CafeRules())
+    assert_same_rows(spark.read.parquet(f"{cleaned}/quarantined"), expected)
+    assert {folder.name for folder in cleaned.iterdir() if folder.is_dir()} == {"orders", "quarantined"}
+
+
+def test_the_quarantine_needs_no_scan_of_its_own(spark, data_dir, output_dir):
+    sales = [sale(f"T{key}", transaction_date="2024-03-01" if key % 100 else "soon") for key in range(10_000)]
+    write_rows(data_dir, "cafe_transactions", sales)
+    read, _ = records_moved(spark, lambda: cafe.cafe_publish_orders(spark, data_dir, output_dir))
+    # The dates, then all columns, and the two counts that Parquet answers without reading a column.
+    assert read < 4.1 * len(sales)
+
+
 def test_a_stopped_run_to_the_reports_resumes_without_redoing_finished_stages(spark, odd_dir, output_dir):
     def published_files():
         return {file for file in Path(output_dir).rglob("*.parquet") if "_drafts" not in file.parts}

@@ -2,9 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that
 the stage before it kept. All but the last return the columns that they were given.
+
+Run it as ``spark-submit corpus_pipeline.py --data FOLDER --output FOLDER``.
 """
 
-from collections.abc import Callable
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +23,8 @@ from scrubline.llm.quality import score_quality
 from scrubline.llm.rows import boxed, unboxed
 from scrubline.llm.tables import load_documents, table_version
 from scrubline.llm.tokens import default_tokenizer_file
+from scrubline.plans.notes import write_notes
+from scrubline.session import build_session
 from scrubline.sources.scratch import discarding_steps, output_folder
 from scrubline.sources.writers import keep_current
 
@@ -68,7 +74,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the documents, and return the last one's result.
 
     Each result is published under its stage's name, in ``output_dir`` or else the checkpoint folder, and
-    read again from there. A stage's own intermediate tables are removed once it is done.
+    read again from there. Its ``_NOTES.md`` says what the stage does, and how many rows it read and wrote.
+    A stage's own intermediate tables are removed once it is done.
 
     A run that was stopped resumes after its last finished stage if it is given the same ``output_dir``.
     Tables that were made from other input files, after other stages or by another version of the library
@@ -79,11 +86,31 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     origin = "\n".join([__version__, default_tokenizer_file(), *inputs])
     for name, stage in STAGES:
         origin += f"\n{name}"
-        keep_current(spark, f"{root}/{name}", origin, partial(_write_stage, stage, docs, sf_dir))
+        keep_current(spark, f"{root}/{name}", origin, partial(_write_stage, name, stage, docs, sf_dir))
         docs = spark.read.parquet(f"{root}/{name}")
     return docs
 
 
-def _write_stage(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, folder: str) -> None:
+def _write_stage(name: str, stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, folder: str) -> None:
+    spark = docs.sparkSession
     with discarding_steps():
-        stage(docs.sparkSession, docs, sf_dir).write.parquet(folder)
+        stage(spark, docs, sf_dir).write.parquet(folder)
+    steps = filter(None, (inspect.getdoc(stage) or "").split("\n\n"))
+    rows = {"read": docs.count(), "written": spark.read.parquet(folder).count()}
+    write_notes(spark, folder, f"Corpus stage {name}", steps, rows)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, or resume it, from the command line."""
+    parser = argparse.ArgumentParser(description="Take raw documents to packed training sequences.")
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="where each stage's table is published")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    arguments = parser.parse_args(argv)
+    pieces = run(build_session(arguments.master), arguments.data, arguments.output)
+    sequences, tokens = pieces.agg(F.max("sequence_id") + 1, F.sum("length")).first()
+    print(f"{tokens or 0} tokens in {sequences or 0} sequences")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,11 +1,13 @@
 import random
 import shutil
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from scrubline.llm.tables import CORPUS_TABLES
+from scrubline.plans.notes import NOTES_FILE
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import frame, rows_of, stopped_before
 
@@ -27,7 +29,7 @@ def corpus_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, output_dir):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, output_dir, monkeypatch, capsys):
     pieces = corpus_pipeline.run(spark, corpus_dir, output_dir).collect()
     written = [spark.read.parquet(f"{output_dir}/{name}") for name in list(STAGES)[:-1]]
     assert all(stage.dtypes == documents(spark, []).dtypes for stage in written)
@@ -41,6 +43,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, output_d
     assert Counter(row.source for row in mixed) == pytest.approx({"a": 37.5, "b": 15, "c": 7.5}, abs=0.6)
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(row.doc_id for row in mixed)
     assert all(len(piece.token_ids) == 4 * piece.length for piece in pieces)
+    assert "Rows read: 62, written: 60." in Path(output_dir, "near_duplicates", NOTES_FILE).read_text()
+
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda master: spark)
+    corpus_pipeline.main(["--data", corpus_dir, "--output", output_dir])
+    tokens, sequences = sum(piece.length for piece in pieces), len({piece.sequence_id for piece in pieces})
+    assert f"{tokens} tokens in {sequences} sequences" in capsys.readouterr().out
 
 
 def test_a_stopped_run_resumes_and_new_documents_start_it_afresh(spark, corpus_dir, data_dir, output_dir, monkeypatch):

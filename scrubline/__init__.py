@@ -1,3 +1,3 @@
 """Cleaning, publishing and reporting jobs for dirty tabular data on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,6 +1,7 @@
 """Linking each text to an earlier, nearly equal one of its group. No link is false, and none is missed.
 
-Similarity is the Jaccard index of the texts' three-word phrases. A large group is not compared pair
+Similarity is the Jaccard index of the texts' three-word phrases. The texts of a small group are
+shuffled once and compared in one task. A large group is spread over all tasks and is not compared pair
 by pair, thanks to the lossless filters of a set-similarity join (Xiao et al., 2008):
 
 * Copies of a text are set aside first.
@@ -9,25 +10,90 @@ by pair, thanks to the lossless filters of a set-similarity join (Xiao et al., 2
   which comes last, proposes no pairs.
 * Each text first tries two likely partners, which settles a mass of near copies. Only the texts that
   are left meet all their candidates, in tiles, so that no task gets a common phrase's texts whole.
+* A pair leaves its tile only if the texts' bitmaps differ in few enough places (Sandes et al., 2020).
+  So texts that merely chance upon one rare phrase cause no traffic.
 """
 
+import operator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubline.functions.text import words
 from scrubline.operators.joins import Lookup, lookup_join, with_group_aggregates
+from scrubline.operators.small_groups import ROUNDING, group_links
+from scrubline.session import in_parallel
 from scrubline.sources.scratch import materialize
+from scrubline.tasks import bounded_tasks
 
-TILE_TEXTS = 256
-_ROUNDING = 1e-6
+TILE_TEXTS = 4096
+# A phrase's previous user is sought among about so many of its users.
+CHAIN_TEXTS = 256
+# A small group has at most so many bytes, and a quarter of a tile's texts.
+SMALL_GROUP_BYTES = 2**19
+_BUNDLE_BYTES, _BUNDLES_PER_TASK = 2**20, 32
+_BITMAP_WORDS = [f"bits_{number}" for number in range(6)]
+_FINE_BITMAP_WORDS = 128
+# The phrases of so much text weigh about as much in a shuffle as one ordinary row.
+_TEXT_BYTES_PER_ROW = 32
 
 
 def link_near_duplicates(rows: DataFrame, row_id: str, group: str, text: str, threshold: float = 0.7) -> DataFrame:
     """For each row that has one, an ``original_id`` lower than its own and their exact ``similarity``."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    worded = rows.dropna(subset=group).select(row_id, group, words(text)).toDF("id", "group", "words")
-    texts = materialize(_with_phrases(worded)).where(F.size("phrases") > 0)
+    spark = rows.sparkSession
+    texts = rows.dropna(subset=[row_id, group]).select(row_id, group, text).toDF("id", "group", "text")
+    sizes = texts.groupBy("group").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"))
+    sizes = materialize(sizes.fillna({"bytes": 0}))
+    is_large = (F.col("rows") > TILE_TEXTS // 4) | (F.col("bytes") > SMALL_GROUP_BYTES)
+    totals = dict(sizes.groupBy(is_large).sum("bytes").collect())
+    large = Lookup(sizes.where(is_large).select("group", "rows"), ["group"], stored=True, uses="rows")
+
+    def link_small() -> DataFrame:
+        return materialize(_link_in_tasks(large.join(texts, how="left_anti"), totals.get(False, 0), threshold))
+
+    def link_large() -> DataFrame:
+        return materialize(_link_by_joins(large.join(texts, how="left_semi"), threshold))
+
+    with bounded_tasks(spark, totals.get(True, 0) // _TEXT_BYTES_PER_ROW):
+        links = DataFrame.union(*in_parallel(spark, link_small, link_large)) if totals.get(True) else link_small()
+    return links.withColumnRenamed("id", row_id)
+
+
+def _link_in_tasks(rows: DataFrame, text_bytes: int, threshold: float) -> DataFrame:
+    """Deal small groups out in bundles. Texts take less room than their phrases, so they are split on arrival."""
+    chain_texts = CHAIN_TEXTS
+
+    def link(bundle: pa.Table) -> pa.Table:
+        texts = bundle.filter(pc.greater(pc.list_value_length(bundle["phrases"]), 0))
+        texts = texts.sort_by([("group", "ascending"), ("id", "ascending")])
+        ids, salts, phrases = texts["id"].to_pylist(), texts["salt"].to_numpy(), texts["phrases"].to_numpy()
+        starts = np.unique(texts["group"].to_numpy(), return_index=True)[1]
+        id_type = bundle["id"].type
+        schema = pa.schema({"id": id_type, "original_id": id_type, "similarity": pa.float64()})
+        links = [
+            dict(zip(schema.names, found, strict=True))
+            for start, stop in pairwise([*starts, len(ids)])
+            for found in group_links(ids[start:stop], salts[start:stop], phrases[start:stop], threshold, chain_texts)
+        ]
+        return pa.Table.from_pylist(links, schema)
+
+    bundles = text_bytes // _BUNDLE_BYTES + 1
+    tasks = max(bundles // _BUNDLES_PER_TASK, min(bundles, rows.sparkSession.sparkContext.defaultParallelism))
+    dealt = rows.withColumn("bundle", F.pmod(F.xxhash64("group"), bundles)).repartition(tasks, "bundle")
+    texts = _with_phrases(dealt).withColumns({"group": F.xxhash64("group"), "salt": F.hash("id")})
+    id_type = rows.schema["id"].dataType.simpleString()
+    return texts.groupBy("bundle").applyInArrow(link, f"id {id_type}, original_id {id_type}, similarity double")
+
+
+def _link_by_joins(rows: DataFrame, threshold: float) -> DataFrame:
+    fingerprint = F.unhex(F.sha2(F.col("phrases").cast("string"), 256))
+    texts = materialize(_with_phrases(rows).withColumn("fingerprint", fingerprint)).where(F.size("phrases") > 0)
 
     by_content = texts.groupBy("group", "fingerprint").agg(F.min("id").alias("original_id"), F.count("*").alias("n"))
     labelled = lookup_join(texts, by_content.where(F.col("n") > 1).drop("n"), ["group", "fingerprint"])
@@ -37,17 +103,34 @@ def link_near_duplicates(rows: DataFrame, row_id: str, group: str, text: str, th
     entries = materialize(_rare_phrases(labelled.where(~is_copy), threshold))
     phrases = Lookup(texts.select("id", "phrases"), ["id"], stored=True)
     early = materialize(_verified(_likely_partners(entries), phrases, threshold))
-    late = _verified(_all_partners(entries, early.select("id")), phrases, threshold)
-    return copies.union(early).union(late).withColumnRenamed("id", row_id)
+    candidates = materialize(_all_partners(entries, early.select("id"), _bitmaps(texts), threshold))
+    named = candidates.select(F.explode(F.array("id", "original_id")).alias("id")).distinct()
+    phrases = Lookup(lookup_join(phrases.table, named, ["id"], "left_semi"), ["id"])
+    late = _verified(_sifted(candidates, phrases.table, threshold), phrases, threshold)
+    return copies.union(early).union(late)
 
 
-def _with_phrases(worded: DataFrame) -> DataFrame:
-    """Each text's distinct ``phrases``, hashed together with its group, and their ``fingerprint``."""
+def _with_phrases(rows: DataFrame) -> DataFrame:
+    """Replace each ``text`` by its distinct ``phrases``, hashed together with its group."""
     tokens = F.col("words")
     first_words = F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0)))
     phrases = F.transform(first_words, lambda word, at: F.xxhash64("group", word, tokens[at + 1], tokens[at + 2]))
-    distinct = worded.select("id", "group", F.sort_array(F.array_distinct(phrases)).alias("phrases"))
-    return distinct.withColumn("fingerprint", F.unhex(F.sha2(F.col("phrases").cast("string"), 256)))
+    worded = rows.withColumn("words", words("text"))
+    return worded.withColumn("phrases", F.sort_array(F.array_distinct(phrases))).drop("text", "words")
+
+
+def _phrase_bits(texts: DataFrame, bitmap_words: int) -> DataFrame:
+    """For each phrase of each text, the ``bit`` that it flips in a 64-bit ``word`` of the text's bitmap."""
+    uses = texts.select("id", F.size("phrases").alias("size"), F.explode("phrases").alias("phrase"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("phrase", 64).cast("int"))
+    return uses.withColumns({"word": F.pmod(F.shiftright("phrase", 6), bitmap_words).cast("short"), "bit": bit})
+
+
+def _bitmaps(texts: DataFrame) -> DataFrame:
+    """Per text, a ``bitmap`` that is short enough to travel with each of its rare phrases."""
+    word, bit = F.col("word"), F.col("bit")
+    flips = [F.bit_xor(F.when(word == at, bit).otherwise(0)).alias(name) for at, name in enumerate(_BITMAP_WORDS)]
+    return _phrase_bits(texts, len(_BITMAP_WORDS)).groupBy("id").agg(F.struct(*flips).alias("bitmap"))
 
 
 def _rare_phrases(texts: DataFrame, threshold: float) -> DataFrame:
@@ -59,9 +142,9 @@ def _rare_phrases(texts: DataFrame, threshold: float) -> DataFrame:
     shared = uses.groupBy("phrase").agg(F.count("*").alias("users")).where(F.col("users") > 1)
     size = F.col("size")
     from_here_on = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("users"), F.desc("phrase")))
-    reach = F.floor(from_here_on * (1 + threshold) / threshold - size + _ROUNDING)
+    reach = F.floor(from_here_on * (1 + threshold) / threshold - size + ROUNDING)
     reaching = lookup_join(uses, shared, ["phrase"], "inner").withColumn("reach", reach)
-    possible = reaching.where(F.col("reach") + _ROUNDING >= threshold * size)
+    possible = reaching.where(F.col("reach") + ROUNDING >= threshold * size)
     return possible.select("phrase", "id", F.struct("id", "size", "reach").alias("text"))
 
 
@@ -69,13 +152,18 @@ def _could_follow(text: Column, earlier: Column) -> Column:
     return (earlier["id"] < text["id"]) & (earlier["size"] <= text["reach"]) & (text["size"] <= earlier["reach"])
 
 
+def _look_alike(text: Column, other: Column, differing: Column, threshold: float) -> Column:
+    """Each of the ``differing`` bits of two bitmaps takes a phrase that only one of the texts has."""
+    return differing <= (text["size"] + other["size"]) * ((1 - threshold) / (1 + threshold)) + ROUNDING
+
+
 def _blocks(among: Column) -> Column:
     return F.ceil(F.count_if(among) / TILE_TEXTS)
 
 
 def _likely_partners(entries: DataFrame) -> DataFrame:
     """Per text, the first user and the previous user of its rare phrases that it meets most often."""
-    sized = with_group_aggregates(entries, ["phrase"], first=F.min("text"), blocks=_blocks(F.lit(True)))
+    sized = with_group_aggregates(entries, ["phrase"], first=F.min("text"), blocks=F.ceil(F.count("*") / CHAIN_TEXTS))
     previous = F.lag("text").over(Window.partitionBy("phrase", F.pmod(F.hash("id"), "blocks")).orderBy("id"))
     met = sized.withColumn("previous", previous).select(
         "id", "text", F.posexplode(F.array("first", "previous")).alias("kind", "other")
@@ -86,7 +174,7 @@ def _likely_partners(entries: DataFrame) -> DataFrame:
     return counted.groupBy("id", "kind").agg(most_often).drop("kind").distinct()
 
 
-def _all_partners(entries: DataFrame, settled: DataFrame) -> DataFrame:
+def _all_partners(entries: DataFrame, settled: DataFrame, bitmaps: DataFrame, threshold: float) -> DataFrame:
     """Every candidate of the texts that aren't settled.
 
     The smaller text of a pair reaches at least its own size. Most entries don't, and never meet each other.
@@ -102,6 +190,8 @@ def _all_partners(entries: DataFrame, settled: DataFrame) -> DataFrame:
         _blocks(F.col("role.seeks")).alias("rows"), _blocks(F.col("role.offers")).alias("columns")
     )
     gridded = lookup_join(laned, grids.where("rows > 0 AND columns > 0"), ["phrase", "lane"], "inner")
+    gridded = gridded.join(bitmaps.hint("merge"), "id")
+    gridded = materialize(gridded.withColumn("text", F.col("text").withField("bitmap", F.col("bitmap"))).drop("bitmap"))
 
     def own(blocks: str) -> Column:
         return F.pmod(F.hash("id"), blocks)
@@ -113,10 +203,26 @@ def _all_partners(entries: DataFrame, settled: DataFrame) -> DataFrame:
     seekers = gridded.where("role.seeks").select("phrase", "lane", own("rows"), every("columns"), "text")
     partners = gridded.where("role.offers").select("phrase", "lane", every("rows"), own("columns"), "text")
     pairs = seekers.toDF(*tile, "text").join(partners.toDF(*tile, "other").hint("merge"), tile)
-    possible = pairs.where(_could_follow(F.col("text"), F.col("other")))
+    text, other = F.col("text"), F.col("other")
+    differing = sum(F.bit_count(text["bitmap"][name].bitwiseXOR(other["bitmap"][name])) for name in _BITMAP_WORDS)
+    possible = pairs.where(_could_follow(text, other) & _look_alike(text, other, differing, threshold))
     return possible.select("text.id", F.col("other.id").alias("original_id")).distinct()
 
 
+def _sifted(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The candidates that finer bitmaps can't rule out either. Long texts have too many phrases for the short ones."""
+    flipped = _phrase_bits(texts, _FINE_BITMAP_WORDS).groupBy("id", "size", "word").agg(F.bit_xor("bit").alias("bits"))
+    bitmap = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bitmap")
+    bitmaps = Lookup(flipped.groupBy("id").agg(F.struct(F.max("size").alias("size"), bitmap).alias("text")), ["id"])
+    pairs = bitmaps.join(bitmaps.join(candidates, on=["original_id"]).withColumnRenamed("text", "other"))
+
+    def apart(_: Column, ours: Column, theirs: Column) -> Column:
+        return F.bit_count(F.coalesce(ours.bitwiseXOR(theirs), ours, theirs))
+
+    differing = F.aggregate(F.map_values(F.map_zip_with("text.bitmap", "other.bitmap", apart)), F.lit(0), operator.add)
+    return pairs.where(_look_alike(F.col("text"), F.col("other"), differing, threshold)).select("id", "original_id")
+
+
 def _verified(candidates: DataFrame, phrases: Lookup, threshold: float) -> DataFrame:
     """Each text's most similar candidate, if that is similar enough."""
     with_theirs = phrases.join(materialize(candidates), on=["original_id"]).withColumnRenamed("phrases", "theirs")

@@ -5,7 +5,7 @@ import pytest
 
 from scrubline.operators import near_duplicates
 from scrubline.operators.near_duplicates import link_near_duplicates
-from tests.support import frame
+from tests.support import frame, records_moved
 
 
 def jaccard(one, other):
@@ -98,6 +98,35 @@ def test_texts_of_common_phrases_only_lose_no_link_between_tiles(spark, monkeypa
     assert checked[-1]
 
 
+@pytest.mark.parametrize(("texts", "sentences"), [(1100, 12), (60, 150)])
+def test_texts_that_share_only_stock_sentences_are_not_compared(spark, checked, texts, sentences):
+    chance = random.Random(12)
+    stock = [prose(chance, 10) for _ in range(600)]
+    bodies = [" ".join(chance.sample(stock, sentences)) for _ in range(texts)]
+    bodies += [f"{body} {prose(chance, 20)}" for body in bodies[:10]]
+    rows = [(row_id, "agency", body) for row_id, body in enumerate(bodies)]
+    assert_true_and_complete(link(spark, rows, 0.6), rows, 0.6)
+    assert checked[-1] <= 10
+
+
+def test_the_texts_of_small_groups_are_shuffled_once(spark):
+    chance = random.Random(13)
+    adverts = [prose(chance, 80) for _ in range(50)]
+    rows = [(row_id, f"firm {row_id % 50}", f"{adverts[row_id % 50]} {prose(chance, 5)}") for row_id in range(500)]
+    _, shuffled = records_moved(spark, lambda: assert_true_and_complete(link(spark, rows), rows))
+    assert shuffled < 3 * len(rows)
+
+
+def test_a_text_gets_the_same_original_in_a_small_group_as_in_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CHAIN_TEXTS", 8)
+    chance = random.Random(14)
+    rows = [(row_id, "a", " ".join(chance.choices("xyz", k=chance.randint(3, 25)))) for row_id in range(300)]
+    in_one_task = link(spark, rows, 0.5)
+    assert_true_and_complete(in_one_task, rows, 0.5)
+    monkeypatch.setattr(near_duplicates, "SMALL_GROUP_BYTES", 0)
+    assert sorted(link(spark, rows, 0.5)) == sorted(in_one_task)
+
+
 def test_a_threshold_that_everything_meets_is_refused(spark):
     with pytest.raises(ValueError, match="above 0"):
         link_near_duplicates(spark.range(1), "id", "id", "id", threshold=0)

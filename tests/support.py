@@ -108,15 +108,20 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
 
 
-def records_moved(spark, action):
-    """How many records the stages of the action read from files, and how many they shuffled."""
+def stages_of(spark, action):
+    """Spark's figures for each stage that the action runs."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
     # A long session forgets skipped stages at once.
     known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
-    stages = [context.statusStore().lastStageAttempt(number) for number in known]
+    return [context.statusStore().lastStageAttempt(number) for number in known]
+
+
+def records_moved(spark, action):
+    """How many records the stages of the action read from files, and how many they shuffled."""
+    stages = stages_of(spark, action)
     return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
 
 
@@ -127,6 +132,7 @@ def routes_of_huge_tables(spark):
     with pytest.MonkeyPatch.context() as patch, ExitStack() as afterwards:
         patch.setattr("scrubline.sources.sizes.BROADCAST_BYTES", 0)
         patch.setattr("scrubline.operators.joins.HOT_KEY_SAMPLE", 0.5)
+        patch.setattr("scrubline.operators.near_duplicates.SMALL_GROUP_BYTES", 0)
         for key, value in settings.items():
             spark.conf.set(key, value)
             afterwards.callback(spark.conf.unset, key)

@@ -1,6 +1,7 @@
 """Finding the columns of any table that nearly determine others, and so could fill their gaps by a lookup."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations, permutations
 
 import pyarrow as pa
@@ -9,17 +10,60 @@ from pyspark.sql import functions as F
 
 from scrubline.functions.hashing import shortened
 from scrubline.functions.text import fold, without_placeholders
+from scrubline.operators.joins import Lookup
 from scrubline.plans.cafe.rules import PLACEHOLDERS
 from scrubline.plans.postings.rules import NO_VALUE
+from scrubline.session import in_parallel
 from scrubline.sources.readers import load_spread
+from scrubline.sources.scratch import materialize
+from scrubline.tasks import bounded_tasks
 
 _PAIRS = pa.schema({"one": pa.int32(), "other": pa.int32(), "determinant": pa.string(), "dependent": pa.string()})
+# Stands for any value that its column holds only once. No cell can equal it, since empty ones are missing.
+_LONE = ""
 
 
 def _pairing(*parts: Column) -> Column:
     return F.struct(*[part.alias(name) for part, name in zip(parts, ("one", "other", "key", "value"), strict=True)])
 
 
+def _mark_lone_values(rows: DataFrame, column: str) -> DataFrame:
+    """Give one name to the values that the column holds once, so that an id doesn't make each of its pairs a group."""
+    counts = rows.groupBy(column).agg(F.count("*").alias("_copies"))
+    found = Lookup(counts.where(F.col("_copies") > 1), [column], uses="_copies").join(rows)
+    is_lone = F.isnotnull(column) & F.isnull("_copies")
+    return materialize(found.withColumn(column, F.when(is_lone, _LONE).otherwise(F.col(column))).drop("_copies"))
+
+
+def _pair_figures(rows: DataFrame) -> DataFrame:
+    """The counts for each ordered pair of column numbers, ``one`` and ``other``, whose cells ever meet."""
+    numbers = range(len(rows.columns))
+    pairings = [_pairing(F.lit(one), F.lit(other), rows[one], rows[other]) for one, other in combinations(numbers, 2)]
+    counted = rows.select(F.inline(F.array(*pairings))).groupBy("one", "other", "key", "value").count()
+
+    def unless_lone(cell: Column, figure: Column, lone: Column | int) -> Column:
+        return F.when(cell == _LONE, lone).otherwise(figure)
+
+    one, other, key, value, count = map(F.col, counted.columns)
+    both_ways = F.inline(F.array(_pairing(one, other, key, value), _pairing(other, one, value, key)))
+    paired = F.when(value.isNotNull(), count)
+    by_key = counted.select(both_ways, count).dropna(subset="key").groupBy(one, other, key)
+    agreeing = F.max(unless_lone(value, paired, 1)).alias("agreeing")
+    keys = by_key.agg(F.sum(paired).alias("rows"), agreeing, F.sum(count).alias("all_rows"))
+    pair_rows = F.col("rows")
+    return (
+        keys.dropna(subset="rows")
+        .groupBy(one, other)
+        .agg(
+            F.sum(pair_rows).alias("pair_rows"),
+            F.sum(unless_lone(key, F.lit(1), pair_rows)).alias("determinant_values"),
+            F.sum(unless_lone(key, pair_rows - F.col("agreeing"), 0)).alias("violations"),
+            F.sum(unless_lone(key, F.col("all_rows") - pair_rows, 0)).alias("fillable_cells"),
+            F.max(unless_lone(key, pair_rows, 1)).alias("commonest"),
+        )
+    )
+
+
 def discover_lookups(raw: DataFrame, placeholders: Sequence[str]) -> DataFrame:
     """For each ordered pair of text columns, how well the ``determinant`` predicts the ``dependent``.
 
@@ -34,28 +78,17 @@ def discover_lookups(raw: DataFrame, placeholders: Sequence[str]) -> DataFrame:
     numbers = range(len(names))
     known = [shortened(fold(without_placeholders(f"`{name}`", [*placeholders, ""]))) for name in names]
     rows = raw.select(*known).toDF(*map(str, numbers))
-    pairings = [_pairing(F.lit(one), F.lit(other), rows[one], rows[other]) for one, other in combinations(numbers, 2)]
-    counted = rows.select(F.inline(F.array(*pairings))).groupBy("one", "other", "key", "value").count()
-
-    one, other, key, value, count = map(F.col, counted.columns)
-    both_ways = F.inline(F.array(_pairing(one, other, key, value), _pairing(other, one, value, key)))
-    paired = F.when(value.isNotNull(), count)
-    by_key = counted.select(both_ways, count).dropna(subset="key").groupBy(one, other, key)
-    keys = by_key.agg(F.sum(paired).alias("rows"), F.max(paired).alias("agreeing"), F.sum(count).alias("all_rows"))
-    figures = (
-        keys.dropna(subset="rows")
-        .groupBy(one, other)
-        .agg(
-            F.sum("rows").alias("pair_rows"),
-            F.count("*").alias("determinant_values"),
-            F.sum(F.col("rows") - F.col("agreeing")).alias("violations"),
-            F.sum(F.col("all_rows") - F.col("rows")).alias("fillable_cells"),
-            F.max("rows").alias("commonest"),
-        )
-    )
+    size, *spellings = raw.agg(F.count("*"), *[F.approx_count_distinct(f"`{name}`") for name in names]).first()
+    with bounded_tasks(raw.sparkSession, size):
+        # The estimate only decides where looking for lone values pays; the figures are exact either way.
+        for column, different in zip(rows.columns, spellings, strict=True):
+            if different > size / 2:
+                rows = _mark_lone_values(rows, column)
+        figures = materialize(_pair_figures(rows))
 
     listed = [dict(zip(_PAIRS.names, (a, b, names[a], names[b]), strict=True)) for a, b in permutations(numbers, 2)]
     every_pair = raw.sparkSession.createDataFrame(pa.Table.from_pylist(listed, _PAIRS))
+    one, other = F.col("one"), F.col("other")
     # A pair's commonest dependent is the commonest determinant of its reverse.
     both_commonest = F.sum("commonest").over(Window.partitionBy(F.least(one, other), F.greatest(one, other)))
     tested = F.col("pair_rows") - F.col("determinant_values")
@@ -75,8 +108,10 @@ def discover_lookups(raw: DataFrame, placeholders: Sequence[str]) -> DataFrame:
 def dataset_discover_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for the transactions and the postings which columns predict which, and how many gaps they could fill."""
     placeholders = {"cafe_transactions": PLACEHOLDERS, "job_postings": [*PLACEHOLDERS, NO_VALUE]}
-    sales, postings = (
-        discover_lookups(load_spread(spark, data_dir, table), gaps).select(F.lit(table).alias("table_name"), "*")
-        for table, gaps in placeholders.items()
-    )
+
+    def examine(table: str) -> DataFrame:
+        found = discover_lookups(load_spread(spark, data_dir, table), placeholders[table])
+        return found.select(F.lit(table).alias("table_name"), "*")
+
+    sales, postings = in_parallel(spark, *[partial(examine, table) for table in placeholders])
     return sales.union(postings)

@@ -10,7 +10,7 @@ from scrubline.plans.datasets.drift import compare_deliveries
 from scrubline.plans.datasets.lookups import discover_lookups
 from scrubline.plans.notes import NOTES_FILE
 from scrubline.sources.store import TableStore
-from tests.support import assert_rows_are, frame, posting, rows_of, sale, stopped_before, write_rows
+from tests.support import assert_rows_are, frame, posting, records_moved, rows_of, sale, stopped_before, write_rows
 
 
 def resent(*sales):
@@ -79,6 +79,16 @@ def test_a_lookup_is_as_strong_as_its_repeated_values_agree(spark):
     )
 
 
+def test_an_id_column_is_not_shuffled_again_for_each_other_column(spark):
+    rows = [(f"T{number}", *["ab"[number % 2]] * 5) for number in range(3000)]
+    rows += [("t0 ", *"bbbbb"), ("T1", *"?????"), ("lone", *"?????"), (None, *"aaaaa")]
+    table, report = frame(spark, rows, ", ".join(f"{name} string" for name in ["id", *"vwxyz"])), []
+    _, shuffled = records_moved(spark, lambda: report.extend(discover_lookups(table, ["?"]).collect()))
+    assert ("id", "v", 3001, 3000, 1, 0.0, 1501 / 3001, 1) in report
+    assert ("v", "id", 3001, 2, 2999, 0.0, 2 / 3001, 1) in report
+    assert shuffled < 2 * len(rows)
+
+
 def test_the_notes_count_each_step_and_state_the_rules_in_use(spark, data_dir, output_dir):
     write_rows(data_dir, "cafe_transactions", [sale("T1", price_per_unit="1.5"), sale("ERROR", quantity="unknown")])
     full = {"job_title": "Sr Data Analyst", "company_name": "Oss\n4.5", "location": "Velm, QX", "headquarters": "A, B"}

@@ -13,6 +13,7 @@ from scrubline.operators.cells import cell_counts
 from scrubline.plans.cafe.rules import PLACEHOLDERS
 from scrubline.sources.readers import load_as_delivered
 from scrubline.sources.scratch import materialize
+from scrubline.tasks import bounded_tasks
 
 _SIDES = ("old", "new")
 
@@ -39,11 +40,16 @@ def compare_deliveries(
     A figure is null if it needs a column that is absent, or cells where there are none. The alert is
     raised by a schema change, or if the share of gaps or the mix of shapes moves by more than ``tolerance``.
     """
+    with bounded_tasks(old.sparkSession, old.count() + new.count()):
+        return materialize(_comparison(old, new, placeholders, tolerance))
+
+
+def _comparison(old: DataFrame, new: DataFrame, placeholders: Sequence[str], tolerance: float) -> DataFrame:
     spellings = _spellings(old, "old").unionByName(_spellings(new, "new"), allowMissingColumns=True).fillna(0)
     known = without_placeholders("cell", [*placeholders, ""])
-    forms = spellings.groupBy("column_name", shortened(fold(known)).alias("value"), shape(known).alias("shape"))
+    forms = shortened(fold(known)).alias("value"), shape(known).alias("shape")
+    counted = materialize(spellings.select("column_name", *forms, *_SIDES))
     sums = [F.sum(side).alias(side) for side in _SIDES]
-    counted = materialize(forms.agg(*sums))
 
     def per_side(suffix: str, figure: Callable[[Column], Column]) -> list[Column]:
         return [figure(F.col(side)).alias(f"{side}_{suffix}") for side in _SIDES]

@@ -3,7 +3,10 @@
 import pytest
 
 from scrubline import tasks
+from scrubline.catalog import JOBS
+from tests.support import order, posting, sale, stages_of, write_rows
 
+SALES = 8000
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -26,3 +29,33 @@ def test_overlapping_blocks_may_end_in_any_order(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(PARTITIONS) == "20"
     assert spark.conf.get(PARTITIONS, None) is None
+
+
+@pytest.fixture
+def run_in_small_tasks(spark, data_dir, monkeypatch):
+    """Runs a job on sales that Spark would give to one task, and checks that all sorting and grouping is split up."""
+    for start in range(0, SALES, 1000):
+        write_rows(data_dir, "cafe_transactions", [sale(f"T{number:05}") for number in range(start, start + 1000)])
+    write_rows(data_dir, "cafe_transactions", [sale("T00000", item="Bun"), sale("T00001")])
+    write_rows(data_dir, "cafe_redelivery", [sale("t00000 ", record_id=1), sale("new", record_id=2)])
+    write_rows(data_dir, "cafe_ledger", [order(7)])
+    write_rows(data_dir, "job_postings", [posting(1)])
+    write_rows(data_dir, "label_mappings", [])
+    monkeypatch.setattr(tasks, "TASK_BYTES", 2**13)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+
+    def run(name):
+        result = []
+        stages = stages_of(session, lambda: result.extend(JOBS[name](session, data_dir).collect()))
+        holding = [stage for stage in stages if stage.peakExecutionMemory()]
+        assert max((each.inputRecords() + each.shuffleReadRecords()) / each.numTasks() for each in holding) < SALES / 4
+        return result
+
+    return run
+
+
+def test_deliveries_are_compared_in_small_tasks(run_in_small_tasks):
+    (ids,) = [row for row in run_in_small_tasks("dataset_compare_deliveries") if row.column_name == "transaction_id"]
+    assert (ids.old_distinct, ids.new_distinct, ids.unseen_share) == (SALES, 2, 0.5)

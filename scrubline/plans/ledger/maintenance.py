@@ -26,6 +26,7 @@ from scrubline.sources.schemas import ORDER_COLUMNS, TRANSACTION_COLUMNS
 from scrubline.sources.scratch import materialize, output_folder
 from scrubline.sources.sizes import as_join_side
 from scrubline.sources.store import TableStore
+from scrubline.tasks import bounded_tasks
 
 ORDERS = "orders"
 APPENDED = "appended_transactions"
@@ -61,24 +62,29 @@ def _new_anonymous_rows(delivery: DataFrame, store: TableStore) -> DataFrame:
     return lookup_join(anonymous, unseen, ["identity"], "left_semi")
 
 
+def _append_orders(delivery: DataFrame, store: TableStore, name: str, highest_id: int, rules: CafeRules) -> None:
+    orders = store.unseen(APPENDED, _one_order_per_transaction(delivery, rules), "transaction_id")
+    anonymous = _new_anonymous_rows(delivery, store).withColumn("delivery", F.lit(name))
+    numbered = number_rows(orders, ["transaction_date", "transaction_id"], "id")
+    numbered = numbered.withColumns({"id": F.col("id") + highest_id, "delivery": F.lit(name)})
+    record = numbered.select("id", "transaction_id", "transaction_date", "delivery")
+    with store.transaction(name):
+        in_parallel(
+            store.spark,
+            lambda: store.append(ORDERS, numbered.select("id", *ORDER_COLUMNS)),
+            lambda: store.append(APPENDED, record, order="transaction_id"),
+            lambda: store.append(QUARANTINED, anonymous, order="identity"),
+            lambda: store.replace(HIGHEST_ID, numbered.agg(F.greatest(F.max("id"), F.lit(highest_id)).alias("id"))),
+        )
+
+
 def append_delivery(delivery: DataFrame, store: TableStore, rules: CafeRules = DEFAULT_RULES) -> DataFrame:
     """Append one order per transaction id that the store doesn't have; return those of this delivery."""
     fingerprint, highest_id = in_parallel(store.spark, lambda: checksum(delivery), lambda: _highest_id(store))
     name = f"delivery-{fingerprint}"
     if not store.has_applied(name):
-        orders = store.unseen(APPENDED, _one_order_per_transaction(delivery, rules), "transaction_id")
-        anonymous = _new_anonymous_rows(delivery, store).withColumn("delivery", F.lit(name))
-        numbered = number_rows(orders, ["transaction_date", "transaction_id"], "id")
-        numbered = numbered.withColumns({"id": F.col("id") + highest_id, "delivery": F.lit(name)})
-        record = numbered.select("id", "transaction_id", "transaction_date", "delivery")
-        with store.transaction(name):
-            in_parallel(
-                store.spark,
-                lambda: store.append(ORDERS, numbered.select("id", *ORDER_COLUMNS)),
-                lambda: store.append(APPENDED, record, order="transaction_id"),
-                lambda: store.append(QUARANTINED, anonymous, order="identity"),
-                lambda: store.replace(HIGHEST_ID, numbered.agg(F.greatest(F.max("id"), F.lit(highest_id)).alias("id"))),
-            )
+        with bounded_tasks(store.spark, fingerprint.rows):
+            _append_orders(delivery, store, name, highest_id, rules)
     return store.read(APPENDED).where(F.col("delivery") == name).drop("delivery")
 
 

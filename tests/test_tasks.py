@@ -59,3 +59,8 @@ def run_in_small_tasks(spark, data_dir, monkeypatch):
 def test_deliveries_are_compared_in_small_tasks(run_in_small_tasks):
     (ids,) = [row for row in run_in_small_tasks("dataset_compare_deliveries") if row.column_name == "transaction_id"]
     assert (ids.old_distinct, ids.new_distinct, ids.unseen_share) == (SALES, 2, 0.5)
+
+
+def test_a_delivery_is_appended_in_small_tasks(run_in_small_tasks):
+    appended = sorted(row[:2] for row in run_in_small_tasks("ledger_append_delivery"))
+    assert appended == [(8 + number, f"T{number:05}") for number in range(SALES)]

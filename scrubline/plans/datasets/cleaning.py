@@ -22,6 +22,7 @@ from scrubline.sources.files import Location
 from scrubline.sources.readers import check_schema, load
 from scrubline.sources.scratch import materialize, output_folder
 from scrubline.sources.writers import publishing
+from scrubline.tasks import bounded_tasks
 
 _STATISTICS = {"median": exact_median, "most_frequent": most_frequent}
 
@@ -113,11 +114,11 @@ def clean_dataset(
     specification that was used with readable notes on every step.
     """
     spark, folder = raw.sparkSession, f"{output_dir}/{spec.name}"
-    cleaned = apply_spec(raw, spec, sheet)
     failures = {f"no_{column.name}": F.isnull(column.name) for column in spec.columns if column.required}
-    quarantine(cleaned, cleaned.columns, failures, f"{folder}/cleaned", replace)
-
-    counts = materialize(_outcome_counts(spark.read.schema(cleaned.schema).parquet(f"{folder}/cleaned/accepted")))
+    with bounded_tasks(spark, raw.count()):
+        cleaned = apply_spec(raw, spec, sheet)
+        quarantine(cleaned, cleaned.columns, failures, f"{folder}/cleaned", replace)
+        counts = materialize(_outcome_counts(spark.read.schema(cleaned.schema).parquet(f"{folder}/cleaned/accepted")))
     with publishing(spark, f"{folder}/docs", replace=True) as draft:
         Location(spark, f"{draft}/spec.json").write_text(spec.to_json())
         Location(spark, f"{draft}/notes.md").write_text(cleaning_notes(spec, counts.collect()))

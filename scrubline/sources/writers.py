@@ -1,7 +1,7 @@
 """Writing tables. A folder appears whole or not at all, and no writer here deletes anything."""
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from scrubline.sources.csv import write_csv
 from scrubline.sources.files import Location
+from scrubline.tasks import open_writers
 
 _ORIGIN_FILE = "_ORIGIN"
 
@@ -66,12 +67,13 @@ def write_table(rows: DataFrame, folder: str, replace: bool = False, partition_b
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def write_split(rows: DataFrame, draft: str, destination: Column, names: Iterable[str]) -> None:
+def write_split(rows: DataFrame, draft: str, destination: Column, names: Collection[str]) -> None:
     """In one pass, write each row to the one of the named tables in ``draft`` that is its ``destination``.
 
-    A table that gets no rows is written empty.
+    Rows go straight to their files, so no task holds them. A table that gets no rows is written empty.
     """
-    rows.withColumn("_table", destination).write.partitionBy("_table").parquet(draft)
+    with open_writers(rows.sparkSession, len(names)):
+        rows.withColumn("_table", destination).write.partitionBy("_table").parquet(draft)
     folder = Location(rows.sparkSession, draft)
     for name in names:
         written = folder / f"_table={name}"

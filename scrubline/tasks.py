@@ -65,3 +65,11 @@ def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
         _tightened(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", max, partitions),
     ):
         yield
+
+
+@contextmanager
+def open_writers(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Let each task write to so many partition folders at once, instead of first sorting its rows by folder."""
+    # Spark goes back to sorting as soon as this number is reached.
+    with _tightened(spark, "spark.sql.maxConcurrentOutputFileWriters", max, folders + 1):
+        yield

@@ -4,6 +4,7 @@ import pytest
 
 from scrubline import tasks
 from scrubline.catalog import JOBS
+from scrubline.sources.writers import write_split
 from tests.support import order, posting, sale, stages_of, write_rows
 
 SALES = 8000
@@ -64,3 +65,15 @@ def test_deliveries_are_compared_in_small_tasks(run_in_small_tasks):
 def test_a_delivery_is_appended_in_small_tasks(run_in_small_tasks):
     appended = sorted(row[:2] for row in run_in_small_tasks("ledger_append_delivery"))
     assert appended == [(8 + number, f"T{number:05}") for number in range(SALES)]
+
+
+def test_a_specification_is_applied_in_small_tasks(run_in_small_tasks):
+    (ids,) = [row for row in run_in_small_tasks("dataset_clean_by_spec") if row.column_name == "transaction_id"]
+    assert ids.kept_cells == SALES + 1
+
+
+def test_rows_are_split_into_tables_without_being_held(spark, output_dir):
+    rows, names = spark.range(1000), ["0", "1", "2"]
+    stages = stages_of(spark, lambda: write_split(rows, output_dir, rows["id"] % 3, names))
+    assert not any(stage.peakExecutionMemory() for stage in stages)
+    assert [spark.read.parquet(f"{output_dir}/{name}").count() for name in names] == [334, 333, 333]

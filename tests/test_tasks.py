@@ -77,3 +77,8 @@ def test_rows_are_split_into_tables_without_being_held(spark, output_dir):
     stages = stages_of(spark, lambda: write_split(rows, output_dir, rows["id"] % 3, names))
     assert not any(stage.peakExecutionMemory() for stage in stages)
     assert [spark.read.parquet(f"{output_dir}/{name}").count() for name in names] == [334, 333, 333]
+
+
+def test_transactions_are_validated_in_small_tasks(run_in_small_tasks):
+    quarantined = run_in_small_tasks("cafe_validate_and_quarantine")
+    assert [(row.transaction_id, row.reasons) for row in quarantined] == [("T00000", "conflicting_id")] * 2

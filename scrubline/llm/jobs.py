@@ -11,7 +11,7 @@ from scrubline.llm.packing import pack_pieces
 from scrubline.llm.pii import find_pii, spans_as_text, train_pii_tagger
 from scrubline.llm.pii_patterns import KINDS
 from scrubline.llm.quality import QualityModel, score_quality, train_quality_model
-from scrubline.llm.repeats import remove_repeated_passages
+from scrubline.llm.repeats import find_repeated_wording, remove_repeated_passages
 from scrubline.llm.sharding import shard_manifest
 from scrubline.llm.tables import load_corpus_table, load_documents
 from scrubline.llm.tokens import token_pieces
@@ -70,9 +70,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut all passages of 400 bytes or more that occur twice, and report what each document loses and keeps."""
-    trimmed = remove_repeated_passages(load_documents(spark, data_dir), length=400)
-    return trimmed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """Cut all passages of 400 bytes or more that occur twice, and report what each document loses and keeps.
+
+    Also count its words in repeated passages of over 50 words, whether or not those are cut.
+    """
+    documents = load_documents(spark, data_dir)
+    trimmed = remove_repeated_passages(documents, length=400)
+    cuts = trimmed.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    wording = find_repeated_wording(documents, words=51).select("doc_id", "n_repeated_words")
+    return cuts.join(wording, "doc_id", "left").fillna(0, "n_repeated_words")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

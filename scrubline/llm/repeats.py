@@ -7,6 +7,8 @@ anchor, and each task sorts the suffixes of its share. Hashes only route the byt
 
 What travels back to a document is which of its windows are *unique*. Each of those has one owner,
 so a passage that a third of all documents share is merged on the way out and never joined back.
+
+Repeated wording is found by the same search, with a hash of each word in the place of each byte.
 """
 
 from collections.abc import Iterator
@@ -14,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,7 @@ from scrubline.sources.scratch import materialize
 # An anchor with more distinct bytes than this is split further by longer q-grams.
 CROWDED_BYTES = 2 * 2**20
 _BYTES_PER_SORT = 2**17
+_WORD_HASH_BYTES = 8
 _SNIPPET_COLUMNS = ["anchor", "doc_id", "start", "copies", "content"]
 
 
@@ -54,7 +58,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400) -> DataFra
     distinct = one_row_per_id(documents, "doc_id", "text")
     rows = boxed(distinct, doc_id=F.col("doc_id").cast("long"), content=text_or_empty().cast("binary"))
     texts = rows.drop("row").where(F.col("doc_id").isNotNull() & (F.length("content") >= length))
-    marked = lookup_join(rows, _repeated_ranges(texts, length), ["doc_id"])
+    marked = lookup_join(rows, _repeated_ranges(texts, length, width=1), ["doc_id"])
 
     n_bytes, nothing = F.length("content").cast("long"), F.array().cast("array<long>")
     cuts = F.coalesce("starts", nothing)
@@ -73,15 +77,56 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400) -> DataFra
     )
 
 
-def _repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
-    """Per document with repeated windows, the ascending ``starts`` and ``stops`` of the ranges where they begin."""
+def find_repeated_wording(documents: DataFrame, words: int = 51) -> DataFrame:
+    """Find each run of ``words`` words that also starts anywhere else, however short in bytes and however spaced.
+
+    Returns only the documents that have one: ``doc_id``, ``word_spans`` (the maximal passages that such runs
+    cover, as word numbers from 0, ``stop`` exclusive) and ``n_repeated_words``, the words in them. Words are
+    separated by ASCII white space and compared by 64-bit hashes; case counts.
+
+    A null text is empty. Rows that share an id are one document, with the greatest of their texts. A row
+    without an id takes no part. Other columns are dropped; no rows give no rows.
+    """
+    if words < 2:
+        raise ValueError("words must be at least 2")
+    use_small_batches(documents)
+    distinct = one_row_per_id(documents, "doc_id", "text").where(F.col("doc_id").isNotNull())
+    hashed = _hashed_words(distinct).where(F.length("content") >= words * _WORD_HASH_BYTES)
+    ranges = _repeated_ranges(hashed, words, _WORD_HASH_BYTES)
+
+    ends = F.transform("stops", lambda stop: stop + words - 1)
+    ends_before, starts_after = F.array_prepend(ends, -1), F.slice("starts", 2, F.size("starts"))
+    opens = F.zip_with("starts", ends_before, lambda start, before: F.when(start > before, start))
+    closes = F.zip_with(ends, starts_after, lambda end, after: F.when(after.isNull() | (end < after), end))
+    spans = F.arrays_zip(F.array_compact(opens).alias("start"), F.array_compact(closes).alias("stop"))
+    covered = F.aggregate("word_spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
+    return ranges.select("doc_id", spans.alias("word_spans")).withColumn("n_repeated_words", covered)
+
+
+def _hashed_words(documents: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the hashes of its words end to end, as ``content``."""
+
+    def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [b"".join(map(xxhash.xxh3_64_digest, text.split())) for text in batch["content"].to_pylist()]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "content": pa.array(hashes, pa.binary())})
+
+    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("content"))
+    return texts.mapInArrow(hash_words, "doc_id long, content binary")
+
+
+def _repeated_ranges(texts: DataFrame, length: int, width: int) -> DataFrame:
+    """Per document with repeated windows, the ascending ``starts`` and ``stops`` of the ranges where they begin.
+
+    Lengths and positions count symbols of ``width`` bytes.
+    """
     span = length // 2
     sketches = materialize(
         texts.select(
             "doc_id",
             F.unhex(F.sha2("content", 256)).alias("digest"),
-            (F.length("content").cast("long") - length + 1).alias("windows"),
-            _stretches(F.col("content"), length, span).alias("stretches"),
+            ((F.length("content") / width).cast("long") - length + 1).alias("windows"),
+            _stretches(F.col("content"), length, span, width).alias("stretches"),
         )
     )
     everything = "doc_id", F.array(F.lit(0).cast("long")).alias("starts"), F.array("windows").alias("stops")
@@ -98,13 +143,13 @@ def _repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     suspects = Lookup(_without(originals.select(*everything), alone), ["doc_id"])
 
     def passage(start: Column, stop: Column) -> Column:
-        content = F.substring("content", start + 1, stop - start + length - 1)
+        content = F.substring("content", start * width + 1, (stop - start + length - 1) * width)
         return F.struct(start.alias("start"), content.alias("content"))
 
     passages = suspects.join(texts, how="inner").select(
         "doc_id", F.lit(1).cast("long").alias("copies"), F.inline(F.zip_with("starts", "stops", passage))
     )
-    repeated = _without(suspects.table, _unique_ranges(passages, length, span))
+    repeated = _without(suspects.table, _unique_ranges(passages, length, span, width))
     return repeated.join(copies, "doc_id", "left_anti").union(copies)
 
 
@@ -120,18 +165,18 @@ def _without(ranges: DataFrame, holes: DataFrame) -> DataFrame:
     return remaining.where(F.size("left") > 0).select("doc_id", "left.starts", "left.stops")
 
 
-def _stretches(content: Column, length: int, span: int) -> Column:
+def _stretches(content: Column, length: int, span: int, width: int) -> Column:
     @F.arrow_udf("array<struct<anchor: long, start: long, stop: long, uses: long>>")
     def anchored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [stretches(text.as_py(), length, span) for text in texts]
+            found = [stretches(text.as_py(), length, span, width) for text in texts]
             fields = list(np.concatenate(found).T)
             yield list_array(found, pa.StructArray.from_arrays(fields, ["anchor", "start", "stop", "uses"]))
 
     return anchored(content)
 
 
-def _unique_ranges(passages: DataFrame, length: int, span: int) -> DataFrame:
+def _unique_ranges(passages: DataFrame, length: int, span: int, width: int) -> DataFrame:
     """The ranges (doc_id, start, stop) of the windows that occur once among the passages.
 
     Where a common passage meets the differing text around it, one anchor has many distinct snippets.
@@ -139,18 +184,18 @@ def _unique_ranges(passages: DataFrame, length: int, span: int) -> DataFrame:
     """
     found = []
     while True:
-        snippets = materialize(_distinct_snippets(passages, length, span))
+        snippets = materialize(_distinct_snippets(passages, length, span, width))
         sizes = snippets.groupBy("anchor").agg(F.sum("bytes").alias("bytes"))
         total, largest = sizes.agg(F.sum("bytes"), F.max("bytes")).fillna(0).first()
         sorts = total // _BYTES_PER_SORT + 1
         if largest <= CROWDED_BYTES or span == 1:
-            return reduce(lambda one, other: one.union(other), found, _sort_suffixes(snippets, length, sorts))
+            return reduce(lambda one, other: one.union(other), found, _sort_suffixes(snippets, length, sorts, width))
         crowded = Lookup(sizes.where(F.col("bytes") > CROWDED_BYTES).select("anchor"), ["anchor"])
-        found.append(_sort_suffixes(crowded.join(snippets, how="left_anti"), length, sorts))
+        found.append(_sort_suffixes(crowded.join(snippets, how="left_anti"), length, sorts, width))
         passages, span = crowded.join(snippets, how="left_semi"), max(span // 6, 1)
 
 
-def _distinct_snippets(passages: DataFrame, length: int, span: int) -> DataFrame:
+def _distinct_snippets(passages: DataFrame, length: int, span: int, width: int) -> DataFrame:
     """The bytes of each stretch with its anchor and number of ``copies``. Its origin matters only if that is 1."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,9 +203,9 @@ def _distinct_snippets(passages: DataFrame, length: int, span: int) -> DataFrame
             origins = zip(*(batch[name].to_pylist() for name in ("doc_id", "start", "copies")), strict=True)
             for texts in slices_by_size(batch["content"], 2**20):
                 rows = [
-                    (anchor, doc_id, offset + start, copies, text[start : stop + length - 1])
+                    (anchor, doc_id, offset + start, copies, text[start * width : (stop + length - 1) * width])
                     for text, (doc_id, offset, copies) in zip(texts.to_pylist(), origins, strict=False)
-                    for anchor, start, stop, _ in stretches(text, length, span).tolist()
+                    for anchor, start, stop, _ in stretches(text, length, span, width).tolist()
                 ]
                 yield pa.record_batch([pa.array(column) for column in zip(*rows, strict=True)], _SNIPPET_COLUMNS)
 
@@ -169,9 +214,10 @@ def _distinct_snippets(passages: DataFrame, length: int, span: int) -> DataFrame
     return snippets.groupBy("anchor", "content").agg(*origin).withColumn("bytes", F.length("content"))
 
 
-def _sort_suffixes(snippets: DataFrame, length: int, sorts: int) -> DataFrame:
+def _sort_suffixes(snippets: DataFrame, length: int, sorts: int, width: int) -> DataFrame:
     def refine(share: pa.Table) -> pa.Table:
         data, offsets = flat_bytes(share["content"].combine_chunks())
+        data, offsets = data.view(f"u{width}"), offsets // width
         is_unique = unique_windows(data, offsets, length) & np.repeat(share["copies"].to_numpy() == 1, np.diff(offsets))
         starts, stops = np.flatnonzero(np.diff(is_unique, prepend=False)).reshape(-1, 2).T
         owners = np.searchsorted(offsets, starts, "right") - 1

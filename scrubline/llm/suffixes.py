@@ -1,4 +1,7 @@
-"""The work of one task in the search for repeated passages. A *window* is the first ``length`` bytes of a suffix."""
+"""The work of one task in the search for repeated passages.
+
+A *window* is the first ``length`` symbols of a suffix. A symbol has ``width`` bytes: one of a text, or a word's hash.
+"""
 
 from collections.abc import Iterator
 
@@ -9,13 +12,13 @@ _WINDOWS_PER_SECTION = 2**16
 _INITIAL_GRAM = 8
 
 
-def stretches(text: bytes, length: int, span: int) -> np.ndarray:
+def stretches(text: bytes, length: int, span: int, width: int = 1) -> np.ndarray:
     """Cut a text's windows into runs of at most ``span`` with one anchor, as rows of (anchor, start, stop, uses).
 
     A window's anchor is the lowest hash among the ``span`` q-grams that it holds, so equal windows have
     equal anchors wherever they stand. ``uses`` is 2 if that q-gram recurs within the run, and else 1.
     """
-    data = np.frombuffer(text, np.uint8)
+    data = np.frombuffer(text, f"u{width}")
     return np.concatenate(
         [
             _section_stretches(data[first : first + _WINDOWS_PER_SECTION + length - 1], length, span, first)
@@ -62,10 +65,10 @@ def unique_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> np.nda
     in its bucket is finished.
     """
     room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-    depth = min(_INITIAL_GRAM, length)
+    depth = min(_INITIAL_GRAM // data.itemsize, length)
     grams = np.zeros(len(data) - depth + 1, np.uint64)
     for later in range(depth):
-        grams = grams << 8 | data[later : later + len(grams)]
+        grams = grams << (8 * data.itemsize) | data[later : later + len(grams)]
     pointers, suffixes = np.zeros(len(data), np.int64), grams.argsort()
     suffixes = suffixes[room[suffixes] >= depth]
     suffixes, places = _point_to_buckets(pointers, suffixes, np.arange(len(suffixes)), grams[suffixes])

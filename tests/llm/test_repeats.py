@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scrubline.llm import jobs, repeats
-from scrubline.llm.repeats import remove_repeated_passages
+from scrubline.llm.repeats import find_repeated_wording, remove_repeated_passages
 from scrubline.llm.rows import flat_bytes
 from scrubline.llm.suffixes import stretches, unique_windows
 from scrubline.llm.tables import load_documents
@@ -34,6 +34,19 @@ def brute_force(rows, length):
         yield key, len(content), int(removed.sum()), runs, np.frombuffer(content, np.uint8)[~removed].tobytes()
 
 
+def brute_force_wording(rows, words):
+    texts = [(key, tuple((text or "").encode().split())) for key, text, *_ in rows]
+    occurrences = Counter(window for _, text in texts for window in windows(text, words))
+    for key, text in texts:
+        repeated = np.zeros(len(text), bool)
+        for start, window in enumerate(windows(text, words)):
+            if occurrences[window] > 1:
+                repeated[start : start + words] = True
+        if repeated.any():
+            edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).tolist()
+            yield key, [{"start": start, "stop": stop} for start, stop in edges], int(repeated.sum())
+
+
 @settings(deadline=None, database=None, max_examples=200)
 @given(st.lists(st.text("ab", min_size=30, max_size=90), min_size=1, max_size=5), st.integers(2, 30))
 def test_refinement_finds_exactly_the_windows_that_occur_once(texts, length):
@@ -56,11 +69,22 @@ def test_stretches_cover_all_windows_and_give_equal_ones_one_anchor(text, span):
 
 
 def test_the_sample_matches_a_count_of_all_windows(spark, sample_dir):
-    expected = brute_force(load_documents(spark, sample_dir).collect(), 400)
-    digested = sorted((*figures, hashlib.sha256(kept).hexdigest()) for *figures, kept in expected)
+    rows = load_documents(spark, sample_dir).collect()
+    expected = brute_force(rows, 400)
+    words = Counter({key: count for key, _, count in brute_force_wording(rows, 51)})
+    digested = sorted((key, *figures, hashlib.sha256(kept).hexdigest(), words[key]) for key, *figures, kept in expected)
     assert sorted(rows_of(jobs.repeated_passages(spark, sample_dir))) == digested
 
 
+def test_a_repeat_of_over_fifty_words_is_reported_even_if_too_short_to_cut(spark, data_dir):
+    over_fifty, fifty, long = ([f"{stem}{n}" for n in range(size)] for stem, size in [("a", 51), ("b", 50), ("c", 120)])
+    passages = [" ".join(words) for words in (over_fifty, over_fifty, fifty, fifty, long)] + ["\n".join(long)]
+    rows = [(key, f"<{key}> {passage} <{key}>") for key, passage in enumerate(passages)]
+    documents(spark, rows).write.parquet(f"{data_dir}/documents.parquet")
+    report = jobs.repeated_passages(spark, data_dir).select("doc_id", "n_removed", "n_repeated_words")
+    assert rows_of(report) == [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 120), (5, 0, 120)]
+
+
 def test_crowded_periodic_and_borderline_passages_match_brute_force(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(repeats, "CROWDED_BYTES", 2000)
     chance = random.Random(3)
@@ -85,3 +109,22 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_crowded_periodic_and_touching_wording_matches_brute_force(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED_BYTES", 2000)
+    chance = random.Random(4)
+    common, copied, twice = (prose(chance, 30) for _ in range(3))
+    exact, other, short = prose(chance, 12), prose(chance, 12), prose(chance, 11)
+    texts = [f"{prose(chance, 15)} {common} {prose(chance, 15)}" for _ in range(150)] + [copied] * 20
+    texts += [f"{exact} {other}", f"{exact} - {other}", f"< {short} >", f"[ {short} ]", short, short]
+    texts += ["x " * 11, "y " * 12, "z " * 13, "a b " * 700, f"{twice} and {twice}", copied.upper()]
+    texts += [copied.replace(" ", " \t\r\n\x0b\x0c"), copied.replace(" ", "\xa0")]
+    rows = list(enumerate(texts))
+    assert sorted(rows_of(find_repeated_wording(documents(spark, rows), 12))) == list(brute_force_wording(rows, 12))
+
+
+def test_wording_of_odd_rows_and_of_no_rows(spark):
+    by_id = dict(row[:2] for row in sorted(ODD_ROWS, key=lambda row: row[1] or "") if row[0] is not None)
+    assert rows_of(find_repeated_wording(odd_documents(spark), 2)) == list(brute_force_wording(by_id.items(), 2))
+    assert find_repeated_wording(documents(spark, [])).collect() == []
